@@ -30,6 +30,6 @@ def text_message_length(content_type: Column | str, text: Column | str) -> Colum
     return F.when(F.equal_null(content_type, F.lit(TEXT_MESSAGE)), F.length(text))
 
 
-def capitalized(word: Column | str) -> Column:
-    """The word with its first letter in upper case and the rest as it was."""
-    return F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
+def alias_label(word: Column | str, suffix: Column | str, pool_pass: Column | str) -> Column:
+    """``Heron Anonymous`` on the first pass through the word pool, ``Heron Anonymous 2`` on the second."""
+    return F.concat_ws(" ", word, suffix, F.nullif(pool_pass, F.lit(1)))

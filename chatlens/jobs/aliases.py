@@ -1,8 +1,10 @@
 """The stored alias map. It undoes the pseudonyms, so it lives in a folder of its own, away from any report."""
 
+import zlib
+
 from pyspark.sql import DataFrame
 
-from chatlens.operators.pseudonyms import assign_aliases
+from chatlens.operators.pseudonyms import assign_aliases, word_pool
 from chatlens.schemas import Table
 from chatlens.sources.archive import Archive
 
@@ -18,8 +20,12 @@ class AliasVault:
 
     def __init__(self, path: str, words: DataFrame, salt: str):
         self._store = Archive(words.sparkSession, path)
-        self._words = words
+        self._pool = word_pool(words)
         self._salt = salt
+        # A slot means a word only within one pool; with another, a new alias could repeat an old one.
+        self._pool_mark = {"pool": zlib.crc32("\n".join(self._pool).encode())}
+        if self._store.marks not in ({}, self._pool_mark):
+            raise ValueError(f"the aliases in {self._store.path} were drawn from another word pool")
 
     def aliases(self) -> DataFrame:
         return self._store.read(ALIASES)
@@ -27,8 +33,9 @@ class AliasVault:
     def extend(self, originals: DataFrame) -> DataFrame:
         """Give the next free aliases to the originals that have none, and return the whole map."""
         first_slot = 0
-        if self._store.part_count(ALIASES):
+        if self._store.version:
             originals = originals.distinct().join(self.aliases(), list(ALIASES.key), "left_anti")
             first_slot = self.aliases().selectExpr("count(slot)").first()[0]
-        self._store.commit(append={ALIASES: assign_aliases(originals, self._words, self._salt, first_slot)})
+        added = assign_aliases(originals, self._pool, self._salt, first_slot)
+        self._store.commit(append={ALIASES: added}, marks=self._pool_mark)
         return self.aliases()

@@ -5,13 +5,14 @@ word and a pass through the word pool, so aliases never collide. Message texts a
 names in a report, it does not make an archive anonymous.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.text import capitalized
+from chatlens.functions.text import alias_label
 from chatlens.operators.history import NAME_COLUMNS, History
 from chatlens.operators.ranking import number_by_slices
 
@@ -20,6 +21,8 @@ USER, CHAT = "user", "chat"
 # What follows the pool word in an alias of each kind.
 SUFFIXES = {USER: "Anonymous", CHAT: "Chat"}
 
+MAX_POOL_WORDS = 100_000
+
 # Hex digits of the digest that form a numbering slice: 65,536 even slices.
 _SLICE_DIGITS = 4
 
@@ -30,26 +33,32 @@ def originals_of(history: History) -> DataFrame:
     return names.union(history.chats.where("chat_title IS NOT NULL").selectExpr(f"'{CHAT}'", "chat_title"))
 
 
-def assign_aliases(originals: DataFrame, words: DataFrame, salt: str, first_slot: int = 0) -> DataFrame:
+def word_pool(words: DataFrame) -> list[str]:
+    """The distinct words of the ``word`` column, capitalised and sorted. The pool is a setting, so it is small."""
+    rows = words.where("word IS NOT NULL").take(MAX_POOL_WORDS + 1)
+    if not 0 < len(rows) <= MAX_POOL_WORDS:
+        raise ValueError(f"the pool of alias words is empty or has more than {MAX_POOL_WORDS} entries")
+    return sorted({row.word[:1].upper() + row.word[1:] for row in rows})
+
+
+def assign_aliases(originals: DataFrame, pool: Sequence[str], salt: str, first_slot: int = 0) -> DataFrame:
     """An alias map for the distinct originals, filling consecutive slots from ``first_slot``.
 
-    Originals and words are shuffled by a salted digest, so the map follows from their values and the salt
-    alone. The empty title stands for itself and takes no slot.
+    Originals are shuffled by a salted digest, so the map follows from their values, the pool and the salt
+    alone. The empty title stands for itself; it is put last so that it takes no slot.
     """
-    pool = words.select(capitalized("word").alias("word")).where("word IS NOT NULL").distinct()
-    pool_size = pool.count()
-    if not pool_size:
-        raise ValueError("the pool of alias words is empty")
-    pool = _shuffle(pool, salt).selectExpr("position - 1 AS word_number", "word")
-
-    distinct = originals.select("kind", "original").distinct()
-    slots = _shuffle(distinct.where("original != ''"), salt).selectExpr("*", f"position - 1 + {first_slot:d} AS slot")
-    slots = slots.selectExpr("*", f"slot % {pool_size} AS word_number", f"slot DIV {pool_size} + 1 AS pool_pass")
-    suffix = f"IF(kind = '{CHAT}', '{SUFFIXES[CHAT]}', '{SUFFIXES[USER]}')"
-    aliases = slots.join(pool, "word_number").selectExpr(
-        "kind", "original", f"concat_ws(' ', word, {suffix}, nullif(pool_pass, 1)) AS anonymized", "slot"
+    digest = F.when(F.expr("original = ''"), "last").otherwise(
+        F.sha2(F.concat_ws("\n", F.lit(salt), "kind", "original"), 256)
     )
-    return aliases.union(distinct.where("original = ''").selectExpr("kind", "original", "original", "bigint(NULL)"))
+    sliced = originals.select("kind", "original", digest.alias("digest"))
+    sliced = sliced.selectExpr("*", f"left(digest, {_SLICE_DIGITS}) AS slice").distinct()
+    slots = number_by_slices(sliced, [], "slice", ["digest", "kind"])
+    slots = slots.selectExpr("kind", "original", f"IF(original = '', NULL, position - 1 + {first_slot:d}) AS slot")
+
+    word = F.get(F.from_json(F.lit(json.dumps(list(pool))), "array<string>"), F.expr(f"int(slot % {len(pool)})"))
+    suffix = F.expr(f"IF(kind = '{CHAT}', '{SUFFIXES[CHAT]}', '{SUFFIXES[USER]}')")
+    alias = F.when(F.isnull("slot"), "").otherwise(alias_label(word, suffix, F.expr(f"slot DIV {len(pool)} + 1")))
+    return slots.select("kind", "original", alias.alias("anonymized"), "slot")
 
 
 def pseudonymize(rows: DataFrame, aliases: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
@@ -72,12 +81,6 @@ def pseudonymized(history: History, aliases: DataFrame) -> History:
     )
 
 
-def _shuffle(rows: DataFrame, salt: str) -> DataFrame:
-    digest = F.sha2(F.concat_ws("\n", F.lit(salt), *rows.columns), 256)
-    sliced = rows.withColumn("digest", digest).withColumn("slice", F.substring("digest", 1, _SLICE_DIGITS))
-    return number_by_slices(sliced, [], "slice", ["digest", *rows.columns]).select(*rows.columns, "position")
-
-
 def _translate(rows: DataFrame, aliases: DataFrame, kinds: Mapping[str, str], given: str, wanted: str) -> DataFrame:
     columns = rows.columns
     for column, kind in kinds.items():

@@ -95,7 +95,8 @@ def chat_counts(spark: SparkSession, data_dir: str, title_pattern: str = "%") ->
     """The chats whose title matches a ``LIKE`` pattern, ranked by messages, each with an alias."""
     ranking = authors.chat_ranking(read_history(spark, data_dir).titled_like(title_pattern))
     titles = ranking.selectExpr(f"'{CHAT}' AS kind", "chat_title AS original")
-    aliases = pseudonyms.assign_aliases(titles, read_table(spark, data_dir, ALIAS_WORDS), PLAN_SALT)
+    pool = pseudonyms.word_pool(read_table(spark, data_dir, ALIAS_WORDS))
+    aliases = pseudonyms.assign_aliases(titles, pool, PLAN_SALT)
     ranking = ranking.selectExpr("chat_title", "chat_title AS chat_alias", "message_count", "position")
     return pseudonyms.pseudonymize(ranking, aliases, {"chat_alias": CHAT})
 

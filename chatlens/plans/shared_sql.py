@@ -146,8 +146,7 @@ def alias_map(of: str, first_slot: str = "0") -> str:
     FROM (SELECT *, {first_slot} - 1
                     + row_number() OVER (ORDER BY sha256(concat_ws(chr(10), '{PLAN_SALT}', kind, original))) AS slot
           FROM ({of}) WHERE original != '')
-    JOIN (SELECT word, count(*) OVER () AS pool_size,
-                 row_number() OVER (ORDER BY sha256('{PLAN_SALT}' || chr(10) || word)) - 1 AS word_number
+    JOIN (SELECT word, count(*) OVER () AS pool_size, row_number() OVER (ORDER BY word) - 1 AS word_number
           FROM (SELECT DISTINCT upper(word[1]) || word[2:] AS word FROM alias_words))
     ON slot % pool_size = word_number
     UNION ALL SELECT kind, '', '' FROM ({of}) WHERE original = ''"""

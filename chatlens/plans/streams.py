@@ -1,6 +1,7 @@
 """The streaming jobs, fed a table in several deliveries with a restart after each, and their final tables."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +41,8 @@ def stream_conversation_sizes(
     spark: SparkSession, data_dir: str, allowed_delay: timedelta = monitors.ALLOWED_DELAY
 ) -> DataFrame:
     """Each chat's daily message count on the live group feed, with backfill set aside."""
-    archive = Sandbox(spark, data_dir).replay(
-        GROUP_HISTORY, lambda records, target: monitors.follow_conversation_sizes(records, target, allowed_delay)
-    )
-    return archive.read(monitors.LIVE_SIZES)
+    follow = partial(monitors.follow_conversation_sizes, allowed_delay=allowed_delay)
+    return Sandbox(spark, data_dir).replay(GROUP_HISTORY, follow).read(monitors.LIVE_SIZES)
 
 
 STREAM_STARTER_RESPONDER_SQL = f"""
@@ -68,7 +67,7 @@ STREAM_CHAT_COVERAGE_SQL = CHAT_COVERAGE_SQL
 def stream_chat_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chat's coverage, kept current while the messages arrive in any order."""
     box = Sandbox(spark, data_dir)
-    archive = box.replay(MESSAGES, lambda messages, target: monitors.follow_coverage(messages, box.table(CHATS), target))
+    archive = box.replay(MESSAGES, partial(monitors.follow_coverage, chats=box.table(CHATS)))
     return archive.read(monitors.LIVE_COVERAGE)
 
 

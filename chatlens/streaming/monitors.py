@@ -55,7 +55,7 @@ LIVE_OPENINGS = Table(
 )
 
 
-def follow_coverage(messages: DataFrame, chats: DataFrame, target: StreamTarget) -> StreamingQuery:
+def follow_coverage(messages: DataFrame, target: StreamTarget, chats: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_COVERAGE`` current for the known chats. State is one row per chat."""
 
     def commit(archive: Archive, changed: DataFrame) -> None:
