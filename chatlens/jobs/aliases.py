@@ -1,10 +1,12 @@
 """The stored alias map. It undoes the pseudonyms, so it lives in a folder of its own, away from any report."""
 
 import zlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from chatlens.operators.pseudonyms import assign_aliases, word_pool
+from chatlens.operators.history import History
+from chatlens.operators.pseudonyms import assign_aliases, pseudonymized, word_pool
 from chatlens.schemas import Table
 from chatlens.sources.archive import Archive
 
@@ -39,3 +41,12 @@ class AliasVault:
         added = assign_aliases(originals, self._pool, self._salt, first_slot)
         self._store.commit(append={ALIASES: added}, marks=self._pool_mark)
         return self.aliases()
+
+    def hide(self, history: History) -> History:
+        """The history under the stored aliases.
+
+        Its chats and authors are written down, so that Spark knows their size when it joins them to messages.
+        """
+        hidden = pseudonymized(history, self.aliases())
+        chats, authors = self._store.scratch.materialize_all(hidden.chats, hidden.authors)
+        return replace(hidden, chats=chats, authors=authors)

@@ -49,7 +49,7 @@ FEED_COUNTS = Table("feed_counts", {"feed": "string", "accepted": "bigint", "rej
 
 @dataclass(frozen=True)
 class ChannelImport:
-    """The profiles of the watched ``channels``, the ``merged`` posts with their action, and the ``downloads`` due."""
+    """The profiles of the watched ``channels``, the ``merged`` keys with their action, and the ``downloads`` due."""
 
     channels: DataFrame
     merged: DataFrame
@@ -102,14 +102,14 @@ def import_channels(
     merged, downloads = archive.scratch.materialize_all(*outcomes)
     archive.commit(
         append={MESSAGES: merged.where("action = 'inserted'")},
+        revise={MESSAGES: merged.where("action = 'updated'")},
         upsert={
-            MESSAGES: merged.where("action = 'updated'"),
             CHATS: merge.profile_changes(archive.read(CHATS), channels, CHATS).where(IS_CHANGE),
             DOWNLOAD_REQUESTS: downloads,
             QUARANTINE: _all_rejected(checked),
         },
     )
-    return ChannelImport(channels, merged, downloads)
+    return ChannelImport(channels, merged.select(*MESSAGES.key, "action"), downloads)
 
 
 def validate_dumps(archive: Archive, dump_dir: str) -> None:

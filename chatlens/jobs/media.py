@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.files import store_path
 from chatlens.operators import media
-from chatlens.operators.merge import MESSAGE_KEY, relinked_messages
+from chatlens.operators.merge import MESSAGE_KEY, link_revisions
 from chatlens.schemas import CHATS, COPY_RECEIPTS, MESSAGES
 from chatlens.sources.archive import Archive
-from chatlens.sources.file_store import FileStore
+from chatlens.sources.file_store import FileStore, spread_over_tasks
 from chatlens.sources.scratch import Scratch
 
 
@@ -60,15 +60,12 @@ def migrate_media(
     ``status`` (``migrated``, ``failed`` or ``missing``) and the link it has afterwards.
     """
     plan = archive.scratch.materialize(media.migration_plan(archive.read(MESSAGES), link_pattern))
-    copies = _with_content(plan, legacy_files).select(*MESSAGE_KEY, "object_key", "source", "target")
-    receipts = _store_links(archive, store.put(copies), link_prefix)
-    return plan.join(receipts.drop("object_key"), MESSAGE_KEY, "left").selectExpr(
-        *MESSAGE_KEY,
-        "file_id",
-        "object_key",
-        "CASE WHEN link IS NOT NULL THEN 'migrated' WHEN error IS NOT NULL THEN 'failed' ELSE 'missing' END AS status",
-        "coalesce(link, uploaded) AS uploaded",
-        "sha256",
+    copied = store.put(_with_content(plan, legacy_files).select(*MESSAGE_KEY, "source", "target"))
+    status = "CASE WHEN sha256 IS NOT NULL THEN 'migrated' WHEN error IS NOT NULL THEN 'failed' ELSE 'missing' END"
+    receipts = plan.join(copied, MESSAGE_KEY, "left").withColumn("status", F.expr(status))
+    receipts = receipts.withColumn("error", F.expr("IF(status = 'missing', 'the old store has no such file', error)"))
+    return _store_links(archive, receipts, link_prefix).selectExpr(
+        *MESSAGE_KEY, "file_id", "object_key", "status", "coalesce(link, uploaded) AS uploaded", "sha256"
     )
 
 
@@ -91,15 +88,22 @@ def mirror_files(origin: FileStore, store: FileStore) -> DataFrame:
 
 
 def _with_content(plan: DataFrame, legacy_files: DataFrame) -> DataFrame:
-    """An inner join, so that Spark may bring a small plan to the bytes instead of shuffling them."""
-    return legacy_files.selectExpr("file_id", "content AS source").join(plan, "file_id")
+    """An inner join, so that Spark may bring a small plan to the bytes instead of shuffling them.
+
+    The bytes are dealt out again only if the table is too small to keep every core copying.
+    """
+    files = legacy_files.selectExpr("file_id", "content AS source")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    joined = files.join(plan, "file_id")
+    return joined if files.rdd.getNumPartitions() >= cores else spread_over_tasks(joined, "target")
 
 
 def _store_links(archive: Archive, receipts: DataFrame, link_prefix: str) -> DataFrame:
     """Commit the links of the successful copies with a receipt for every attempt, numbered by archive version."""
     linked = receipts.withColumn("link", F.when(F.isnull("error"), F.concat(F.lit(link_prefix), "object_key")))
-    log = linked.selectExpr(
-        f"{archive.version + 1} AS receipt_id", "current_timestamp() AS finished_at", *MESSAGE_KEY, "link AS url", "error"
+    stamp = f"{archive.version + 1} AS receipt_id", "current_timestamp() AS finished_at"
+    archive.commit(
+        append={COPY_RECEIPTS: linked.selectExpr(*stamp, *MESSAGE_KEY, "link AS url", "error")},
+        revise={MESSAGES: link_revisions(archive.read(MESSAGES), linked)},
     )
-    archive.commit(append={COPY_RECEIPTS: log}, upsert={MESSAGES: relinked_messages(archive.read(MESSAGES), linked)})
     return linked

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chatlens.jobs.aliases import AliasVault
 from chatlens.operators import authors, conversations, lengths
 from chatlens.operators.history import History, add_up
-from chatlens.operators.pseudonyms import CHAT, originals_of, pseudonymize, pseudonymized
+from chatlens.operators.pseudonyms import CHAT, originals_of, pseudonymize
 from chatlens.schemas import ARCHIVE_TABLES
 from chatlens.session import concurrently
 from chatlens.sources.archive import Archive
@@ -56,9 +56,7 @@ def write_report(
     chat = replace(chat, messages=messages, authors=writers)
     if pseudonyms:
         aliases = vault.extend(originals_of(replace(chat, chats=ranking)))
-        chat, ranking = pseudonymized(chat, aliases), pseudonymize(ranking, aliases, {"chat_title": CHAT})
-    titles, names = archive.scratch.materialize_all(chat.chats, chat.authors)
-    chat = replace(chat, chats=titles, authors=names)
+        chat, ranking = vault.hide(chat), pseudonymize(ranking, aliases, {"chat_title": CHAT})
 
     activity, length_counts, sizes, openings = archive.scratch.materialize_all(
         chat.author_tally("day_number", "hour", "content_type"),

@@ -64,18 +64,19 @@ def merge_channel_posts(archive: Archive, checked_posts: DataFrame) -> DataFrame
     merged = archive.scratch.materialize(merge.merge_posts(archive.read(MESSAGES), accepted(checked_posts)))
     archive.commit(
         append={MESSAGES: merged.where("action = 'inserted'")},
-        upsert={MESSAGES: merged.where("action = 'updated'"), QUARANTINE: rejected(checked_posts, CHANNEL_POSTS)},
+        revise={MESSAGES: merged.where("action = 'updated'")},
+        upsert={QUARANTINE: rejected(checked_posts, CHANNEL_POSTS)},
     )
-    return merged
+    return merged.select(*MESSAGES.key, "action")
 
 
 def apply_receipts(archive: Archive, receipts: DataFrame) -> DataFrame:
-    """Store the links of a stopped run's successful copies, and return the messages that changed.
+    """Store the links of a stopped run's successful copies, and return the keys and links that changed.
 
     Receipts that match no message, and messages whose attempts all failed, are listed in ``RECEIPT_PROBLEMS``.
     """
     messages = archive.read(MESSAGES)
     outcomes = archive.scratch.materialize(merge.receipt_outcomes(receipts))
-    relinked = archive.scratch.materialize(merge.relinked_messages(messages, outcomes))
-    archive.commit(upsert={MESSAGES: relinked}, replace={RECEIPT_PROBLEMS: merge.receipt_problems(messages, outcomes)})
-    return relinked
+    relinked = archive.scratch.materialize(merge.link_revisions(messages, outcomes))
+    archive.commit(revise={MESSAGES: relinked}, replace={RECEIPT_PROBLEMS: merge.receipt_problems(messages, outcomes)})
+    return relinked.select(*MESSAGES.key, "uploaded")

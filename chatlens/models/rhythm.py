@@ -1,13 +1,15 @@
 """Early birds and night owls: active authors clustered by the hours at which they write."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.operators.authors import ACTIVE_ABOVE
 from chatlens.operators.history import History
+from chatlens.sources.folders import SharedFolder
 from chatlens.sources.scratch import checkpoint
 
-HOURS = range(24)
 CLUSTERS = 4
 
 Centres = dict[int, list[float]]
@@ -26,38 +28,44 @@ def hourly_profiles(history: History, active_above: int = ACTIVE_ABOVE) -> DataF
 
 
 def cluster_rhythms(profiles: DataFrame, model_dir: str, max_iterations: int = 50, settled: float = 0.01) -> DataFrame:
-    """Give each profile a ``cluster`` and its ``distance`` from the cluster's mean, and store the means.
+    """Give each profile a ``cluster`` and its ``distance`` from the cluster's mean, and store ``centres.json``.
 
     This is k-means started from night, morning, afternoon and evening people. MLlib's estimator cannot take a
     given start; with this one the result is repeatable and never worse than that plain split. It stops once
-    at most the fraction ``settled`` of authors would move. Each pass collects only a few sums per cluster.
+    at most the fraction ``settled`` of authors would move. Each pass collects only 24 means per cluster.
     """
     profiles = checkpoint(profiles)
-    assigned = profiles.withColumn("cluster", F.expr(f"int(peak_hour * {CLUSTERS} DIV 24)"))
-    centres, _ = _means(assigned.withColumn("moved", F.lit(False)))
+    cluster = f"int(peak_hour * {CLUSTERS} DIV 24)"
+    centres, _ = _means(profiles, cluster, cluster)
     for _ in range(max_iterations if len(centres) > 1 else 0):
-        nearest = F.least(*(F.expr(f"({_distance(centre)} AS d, {number} AS n)") for number, centre in centres.items()))
-        moves = assigned.withColumns({"moved": nearest["n"] != F.col("cluster"), "cluster": nearest["n"]})
-        next_centres, moved = _means(moves)
-        if moved <= settled:
+        nearest = f"array_min(transform(map_entries({_literal(centres)}), c -> ({_distance('c.value')}, c.key))).key"
+        next_centres, moving = _means(profiles, nearest, cluster)
+        if moving <= settled:
             break
-        assigned, centres = profiles.withColumn("cluster", nearest["n"]), next_centres
+        cluster, centres = nearest, next_centres
+
+    SharedFolder(profiles.sparkSession, model_dir).create_text("centres.json", json.dumps(centres))
+    distance = f"{_distance(f'{_literal(centres)}[cluster]')} AS distance"
+    clustered = profiles.selectExpr("*", f"{cluster} AS cluster")
+    return clustered.selectExpr("user_id", "message_count", "peak_hour", "cluster", distance)
+
 
-    stored = profiles.sparkSession.createDataFrame(list(centres.items()), "cluster int, shares array<double>")
-    stored.coalesce(1).write.parquet(f"{model_dir}/centres")
-    distances = [F.expr(f"IF(cluster = {number}, {_distance(centre)}, NULL)") for number, centre in centres.items()]
-    distance = F.coalesce(*distances, F.expr("double(NULL)")).alias("distance")
-    return assigned.select("user_id", "message_count", "peak_hour", "cluster", distance)
+def _means(profiles: DataFrame, cluster: str, earlier_cluster: str) -> tuple[Centres, float]:
+    """The mean profile of each cluster, and the fraction of all authors whose cluster was another before."""
+    members = profiles.selectExpr("shares", f"{cluster} AS cluster", f"{earlier_cluster} AS earlier")
+    cells = members.selectExpr("cluster", "earlier", "posexplode(shares) AS (hour, share)").groupBy("cluster", "hour")
+    cells = cells.agg(F.avg("share"), F.count("share"), F.expr("count_if(cluster != earlier)"))
+    centres, total, moving = {}, 0, 0
+    for number, _, mean, size, newcomers in sorted(cells.collect()):
+        centres.setdefault(number, []).append(mean)
+        total, moving = total + size, moving + newcomers
+    return centres, moving / max(total, 1)
 
 
-def _means(assigned: DataFrame) -> tuple[Centres, float]:
-    """The mean profile of each cluster, and the fraction of all authors that ``moved``."""
-    mean = F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in HOURS)}) AS mean")
-    clusters = assigned.groupBy("cluster").agg(mean, F.expr("count(*) AS size"), F.expr("count_if(moved) AS moved"))
-    rows = sorted(clusters.collect())
-    return {row.cluster: row.mean for row in rows}, sum(row.moved for row in rows) / max(sum(row.size for row in rows), 1)
+def _literal(centres: Centres) -> str:
+    """The centres as one constant map, which lets Spark reuse its generated code from pass to pass."""
+    return f"CAST(from_json('{json.dumps(centres)}', 'map<string, array<double>>') AS map<int, array<double>>)"
 
 
-def _distance(centre: list[float]) -> str:
-    point = f"array({', '.join(f'{share!r}D' for share in centre)})"
-    return f"sqrt(aggregate(zip_with(shares, {point}, (a, b) -> (a - b) * (a - b)), 0D, (total, d) -> total + d))"
+def _distance(centre: str) -> str:
+    return f"sqrt(aggregate(zip_with(shares, {centre}, (a, b) -> (a - b) * (a - b)), 0D, (total, d) -> total + d))"

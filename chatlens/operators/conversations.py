@@ -4,18 +4,20 @@ Sizes count every message, in days that begin in the early morning. Openings loo
 so that a night owl's last words are not taken for the start of the next day.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.numbers import percent_of
 from chatlens.operators.history import History, add_up
-from chatlens.operators.ranking import first_rows, number_by_slices, place_among_many
+from chatlens.operators.ranking import first_rows, number_by_slices, place_among_many, salted_lookup
+from chatlens.sources.scratch import Scratch
 
 # The size chart shows conversations with fewer messages than this.
 CHARTED_BELOW = 105
 
-# A day's messages are numbered in runs of this length, so a frantic day is spread over many tasks.
-NUMBERING_SLICE_SECONDS = 300
+# A chat's day with more messages than this is not sorted in one task but in slices of a few seconds.
+CROWDED_ABOVE = 50_000
+SLICE_SECONDS = 10
 
 _DAY = ["chat_title", "day"]
 _IN_ORDER = ["send_date", "chat_id", "id"]
@@ -48,15 +50,14 @@ def daily_openings(history: History) -> DataFrame:
     Only each author's first two messages can matter. Among those, the day's first three hold the second
     message and the first by someone else, so the day is cut down step by step and never sorted whole.
     """
-    by_sender = first_rows(history.daytime(), ["chat_id", "day", "sender_user_id"], ["send_date", "id"], keep=2)
-    by_author = first_rows(history.label(by_sender), [*_DAY, "name"], _IN_ORDER, keep=2)
+    by_author = first_rows(history.label(history.daytime()), [*_DAY, "name"], _IN_ORDER, keep=2)
     turns = _names_by_turn(first_rows(by_author, _DAY, _IN_ORDER, keep=3), "starter", "second_author", "third_author")
     responder = "IF(second_author = starter, third_author, second_author) AS responder"
     return turns.selectExpr(*_DAY, "starter", "second_author", responder)
 
 
 def opening_pairs(history: History) -> DataFrame:
-    """``daily_openings`` without the responder, which takes one shuffle instead of three."""
+    """``daily_openings`` without the responder, which takes one shuffle instead of two."""
     first_two = first_rows(history.label(history.daytime()), _DAY, _IN_ORDER, keep=2)
     return _names_by_turn(first_two, "starter", "second_author")
 
@@ -89,22 +90,18 @@ def unanswered_rate(openings: DataFrame) -> DataFrame:
     return starters.where("n_single > 0").withColumn("percent", percent_of("n_single", "n_total"))
 
 
-def drop_starter_repeats(history: History) -> DataFrame:
+def drop_starter_repeats(history: History, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """Each day's opening message and everything the other authors wrote, numbered by ``position``.
 
-    Messages are shuffled once, by day and time slice. The opener is found among the slices' first messages
-    and handed back per slice, so neither the join nor the numbering gathers a day in one task.
+    A cheap count first finds the crowded days, if there are any. All others take one window.
     """
-    run = [*_DAY, "slice"]
-    messages = history.label(history.daytime()).selectExpr(
-        *_DAY, *_IN_ORDER, "name", f"floor(unix_seconds(send_date) / {NUMBERING_SLICE_SECONDS}) AS slice"
-    )
-    messages = messages.repartition(*run)
-    firsts = messages.groupBy(*run).agg(F.min(F.struct(*_IN_ORDER, "name")).alias("earliest"))
-    openers = firsts.selectExpr(*run, "min(earliest) OVER (PARTITION BY chat_title, day) AS opener")
-    kept = messages.join(openers, run).where("name != opener.name OR (chat_id = opener.chat_id AND id = opener.id)")
-    numbered = number_by_slices(kept, _DAY, "slice", _IN_ORDER)
-    return numbered.select("chat_id", "id", *_DAY, "name", "send_date", "position")
+    messages = history.label(history.daytime()).select("chat_id", "id", *_DAY, "name", "send_date")
+    crowded = add_up(history.chat_tally("day"), "day").where(f"message_count > {crowded_above:d}").select(*_DAY)
+    crowded = Scratch(messages.sparkSession).materialize(crowded)
+    if crowded.isEmpty():
+        return _number_whole_days(messages)
+    quiet, busy = (salted_lookup(messages, crowded, _DAY, "id", how) for how in ("left_anti", "left_semi"))
+    return _number_whole_days(quiet).unionByName(_number_sliced_days(busy)).select(*messages.columns, "position")
 
 
 def first_message_per_sender(daytime: DataFrame) -> DataFrame:
@@ -124,6 +121,21 @@ def opener_and_reply(firsts: DataFrame, *more_fields: str) -> DataFrame:
     )
 
 
+def _number_whole_days(messages: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*_DAY).orderBy(*_IN_ORDER)
+    turn = F.row_number().over(in_order).cast("bigint")
+    turns = messages.withColumns({"turn": turn, "starter": F.first("name").over(in_order)})
+    return turns.where("turn = 1 OR name != starter").select(*messages.columns, turn.alias("position"))
+
+
+def _number_sliced_days(messages: DataFrame) -> DataFrame:
+    openers = messages.groupBy(*_DAY).agg(F.min(F.struct(*_IN_ORDER, "name")).alias("opener"))
+    kept = salted_lookup(messages, openers, _DAY, "id")
+    kept = kept.where("name != opener.name OR (chat_id = opener.chat_id AND id = opener.id)")
+    sliced = kept.withColumn("slice", F.expr(f"floor(unix_seconds(send_date) / {SLICE_SECONDS})"))
+    return number_by_slices(sliced, _DAY, "slice", _IN_ORDER).select(*messages.columns, "position")
+
+
 def _names_by_turn(numbered: DataFrame, *columns: str) -> DataFrame:
     names = [F.expr(f"max(IF(position = {turn}, name, NULL)) AS {column}") for turn, column in enumerate(columns, 1)]
     return numbered.groupBy(*_DAY).agg(*names)

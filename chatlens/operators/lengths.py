@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import TEXT_MESSAGE
 from chatlens.operators.authors import ACTIVE_ABOVE, active_author_cells
-from chatlens.operators.history import NAME_COLUMNS, History, add_up
+from chatlens.operators.history import NAME_COLUMNS, History
 from chatlens.operators.ranking import place_among_many, salted_lookup
 
 # Whiskers reach the furthest length within this many interquartile ranges of the box.
@@ -56,15 +56,12 @@ def length_boxplot(tally: DataFrame, active_above: int = ACTIVE_ABOVE) -> DataFr
 
     Lengths arrive with their frequencies, so an author's group is no larger than the longest message.
     """
-    histogram = add_up(tally, "name", "text_length")
-    authors = histogram.groupBy("chat_title", "name").agg(
-        F.expr("sum(message_count) AS user_message_count"),
-        F.expr("sum(text_length * message_count) AS text_chars"),
-        F.expr("sum(message_count) FILTER (WHERE text_length IS NOT NULL) AS text_count"),
+    boxes = length_histogram(tally, active_above).groupBy("chat_title", "name", "user_message_count")
+    boxes = boxes.agg(
+        F.expr("sum(text_length * message_count) / sum(message_count) AS mean_length"),
         F.expr(f"percentile(text_length, {_QUARTILES}, message_count) AS quartiles"),
         F.expr("collect_list(text_length) AS lengths"),
     )
-    boxes = authors.where(f"user_message_count > {active_above:d} AND text_count > 0")
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
     boxes = boxes.selectExpr("*", *_QUARTILE_COLUMNS).withColumn(
         "inliers", F.expr(f"filter(lengths, n -> n >= q1 - {reach} AND n <= q3 + {reach})")
@@ -77,7 +74,7 @@ def length_boxplot(tally: DataFrame, active_above: int = ACTIVE_ABOVE) -> DataFr
         "median",
         "q3",
         "array_max(inliers) AS high",
-        "text_chars / text_count AS mean_length",
+        "mean_length",
         "user_message_count",
     )
 

@@ -22,11 +22,6 @@ def stored_rows(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
     return stored.join(batch.select(*table.key).distinct(), list(table.key), "left_semi")
 
 
-def absent_rows(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
-    """The rows of the batch whose key is not stored."""
-    return batch.join(stored_rows(stored.select(*table.key), batch, table), list(table.key), "left_anti")
-
-
 def profile_changes(stored: DataFrame, profiles: DataFrame, table: Table) -> DataFrame:
     """Profiles, one per key, with the ``action`` they cause. Their values win, null included."""
     values = f"struct({', '.join(table.values)})"
@@ -48,36 +43,31 @@ def first_copies(group_messages: DataFrame) -> DataFrame:
 
 def new_group_messages(messages: DataFrame, group_messages: DataFrame) -> DataFrame:
     """The group messages that the archive lacks. Stored messages never change, even if they were edited."""
-    return absent_rows(messages, first_copies(group_messages), MESSAGES)
+    return first_copies(group_messages).join(stored_rows(messages, group_messages, MESSAGES), MESSAGE_KEY, "left_anti")
 
 
 def merge_posts(messages: DataFrame, posts: DataFrame) -> DataFrame:
-    """Each key among the accepted channel posts as it stands after them, with its ``action``.
+    """One message row per key among the accepted channel posts, with the ``action`` it calls for.
 
     Posts take effect in fetch order. The first inserts an unknown key. Later ones refresh only type and
     metadata, and only until the row is settled. That sequence comes down to one aggregate per key: the
     first post of a final type decides, or else the last post does.
+
+    Date, sender and text are always the first post's and matter only for an insert: stored texts are not read.
     """
     media = "struct(content_type, metadata)"
     first_final = f"min_by({media}, IF({HAS_FINAL_TYPE}, fetch_id, NULL))"
     fetched = posts.groupBy(*MESSAGE_KEY).agg(
-        F.expr("min_by(struct(send_date, sender_user_id, message_text), fetch_id) AS first_body"),
-        F.expr(f"coalesce({first_final}, max_by({media}, fetch_id)) AS fetched_media"),
-    )
-    stored = stored_rows(messages, posts, MESSAGES).selectExpr(
-        *MESSAGE_KEY,
-        "struct(send_date, sender_user_id, message_text) AS stored_body",
-        f"{media} AS stored_media",
-        "uploaded",
-        f"{IS_SETTLED} AS settled",
-    )
-    merged = fetched.join(stored, MESSAGE_KEY, "left").selectExpr(
-        "*", "coalesce(stored_body, first_body) AS body", "IF(settled, stored_media, fetched_media) AS media"
+        F.expr("min_by(struct(send_date, sender_user_id, message_text), fetch_id) AS body"),
+        F.expr(f"coalesce({first_final}, max_by({media}, fetch_id)) AS media"),
     )
+    stored = stored_rows(messages, posts, MESSAGES)
+    stored = stored.selectExpr(*MESSAGE_KEY, f"{media} AS stored_media", f"{IS_SETTLED} AS settled")
     action = """CASE WHEN settled IS NULL THEN 'inserted'
-                     WHEN media <=> stored_media THEN 'unchanged'
+                     WHEN settled OR media <=> stored_media THEN 'unchanged'
                      ELSE 'updated' END AS action"""
-    return merged.selectExpr(*MESSAGE_KEY, "body.*", "media.*", "uploaded", action).select(*MESSAGES.columns, "action")
+    compared = fetched.join(stored, MESSAGE_KEY, "left")
+    return compared.selectExpr(*MESSAGE_KEY, "body.*", "media.*", "string(NULL) AS uploaded", action)
 
 
 def receipt_outcomes(receipts: DataFrame) -> DataFrame:
@@ -88,10 +78,11 @@ def receipt_outcomes(receipts: DataFrame) -> DataFrame:
     )
 
 
-def relinked_messages(messages: DataFrame, links: DataFrame) -> DataFrame:
-    """The stored messages that a ``link``, one per key, changes, with ``uploaded`` set to it."""
+def link_revisions(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Key and revisable columns of the stored messages whose ``uploaded`` a ``link``, one per key, changes."""
     linked = messages.join(links.where("link IS NOT NULL").select(*MESSAGE_KEY, "link"), MESSAGE_KEY)
-    return linked.where("NOT uploaded <=> link").withColumn("uploaded", F.col("link")).select(*MESSAGES.columns)
+    changed = linked.where("NOT uploaded <=> link")
+    return changed.selectExpr(*MESSAGE_KEY, "content_type", "metadata", "link AS uploaded")
 
 
 def receipt_problems(messages: DataFrame, outcomes: DataFrame) -> DataFrame:

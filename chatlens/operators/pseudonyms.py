@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.text import alias_label
 from chatlens.operators.history import NAME_COLUMNS, History
 from chatlens.operators.ranking import number_by_slices
+from chatlens.session import parallelism
 
 USER, CHAT = "user", "chat"
 
@@ -23,8 +24,8 @@ SUFFIXES = {USER: "Anonymous", CHAT: "Chat"}
 
 MAX_POOL_WORDS = 100_000
 
-# Hex digits of the digest that form a numbering slice: 65,536 even slices.
-_SLICE_DIGITS = 4
+# Several slices to a task, so that hashing them to tasks comes out even.
+_SLICES_PER_TASK = 8
 
 
 def originals_of(history: History) -> DataFrame:
@@ -47,12 +48,11 @@ def assign_aliases(originals: DataFrame, pool: Sequence[str], salt: str, first_s
     Originals are shuffled by a salted digest, so the map follows from their values, the pool and the salt
     alone. The empty title stands for itself; it is put last so that it takes no slot.
     """
-    digest = F.when(F.expr("original = ''"), "last").otherwise(
-        F.sha2(F.concat_ws("\n", F.lit(salt), "kind", "original"), 256)
-    )
-    sliced = originals.select("kind", "original", digest.alias("digest"))
-    sliced = sliced.selectExpr("*", f"left(digest, {_SLICE_DIGITS}) AS slice").distinct()
-    slots = number_by_slices(sliced, [], "slice", ["digest", "kind"])
+    digest = F.sha2(F.concat_ws("\n", F.lit(salt), "kind", "original"), 256).alias("digest")
+    slices = _SLICES_PER_TASK * parallelism(originals.sparkSession)
+    slice_number = f"IF(original = '', {slices}, shiftright(bigint(conv(left(digest, 8), 16, 10)) * {slices}, 32))"
+    sliced = originals.distinct().select("kind", "original", digest).withColumn("slice", F.expr(slice_number))
+    slots = number_by_slices(sliced, [], "slice", ["digest"])
     slots = slots.selectExpr("kind", "original", f"IF(original = '', NULL, position - 1 + {first_slot:d}) AS slot")
 
     word = F.get(F.from_json(F.lit(json.dumps(list(pool))), "array<string>"), F.expr(f"int(slot % {len(pool)})"))

@@ -251,7 +251,8 @@ FROM (FROM merged SEMI JOIN posts USING (chat_id, id)) m LEFT JOIN stored s ON s
 def merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole channel feed into the archive, and show each of its messages and what happened to it."""
     box = Sandbox(spark, data_dir)
-    return updates.merge_channel_posts(box.archive, box.checked(CHANNEL_POSTS))
+    actions = updates.merge_channel_posts(box.archive, box.checked(CHANNEL_POSTS))
+    return box.archive.read(MESSAGES).join(actions, merge.MESSAGE_KEY).select(*MESSAGES.columns, "action")
 
 
 _GROUP_IMPORT = f"""{STORED}, {GROUP_MESSAGES}, {PROFILES},

@@ -56,7 +56,9 @@ def enriched_messages(spark: SparkSession, data_dir: str, use_aliases: bool = Tr
     """The report's base table: every message under aliases, with weekday and hour. Texts are not scrubbed."""
     history = read_history(spark, data_dir)
     if use_aliases:
-        history = pseudonymized(history, Sandbox(spark, data_dir).vault.extend(originals_of(history)))
+        vault = Sandbox(spark, data_dir).vault
+        vault.extend(originals_of(history))
+        history = vault.hide(history)
     return authors.enriched_messages(history)
 
 

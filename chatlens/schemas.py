@@ -8,13 +8,18 @@ SHORT_TEXT_LIMIT = 255
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named table. ``key`` and ``required`` columns may not be null; ``short`` ones have a length limit."""
+    """A named table.
+
+    ``key`` and ``required`` columns may not be null, and ``short`` ones have a length limit. ``revisable`` ones
+    can be changed in an archive without reading or rewriting the rest of their row.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     short: tuple[str, ...] = ()
+    revisable: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -41,6 +46,7 @@ MESSAGES = Table(
     key=("chat_id", "id"),
     required=("send_date", "sender_user_id"),
     short=("content_type", "uploaded"),
+    revisable=("content_type", "metadata", "uploaded"),
 )
 
 CHATS = Table(

@@ -29,6 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep this cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -8,11 +8,11 @@ the earlier tables as they were, and a DataFrame read before a commit stays vali
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.schemas import Table
@@ -52,28 +52,28 @@ class Archive:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. A table that was never written is empty."""
-        parts = self._parts.get(table.name, [])
-        rows = self._scan(table, [part for part in parts if part.mode != "upsert"])
-        upserts = [part for part in parts if part.mode == "upsert"]
-        if not upserts:
-            return rows
-        revised = self._scan(table, upserts, ", _version bigint")
-        untouched = rows.join(revised, list(table.key), "left_anti")
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
-            revised = revised.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return untouched.select(*table.columns).union(revised.select(*table.columns))
+        key = list(table.key)
+        rows = self._scan(table, self._parts_of(table, "replace", "append"))
+        if upserts := self._parts_of(table, "upsert"):
+            written = self._scan(table, upserts)
+            newest = written if len(upserts) == 1 else _newest(written, key, table.values).select(*key, "newest.*")
+            rows = rows.join(written, key, "left_anti").unionByName(newest, allowMissingColumns=True)
+        if revisions := self._parts_of(table, "revise"):
+            # Spark drops this join from a query that uses no revisable column.
+            rows = rows.join(_newest(self._scan(table, revisions), key, table.revisable), key, "left")
+            rows = rows.withColumns({c: F.expr(f"IF(newest IS NULL, {c}, newest.{c})") for c in table.revisable})
+        return rows.selectExpr(*table.columns)
 
     def appended_since(self, table: Table, version: int) -> DataFrame:
         """The rows appended after ``version``, as they were stored then, without reading the others."""
         if self.replaced_at(table) > version:
             raise ValueError(f"{table.name} was rewritten after version {version}")
-        parts = self._parts.get(table.name, [])
-        return self._scan(table, [part for part in parts if part.mode == "append" and part.version > version])
+        parts = [part for part in self._parts_of(table, "append") if part.version > version]
+        return self._scan(table, parts).drop("_version")
 
     def replaced_at(self, table: Table) -> int:
         """The version that last wrote the whole table, 0 if none did."""
-        return max((part.version for part in self._parts.get(table.name, []) if part.mode == "replace"), default=0)
+        return max((part.version for part in self._parts_of(table, "replace")), default=0)
 
     def part_count(self, table: Table) -> int:
         """How many folders a read of the table combines. Compact the table when this grows large."""
@@ -85,17 +85,20 @@ class Archive:
         replace: Changes | None = None,
         append: Changes | None = None,
         upsert: Changes | None = None,
+        revise: Changes | None = None,
         marks: Mapping[str, int] | None = None,
     ) -> None:
         """Apply all the changes as one new version, writing only the given rows.
 
-        ``replace`` gives a table new content, ``append`` adds rows whose keys it lacks, and ``upsert`` adds
-        or overwrites rows by key. Each DataFrame must hold a key at most once. ``marks`` lets a job record
-        its progress in the same step.
+        ``replace`` gives a table new content and ``append`` adds rows whose keys it lacks. ``upsert`` adds or
+        overwrites whole rows; a table with revisable columns takes ``revise`` instead, which sets just those on
+        stored rows. Each DataFrame must hold a key at most once. ``marks`` records a job's progress.
         """
+        if any(table.revisable for table in upsert or {}):
+            raise ValueError("a table with revisable columns is changed by append and revise")
         version = self.version + 1
         added, writes = [], []
-        for mode, changes in (("replace", replace), ("append", append), ("upsert", upsert)):
+        for mode, changes in (("replace", replace), ("append", append), ("upsert", upsert), ("revise", revise)):
             for table, rows in (changes or {}).items():
                 part = _Part(f"{table.name}/{version:08d}-{mode}-{uuid.uuid4().hex[:12]}", mode, version)
                 added.append((table, part))
@@ -112,17 +115,20 @@ class Archive:
         """Rewrite tables as one folder clustered by key, so reads are plain scans that can skip other chats."""
         self.commit(replace={table: self.read(table).repartitionByRange(*table.key) for table in tables})
 
-    def _scan(self, table: Table, parts: list[_Part], more_columns: str = "") -> DataFrame:
+    def _parts_of(self, table: Table, *modes: str) -> list[_Part]:
+        return [part for part in self._parts.get(table.name, []) if part.mode in modes]
+
+    def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
         if not parts:
             return empty_table(self.spark, table)
         paths = [part.path if ":/" in part.path else f"{self.path}/{part.path}" for part in parts]
-        return self.spark.read.schema(table.ddl + more_columns).parquet(*paths)
+        return self.spark.read.schema(f"{table.ddl}, _version bigint").parquet(*paths)
 
     def _write(self, table: Table, rows: DataFrame, part: _Part) -> None:
-        columns = [f"CAST({column} AS {sql_type}) AS {column}" for column, sql_type in table.columns.items()]
-        if part.mode == "upsert":
-            columns.append(f"{part.version}L AS _version")
-        rows.selectExpr(*columns).sortWithinPartitions(*table.key).write.parquet(f"{self.path}/{part.path}")
+        names = table.key + table.revisable if part.mode == "revise" else table.columns
+        columns = [f"CAST({name} AS {table.columns[name]}) AS {name}" for name in names]
+        rows = rows.selectExpr(*columns, f"{part.version}L AS _version").sortWithinPartitions(*table.key)
+        rows.write.parquet(f"{self.path}/{part.path}")
 
     def _publish(self, added: list[tuple[Table, _Part]], marks: Mapping[str, int]) -> None:
         parts, marks = dict(self._parts), {**self.marks, **marks}
@@ -147,5 +153,10 @@ class Archive:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
+def _newest(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key, with the columns as last written in the struct ``newest``."""
+    return changes.groupBy(*key).agg(F.expr(f"max_by(struct({', '.join(columns)}), _version) AS newest"))
+
+
 def _version_file(version: int) -> str:
     return f"versions/{version:08d}.json"

@@ -86,7 +86,8 @@ def publish_chat_files(
 
     # Storage APIs take an object only as one stream, so there a file's pieces meet in one task.
     stripe = f"offset DIV {stripe_bytes}" if file_tasks.is_mounted(store.uri) else "0"
-    drafts = index.selectExpr("*", f"concat('.draft-{run}-', chat_id) AS draft", f"{stripe} AS stripe")
+    draft = f"concat('{EXPORT_FOLDER}/{file_tasks.DRAFT_PREFIX}{run}-', chat_id)"
+    drafts = index.selectExpr("*", f"{draft} AS draft", f"{stripe} AS stripe")
     stripes = spread_over_tasks(drafts, "chat_id", "stripe").sortWithinPartitions("draft", "offset")
     run_tasks(
         stripes.select("draft", "offset", "part", "part_offset", "length"),

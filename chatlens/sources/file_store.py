@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chatlens.session import parallelism
 from chatlens.sources import file_tasks
 from chatlens.sources.folders import SharedFolder
 from chatlens.sources.scratch import Scratch
@@ -20,9 +21,7 @@ def spread_over_tasks(files: DataFrame, *columns: str) -> DataFrame:
     A row that names a file is tiny beside the work it causes, so adaptive execution, which goes by
     shuffled bytes, would pack them all into a few tasks.
     """
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, *columns)
+    return files.repartition(parallelism(files.sparkSession), *columns)
 
 
 def run_tasks(files: DataFrame, task: Callable[[file_tasks.Batches], file_tasks.Batches]) -> None:

@@ -11,6 +11,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
+from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -23,6 +24,9 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_BYTES = 8 << 20
 NAMES_PER_BATCH = 10_000
 
+# A draft lies beside its target, since file systems run renames across folders one at a time.
+DRAFT_PREFIX = ".chatlens-draft-"
+
 
 def is_mounted(uri: str) -> bool:
     """Whether the folder is on a file system that every machine mounts, rather than behind a storage API."""
@@ -39,7 +43,7 @@ def list_children(store_uri: str, want_folders: bool, batches: Batches) -> Batch
     """Turn each ``path`` into the paths of the folders, or of the files, directly inside it."""
     for batch in batches:
         for parent in batch["path"].to_pylist():
-            names = _child_names(store_uri, parent, want_folders)
+            names = (name for name in _child_names(store_uri, parent, want_folders) if not name.startswith(DRAFT_PREFIX))
             while some := list(islice(names, NAMES_PER_BATCH)):
                 yield pa.record_batch({"path": [posixpath.join(parent, name) for name in some]})
 
@@ -70,6 +74,7 @@ def copy_files(store_uri: str, source_uri: str | None, batches: Batches) -> Batc
     """
     system, root = _resolve(store_uri)
     source_system, source_root = _resolve(source_uri) if source_uri else (None, None)
+    create_folder = lru_cache(NAMES_PER_BATCH)(system.create_dir)
 
     def open_source(source):
         return source_system.open_input_file(f"{source_root}/{source}") if source_uri else io.BytesIO(source)
@@ -82,7 +87,8 @@ def copy_files(store_uri: str, source_uri: str | None, batches: Batches) -> Batc
                 if not source.is_valid:
                     raise OSError("the source has no readable content")
                 with open_source(source.as_py()) as reader:
-                    digest = _write_whole(system, root, target, reader)
+                    create_folder(posixpath.dirname(f"{root}/{target}"))
+                    digest = _write_whole(system, f"{root}/{target}", reader)
             except OSError as failure:
                 error = str(failure)
             digests.append(digest)
@@ -94,17 +100,15 @@ def copy_files(store_uri: str, source_uri: str | None, batches: Batches) -> Batc
         )
 
 
-def _write_whole(system: fs.FileSystem, root: str, target: str, reader) -> str:
-    """Drafts lie directly under the root, where no listing looks."""
-    draft = f"{root}/.draft-{uuid.uuid4().hex}"
+def _write_whole(system: fs.FileSystem, path: str, reader) -> str:
+    draft = f"{posixpath.dirname(path)}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
     digest = hashlib.sha256()
-    system.create_dir(posixpath.dirname(f"{root}/{target}"))
     try:
         with system.open_output_stream(draft, compression=None) as writer:
             while chunk := reader.read(CHUNK_BYTES):
                 digest.update(chunk)
                 writer.write(chunk)
-        system.move(draft, f"{root}/{target}")
+        system.move(draft, path)
     except BaseException:
         with suppress(OSError):
             system.delete_file(draft)
@@ -148,10 +152,11 @@ def assemble_csv_drafts(store_uri: str, parts_uri: str, header: bytes, batches:
     """Copy pieces, sorted by draft and offset, to their place in the drafts of the published files."""
     system, root = _resolve(store_uri)
     parts_system, parts_root = _resolve(parts_uri)
-    system.create_dir(root)
+    create_folder = lru_cache(system.create_dir)
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for draft, its_pieces in groupby(pieces, itemgetter("draft")):
         path = f"{root}/{draft}"
+        create_folder(posixpath.dirname(path))
         with _open_shared(path) if is_mounted(store_uri) else system.open_output_stream(path) as writer:
             for piece in its_pieces:
                 with parts_system.open_input_file(f"{parts_root}/{piece['part']}") as part:
@@ -178,7 +183,6 @@ def publish_drafts(store_uri: str, batches: Batches) -> Batches:
             if (draft if draft.is_file else target).size != file["size"]:
                 raise OSError(f"the export {target.path} is incomplete")
             if draft.is_file:
-                system.create_dir(posixpath.dirname(target.path))
                 system.move(draft.path, target.path)
     yield from ()
 

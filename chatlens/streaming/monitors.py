@@ -13,7 +13,7 @@ from chatlens.operators import feeds
 from chatlens.operators.conversations import first_message_per_sender, opener_and_reply
 from chatlens.operators.coverage import coverage_by_chat, name_covered_chats
 from chatlens.operators.history import DAY_STARTS_AT, DAYTIME_FROM
-from chatlens.operators.merge import absent_rows, stored_rows
+from chatlens.operators.merge import stored_rows
 from chatlens.schemas import GROUP_HISTORY, QUARANTINE, Table
 from chatlens.sources.archive import Archive
 from chatlens.streaming.runner import StreamTarget, start_stream
@@ -126,9 +126,10 @@ def _commit_sizes(archive: Archive, checked: DataFrame) -> None:
     timely = feeds.accepted(checked).select(day, "chat_id", "id", "send_date")
     # Timely messages span a few days, and both tables are sorted by day, so older files are skipped unread.
     recent = F.col("day") >= F.lit(timely.agg(F.min("day")).first()[0])
-    new = absent_rows(archive.read(COUNTED_MESSAGES).where(recent), timely.distinct(), COUNTED_MESSAGES)
-    new = archive.scratch.materialize(new)
-    sizes = new.groupBy(*LIVE_SIZES.key).count().join(archive.read(LIVE_SIZES).where(recent), list(LIVE_SIZES.key), "left")
+    counted = archive.read(COUNTED_MESSAGES).where(recent)
+    new = archive.scratch.materialize(timely.distinct().join(counted, timely.columns, "left_anti"))
+    sizes = new.groupBy("day", "chat_id").count()
+    sizes = sizes.join(archive.read(LIVE_SIZES).where(recent), ["day", "chat_id"], "left")
     archive.commit(
         append={COUNTED_MESSAGES: new},
         upsert={

@@ -65,8 +65,9 @@ def test_counts_over_days(talk):
     assert_rows(conversations.unanswered_rate(openings), [("Club", A, 1, 2, 50.0)])
 
 
-def test_all_of_the_starters_later_messages_are_dropped(talk):
-    kept = conversations.drop_starter_repeats(talk).select("id", "position")
+@pytest.mark.parametrize("crowded_above", [100, 3, 0], ids=["no day is sliced", "one is", "all are"])
+def test_all_of_the_starters_later_messages_are_dropped(talk, crowded_above):
+    kept = conversations.drop_starter_repeats(talk, crowded_above).select("id", "position")
     assert_rows(kept, [(2, 1), (4, 2), (7, 1), (9, 1), (10, 2)])
 
 

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
@@ -126,8 +125,8 @@ def test_rhythm_clusters_are_settled_and_beat_the_plain_split(spark, data_dir, t
     nearest = np.min([np.linalg.norm(profiles - centre, axis=1) for centre in means(clusters).values()], axis=0)
     assert np.mean(distances <= nearest + 1e-12) >= 0.99
     assert (distances**2).sum() <= (distances_within(peaks // 6) ** 2).sum() + 1e-12
-    stored = dict(rows_of(pq.read_table(tmp_path / "centres")))
-    assert all(np.allclose(stored[label], centre) for label, centre in means(clusters).items())
+    stored = json.loads((tmp_path / "centres.json").read_text())
+    assert all(np.allclose(stored[str(label)], centre) for label, centre in means(clusters).items())
 
 
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.55), ("sf0.1", 0.6)])
