@@ -15,6 +15,9 @@ from chatlens.jobs.aliases import AliasVault
 from chatlens.jobs.export import export_chats
 from chatlens.jobs.load import REJECTED_ROWS, describe_tables, load_tables
 from chatlens.jobs.report import write_report
+from chatlens.operators import coverage, lengths, shares
+from chatlens.operators.history import History
+from chatlens.operators.ranking import in_reading_order
 from chatlens.plans import catalog
 from chatlens.schemas import (
     ALIAS_WORDS,
@@ -57,12 +60,64 @@ STORED_TABLES = {
     )
 }
 
+ANALYSES = {
+    "chat_share": shares.chat_share,
+    "user_share": shares.user_share,
+    "weekday_share": shares.weekday_share,
+    "user_weekday_share": shares.user_weekday_share,
+    "user_weekday_ranked": shares.user_weekday_ranked,
+    "month_share": shares.month_share,
+    "year_month_share": shares.year_month_share,
+    "user_month_ranked": shares.user_month_ranked,
+    "content_type_share": shares.content_type_share,
+    "user_content_type_ranked": shares.user_content_type_ranked,
+    "keyword_month_share": shares.keyword_month_share,
+    "text_lengths": lengths.text_lengths,
+    "avg_text_length": lengths.mean_length_ranking,
+    "message_hours": shares.message_hours,
+}
+
+AUDITS = {
+    "chat_coverage": coverage.chat_coverage,
+    "late_start_chats": coverage.late_start_chats,
+    "pending_media_count": coverage.pending_media_count,
+}
+
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query over a data folder and show it, or write it to a new Parquet folder."""
     _deliver(_choose(catalog(), name).run(spark, data), output)
 
 
+def analyze(
+    spark: SparkSession,
+    archive: str,
+    name: str,
+    title: str | None = None,
+    time_zone: str = "UTC",
+    output: str | None = None,
+) -> None:
+    """Run an activity analysis on an archive, for one chat title or for all, and sort the result."""
+    history = History.of(*map(Archive(spark, archive).read, ARCHIVE_TABLES), time_zone=time_zone)
+    result = _choose(ANALYSES, name)(history if title is None else history.titled(title))
+    _deliver(result.orderBy("place", "chat_title") if name == "chat_share" else in_reading_order(result), output)
+
+
+def audit(spark: SparkSession, archive: str, name: str = "chat_coverage", output: str | None = None) -> None:
+    """Check how complete an archive is."""
+    opened = Archive(spark, archive)
+    _deliver(_choose(AUDITS, name)(opened.read(MESSAGES), opened.read(CHATS)), output)
+
+
+def sql(spark: SparkSession, archive: str, statement: str, title: str | None = None, output: str | None = None) -> None:
+    """Run Spark SQL over an archive's tables and the view users_by_message_count. The title is bound to :title."""
+    opened = Archive(spark, archive)
+    for name, table in STORED_TABLES.items():
+        opened.read(table).createOrReplaceTempView(name)
+    shares.publish_user_counts(History.of(*map(opened.read, ARCHIVE_TABLES)))
+    _deliver(spark.sql(statement, args={"title": title}), output)
+
+
 def show(spark: SparkSession, archive: str, table: str, output: str | None = None) -> None:
     """Show one of an archive's tables, or write it to a new Parquet folder."""
     _deliver(Archive(spark, archive).read(_choose(STORED_TABLES, table)), output)
@@ -231,6 +286,9 @@ def stream(
 
 COMMANDS = (
     query,
+    analyze,
+    audit,
+    sql,
     show,
     load,
     validate,
@@ -273,8 +331,10 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
         return {"required": True}
     if parameter.default is None:
         return {}
-    kind = {"action": argparse.BooleanOptionalAction} if parameter.annotation is bool else {"type": parameter.annotation}
-    return {"default": parameter.default, "help": "default: %(default)s", **kind}
+    optional = {"default": parameter.default, "help": "default: %(default)s"}
+    if parameter.annotation is bool:
+        return {**optional, "action": argparse.BooleanOptionalAction}
+    return {**optional, "type": parameter.annotation}
 
 
 def _choose(choices: dict, name: str):

@@ -22,9 +22,9 @@ def link_file_id(link: Column | str) -> Column:
     return F.substring_index(F.substring_index(link, "/", -2), "/", 1)
 
 
-def is_path_segment(name: Column | str) -> Column:
-    """Whether a file or folder can have this name without leaving its parent or upsetting the file system."""
-    return (F.octet_length(name) <= MAX_SEGMENT_BYTES) & ~F.rlike(name, F.lit(r"\A\.{0,2}\z|[/\x00]"))
+def is_path_segment(name: str) -> Column:
+    """Whether a file or folder can have the name in this column without leaving its parent or being refused."""
+    return F.expr(_is_path_segment(name))
 
 
 def store_path(folder: str, name: str) -> Column:
@@ -33,8 +33,10 @@ def store_path(folder: str, name: str) -> Column:
     Names come from messages and cannot be trusted. One that is no valid path segment is replaced by its
     digest, so the file is still kept and found again, and never lands outside the store.
     """
-    segments = [
-        F.when(is_path_segment(column), F.col(column)).otherwise(F.concat(F.lit("escaped-"), F.sha2(column, 256)))
-        for column in (folder, name)
-    ]
-    return F.concat_ws("/", *segments)
+    segments = [f"IF({_is_path_segment(part)}, {part}, 'escaped-' || sha2({part}, 256))" for part in (folder, name)]
+    return F.expr(" || '/' || ".join(segments))
+
+
+def _is_path_segment(name: str) -> str:
+    return f"""octet_length({name}) <= {MAX_SEGMENT_BYTES} AND {name} NOT IN ('', '.', '..')
+               AND NOT contains({name}, '/') AND NOT contains({name}, char(0))"""

@@ -84,7 +84,9 @@ def mirror_files(origin: FileStore, store: FileStore) -> DataFrame:
     """Copy, under the same names, the files that ``store`` lacks or holds in another size. Returns the receipts."""
     due = media.sync_plan(origin.listing(), store.listing()).where("direction = 'upload' AND action != 'skip'")
     located = due.select("folder", "name", "action", store_path("folder", "name").alias("source"))
-    return store.put(located.withColumn("target", F.col("source")), origin=origin)
+    # The plan is fixed first: a task that listed the store again after a failure would see some copies done.
+    plan = Scratch(store.spark).materialize(located)
+    return store.put(plan.withColumn("target", F.col("source")), origin=origin)
 
 
 def _with_content(plan: DataFrame, legacy_files: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def backtest_weekly_volume(messages: DataFrame, chats: DataFrame, model_dir: str
 
     weeks = levels.selectExpr("*", f"explode(sequence(0, {7 * (horizon - 1)}, 7)) AS days_ahead")
     weeks = weeks.withColumn("week", F.date_add(first_held_out, "days_ahead"))
-    compared = weeks.join(weekly.where(F.col("week") >= first_held_out), ["chat_id", "week"], "left").fillna(0, "actual")
+    held_out = weekly.where(F.col("week") >= first_held_out)
+    compared = weeks.join(held_out, ["chat_id", "week"], "left").fillna(0, "actual")
     errors = compared.selectExpr(
         "sum(pow(actual - predicted, 2)) AS squared_error", "sum(pow(actual - last_week, 2)) AS baseline_squared_error"
     )

@@ -37,7 +37,7 @@ def conversation_features(history: History) -> DataFrame:
     traits = [f"coalesce(double({formula}), 0D) AS {name}" for name, formula in _OPENER_FEATURES.items()]
     messages = history.daytime().selectExpr("chat_id", "day", "send_date", "id", "sender_user_id", *traits)
     days = opener_and_reply(history.of_known_senders(first_message_per_sender(messages)), *_OPENER_FEATURES)
-    days = days.selectExpr("chat_id", "day", "opener.sender_user_id AS starter_id", "reply IS NULL AS unanswered", "opener")
+    days = days.selectExpr("*", "opener.sender_user_id AS starter_id", "reply IS NULL AS unanswered")
 
     def track_record(name: str, scope: str) -> str:
         earlier = f"OVER (PARTITION BY {scope} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -66,7 +66,8 @@ def predict_unanswered(history: History, held_out_from: date, model_dir: str) ->
         scored = model.transform(held_out).withColumn("probability", vector_to_array("probability")[1])
 
     outcomes = dict(scored.groupBy("unanswered").count().collect())
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored) if len(outcomes) == 2 else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(scored) if len(outcomes) == 2 else None
     quality = {"features": FEATURES, "held_out_days": sum(outcomes.values()), "area_under_roc": area}
     SharedFolder(days.sparkSession, model_dir).create_text("quality.json", json.dumps(quality))
     return scored.select("chat_id", "day", "starter_id", "unanswered", "probability")

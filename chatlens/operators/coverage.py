@@ -1,6 +1,7 @@
 """How complete the archive is: date ranges, missing posts, pending media and messages that reports leave out."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from chatlens.functions.calendar import utc_month_start
 # Channels are archived from this instant on.
 ARCHIVE_FLOOR = datetime(2022, 2, 24, tzinfo=UTC)
 
-# Neighbouring post ids are compared in blocks of 2 ** ID_BLOCK_BITS ids.
-ID_BLOCK_BITS = 16
+# Ever wider blocks of post ids, as powers of two. The widest block of all is the channel.
+ID_BLOCK_BITS = (16, 32, 48)
 
 COVERAGE_MEASURES = ("min_date", "max_date", "message_count", "media_count", "uploaded_count")
 
@@ -49,23 +50,26 @@ def pending_media_count(messages: DataFrame, chats: DataFrame) -> DataFrame:
     return known.agg(F.expr("coalesce(sum(count), 0) AS pending_count"))
 
 
-def channel_history_gaps(messages: DataFrame, block_bits: int = ID_BLOCK_BITS) -> DataFrame:
+def channel_history_gaps(messages: DataFrame) -> DataFrame:
     """The runs of post ids missing between each channel's archived posts, with the dates on either side.
 
-    Posts are compared with their neighbours block by block. Only each block's two end posts are then
-    compared across the channel, so a huge channel is never sorted in one task.
+    Posts meet their neighbours within blocks of ids. Each block is then reduced to its two end posts and
+    meets its neighbours within a wider block, and so on. No sort holds more than one block's worth of rows,
+    however large the channel is and however its ids are spaced.
     """
-    posts = messages.where("sender_user_id = chat_id").selectExpr(
-        "chat_id", "id", "struct(id, send_date) AS post", f"shiftright(id, {block_bits:d}) AS block"
+    spans = messages.where("sender_user_id = chat_id").selectExpr(
+        "chat_id", "struct(id, send_date) AS first_post", "struct(id, send_date) AS last_post"
     )
-    in_block = Window.partitionBy("chat_id", "block").orderBy("id")
-    inner = posts.select("chat_id", F.lag("post").over(in_block).alias("before"), F.col("post").alias("after"))
-
-    blocks = posts.groupBy("chat_id", "block").agg(F.expr("min(post) AS after"), F.expr("max(post) AS last_post"))
-    in_channel = Window.partitionBy("chat_id").orderBy("block")
-    across = blocks.select("chat_id", F.lag("last_post").over(in_channel).alias("before"), "after")
-
-    neighbours = inner.union(across).where("before.id + 1 < after.id")
+    before = F.lag("last_post").over(Window.partitionBy("chat_id", "block").orderBy("first_post.id")).alias("before")
+    pairs = []
+    for block in [f"shiftright(first_post.id, {bits})" for bits in ID_BLOCK_BITS] + ["chat_id"]:
+        spans = spans.withColumn("block", F.expr(block)).repartition("chat_id", "block")
+        pairs.append(spans.select("chat_id", before, F.expr("first_post AS after")))
+        spans = spans.groupBy("chat_id", "block").agg(
+            F.expr("min(first_post) AS first_post"), F.expr("max(last_post) AS last_post")
+        )
+
+    neighbours = reduce(DataFrame.union, pairs).where("before.id + 1 < after.id")
     return neighbours.selectExpr(
         "chat_id",
         "before.id + 1 AS first_missing",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chatlens.operators import pagerank
 from chatlens.operators.conversations import first_message_per_sender, opener_and_reply
 from chatlens.operators.history import History
+from chatlens.session import parallelism
 from chatlens.sources.scratch import checkpoint
 
 cloudpickle.register_pickle_by_value(pagerank)
@@ -41,6 +42,7 @@ def chat_author_overlap(history: History, tile_chats: int = TILE_CHATS) -> DataF
         lists.selectExpr("sender_user_id", "chats AS chats_b"), "sender_user_id"
     )
     tiles = tiles.where("chats_a[0] < element_at(chats_b, -1)").groupBy("chats_a", "chats_b").count()
+    tiles = tiles.repartition(parallelism(tiles.sparkSession))
     pairs = tiles.selectExpr("explode(chats_a) AS chat_a", "chats_b", "count")
     pairs = pairs.selectExpr("chat_a", "explode(chats_b) AS chat_b", "count").where("chat_a < chat_b")
     shared = pairs.groupBy("chat_a", "chat_b").agg(F.expr("sum(count) AS shared_authors"))

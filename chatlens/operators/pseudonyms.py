@@ -9,7 +9,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import alias_label
@@ -37,8 +37,8 @@ def originals_of(history: History) -> DataFrame:
 def word_pool(words: DataFrame) -> list[str]:
     """The distinct words of the ``word`` column, capitalised and sorted. The pool is a setting, so it is small."""
     rows = words.where("word IS NOT NULL").take(MAX_POOL_WORDS + 1)
-    if not 0 < len(rows) <= MAX_POOL_WORDS:
-        raise ValueError(f"the pool of alias words is empty or has more than {MAX_POOL_WORDS} entries")
+    if len(rows) > MAX_POOL_WORDS:
+        raise ValueError(f"the pool of alias words has more than {MAX_POOL_WORDS} entries")
     return sorted({row.word[:1].upper() + row.word[1:] for row in rows})
 
 
@@ -54,10 +54,7 @@ def assign_aliases(originals: DataFrame, pool: Sequence[str], salt: str, first_s
     sliced = originals.distinct().select("kind", "original", digest).withColumn("slice", F.expr(slice_number))
     slots = number_by_slices(sliced, [], "slice", ["digest"])
     slots = slots.selectExpr("kind", "original", f"IF(original = '', NULL, position - 1 + {first_slot:d}) AS slot")
-
-    word = F.get(F.from_json(F.lit(json.dumps(list(pool))), "array<string>"), F.expr(f"int(slot % {len(pool)})"))
-    suffix = F.expr(f"IF(kind = '{CHAT}', '{SUFFIXES[CHAT]}', '{SUFFIXES[USER]}')")
-    alias = F.when(F.isnull("slot"), "").otherwise(alias_label(word, suffix, F.expr(f"slot DIV {len(pool)} + 1")))
+    alias = F.when(F.isnull("slot"), "").otherwise(_alias_of_slot(pool))
     return slots.select("kind", "original", alias.alias("anonymized"), "slot")
 
 
@@ -81,6 +78,14 @@ def pseudonymized(history: History, aliases: DataFrame) -> History:
     )
 
 
+def _alias_of_slot(pool: Sequence[str]) -> Column:
+    if not pool:
+        return F.raise_error("the pool of alias words is empty")
+    word = F.get(F.from_json(F.lit(json.dumps(list(pool))), "array<string>"), F.expr(f"int(slot % {len(pool)})"))
+    suffix = F.expr(f"IF(kind = '{CHAT}', '{SUFFIXES[CHAT]}', '{SUFFIXES[USER]}')")
+    return alias_label(word, suffix, F.expr(f"slot DIV {len(pool)} + 1"))
+
+
 def _translate(rows: DataFrame, aliases: DataFrame, kinds: Mapping[str, str], given: str, wanted: str) -> DataFrame:
     columns = rows.columns
     for column, kind in kinds.items():

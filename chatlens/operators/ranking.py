@@ -49,6 +49,15 @@ def place_among_many(rows: DataFrame, group: Sequence[str], *measures: str) -> D
     return rows.join(places, [*group, *measures], "left")
 
 
+def in_reading_order(result: DataFrame) -> DataFrame:
+    """Sort a result for people: chat by chat, by ``place`` if it has one, then by the other columns.
+
+    Operators leave sorting to the caller, because it costs a shuffle that a following join or write would waste.
+    """
+    leading = [column for column in ("chat_title", "place") if column in result.columns]
+    return result.orderBy(*map(F.asc_nulls_last, dict.fromkeys(leading + result.columns)))
+
+
 def number_by_slices(rows: DataFrame, group: Sequence[str], slices: str, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``position`` in its group without sorting a whole group in one task.
 

@@ -122,7 +122,8 @@ def user_content_type_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEYWORD_FILTER_SQL = f"""
-WITH {STORED} SELECT chat_id, id, send_date, sender_user_id, message_text FROM stored WHERE {mentions('message_text')}"""
+WITH {STORED}
+SELECT chat_id, id, send_date, sender_user_id, message_text FROM stored WHERE {mentions('message_text')}"""
 
 
 def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:

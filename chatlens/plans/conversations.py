@@ -53,7 +53,8 @@ def conversation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAYTIME_MESSAGES_SQL = f"""
-WITH {LABELLED}, {OPENINGS} SELECT chat_id, id, chat_title, name, send_date, day, hour(send_date)::INT AS hour FROM daytime"""
+WITH {LABELLED}, {OPENINGS}
+SELECT chat_id, id, chat_title, name, send_date, day, hour(send_date)::INT AS hour FROM daytime"""
 
 
 def daytime_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ from chatlens.functions.files import store_path
 from chatlens.jobs.aliases import AliasVault
 from chatlens.operators import feeds
 from chatlens.operators.history import History
-from chatlens.schemas import ALIAS_WORDS, ARCHIVE_TABLES, MEDIA_FILES, Table
+from chatlens.schemas import ALIAS_WORDS, ARCHIVE_TABLES, FEEDS, MEDIA_FILES, Table
 from chatlens.session import concurrently
 from chatlens.sources import file_tasks
 from chatlens.sources.archive import Archive
 from chatlens.sources.database import Database
-from chatlens.sources.dumps import json_lines_path, read_dump, stream_landed, write_json_lines
+from chatlens.sources.dumps import JSON_OUTPUT_OPTIONS, json_lines_path, read_dump, stream_landed, write_json_lines
 from chatlens.sources.file_store import FileStore, run_tasks, spread_over_tasks
+from chatlens.sources.folders import SharedFolder
 from chatlens.sources.scratch import Scratch
 from chatlens.sources.tables import read_table, read_tables, table_path
 from chatlens.streaming.runner import StreamTarget
@@ -89,7 +90,8 @@ class Sandbox:
         """
         files = read_listing(self.spark, self.data_dir, "staging") if files is None else files
         files = files.where("content IS NOT NULL").withColumn("path", store_path("folder", "name"))
-        written = self.staging.put(spread_over_tasks(files, "path").selectExpr("path", "path AS target", "content AS source"))
+        copies = files.selectExpr("path", "path AS target", "content AS source")
+        written = self.staging.put(spread_over_tasks(copies, "path"))
 
         def release(unneeded: DataFrame) -> None:
             own = written.join(unneeded.select(store_path("folder", "name").alias("path")), "path", "left_semi")
@@ -119,21 +121,20 @@ class Sandbox:
 
         A feed lands as JSON lines in fetch order. Any other table lands as Parquet, in no particular order.
         """
-        rows, landing = self.table(table), self.scratch.path("landing")
-        is_feed = "fetch_id" in table.columns
-        if is_feed:
+        rows = self.table(table)
+        if table in FEEDS:
             low, high = rows.selectExpr("coalesce(min(fetch_id), 0)", "coalesce(max(fetch_id), 0)").first()
-            delivery = f"(fetch_id - {low}BD) DIV {(high - low) // deliveries + 1}"
+            file_format, delivery = "json", f"(fetch_id - {low}BD) DIV {(high - low) // deliveries + 1}"
         else:
-            delivery = f"pmod(hash({', '.join(table.key)}), {deliveries})"
-        target = StreamTarget(
-            self.archive.path, self.scratch.path("progress"), state_partitions=self.spark.sparkContext.defaultParallelism
-        )
+            file_format, delivery = "parquet", f"pmod(hash({', '.join(table.key)}), {deliveries})"
+        writer = rows.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery")
+        writer.options(**JSON_OUTPUT_OPTIONS).save(self.scratch.path("stream/due"), file_format)
+
+        folder = SharedFolder(self.spark, self.scratch.path("stream"))
+        cores = self.spark.sparkContext.defaultParallelism
+        target = StreamTarget(self.archive.path, f"{folder.uri}/progress", state_partitions=cores)
         for number in range(deliveries):
-            landed = rows.where(f"{delivery} = {number}")
-            if is_feed:
-                write_json_lines(landed, landing)
-            else:
-                landed.write.mode("append").parquet(landing)
-            start(stream_landed(self.spark, landing, table, "json" if is_feed else "parquet"), target).awaitTermination()
+            if folder.contains(due := f"due/delivery={number}"):
+                folder.rename(due, f"landing/{number}")
+                start(stream_landed(self.spark, f"{folder.uri}/landing", table, file_format), target).awaitTermination()
         return Archive(self.spark, self.archive.path)

@@ -66,7 +66,8 @@ CLASSIFY_MEDIA_SQL = f"WITH {POSTS} SELECT fetch_id, chat_id, id, content_type,
 def classify_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fetched channel post carries: its content type, file name or web address."""
     posts = read_accepted(spark, data_dir, CHANNEL_POSTS)
-    return feeds.once_per_fetch(posts.select("fetch_id", "chat_id", "id", "content_type", "filename", "url", "metadata"))
+    media = posts.select("fetch_id", "chat_id", "id", "content_type", "filename", "url", "metadata")
+    return feeds.once_per_fetch(media)
 
 
 DIRECTORY_SOURCE_SQL = f"""
@@ -108,7 +109,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read(QUARANTINE).selectExpr("source AS feed", "fetch_id", "reason")
 
 
-CHATS_IN_SQL = f"WITH {PROFILES} SELECT id, kind, title, username FROM (FROM watched_groups UNION ALL FROM watched_channels)"
+CHATS_IN_SQL = f"""
+WITH {PROFILES} SELECT id, kind, title, username FROM (FROM watched_groups UNION ALL FROM watched_channels)"""
 
 
 def chats_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,8 @@ FROM listed"""
 
 def watch_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which names on the watch list select a chat, and which are outdated or unknown and silently fetch nothing."""
-    return feeds.watch_list_audit(read_accepted(spark, data_dir, CHAT_PROFILES), read_table(spark, data_dir, WATCH_LIST))
+    profiles = read_accepted(spark, data_dir, CHAT_PROFILES)
+    return feeds.watch_list_audit(profiles, read_table(spark, data_dir, WATCH_LIST))
 
 
 DISTINCT_SENDERS_SQL = f"WITH {GROUP_MESSAGES} SELECT DISTINCT sender_user_id AS id FROM group_messages"
@@ -157,12 +160,14 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume.resume_points(*read_tables(spark, data_dir, MESSAGES, CHATS))
 
 
-_ABOVE_LAST_ID = "f.id > (SELECT coalesce(max(s.id), 0) FROM stored s WHERE s.chat_id = f.chat_id)"
-_FROM_NEWEST_DATE = f"f.send_date >= (SELECT coalesce(max(s.send_date), {FLOOR}) FROM stored s WHERE s.chat_id = f.chat_id)"
+_OF_ITS_CHAT = "FROM stored s WHERE s.chat_id = f.chat_id"
+_ABOVE_LAST_ID = f"f.id > (SELECT coalesce(max(s.id), 0) {_OF_ITS_CHAT})"
+_FROM_NEWEST_DATE = f"f.send_date >= (SELECT coalesce(max(s.send_date), {FLOOR}) {_OF_ITS_CHAT})"
 
 INCREMENT_BY_ID_SQL = f"""
 WITH {STORED}, {GROUP_MESSAGES}
-SELECT fetch_id, chat_id, id, send_date FROM group_messages f WHERE chat_id IN (SELECT id FROM chats) AND {_ABOVE_LAST_ID}"""
+SELECT fetch_id, chat_id, id, send_date FROM group_messages f
+WHERE chat_id IN (SELECT id FROM chats) AND {_ABOVE_LAST_ID}"""
 
 
 def increment_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +177,8 @@ def increment_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCREMENT_BY_DATE_SQL = f"""
 WITH {STORED}, {POSTS}
-SELECT fetch_id, chat_id, id, send_date FROM posts f WHERE chat_id IN (SELECT id FROM chats) AND {_FROM_NEWEST_DATE}"""
+SELECT fetch_id, chat_id, id, send_date FROM posts f
+WHERE chat_id IN (SELECT id FROM chats) AND {_FROM_NEWEST_DATE}"""
 
 
 def increment_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +234,8 @@ def sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_MESSAGES_SQL = f"""
-WITH {NEW_GROUP_MESSAGES} SELECT {MESSAGE_COLUMNS}, false AS added FROM stored UNION ALL SELECT *, true FROM new_messages"""
+WITH {NEW_GROUP_MESSAGES}
+SELECT {MESSAGE_COLUMNS}, false AS added FROM stored UNION ALL SELECT *, true FROM new_messages"""
 
 
 def append_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +312,8 @@ FROM leader"""
 def import_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the watched groups, write the report, and show its headline figures with the titles restored."""
     box = Sandbox(spark, data_dir)
-    report = scheduled.import_and_report(box.archive, data_dir, box.table(WATCH_LIST), box.scratch.path("reports"), box.vault)
+    watch_list, output_dir = box.table(WATCH_LIST), box.scratch.path("reports")
+    report = scheduled.import_and_report(box.archive, data_dir, watch_list, output_dir, box.vault)
     return depseudonymize(report.tables["headline"], box.vault.aliases(), {"top_title": CHAT, "second_title": CHAT})
 
 

@@ -23,7 +23,8 @@ def _candidates_sql(messages: str = "messages", chat_ids: str = "SELECT id FROM
 candidates AS (
     SELECT chat_id, id, content_type, metadata, {_OBJECT_KEY} AS object_key, name IS NOT NULL AS is_staged, content
     FROM {messages} LEFT JOIN staged ON folder = chat_id::VARCHAR AND name = metadata
-    WHERE chat_id IN ({chat_ids}) AND content_type NOT IN ('text', 'web') AND uploaded IS NULL AND metadata IS NOT NULL)"""
+    WHERE chat_id IN ({chat_ids}) AND content_type NOT IN ('text', 'web')
+      AND uploaded IS NULL AND metadata IS NOT NULL)"""
 
 
 DOWNLOAD_PLAN_SQL = f"""
@@ -78,7 +79,8 @@ def media_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MIGRATION_PLAN_SQL = f"""
-SELECT chat_id, id, uploaded, coalesce(string_split(uploaded, '/')[-2], uploaded) AS file_id, {_OBJECT_KEY} AS object_key
+SELECT chat_id, id, uploaded, coalesce(string_split(uploaded, '/')[-2], uploaded) AS file_id,
+       {_OBJECT_KEY} AS object_key
 FROM messages WHERE contains(uploaded, '{LEGACY_LINK_PATTERN}')"""
 
 
@@ -109,9 +111,10 @@ FROM messages LEFT JOIN (SELECT chat_id, id, arg_max(url, receipt_id) AS link FR
 def apply_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the links of a stopped upload or migration from its receipts, and show every message's link."""
     box = Sandbox(spark, data_dir)
-    relinked = updates.apply_receipts(box.archive, box.table(COPY_RECEIPTS)).selectExpr("chat_id", "id", "true AS changed")
+    relinked = updates.apply_receipts(box.archive, box.table(COPY_RECEIPTS))
+    changes = relinked.selectExpr("chat_id", "id", "true AS changed")
     links = box.archive.read(MESSAGES).select("chat_id", "id", "uploaded")
-    return links.join(relinked, merge.MESSAGE_KEY, "left").fillna(False, "changed")
+    return links.join(changes, merge.MESSAGE_KEY, "left").fillna(False, "changed")
 
 
 RECEIPT_PROBLEMS_SQL = """

@@ -86,7 +86,8 @@ new_messages AS (
 
 POSTS = f"""
 post_attributes AS (
-    SELECT *, attributes[:coalesce(list_position([a.kind FOR a IN attributes], 'DocumentAttributeFilename'), -1)] AS seen
+    SELECT *,
+           attributes[:coalesce(list_position([a.kind FOR a IN attributes], 'DocumentAttributeFilename'), -1)] AS seen
     FROM (SELECT DISTINCT ON (fetch_id) *,
                  CASE WHEN media.kind = 'MessageMediaDocument' THEN media.document.attributes END AS attributes
           FROM channel_posts WHERE id IS NOT NULL AND channel_id IS NOT NULL AND date IS NOT NULL)),

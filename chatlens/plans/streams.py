@@ -48,7 +48,8 @@ def stream_conversation_sizes(
 STREAM_STARTER_RESPONDER_SQL = f"""
 WITH {STORED},
 talk AS (
-    SELECT chat_id, send_date::DATE AS day, list({{sender: sender_user_id, sent: send_date}} ORDER BY send_date, id) AS turns
+    SELECT chat_id, send_date::DATE AS day,
+           list({{sender: sender_user_id, sent: send_date}} ORDER BY send_date, id) AS turns
     FROM stored WHERE hour(send_date) >= 7 GROUP BY ALL)
 SELECT chat_id, day, opener.sender AS starter_id, opener.sent AS started_at, reply.sender AS responder_id,
        (epoch_us(reply.sent) - epoch_us(opener.sent)) // 1000000 AS wait_seconds

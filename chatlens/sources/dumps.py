@@ -33,8 +33,8 @@ def write_json_lines(records: DataFrame, path: str) -> None:
 def stream_landed(
     spark: SparkSession, landing_dir: str, table: Table, file_format: str = "json", max_files: int | None = None
 ) -> DataFrame:
-    """Follow a folder in which ``json`` or ``parquet`` files land, oldest first, ``max_files`` to a batch."""
-    reader = spark.readStream.format(file_format)
+    """Follow a tree in which ``json`` or ``parquet`` files land, oldest first, ``max_files`` to a batch."""
+    reader = spark.readStream.format(file_format).option("recursiveFileLookup", True)
     if file_format == "json":
         reader = reader.schema(f"{table.ddl}, {RAW_LINE} string").options(**_JSON_INPUT_OPTIONS)
     else:

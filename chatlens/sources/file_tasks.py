@@ -43,7 +43,8 @@ def list_children(store_uri: str, want_folders: bool, batches: Batches) -> Batch
     """Turn each ``path`` into the paths of the folders, or of the files, directly inside it."""
     for batch in batches:
         for parent in batch["path"].to_pylist():
-            names = (name for name in _child_names(store_uri, parent, want_folders) if not name.startswith(DRAFT_PREFIX))
+            children = _child_names(store_uri, parent, want_folders)
+            names = (name for name in children if not name.startswith(DRAFT_PREFIX))
             while some := list(islice(names, NAMES_PER_BATCH)):
                 yield pa.record_batch({"path": [posixpath.join(parent, name) for name in some]})
 

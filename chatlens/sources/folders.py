@@ -27,15 +27,20 @@ class SharedFolder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole. Raises ``FileExistsError`` if the name is taken."""
-        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self.file_system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self.file_system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
-            self.file_system.delete(draft, False)
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Raises ``FileExistsError`` instead of replacing anything."""
+        target = self._child(new_name)
+        self.file_system.mkdirs(target.getParent())
+        if self.file_system.exists(target) or not self.file_system.rename(self._child(name), target):
+            raise FileExistsError(f"{self.uri}/{new_name}")
 
     def _child(self, name: str):
         return self._path_class(self.root, name)

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +29,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A new, uniquely named folder. It goes when ``discard`` is called or the application ends."""
+    """A new, uniquely named folder, made on first use. It goes when ``discard`` is called or the application ends."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = SharedFolder(spark, f"{checkpoint_root(spark)}/scratch-{uuid.uuid4().hex}")
-        self._folder.file_system.mkdirs(self._folder.root)
-        self._folder.file_system.deleteOnExit(self._folder.root)
+        self._name = f"scratch-{uuid.uuid4().hex}"
+
+    @cached_property
+    def _folder(self) -> SharedFolder:
+        folder = SharedFolder(self.spark, f"{checkpoint_root(self.spark)}/{self._name}")
+        folder.file_system.mkdirs(folder.root)
+        folder.file_system.deleteOnExit(folder.root)
+        return folder
 
     def path(self, name: str) -> str:
         return f"{self._folder.uri}/{name}"

@@ -94,8 +94,8 @@ def follow_conversation_sizes(
     That is decided from the record alone. A watermark would make it depend on the batch boundaries, and
     one wrongly dated message could push it past all the others.
     """
-    delay = allowed_delay // timedelta(microseconds=1)
-    checked = feeds.check(records, GROUP_HISTORY, {"late": f"unix_micros(fetched_at) - unix_micros(send_date) > {delay}"})
+    is_late = f"unix_micros(fetched_at) - unix_micros(send_date) > {allowed_delay // timedelta(microseconds=1)}"
+    checked = feeds.check(records, GROUP_HISTORY, {"late": is_late})
     return start_stream(checked, target, _commit_sizes, [LIVE_SIZES, COUNTED_MESSAGES, QUARANTINE])
 
 

@@ -3,6 +3,7 @@
 All of it is made up for the tests, including the deliberately corrupted payloads and hostile file names.
 """
 
+import itertools
 import json
 import random
 from datetime import datetime, timedelta
@@ -11,114 +12,159 @@ from pathlib import Path
 from chatlens import schemas
 from tests.builders import PHOTO, VIDEO_ATTRIBUTE, at, document, fetched, named, web_page, write_folder
 
-TEXTS = [
-    *(None, "", " ", "NULL", "\\N", '"', '""', "\\", '\\"', ",", "a,b", "\n", "\r", "\r\n", " pad ", "\ufeffmark", "a\0b"),
-    *("я🤖", "e\u0301", "вирус?", "Вирус", "коронавирус и коронови", "ви\u0301рус", "long " * 7000 + "вирус"),
-]
-FILE_NAMES = [
-    *("", ".", "..", "a.b.c", ".hidden", "..two.x", "_under.jpeg", "dot.", "plain", "sp ace%20#?.mp4", "имя.gz", "a:b"),
-    *("../../escape.txt", "dir.d/file", "line.x\n", "nul\0.bin", "x" * 300 + ".png", "a." + "я" * 140, "3.jpeg", "5.mp4"),
-]
-LINKS = [
-    *("", "drive.example.com", "https://DRIVE.example.com/file/d/f1/view", "https://driveXexample.com/f1/view"),
-    *("drive.example.com/f2/", "https://drive.example.com//", "https://drive.example.com/open?id=f1"),
-    *(f"https://drive.example.com/file/d/{file}/view" for file in ("f1", "f2", "f3", "f4", "f5", "d1", "gone")),
-    *(f"https://objects.example.org/archive/7/{name}" for name in ("plain", "3.jpeg", "имя.gz", "gone")),
-]
-TITLES = ["Club", "Club", "club", "Club ", "", None, "O'Hara \"100%\"", "\uffff", "😀", "t" * 256, None, "Silent"]
-USERNAMES = [None, "", "same", "same", "../up", "a/b", "имя", "u" * 300, "Same", None, "news", "quiet"]
-CHAT_IDS = [-(2**62), -3, -2, -1, 0, 4, 7, 8, 9, 10, 2**63 - 1, 12]
-NAMES = [
-    *(("Ann", "Lee", "ann"), ("Ann", "Lee", "ann"), ("Ann", "Lee", None), ("Ann Lee", "", "x"), ("Bo", None, None)),
-    *(("Bo", "NA", None), (None, None, None), (None, None, None), ("", "", ""), ("Юля", "😀", "y"), ("n" * 256, "L", "z")),
-]
-TYPES = ["messageText"] * 8 + ["messagePhoto", "messageSticker", "photo", "photo", "video", "text", "web", "Photo", "", None]
-DAYS = ["1969-12-31", "2021-03-14", "2021-11-07", "2022-02-23", "2022-02-24", "2022-11-30", "2022-12-31", "2023-01-01"]
-TIMES = ["00:00", "05:59:59.999999", "06:00", "06:59:59.5", "07:00", "07:00", "08:30", "09:30:00.25", "23:59:59.999999"]
-MEDIA = [
-    *(None, PHOTO, PHOTO, {"kind": "MessageMediaPoll"}, {"kind": None}, {"kind": "MessageMediaDocument"}, document()),
-    *(document(VIDEO_ATTRIBUTE), document(None, VIDEO_ATTRIBUTE, named(None)), document(named("a.b"), named("c.d"))),
-    *(document(named("x.mov"), VIDEO_ATTRIBUTE), {**document(VIDEO_ATTRIBUTE), "kind": "MessageMediaGeo"}),
-    *(web_page("https://example.org/a"), web_page("https://example.org/b", "WebPagePending"), web_page(None)),
-    *(document(VIDEO_ATTRIBUTE, named(name)) for name in FILE_NAMES),
+TEXTS = [None, "", " ", "NULL", "\\N", '"', '""', "\\", '\\"', ",", "a,b", "\n", "\r", "\r\n", " pad ", "\ufeffmark"]
+TEXTS += ["a\0b", "я🤖", "e\u0301", "вирус?", "Вирус", "коронавирус и коронови", "ви\u0301рус", "long " * 7000 + "вирус"]
+
+FILE_NAMES = ["", ".", "..", "a.b.c", ".hidden", "..two.x", "_under.jpeg", "dot.", "plain", "sp ace%20#?.mp4", "a:b"]
+FILE_NAMES += ["имя.gz", "../../escape.txt", "dir.d/file", "line.x\n", "nul\0.bin", "3.jpeg", "5.mp4"]
+FILE_NAMES += ["x" * 300 + ".png", "a." + "я" * 140]
+
+LINKS = ["", "drive.example.com", "https://DRIVE.example.com/file/d/f1/view", "https://driveXexample.com/f1/view"]
+LINKS += ["drive.example.com/f2/", "https://drive.example.com//", "https://drive.example.com/open?id=f1"]
+LINKS += [f"https://drive.example.com/file/d/{file}/view" for file in ("f1", "f2", "f3", "f4", "f5", "d1", "gone")]
+LINKS += [f"https://objects.example.org/archive/7/{name}" for name in ("plain", "3.jpeg", "имя.gz", "gone")]
+
+BUSY_CHAT, SILENT_CHAT, UNKNOWN_CHAT, NEW_GROUP, NEW_CHANNEL = -(2**62), 12, 404, -500, 600
+CHATS = [
+    (BUSY_CHAT, "Club", None),
+    (-3, "Club", ""),
+    (-2, "club", "same"),
+    (-1, "Club ", "same"),
+    (0, "", "../up"),
+    (4, None, "a/b"),
+    (7, 'O\'Hara "100%"', "имя"),
+    (8, "\uffff", "u" * 300),
+    (9, "😀", "Same"),
+    (10, "t" * 256, None),
+    (2**63 - 1, None, "news"),
+    (SILENT_CHAT, "Silent", "quiet"),
 ]
+CHAT_IDS, TITLES, USERNAMES = zip(*CHATS)
+
+NAMES = [("Ann", "Lee", "ann"), ("Ann", "Lee", "ann"), ("Ann", "Lee", None), ("Ann Lee", "", "x"), ("Bo", None, None)]
+NAMES += [("Bo", "NA", None), (None, None, None), (None, None, None), ("", "", ""), ("Юля", "😀", "y")]
+NAMES += [("n" * 256, "L", "z")]
+
+TYPES = ["messageText"] * 8 + ["messagePhoto", "messageSticker", "photo", "video", "text", "web", "Photo", "", None]
+DAYS = ["1969-12-31", "2021-03-14", "2021-11-07", "2022-02-23", "2022-02-24", "2022-11-30", "2022-12-31", "2023-01-06"]
+TIMES = ["00:00", "05:59:59.999999", "06:00", "06:59:59.5", "07:00", "08:30", "09:30:00.25", "23:59:59.999999"]
+
+MEDIA = [None, PHOTO, PHOTO, {"kind": "MessageMediaPoll"}, {"kind": None}, {"kind": "MessageMediaDocument"}, document()]
+MEDIA += [document(VIDEO_ATTRIBUTE), document(None, VIDEO_ATTRIBUTE, named(None)), document(named("a.b"), named("c.d"))]
+MEDIA += [document(named("x.mov"), VIDEO_ATTRIBUTE), {**document(VIDEO_ATTRIBUTE), "kind": "MessageMediaGeo"}]
+MEDIA += [web_page("https://example.org/a"), web_page("https://example.org/b", "WebPagePending"), web_page(None)]
+MEDIA += [document(VIDEO_ATTRIBUTE, named(name)) for name in FILE_NAMES]
+
 BAD_VALUES = [None, "7", 7.5, True, [7], {"a": 7}, 2**63, -(2**63) - 1, -1, 1_700_000_000_000]
-NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", '[{"id":1}]', "try again", '{"id":1', "{} {}", "{}x", "{'id':1}"]
+NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", '[{"id":1}]', "wait", '{"id":1', "{} {}", "{}x", "{'id':1}"]
 
 
 def write_awkward_folder(folder: Path, seed: int = 7) -> Path:
-    rng = random.Random(seed)
-    pick = rng.choice
-
-    def instant() -> datetime:
-        return at(f"{pick(DAYS)} {pick(TIMES)}")
-
-    def chat() -> int:
-        return pick(CHAT_IDS[:-1] + [CHAT_IDS[0]] * 6 + [CHAT_IDS[1]] * 4 + [404])
-
-    def sender(chat_id: int) -> int:
-        return pick([*range(len(NAMES) + 2), 1, 1, 1, 5, 5, 5, 10, 10, 10, chat_id])
-
-    def rarely_null(value):
-        return None if rng.random() < 0.05 else value
-
-    def redelivered(rows: list) -> list:
-        return rng.sample(rows + rows[::7], len(rows) + len(rows[::7]))
-
-    def stored_message() -> tuple:
-        chat_id, number = chat(), pick([rng.randrange(-3, 25), rng.randrange(900), rng.randrange(300) << 20])
-        media = pick([None, pick(FILE_NAMES)]), pick([None, None, pick(LINKS)])
-        return number, instant(), chat_id, sender(chat_id), pick(TYPES), pick(TEXTS), *media
-
-    def group_record(fetch_id: int) -> dict:
-        sent = instant()
-        body = {"id": pick([rng.randrange(-2, 9), rng.randrange(296, 304) << 20]), "chat_id": pick([chat(), 500])}
-        body |= {"date": (sent - datetime(1970, 1, 1)).total_seconds(), "sender_user_id": rng.randrange(20)}
-        contents = [{"@type": "messageText", "text": {"text": pick(TEXTS[:-1])}}, {"caption": {"text": "c"}}, {}, None]
-        body |= pick([{}, {"content": pick(contents)}, {"content": contents[0], "reply_to": {"id": 1, "date": "x"}}])
-        if rng.random() < 0.15:
-            body[pick(["id", "date", "chat_id", "sender_user_id"])] = pick(BAD_VALUES)
-        text = json.dumps(dict(rng.sample(list(body.items()), len(body))), ensure_ascii=pick([True, False]))
-        delay = timedelta(hours=pick([-1, 1, 72, 72, 73]), microseconds=pick([0, 1]))
-        return fetched(fetch_id, sent + delay, payload=pick(NOT_OBJECTS) if rng.random() < 0.1 else text)
-
-    def channel_post(fetch_id: int) -> dict:
-        key = {"id": rarely_null(rng.randrange(12)), "channel_id": rarely_null(pick([7, 8, 9, 12, -3, 404, 600]))}
-        return fetched(fetch_id, **key, date=rarely_null(instant()), message=pick(TEXTS[:-1]), media=pick(MEDIA))
-
-    def chat_profile(fetch_id: int) -> dict:
-        chat_id = pick([*CHAT_IDS[1:], 404, 500, 600])
-        kind = rarely_null("group" if chat_id <= 4 or chat_id == 500 else "channel")
-        return fetched(fetch_id, id=rarely_null(chat_id), kind=kind, title=pick(TITLES + ["New"]), username=pick(USERNAMES))
-
-    def user_profile(fetch_id: int) -> tuple:
-        return fetch_id, instant(), rarely_null(rng.randrange(17)), *pick(NAMES + [("New", None, "n")]), pick([None, "bot"])
-
-    def sized_content() -> tuple:
-        return rng.randrange(3), pick([None, b"", b"\0", rng.randbytes(40)])
-
-    folders = [("d1", "root", "7"), ("d2", "d1", "8"), ("d3", "d2", ".."), ("d4", "d3", "7"), ("d5", "lost", "9")]
-    folders += [("loop1", "loop2", "a"), ("loop2", "loop1", "b"), ("self", "self", "s"), ("under", "f1", "u"), ("no", None, "n")]
-    folders += [(f"deep{n}", f"deep{n - 1}" if n else "d4", f"level/{n}") for n in range(9)]
-    parents = ["d1", "d2", "d3", "d4", "d5"] * 3 + ["root", "loop1", "deep8", "under", "f2", "lost", None]
-    places = [(s, f, n) for s in ("staging", "bucket", "other") for f in ("7", "8", "-3", "07", "..", ".x") for n in FILE_NAMES]
-    receipts = [
-        (n, instant(), pick([7, 8, -3, 999]), rng.randrange(12), pick([None, "u", *LINKS[:3]]), pick([None, None, "", "slow"]))
-        for n in range(90)
-    ]
+    rows = _AwkwardRows(seed)
+    messages = [rows.message() for _ in range(2000)]
     tables = {
-        schemas.MESSAGES: {(row[2], row[0]): row for row in (stored_message() for _ in range(2000))}.values(),
-        schemas.CHATS: zip(CHAT_IDS, TITLES, USERNAMES),
-        schemas.USERS: [(number, *names, None) for number, names in enumerate(NAMES, 1)],
-        schemas.GROUP_HISTORY: redelivered([group_record(n) for n in range(-20, 480)]),
-        schemas.CHANNEL_POSTS: redelivered([channel_post(n) for n in range(400)]),
-        schemas.CHAT_PROFILES: redelivered([chat_profile(n) for n in range(40)]),
-        schemas.USER_PROFILES: redelivered([user_profile(n) for n in range(30)]),
+        schemas.MESSAGES: {(row["chat_id"], row["id"]): row for row in messages}.values(),
+        schemas.CHATS: CHATS,
+        schemas.USERS: [(number, *names) for number, names in enumerate(NAMES, 1)],
+        schemas.GROUP_HISTORY: rows.log(rows.group_record, range(-20, 480)),
+        schemas.CHANNEL_POSTS: rows.log(rows.channel_post, range(400)),
+        schemas.CHAT_PROFILES: rows.log(rows.chat_profile, range(40)),
+        schemas.USER_PROFILES: rows.log(rows.user_profile, range(30)),
+        schemas.COPY_RECEIPTS: rows.log(rows.receipt, range(90)),
         schemas.WATCH_LIST: [(name,) for name in (*TITLES[:9], *USERNAMES[:8], "news", "NEWS", "unheard of")],
         schemas.ALIAS_WORDS: [("otter",), ("ёж",), ("sea lion",), ("heron",), ("yak",)],
-        schemas.MEDIA_FILES: [(*place, *sized_content()) for place in places if rng.random() < 0.8],
-        schemas.LEGACY_FILES: [(*entry, True) for entry in folders]
-        + [(f"f{n}", pick(parents), pick(FILE_NAMES), False, rarely_null(1), sized_content()[1]) for n in range(120)],
-        schemas.COPY_RECEIPTS: redelivered(receipts),
+        schemas.MEDIA_FILES: rows.media_files(),
+        schemas.LEGACY_FILES: rows.legacy_files(),
     }
     return write_folder(folder, tables)
+
+
+class _AwkwardRows(random.Random):
+    def one_of(self, *values):
+        return self.choice(values)
+
+    def rarely_null(self, value):
+        return None if self.random() < 0.05 else value
+
+    def log(self, record, numbers: range) -> list:
+        """Records out of order, every seventh of them delivered twice."""
+        records = [record(number) for number in numbers]
+        records += records[::7]
+        return self.sample(records, len(records))
+
+    def instant(self) -> datetime:
+        return at(f"{self.choice(DAYS)} {self.choice(TIMES)}")
+
+    def chat(self) -> int:
+        return self.one_of(*CHAT_IDS[:-1], *[BUSY_CHAT] * 6, *[-3] * 4, UNKNOWN_CHAT)
+
+    def content(self) -> bytes | None:
+        return self.one_of(None, b"", b"\0", self.randbytes(40))
+
+    def message(self) -> dict:
+        chat = self.chat()
+        return {
+            "id": self.one_of(self.randrange(-3, 25), self.randrange(900), self.randrange(300) << 20),
+            "send_date": self.instant(),
+            "chat_id": chat,
+            "sender_user_id": self.one_of(*range(len(NAMES) + 2), *[1, 5, 10] * 3, chat),
+            "content_type": self.choice(TYPES),
+            "message_text": self.choice(TEXTS),
+            "metadata": self.one_of(None, self.choice(FILE_NAMES)),
+            "uploaded": self.one_of(None, None, self.choice(LINKS)),
+        }
+
+    def group_record(self, fetch_id: int) -> dict:
+        sent = self.instant()
+        fields = {
+            "id": self.one_of(self.randrange(-2, 9), self.randrange(296, 304) << 20),
+            "date": (sent - datetime(1970, 1, 1)).total_seconds(),
+            "chat_id": self.one_of(self.chat(), NEW_GROUP),
+            "sender_user_id": self.randrange(20),
+        }
+        if self.random() < 0.15:
+            fields[self.one_of(*fields)] = self.choice(BAD_VALUES)
+        text = {"@type": "messageText", "text": {"text": self.choice(TEXTS[:-1])}}
+        content = self.one_of(text, text, text, {"caption": {"text": "c"}}, {}, None)
+        fields |= self.one_of({}, {"content": content}, {"content": content, "reply_to": {"id": 1, "date": "x"}})
+        payload = json.dumps(dict(self.sample([*fields.items()], len(fields))), ensure_ascii=self.one_of(True, False))
+        delay = timedelta(hours=self.one_of(-1, 1, 72, 72, 73), microseconds=self.randrange(2))
+        return fetched(fetch_id, sent + delay, payload=self.choice(NOT_OBJECTS) if self.random() < 0.1 else payload)
+
+    def channel_post(self, fetch_id: int) -> dict:
+        return fetched(
+            fetch_id,
+            id=self.rarely_null(self.randrange(12)),
+            channel_id=self.rarely_null(self.one_of(7, 8, 9, -3, SILENT_CHAT, UNKNOWN_CHAT, NEW_CHANNEL)),
+            date=self.rarely_null(self.instant()),
+            message=self.choice(TEXTS[:-1]),
+            media=self.choice(MEDIA),
+        )
+
+    def chat_profile(self, fetch_id: int) -> tuple:
+        chat = self.one_of(*CHAT_IDS[1:], UNKNOWN_CHAT, NEW_GROUP, NEW_CHANNEL)
+        kind = self.rarely_null("group" if chat <= 4 else "channel")
+        names = self.one_of(*TITLES, "New"), self.choice(USERNAMES)
+        return fetch_id, self.instant(), self.rarely_null(chat), kind, *names
+
+    def user_profile(self, fetch_id: int) -> tuple:
+        names = self.one_of(*NAMES, ("New", None, "n"))
+        return fetch_id, self.instant(), self.rarely_null(self.randrange(17)), *names, self.one_of(None, "bot")
+
+    def receipt(self, receipt_id: int) -> tuple:
+        outcome = self.one_of(None, "new link", *LINKS[:3]), self.one_of(None, None, "", "timeout")
+        return receipt_id, self.instant(), self.one_of(7, 8, -3, 999), self.randrange(12), *outcome
+
+    def media_files(self) -> list[tuple]:
+        places = itertools.product(("staging", "bucket", "other"), ("7", "8", "-3", "07", "..", ".x"), FILE_NAMES)
+        return [(*place, self.randrange(3), self.content()) for place in places if self.random() < 0.8]
+
+    def legacy_files(self) -> list[tuple]:
+        folders = [("d1", "root", "7"), ("d2", "d1", "8"), ("d3", "d2", ".."), ("d4", "d3", "7"), ("d5", "lost", "9")]
+        folders += [("loop1", "loop2", "a"), ("loop2", "loop1", "b"), ("self", "self", "s"), ("under", "f1", "u")]
+        folders += [("adrift", None, "n")] + [(f"deep{n}", f"deep{n - 1}" if n else "d4", f"a/{n}") for n in range(9)]
+        parents = ["d1", "d2", "d3", "d4", "d5"] * 3 + ["root", "loop1", "deep8", "under", "f2", "lost", None]
+        return [(*folder, True) for folder in folders] + [
+            (f"f{n}", self.choice(parents), self.choice(FILE_NAMES), False, self.rarely_null(1), self.content())
+            for n in range(120)
+        ]

@@ -41,7 +41,8 @@ at = datetime.fromisoformat
 def arrow_table(table: Table, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows are dicts, or tuples in column order. What they leave out is null; naive datetimes are UTC."""
     schema = pa.schema({column: _ARROW_TYPES.get(kind, _MEDIA) for column, kind in table.columns.items()})
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping | tuple] = ()) -> DataFrame:
@@ -77,6 +78,10 @@ def payload(number: int, chat: int = 1, sender: int = 1, sent: datetime = NOON,
     return json.dumps({"id": number, "date": date, "chat_id": chat, "sender_user_id": sender, "content": content})
 
 
+def group_records(*payloads: str | None) -> list[dict]:
+    return [fetched(fetch_id, payload=text) for fetch_id, text in enumerate(payloads)]
+
+
 def post(fetch_id: int, number: int, media: dict | None = None, chat: int = 1, sent: datetime = NOON, text="") -> dict:
     return fetched(fetch_id, id=number, channel_id=chat, date=sent, message=text, media=media)
 

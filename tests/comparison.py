@@ -19,8 +19,8 @@ def in_order(rows) -> list[tuple]:
     """Sort rows that may hold nulls. Floats count last, so that tiny differences cannot reorder them."""
 
     def key(row: tuple) -> list:
-        exact = [(value is None, value) for value in row if not isinstance(value, float)]
-        return [(null, str(value)) for null, value in exact] + [(False, f"{v:.6f}") for v in row if isinstance(v, float)]
+        exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
+        return exact + [(False, f"{value:.6f}") for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=key)
 

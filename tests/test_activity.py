@@ -82,7 +82,8 @@ def test_the_box_plot_interpolates_and_leaves_outliers_out_of_the_whiskers(spark
 
 
 def test_users_without_any_text_come_first_in_the_length_ranking(spark):
-    talk = history(spark, [text_message(1, "abc"), text_message(2, ""), text_message(3, None, sender=3)], users=NAMESAKES)
+    texts = [text_message(1, "abc"), text_message(2, ""), text_message(3, None, sender=3)]
+    talk = history(spark, texts, users=NAMESAKES)
     ranked = lengths.mean_length_ranking(talk).select("first_name", "mean_length", "place")
     assert_rows(ranked, [("Bo", None, 1), ("Ann", 1.5, 2)])
 

@@ -91,7 +91,8 @@ def test_loading_enforces_required_columns_lengths_and_keys(spark, archive):
     assert_rows(archive.read(MESSAGES).selectExpr("id", "left(message_text, 1)"), [(1, "x"), (4, "a")])
     reasons = [("uploaded_too_long",), ("send_date",), ("id",), ("duplicate_key",)]
     assert_rows(archive.read(REJECTED_ROWS).select("reason"), reasons)
-    assert_rows(describe_tables(archive).where("column_name = 'uploaded'"), [("messages", "uploaded", "string", 2, 1, 4)])
+    described = describe_tables(archive).where("column_name = 'uploaded'")
+    assert_rows(described, [("messages", "uploaded", "string", 2, 1, 4)])
 
 
 def test_load_modes(spark, archive):

@@ -1,15 +1,18 @@
+import shlex
+
 import pyarrow.parquet as pq
 import pytest
 
 from chatlens.cli import COMMANDS, main
 from chatlens.schemas import CHATS, MESSAGES, USERS
+from chatlens.sources.tables import table_path
 from tests.builders import files_under, message, write_files, write_folder
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``@`` stands for the test's folder."""
-    return lambda line: main(line.replace("@", f"{tmp_path}/").split(), spark)
+    return lambda line: main(shlex.split(line.replace("@", f"{tmp_path}/")), spark)
 
 
 def test_load_upload_export_and_show(run, tmp_path):
@@ -27,6 +30,22 @@ def test_load_upload_export_and_show(run, tmp_path):
     assert pq.read_table(tmp_path / "copy")["uploaded"].to_pylist() == ["s:1/1.png"]
 
 
+def test_an_archive_can_be_analysed_audited_and_queried(run, archive, tmp_path):
+    messages = [message(1, sender=1), message(2, sender=2), message(3, sender=2), message(1, chat=2)]
+    tables = {MESSAGES: messages, CHATS: [(1, "Ann's"), (2, "Other")], USERS: [(1, "Ann"), (2, "Bo")]}
+    data_dir = write_folder(tmp_path / "data", tables)
+    archive.attach({table: table_path(data_dir, table) for table in tables})
+
+    run("""analyze --archive @archive --name user_share --title "Ann's" --output @shares""")
+    run("audit --archive @archive --output @coverage")
+    statement = "SELECT uid FROM users_by_message_count JOIN chats ON title = chat_title WHERE title = :title"
+    run(f"sql --archive @archive --statement '{statement}' --title Other --output @answer")
+
+    assert pq.read_table(tmp_path / "shares")["first_name"].to_pylist() == ["Bo", "Ann"]
+    assert sorted(pq.read_table(tmp_path / "coverage")["message_count"].to_pylist()) == [1, 3]
+    assert pq.read_table(tmp_path / "answer")["uid"].to_pylist() == [1]
+
+
 def test_a_query_is_shown(run, data_root, capsys):
     run(f"query --name pending_media_count --data {data_root}/sf0.001")
     assert "pending_count" in capsys.readouterr().out

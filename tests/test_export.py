@@ -20,8 +20,9 @@ HEADER = "id,send_date,chat_id,sender_user_id,content_type,message_text,metadata
 
 
 def test_null_and_empty_differ_and_a_rerun_replaces_the_file(spark, archive, tmp_path):
+    chats = frame(spark, CHATS, [(1, "", "news"), (2, "", "news"), (3, "", None), (4, "", "../up"), (5, "", "empty")])
+
     def export(*messages):
-        chats = frame(spark, CHATS, [(1, "", "news"), (2, "", "news"), (3, "", None), (4, "", "../up"), (5, "", "empty")])
         archive.commit(replace={MESSAGES: frame(spark, MESSAGES, messages), CHATS: chats})
         export_chats(archive, tmp_path / "work", FileStore(spark, tmp_path / "store"))
         return files_under(tmp_path / "store")
@@ -37,7 +38,8 @@ def test_a_chat_spread_over_many_tasks_is_still_one_ordered_file(spark, tmp_path
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
-    messages = [message(n, sent=NOON - timedelta(minutes=n // 3), message_text=TEXTS[n % len(TEXTS)]) for n in range(600)]
+    texts = enumerate(TEXTS * 25)
+    messages = [message(n, sent=NOON - timedelta(minutes=n // 3), message_text=text) for n, text in texts]
     store = FileStore(session, tmp_path / "store")
     rows = frame(session, MESSAGES, messages).selectExpr("*", "'busy' AS username")
 
@@ -46,8 +48,8 @@ def test_a_chat_spread_over_many_tasks_is_still_one_ordered_file(spark, tmp_path
     assert index.select("part").distinct().count() > 1
     in_time_order = sorted(messages, key=lambda m: (m["send_date"], m["id"]))
     (text,) = files_under(tmp_path / "store").values()
-    records = csv.DictReader(io.StringIO(text.decode(), newline=""))
-    assert [(int(r["id"]), r["message_text"]) for r in records] == [(m["id"], m["message_text"] or "") for m in in_time_order]
+    records = [(int(r["id"]), r["message_text"]) for r in csv.DictReader(io.StringIO(text.decode(), newline=""))]
+    assert records == [(m["id"], m["message_text"] or "") for m in in_time_order]
     assert_rows(
         read_chat_files(index, store).select("position", "id", "send_date", "message_text"),
         [(position, m["id"], m["send_date"], m["message_text"]) for position, m in enumerate(in_time_order, 1)],

@@ -8,7 +8,18 @@ from chatlens.operators import feeds
 from chatlens.schemas import CHANNEL_POSTS, CHAT_PROFILES, GROUP_HISTORY, QUARANTINE, USER_PROFILES
 from chatlens.sources.dumps import json_lines_path, read_dump, write_json_lines
 from chatlens.sources.tables import read_table
-from tests.builders import PHOTO, VIDEO_ATTRIBUTE, document, fetched, frame, named, payload, post, web_page, write_folder
+from tests.builders import (
+    PHOTO,
+    VIDEO_ATTRIBUTE,
+    document,
+    frame,
+    group_records,
+    named,
+    payload,
+    post,
+    web_page,
+    write_folder,
+)
 from tests.comparison import assert_rows, rows_of
 
 
@@ -17,7 +28,7 @@ def raw(id="1", date="5", chat_id="2", sender_user_id="3", more="") -> str:
 
 
 def check_payloads(spark, payloads):
-    return feeds.check(frame(spark, GROUP_HISTORY, [fetched(n, payload=p) for n, p in enumerate(payloads)]), GROUP_HISTORY)
+    return feeds.check(frame(spark, GROUP_HISTORY, group_records(*payloads)), GROUP_HISTORY)
 
 
 def test_each_bad_payload_gets_the_first_reason_that_applies(spark):
@@ -78,8 +89,8 @@ def test_feeds_survive_a_dump_to_json_lines(spark, awkward_dir, tmp_path):
 def test_validation_keeps_bad_records_verbatim_and_counts_once(archive, tmp_path):
     good = json.dumps({"fetch_id": 1, "fetched_at": "2023-01-02T12:00:00Z", "payload": payload(1)})
     cut_off = good[:50]
-    dumps = {CHANNEL_POSTS: [post(1, None, PHOTO), post(1, None, PHOTO), post(2, 5)], CHAT_PROFILES: [], USER_PROFILES: []}
-    dump_dir = write_folder(tmp_path / "dumps", dumps)
+    posts = [post(1, None, PHOTO), post(1, None, PHOTO), post(2, 5)]
+    dump_dir = write_folder(tmp_path / "dumps", {CHANNEL_POSTS: posts, CHAT_PROFILES: [], USER_PROFILES: []})
     (dump_dir / "group_history.jsonl").write_text("\n".join([good, cut_off, good, "<html>"]))
 
     for _ in range(2):
@@ -91,7 +102,11 @@ def test_validation_keeps_bad_records_verbatim_and_counts_once(archive, tmp_path
     )
     assert_rows(
         archive.read(QUARANTINE).select("source", "reason", "record"),
-        [("group_history", "unreadable", cut_off), ("group_history", "unreadable", "<html>"), ("channel_posts", "id", nameless)],
+        [
+            ("group_history", "unreadable", cut_off),
+            ("group_history", "unreadable", "<html>"),
+            ("channel_posts", "id", nameless),
+        ],
     )
     assert_rows(
         archive.read(FEED_COUNTS),

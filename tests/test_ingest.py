@@ -24,8 +24,8 @@ from tests.builders import (
     VIDEO_ATTRIBUTE,
     at,
     document,
-    fetched,
     frame,
+    group_records,
     message,
     payload,
     post,
@@ -68,26 +68,29 @@ def test_merging_a_batch_equals_applying_its_posts_one_by_one(spark, archive):
 
 def test_a_profile_overwrites_even_with_null(spark):
     stored = frame(spark, CHATS, [(1, "a", "x"), (2, None, None), (3, "c", "z")])
-    changes = merge.profile_changes(stored, frame(spark, CHATS, [(1, "a", None), (2, None, None), (4, None, None)]), CHATS)
+    profiles = frame(spark, CHATS, [(1, "a", None), (2, None, None), (4, None, None)])
+    changes = merge.profile_changes(stored, profiles, CHATS)
     assert_rows(changes, [(1, "a", None, "updated"), (2, None, None, "unchanged"), (4, None, None, "inserted")])
 
 
 def test_the_last_success_sets_the_link(spark, archive):
     archive.commit(append={MESSAGES: frame(spark, MESSAGES, [message(1, uploaded="old", metadata="m"), message(2)])})
-    attempts = [(1, "first", None), (1, "second", None), (1, "third", "reset"), (2, "half", "timeout"), (9, "stray", None)]
+    attempts = [(1, "first", None), (1, "second", None), (1, "third", "reset")]
+    attempts += [(2, "half", "timeout"), (9, "stray", None)]
     receipts = frame(spark, COPY_RECEIPTS, [(n, NOON, 1, *attempt) for n, attempt in enumerate(attempts)])
 
     assert updates.apply_receipts(archive, receipts).count() == 1
     assert updates.apply_receipts(archive, receipts).isEmpty()
     assert_rows(archive.read(MESSAGES).select("id", "metadata", "uploaded"), [(1, "m", "second"), (2, None, None)])
-    assert_rows(archive.read(updates.RECEIPT_PROBLEMS), [(1, 2, "only_failures", "timeout"), (1, 9, "no_message", None)])
+    problems = archive.read(updates.RECEIPT_PROBLEMS)
+    assert_rows(problems, [(1, 2, "only_failures", "timeout"), (1, 9, "no_message", None)])
 
 
 def test_a_group_import_survives_a_stop_and_adds_nothing_the_second_time(spark, archive, tmp_path):
     archive.commit(append={MESSAGES: frame(spark, MESSAGES, [message(5)]), USERS: frame(spark, USERS, [(7, "Old")])})
-    payloads = [payload(4), payload(6, sender=7, text="first"), payload(6, sender=7, text="edit"), payload(1, 2, 8), "{"]
+    copies = payload(6, sender=7, text="first"), payload(6, sender=7, text="edit")
     dumps = {
-        GROUP_HISTORY: [fetched(n, payload=text) for n, text in enumerate(payloads)],
+        GROUP_HISTORY: group_records(payload(4), *copies, payload(1, chat=2, sender=8), "{"),
         CHAT_PROFILES: [(1, NOON, 2, "group", "Club"), (2, NOON, 2, "group", "Renamed"), (3, NOON, 1, "group", "Club")],
         USER_PROFILES: [(1, NOON, 7, "New"), (2, NOON, 8, "Elsewhere")],
     }
@@ -136,7 +139,7 @@ def test_channels_resume_at_their_newest_post_unless_redownloaded(spark, archive
 def test_activity_counts_take_in_each_batch_once(spark, archive):
     archive.commit(append={MESSAGES: frame(spark, MESSAGES, [message(1)])})
     refresh_activity_counts(archive)
-    records = [fetched(n, payload=text) for n, text in enumerate([payload(1), payload(2), payload(2), payload(3, sender=2)])]
+    records = group_records(payload(1), payload(2), payload(2), payload(3, sender=2))
     for _ in range(2):
         updates.append_group_messages(archive, feeds.check(frame(spark, GROUP_HISTORY, records), GROUP_HISTORY))
         refresh_activity_counts(archive)

@@ -54,9 +54,9 @@ def test_overlap_is_exact_when_an_author_spans_many_tiles(spark):
 
 
 def test_gaps_are_found_inside_and_across_id_blocks(spark):
-    ids = [-5, -4, -1, 0, 3, 4, 6, 7, 8, 21, 2**63 - 1]
+    ids = [-(2**50), -4, -1, 0, 3, 4, 6, 2**16 - 1, 2**16, 2**17 + 1, 2**32 - 2, 2**32, 2**48 + 5, 2**63 - 1]
     posts = frame(spark, MESSAGES, [message(number) for number in ids] + [message(5, sender=2)])
-    gaps = coverage.channel_history_gaps(posts, block_bits=2).select("first_missing", "last_missing", "missing_count")
+    gaps = coverage.channel_history_gaps(posts).select("first_missing", "last_missing", "missing_count")
     assert_rows(gaps, [(a + 1, b - 1, b - a - 1) for a, b in itertools.pairwise(ids) if b - a > 1])
 
 
@@ -82,7 +82,8 @@ def test_author_estimates_are_close_at_every_level(spark, data_dir):
     exact_sql = f"""WITH {STORED}
         SELECT chat_id, date_trunc('month', send_date)::DATE AS month, count(*), count(DISTINCT sender_user_id)
         FROM stored GROUP BY CUBE (chat_id, month)"""
-    exact, estimated = rows_of(query_duckdb(data_dir, exact_sql)), rows_of(insights.approx_monthly_authors(spark, data_dir))
+    exact = rows_of(query_duckdb(data_dir, exact_sql))
+    estimated = rows_of(insights.approx_monthly_authors(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     errors = [(abs(guess[3] - truth[3]), truth[3]) for guess, truth in zip(estimated, exact)]
     assert all(error <= max(2, 0.1 * truth) for error, truth in errors)
@@ -90,7 +91,8 @@ def test_author_estimates_are_close_at_every_level(spark, data_dir):
 
 
 def test_quartile_estimates_are_within_a_percent_in_rank(spark, data_dir):
-    exact_sql = f"WITH {LABELLED} SELECT chat_title, list(text_length) FROM authored WHERE text_length >= 0 GROUP BY ALL"
+    exact_sql = f"""WITH {LABELLED}
+        SELECT chat_title, list(text_length) FROM authored WHERE text_length >= 0 GROUP BY ALL"""
     lengths = {title: np.array(values) for title, values in rows_of(query_duckdb(data_dir, exact_sql))}
     estimates = rows_of(insights.approx_text_length_quartiles(spark, data_dir))
     assert [row[:2] for row in estimates] == [(title, len(values)) for title, values in lengths.items()]
@@ -132,8 +134,8 @@ def test_rhythm_clusters_are_settled_and_beat_the_plain_split(spark, data_dir, t
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.55), ("sf0.1", 0.6)])
 def test_silence_is_predicted_better_than_chance_on_held_out_days(spark, data_root, tmp_path, scale, least_area):
     result = insights.unanswered_prediction(spark, str(data_root / scale), str(tmp_path)).toArrow()
-    days = rows_of(query_duckdb(data_root / scale, VOICES_SQL))
-    truth = [(chat, day, voices[0], len(set(voices)) == 1) for chat, day, voices in days if day >= insights.HELD_OUT_FROM]
+    days = rows_of(query_duckdb(data_root / scale, f"FROM ({VOICES_SQL}) WHERE day >= '2022-12-01'"))
+    truth = [(chat, day, voices[0], len(set(voices)) == 1) for chat, day, voices in days]
     assert_rows(result.drop_columns("probability"), truth)
 
     silent, probability = np.array(result["unanswered"]), np.array(result["probability"])
@@ -147,7 +149,7 @@ def test_silence_is_predicted_better_than_chance_on_held_out_days(spark, data_ro
 def test_features_know_nothing_of_later_messages(spark):
     users, tomorrow = [(1, "Ann"), (2, "Bo")], NOON + timedelta(days=1)
     opened = [text_message(1, "hello"), text_message(2, "anyone?", sent=tomorrow)]
-    later = [text_message(3, "yes!", sender=2, sent=tomorrow), text_message(4, "again", sent=tomorrow + timedelta(days=1))]
+    later = [text_message(3, "yes!", sender=2, sent=tomorrow), message(4, sent=tomorrow + timedelta(days=1))]
     before, after = (conversation_features(history(spark, talk, users=users)) for talk in (opened, opened + later))
     assert rows_of(after.drop("unanswered"))[:2] == rows_of(before.drop("unanswered"))
 
@@ -169,7 +171,8 @@ def test_the_forecast_holds_up_against_repeating_the_last_week(spark, data_root,
     chats = {chat for chat, week in weekly if week <= last_known}
 
     result = insights.chat_volume_forecast(spark, str(data_root / scale), str(tmp_path)).toArrow()
-    assert_rows(result.drop_columns("predicted"), [(chat, week, weekly[chat, week]) for chat in chats for week in held_out])
+    actuals = [(chat, week, weekly[chat, week]) for chat in chats for week in held_out]
+    assert_rows(result.drop_columns("predicted"), actuals)
     error = sum((actual - predicted) ** 2 for *_, actual, predicted in rows_of(result))
     baseline = sum((actual - weekly[chat, last_known]) ** 2 for chat, _, actual, _ in rows_of(result))
     assert min(result["predicted"].to_pylist()) >= 0 and error <= most_error * baseline
@@ -180,5 +183,6 @@ def test_the_forecast_holds_up_against_repeating_the_last_week(spark, data_root,
 def test_the_forecast_ignores_the_held_out_weeks(spark, tmp_path):
     steady = [message(10 * week + n, sent=NOON - timedelta(weeks=week)) for week in range(4, 14) for n in range(3)]
     burst = [message(1000 + n) for n in range(50)]
-    forecast = backtest_weekly_volume(frame(spark, MESSAGES, steady + burst), frame(spark, CHATS, [(1,)]), str(tmp_path))
+    messages = frame(spark, MESSAGES, steady + burst)
+    forecast = backtest_weekly_volume(messages, frame(spark, CHATS, [(1,)]), str(tmp_path))
     assert_rows(forecast.select("actual", "predicted"), [(0, 3.0), (0, 3.0), (0, 3.0), (50, 3.0)])

@@ -18,8 +18,8 @@ def photo(number: int, name: str | None, **columns) -> dict:
     return message(number, **{"content_type": "photo", "metadata": name, **columns})
 
 
-def test_a_listing_has_hidden_and_empty_files_but_no_drafts_or_folders(spark, tmp_path):
-    files = {"1/.hidden": b"ab", "1/_empty": b"", "_x/имя %20:#": b"c", ".draft-1": b"partial", "1/deeper/file": b"d"}
+def test_a_listing_has_hidden_and_empty_files_but_nothing_at_other_depths(spark, tmp_path):
+    files = {"1/.hidden": b"ab", "1/_empty": b"", "_x/имя %20:#": b"c", "stray": b"s", "1/deeper/file": b"d"}
     listing = FileStore(spark, write_files(tmp_path, files)).listing()
     assert_rows(listing, [("1", ".hidden", 2), ("1", "_empty", 0), ("_x", "имя %20:#", 1)])
     assert FileStore(spark, tmp_path / "not there").listing().isEmpty()
@@ -67,7 +67,8 @@ def test_an_upload_releases_files_only_after_their_links_are_stored(spark, archi
 
 def test_a_sandbox_frees_the_files_it_staged(spark, tmp_path):
     files = [("staging", "1", "a.jpeg", 1, b"a"), ("staging", "1", "orphan", 1, b"o")]
-    box = Sandbox(spark, write_folder(tmp_path, {MESSAGES: [photo(1, "a.jpeg")], CHATS: [(1,)], USERS: [], MEDIA_FILES: files}))
+    tables = {MESSAGES: [photo(1, "a.jpeg")], CHATS: [(1,)], USERS: [], MEDIA_FILES: files}
+    box = Sandbox(spark, write_folder(tmp_path, tables))
     media.upload_media(box.archive, box.staging, box.store, LINK_PREFIX, box.stage_files())
     assert files_under(local_path(box.staging.uri)) == {"1/orphan": b"o"}
 

@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 
 from chatlens.jobs.aliases import AliasVault
 from chatlens.operators.pseudonyms import assign_aliases, depseudonymize, pseudonymize, word_pool
@@ -62,6 +63,7 @@ def test_restoring_undoes_hiding_and_unmapped_names_never_leak(spark, words):
     assert_rows(depseudonymize(hidden, aliases, {"original": "user"}), [("a", "Name 0"), ("b", None)])
 
 
-def test_an_empty_pool_is_an_error(spark):
-    with pytest.raises(ValueError, match="empty"):
-        word_pool(frame(spark, ALIAS_WORDS))
+def test_an_empty_pool_is_an_error_once_an_alias_is_needed(spark):
+    assert assign_aliases(frame(spark, ORIGINALS), [], "salt").collect() == []
+    with pytest.raises(PySparkException, match="pool of alias words is empty"):
+        assign_aliases(frame(spark, ORIGINALS, NAMES), [], "salt").collect()

@@ -91,7 +91,9 @@ def test_an_earlier_message_arriving_late_revises_the_opening(run_with_replay):
 
 def test_coverage_counts_each_message_once(spark, run_with_replay):
     follow = partial(monitors.follow_coverage, chats=frame(spark, CHATS, [(1, "News", "news")]))
-    archive = run_with_replay(MESSAGES, follow, [message(1, metadata=""), message(1, chat=2)], [message(2, sent=LONG_AGO)])
+    archive = run_with_replay(
+        MESSAGES, follow, [message(1, metadata=""), message(1, chat=2)], [message(2, sent=LONG_AGO)]
+    )
     assert_rows(archive.read(monitors.LIVE_COVERAGE), [(1, "news", LONG_AGO, NOON, 2, 1, 0)])
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
