@@ -259,6 +259,12 @@ def compact(spark: SparkSession, archive: str, table: str = MESSAGES.name) -> No
     Archive(spark, archive).compact(_choose(STORED_TABLES, table))
 
 
+def obsolete(spark: SparkSession, archive: str) -> None:
+    """Print the archive's folders that no current table uses. Delete them once no job is still reading them."""
+    for folder in Archive(spark, archive).obsolete_folders():
+        print(folder)
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -304,6 +310,7 @@ COMMANDS = (
     report,
     count_activity,
     compact,
+    obsolete,
     stream,
 )
 

@@ -23,6 +23,8 @@ from chatlens.sources.tables import empty_table
 
 Changes = Mapping[Table, DataFrame]
 
+_CONTENTS = "contents.json"
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job changed the archive after this one opened it. Nothing was applied; run the job again."""
@@ -40,13 +42,14 @@ class Archive:
     Jobs that work on the archive keep their intermediate results in its ``scratch`` folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, scratch: Scratch | None = None):
         self.spark = spark
         self._folder = SharedFolder(spark, path)
         self.path = self._folder.uri
-        self.scratch = Scratch(spark)
+        self.scratch = scratch or Scratch(spark)
         self.version = self._newest_version()
-        stored = json.loads(self._folder.read_text(_version_file(self.version))) if self.version else {}
+        contents = f"{_version_folder(self.version)}/{_CONTENTS}"
+        stored = json.loads(self._folder.read_text(contents)) if self.version else {}
         self._parts = {name: [_Part(*part) for part in parts] for name, parts in stored.get("tables", {}).items()}
         self.marks: dict[str, int] = stored.get("marks", {})
 
@@ -79,6 +82,16 @@ class Archive:
         """How many folders a read of the table combines. Compact the table when this grows large."""
         return len(self._parts.get(table.name, []))
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that compaction, resets and stopped jobs left behind, for the archive's owner to delete."""
+        in_use = {part.path for parts in self._parts.values() for part in parts}
+        return [
+            f"{self.path}/{table}/{name}"
+            for table in self._parts
+            for name in self._folder.names_in(table)
+            if f"{table}/{name}" not in in_use and name[:8].isdigit() and int(name[:8]) <= self.version
+        ]
+
     def commit(
         self,
         *,
@@ -134,10 +147,9 @@ class Archive:
         parts, marks = dict(self._parts), {**self.marks, **marks}
         for table, part in added:
             parts[table.name] = [part] if part.mode == "replace" else [*parts.get(table.name, []), part]
-        try:
-            self._folder.create_text(_version_file(self.version + 1), json.dumps({"tables": parts, "marks": marks}))
-        except FileExistsError as taken:
-            raise ConcurrentCommitError(f"{self.path} has moved on from version {self.version}") from taken
+        contents = json.dumps({"tables": parts, "marks": marks})
+        if not self._folder.claim(_version_folder(self.version + 1), _CONTENTS, contents):
+            raise ConcurrentCommitError(f"{self.path} has moved on from version {self.version}")
         self._parts, self.marks = parts, marks
         self.version += 1
 
@@ -145,7 +157,7 @@ class Archive:
         """Versions count up without gaps, so a few probes find the last however many there are."""
 
         def is_missing(version: int) -> bool:
-            return not self._folder.contains(_version_file(version))
+            return not self._folder.contains(_version_folder(version))
 
         beyond = 1
         while not is_missing(beyond):
@@ -158,5 +170,5 @@ def _newest(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> D
     return changes.groupBy(*key).agg(F.expr(f"max_by(struct({', '.join(columns)}), _version) AS newest"))
 
 
-def _version_file(version: int) -> str:
-    return f"versions/{version:08d}.json"
+def _version_folder(version: int) -> str:
+    return f"versions/{version:08d}"

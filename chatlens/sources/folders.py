@@ -1,6 +1,7 @@
 """Small operations on a folder of any file system that Spark can reach."""
 
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,10 @@ class SharedFolder:
     def contains(self, name: str) -> bool:
         return self.file_system.exists(self._child(name))
 
+    def names_in(self, folder: str) -> list[str]:
+        entries = self.file_system.listStatus(self._child(folder)) if self.contains(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._child(name))
         try:
@@ -26,21 +31,31 @@ class SharedFolder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole. Raises ``FileExistsError`` if the name is taken."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self.file_system.create(self._child(draft), False)
+        """Write a small file that must not exist yet."""
+        stream = self.file_system.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Raises ``FileExistsError`` instead of replacing anything."""
+        """Raises ``FileExistsError`` if the new name is taken."""
         target = self._child(new_name)
         self.file_system.mkdirs(target.getParent())
         if self.file_system.exists(target) or not self.file_system.rename(self._child(name), target):
             raise FileExistsError(f"{self.uri}/{new_name}")
 
+    def claim(self, folder: str, name: str, text: str) -> bool:
+        """Make a folder appear with one whole file in it, unless someone else was first.
+
+        Renaming a file may silently replace a rival's. Renaming a folder never does, so of several racing
+        callers exactly one reads its own text back.
+        """
+        draft = f"{folder}.{uuid.uuid4().hex}.draft"
+        self.create_text(f"{draft}/{name}", text)
+        with suppress(FileExistsError):
+            self.rename(draft, folder)
+        return self.read_text(f"{folder}/{name}") == text
+
     def _child(self, name: str):
         return self._path_class(self.root, name)

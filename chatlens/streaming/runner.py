@@ -1,14 +1,18 @@
 """Run a stream whose batches are committed to an archive."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.schemas import Table
-from chatlens.sources.archive import Archive
+from chatlens.sources.archive import Archive, ConcurrentCommitError
+from chatlens.sources.scratch import Scratch
+
+# How often a batch is worked out anew because another job or stream committed first.
+MAX_COMMIT_ATTEMPTS = 10
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,13 +50,20 @@ def start_stream(
     spark = rows.sparkSession
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        archive = Archive(spark, target.archive_dir)
+        scratch = Scratch(spark)
         try:
-            commit_batch(archive, archive.scratch.materialize(batch))
-            if fragmented := [table for table in tables if archive.part_count(table) >= target.compact_at]:
-                archive.compact(*fragmented)
+            stored = scratch.materialize(batch)
+            for attempt in range(1, MAX_COMMIT_ATTEMPTS + 1):
+                archive = Archive(spark, target.archive_dir, scratch)
+                try:
+                    commit_batch(archive, stored)
+                    break
+                except ConcurrentCommitError:
+                    if attempt == MAX_COMMIT_ATTEMPTS:
+                        raise
+            _compact_fragmented(archive, tables, target.compact_at)
         finally:
-            archive.scratch.discard()
+            scratch.discard()
 
     # State never expires, because history may arrive at any age. RocksDB keeps it off the heap.
     settings = {
@@ -67,6 +78,13 @@ def start_stream(
         return writer.trigger(**pace).foreachBatch(handle).start()
 
 
+def _compact_fragmented(archive: Archive, tables: Sequence[Table], parts: int) -> None:
+    """If another writer gets in between, the next batch tries again."""
+    if fragmented := [table for table in tables if archive.part_count(table) >= parts]:
+        with suppress(ConcurrentCommitError):
+            archive.compact(*fragmented)
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only that long."""

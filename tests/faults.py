@@ -14,14 +14,14 @@ class Stopped(Exception):
 @contextmanager
 def stop_at_commit(number: int = 1, after: bool = False):
     """Raise ``Stopped`` when all data of the given commit is written: just before it is published, or just after."""
-    create_text, calls = SharedFolder.create_text, count(1)
+    claim, calls = SharedFolder.claim, count(1)
 
-    def interrupted(folder, name, text):
-        stop = next(calls) == number
-        if after or not stop:
-            create_text(folder, name, text)
-        if stop:
-            raise Stopped
+    def interrupted(*arguments):
+        if next(calls) != number:
+            return claim(*arguments)
+        if after:
+            claim(*arguments)
+        raise Stopped
 
-    with patch.object(SharedFolder, "create_text", interrupted):
+    with patch.object(SharedFolder, "claim", interrupted):
         yield

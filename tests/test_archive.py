@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -5,8 +7,9 @@ from chatlens import Archive
 from chatlens.jobs.load import REJECTED_ROWS, describe_tables, load_tables
 from chatlens.schemas import CHATS, MESSAGES, USERS
 from chatlens.sources.archive import ConcurrentCommitError
+from chatlens.sources.folders import SharedFolder
 from chatlens.sources.scratch import Scratch, checkpoint_root
-from tests.builders import files_under, frame, message, write_folder
+from tests.builders import files_under, frame, local_path, message, write_folder
 from tests.comparison import assert_rows
 
 
@@ -27,11 +30,28 @@ def test_the_newest_write_of_a_key_wins(spark, archive):
 
     archive.compact(CHATS)
     assert archive.part_count(CHATS) == 1
+    obsolete = [local_path(folder) for folder in archive.obsolete_folders()]
+    assert len(obsolete) == 4
+    assert not any(local_path(file).parent in obsolete for file in archive.read(CHATS).inputFiles())
     assert_rows(titles(archive), [(1, "a"), (2, "b2"), (3, None), (4, "d")])
     with pytest.raises(ValueError):
         archive.appended_since(CHATS, 1)
 
 
+def test_a_revision_changes_only_the_revisable_columns_of_stored_rows(spark, archive):
+    def messages(*rows):
+        return {MESSAGES: frame(spark, MESSAGES, rows)}
+
+    archive.commit(append=messages(message(1, message_text="kept", metadata="a"), message(2, metadata="b")))
+    archive.commit(revise=messages(message(1, message_text="ignored", metadata="a2"), message(3, metadata="stray")))
+    archive.commit(revise=messages(message(1, metadata=None, uploaded="link")))
+
+    stored = archive.read(MESSAGES).select("id", "message_text", "metadata", "uploaded")
+    assert_rows(stored, [(1, "kept", None, "link"), (2, None, "b", None)])
+    with pytest.raises(ValueError):
+        archive.commit(upsert=messages(message(1)))
+
+
 def test_a_failed_write_changes_no_table(spark, archive):
     archive.commit(append={CHATS: frame(spark, CHATS, [(1, "a")])})
     failing = frame(spark, USERS, [(1,)]).repartition(2).selectExpr("* EXCEPT (type)", "raise_error('lost') AS type")
@@ -48,6 +68,13 @@ def test_a_writer_that_fell_behind_is_refused(spark, archive):
     assert_rows(titles(archive), [(1, "first")])
 
 
+def test_exactly_one_of_many_racing_writers_wins(spark, tmp_path):
+    folder = SharedFolder(spark, tmp_path)
+    with ThreadPoolExecutor(8) as pool:
+        for version in map(str, range(10)):
+            assert sum(pool.map(folder.claim, [version] * 8, ["winner"] * 8, "abcdefgh")) == 1
+
+
 def test_opening_finds_the_newest_version(spark, archive):
     for version in range(1, 11):
         archive.commit(marks={"step": version})

@@ -60,6 +60,22 @@ def test_group_messages_are_stored_once(run_with_replay):
     assert_rows(archive.read(MESSAGES).select("id", "message_text"), [(9, "first"), (1, "old")])
 
 
+def test_two_streams_can_feed_one_archive(spark, archive, tmp_path):
+    feeds = {
+        CHANNEL_POSTS: (ingest.ingest_channel_posts, [post(1, 1, chat=1)]),
+        GROUP_HISTORY: (ingest.ingest_group_history, [fetched(1, payload=payload(1, chat=-2))]),
+    }
+    for feed, (_, rows) in feeds.items():
+        write_json_lines(frame(spark, feed, rows), f"{tmp_path}/{feed.name}")
+    streams = []
+    for feed, (start, _) in feeds.items():
+        target = StreamTarget(archive.path, f"{tmp_path}/progress/{feed.name}")
+        streams.append(start(stream_landed(spark, f"{tmp_path}/{feed.name}", feed), target))
+    for stream in streams:
+        stream.awaitTermination()
+    assert_rows(Archive(spark, archive.path).read(MESSAGES).select("chat_id"), [(1,), (-2,)])
+
+
 def test_sizes_set_backfill_aside_and_ignore_a_clock_far_ahead(run_with_replay):
     hour = timedelta(hours=1)
     archive = run_with_replay(
