@@ -316,6 +316,7 @@ COMMANDS = (
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Parse a command line and run it, in the given session or a new one."""
     parser = argparse.ArgumentParser(prog="chatlens", description="Analytics and upkeep for chat history archives.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")

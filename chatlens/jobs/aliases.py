@@ -30,6 +30,7 @@ class AliasVault:
             raise ValueError(f"the aliases in {self._store.path} were drawn from another word pool")
 
     def aliases(self) -> DataFrame:
+        """The map as it is stored."""
         return self._store.read(ALIASES)
 
     def extend(self, originals: DataFrame) -> DataFrame:

@@ -98,8 +98,11 @@ def import_channels(
     points = resume.resume_points(messages, channels, floor, redownload)
 
     posts = archive.scratch.materialize(resume.increment(feeds.accepted(checked[CHANNEL_POSTS]), points, CHANNEL_POSTS))
-    outcomes = merge.merge_posts(messages, posts), download_plan(posts, messages, staging.listing())
-    merged, downloads = archive.scratch.materialize_all(*outcomes)
+    stored = merge.stored_rows(messages.select(*MESSAGES.key, *MESSAGES.revisable), posts, MESSAGES)
+    stored = archive.scratch.materialize(stored)
+    merged, downloads = archive.scratch.materialize_all(
+        merge.merge_posts(stored, posts), download_plan(posts, stored, staging.listing())
+    )
     archive.commit(
         append={MESSAGES: merged.where("action = 'inserted'")},
         revise={MESSAGES: merged.where("action = 'updated'")},

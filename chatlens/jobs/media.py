@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.files import store_path
 from chatlens.operators import media
-from chatlens.operators.merge import MESSAGE_KEY, link_revisions
+from chatlens.operators.merge import MESSAGE_KEY
 from chatlens.schemas import CHATS, COPY_RECEIPTS, MESSAGES
 from chatlens.sources.archive import Archive
 from chatlens.sources.file_store import FileStore, spread_over_tasks
@@ -106,6 +106,6 @@ def _store_links(archive: Archive, receipts: DataFrame, link_prefix: str) -> Dat
     stamp = f"{archive.version + 1} AS receipt_id", "current_timestamp() AS finished_at"
     archive.commit(
         append={COPY_RECEIPTS: linked.selectExpr(*stamp, *MESSAGE_KEY, "link AS url", "error")},
-        revise={MESSAGES: link_revisions(archive.read(MESSAGES), linked)},
+        revise={MESSAGES: linked.where("link IS NOT NULL").withColumn("uploaded", F.col("link"))},
     )
     return linked

@@ -38,16 +38,17 @@ def cluster_rhythms(profiles: DataFrame, model_dir: str, max_iterations: int = 5
     cluster = f"int(peak_hour * {CLUSTERS} DIV 24)"
     centres, _ = _means(profiles, cluster, cluster)
     for _ in range(max_iterations if len(centres) > 1 else 0):
-        nearest = f"array_min(transform(map_entries({_literal(centres)}), c -> ({_distance('c.value')}, c.key))).key"
+        by_distance = f"transform(map_entries({_literal(centres)}), c -> ({_distance('c.value')}, c.key))"
+        nearest = f"int(array_min({by_distance}).key)"
         next_centres, moving = _means(profiles, nearest, cluster)
         if moving <= settled:
             break
         cluster, centres = nearest, next_centres
 
     SharedFolder(profiles.sparkSession, model_dir).create_text("centres.json", json.dumps(centres))
-    distance = f"{_distance(f'{_literal(centres)}[cluster]')} AS distance"
+    distance = _distance(f"{_literal(centres)}[string(cluster)]")
     clustered = profiles.selectExpr("*", f"{cluster} AS cluster")
-    return clustered.selectExpr("user_id", "message_count", "peak_hour", "cluster", distance)
+    return clustered.selectExpr("user_id", "message_count", "peak_hour", "cluster", f"{distance} AS distance")
 
 
 def _means(profiles: DataFrame, cluster: str, earlier_cluster: str) -> tuple[Centres, float]:
@@ -64,7 +65,7 @@ def _means(profiles: DataFrame, cluster: str, earlier_cluster: str) -> tuple[Cen
 
 def _literal(centres: Centres) -> str:
     """The centres as one constant map, which lets Spark reuse its generated code from pass to pass."""
-    return f"CAST(from_json('{json.dumps(centres)}', 'map<string, array<double>>') AS map<int, array<double>>)"
+    return f"from_json('{json.dumps(centres)}', 'map<string, array<double>>')"
 
 
 def _distance(centre: str) -> str:

@@ -99,6 +99,7 @@ class History:
         return self.with_title(rows.join(self.authors, "sender_user_id"))
 
     def of_known_senders(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose sender is a known user."""
         return rows.join(self.authors, "sender_user_id", "left_semi")
 
     def dimension(self, name: str) -> Column:

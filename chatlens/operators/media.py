@@ -12,6 +12,9 @@ from chatlens.operators.merge import HAS_FINAL_TYPE, IS_SETTLED, MESSAGE_KEY, st
 from chatlens.operators.ranking import first_rows
 from chatlens.schemas import MESSAGES
 
+# A plan carries what a revision of its message needs, so storing the link takes no second look at the archive.
+_PLANNED = (*MESSAGES.key, *MESSAGES.revisable)
+
 _AWAITS_UPLOAD = f"uploaded IS NULL AND metadata IS NOT NULL AND NOT {HAS_FINAL_TYPE}"
 _SYNC_ACTION = "CASE WHEN target_size IS NULL THEN 'copy' WHEN size = target_size THEN 'skip' ELSE 'replace' END"
 
@@ -44,18 +47,16 @@ def upload_plan(messages: DataFrame, chats: DataFrame, staged: DataFrame) -> Dat
 
     The status is ``no_name`` for an empty file name, ``missing`` if staging lacks the file, else ``ready``.
     """
-    candidates = upload_candidates(messages, chats).selectExpr(
-        *MESSAGE_KEY, "metadata", "string(chat_id) AS folder", "metadata AS name"
-    )
+    candidates = upload_candidates(messages, chats).selectExpr("*", "string(chat_id) AS folder", "metadata AS name")
     found = _located(candidates).join(_located(staged).selectExpr("location", "true AS staged"), "location", "left")
     status = "CASE WHEN metadata = '' THEN 'no_name' WHEN staged THEN 'ready' ELSE 'missing' END AS status"
-    return _with_object(found).selectExpr(*MESSAGE_KEY, "location AS source", "object_key", "target", status)
+    return _with_object(found).selectExpr(*_PLANNED, "location AS source", "object_key", "target", status)
 
 
 def migration_plan(messages: DataFrame, link_pattern: str) -> DataFrame:
     """For each message whose link contains ``link_pattern``: the old ``file_id``, new ``object_key`` and ``target``."""
     linked = _with_object(messages.where(F.col("uploaded").contains(link_pattern)))
-    return linked.select(*MESSAGE_KEY, "uploaded", link_file_id("uploaded").alias("file_id"), "object_key", "target")
+    return linked.select(*_PLANNED, link_file_id("uploaded").alias("file_id"), "object_key", "target")
 
 
 def sync_plan(local: DataFrame, remote: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from chatlens.plans import activity, conversations, coverage, ingest, insights,
 
 
 class Plan(NamedTuple):
+    """A query and, if SQL can state its result, that statement."""
+
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 

@@ -32,14 +32,17 @@ PLAN_SALT = "chatlens"
 
 
 def read_history(spark: SparkSession, data_dir: str) -> History:
+    """The folder's messages, chats and users, ready for analysis."""
     return History.of(*read_tables(spark, data_dir, *ARCHIVE_TABLES))
 
 
 def read_checked(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
+    """A feed's records, each with the reason to reject it, if there is one."""
     return feeds.check(read_dump(spark, data_dir, feed), feed)
 
 
 def read_accepted(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
+    """A feed's good records."""
     return feeds.accepted(read_checked(spark, data_dir, feed))
 
 
@@ -57,6 +60,7 @@ class Sandbox:
         self.scratch = Scratch(spark)
 
     def table(self, table: Table) -> DataFrame:
+        """One of the data folder's tables."""
         return read_table(self.spark, self.data_dir, table)
 
     def checked(self, feed: Table) -> DataFrame:
@@ -72,10 +76,12 @@ class Sandbox:
 
     @cached_property
     def vault(self) -> AliasVault:
+        """An alias map that starts out empty and draws on the folder's word pool."""
         return AliasVault(self.scratch.path("vault"), self.table(ALIAS_WORDS), PLAN_SALT)
 
     @cached_property
     def store(self) -> FileStore:
+        """The object store as ``media_files`` lists it, over a folder that receives the new objects."""
         return FileStore(self.spark, self.scratch.path("store"), read_listing(self.spark, self.data_dir, "bucket"))
 
     @cached_property

@@ -58,7 +58,7 @@ FROM candidates"""
 def upload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next upload would copy, under which keys, and which files it would miss."""
     plan = media.upload_plan(*read_tables(spark, data_dir, MESSAGES, CHATS), read_listing(spark, data_dir, "staging"))
-    return plan.drop("source", "target")
+    return plan.select("chat_id", "id", "object_key", "status")
 
 
 MEDIA_UPLOAD_SQL = f"""
@@ -86,7 +86,8 @@ FROM messages WHERE contains(uploaded, '{LEGACY_LINK_PATTERN}')"""
 
 def migration_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages still linked to the old store, with the file to fetch there and its new key."""
-    return media.migration_plan(read_table(spark, data_dir, MESSAGES), LEGACY_LINK_PATTERN).drop("target")
+    plan = media.migration_plan(read_table(spark, data_dir, MESSAGES), LEGACY_LINK_PATTERN)
+    return plan.select("chat_id", "id", "uploaded", "file_id", "object_key")
 
 
 MEDIA_STORE_MIGRATION_SQL = f"""

@@ -1,13 +1,15 @@
-"""Pieces of DuckDB SQL that several plans' statements share. Each is a list of common table expressions."""
+"""Pieces of DuckDB SQL that several plans' statements share: expressions and common table expressions."""
 
 from chatlens.plans.data_folder import PLAN_SALT
 
 
 def utc(instant: str) -> str:
+    """An instant as a zoneless UTC timestamp, whatever the connection's time zone."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
 def percent(part: str, total: str) -> str:
+    """An exact percentage to two decimals, halves going up."""
     return f"((20000 * {part} + {total}) // (2 * {total}))::DOUBLE / 100"
 
 
@@ -135,6 +137,7 @@ STAGED = "staged AS (FROM media_files WHERE store = 'staging')"
 
 
 def originals(users: str = "users", chats: str = "chats") -> str:
+    """A query for the distinct author names and chat titles that need an alias."""
     return f"""SELECT 'user' AS kind, {DISPLAY_NAME} AS original FROM {users}
                UNION SELECT 'chat', title FROM {chats} WHERE title IS NOT NULL"""
 

@@ -3,6 +3,9 @@
 A job writes its rows to new folders and then adds one small numbered file that lists the folders of
 every table. Readers follow the newest list. Nothing is overwritten or removed, so a stopped job leaves
 the earlier tables as they were, and a DataFrame read before a commit stays valid after it.
+
+Small folders would pile up under a stream, so a commit now and then takes the recent ones into its own,
+like the carry in counting. That bounds their number and never rewrites the bulk of a table.
 """
 
 import json
@@ -19,10 +22,12 @@ from chatlens.schemas import Table
 from chatlens.session import concurrently
 from chatlens.sources.folders import SharedFolder
 from chatlens.sources.scratch import Scratch
-from chatlens.sources.tables import empty_table
 
 Changes = Mapping[Table, DataFrame]
 
+# This many folders that each hold equally many commits are folded into one.
+FOLD_AT = 16
+
 _CONTENTS = "contents.json"
 
 
@@ -34,6 +39,7 @@ class _Part(NamedTuple):
     path: str
     mode: str
     version: int
+    commits: int = 1
 
 
 class Archive:
@@ -72,14 +78,14 @@ class Archive:
         if self.replaced_at(table) > version:
             raise ValueError(f"{table.name} was rewritten after version {version}")
         parts = [part for part in self._parts_of(table, "append") if part.version > version]
-        return self._scan(table, parts).drop("_version")
+        return self._scan(table, parts).where(f"_version > {version:d}").drop("_version")
 
     def replaced_at(self, table: Table) -> int:
         """The version that last wrote the whole table, 0 if none did."""
         return max((part.version for part in self._parts_of(table, "replace")), default=0)
 
     def part_count(self, table: Table) -> int:
-        """How many folders a read of the table combines. Compact the table when this grows large."""
+        """How many folders a read of the table combines."""
         return len(self._parts.get(table.name, []))
 
     def obsolete_folders(self) -> list[str]:
@@ -109,20 +115,23 @@ class Archive:
         """
         if any(table.revisable for table in upsert or {}):
             raise ValueError("a table with revisable columns is changed by append and revise")
-        version = self.version + 1
-        added, writes = [], []
+        version, parts, writes = self.version + 1, dict(self._parts), []
         for mode, changes in (("replace", replace), ("append", append), ("upsert", upsert), ("revise", revise)):
             for table, rows in (changes or {}).items():
-                part = _Part(f"{table.name}/{version:08d}-{mode}-{uuid.uuid4().hex[:12]}", mode, version)
-                added.append((table, part))
-                writes.append(partial(self._write, table, rows, part))
+                folded = _foldable([part for part in parts.get(table.name, []) if part.mode == mode != "replace"])
+                path = f"{table.name}/{version:08d}-{mode}-{uuid.uuid4().hex[:12]}"
+                new = _Part(path, mode, version, 1 + sum(part.commits for part in folded))
+                kept = [] if mode == "replace" else [part for part in parts.get(table.name, []) if part not in folded]
+                parts[table.name] = [*kept, new]
+                writes.append(partial(self._write, table, rows, new, folded))
         concurrently(self.spark, writes)
-        self._publish(added, marks or {})
+        self._publish(parts, self.marks | dict(marks or {}))
 
     def attach(self, paths: Mapping[Table, str]) -> None:
         """Make existing Parquet files the content of tables without copying them. They must never change."""
-        uris = {table: SharedFolder(self.spark, path).uri for table, path in paths.items()}
-        self._publish([(table, _Part(uri, "replace", self.version + 1)) for table, uri in uris.items()], {})
+        uris = {table.name: SharedFolder(self.spark, path).uri for table, path in paths.items()}
+        attached = {name: [_Part(uri, "replace", self.version + 1)] for name, uri in uris.items()}
+        self._publish(self._parts | attached, self.marks)
 
     def compact(self, *tables: Table) -> None:
         """Rewrite tables as one folder clustered by key, so reads are plain scans that can skip other chats."""
@@ -132,21 +141,24 @@ class Archive:
         return [part for part in self._parts.get(table.name, []) if part.mode in modes]
 
     def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
+        schema = f"{table.ddl}, _version bigint"
         if not parts:
-            return empty_table(self.spark, table)
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         paths = [part.path if ":/" in part.path else f"{self.path}/{part.path}" for part in parts]
-        return self.spark.read.schema(f"{table.ddl}, _version bigint").parquet(*paths)
-
-    def _write(self, table: Table, rows: DataFrame, part: _Part) -> None:
-        names = table.key + table.revisable if part.mode == "revise" else table.columns
-        columns = [f"CAST({name} AS {table.columns[name]}) AS {name}" for name in names]
-        rows = rows.selectExpr(*columns, f"{part.version}L AS _version").sortWithinPartitions(*table.key)
-        rows.write.parquet(f"{self.path}/{part.path}")
-
-    def _publish(self, added: list[tuple[Table, _Part]], marks: Mapping[str, int]) -> None:
-        parts, marks = dict(self._parts), {**self.marks, **marks}
-        for table, part in added:
-            parts[table.name] = [part] if part.mode == "replace" else [*parts.get(table.name, []), part]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, table: Table, rows: DataFrame, part: _Part, folded: list[_Part]) -> None:
+        values = table.revisable if part.mode == "revise" else table.values
+        columns = [f"CAST({name} AS {table.columns[name]}) AS {name}" for name in (*table.key, *values)]
+        stamp = f"{part.version}L AS _version"
+        rows = rows.selectExpr(*columns, stamp)
+        if folded:
+            rows = rows.union(self._scan(table, folded).select(*rows.columns)).repartitionByRange(*table.key)
+            if part.mode != "append":
+                rows = _newest(rows, table.key, values).selectExpr(*table.key, "newest.*", stamp)
+        rows.sortWithinPartitions(*table.key).write.parquet(f"{self.path}/{part.path}")
+
+    def _publish(self, parts: dict[str, list[_Part]], marks: dict[str, int]) -> None:
         contents = json.dumps({"tables": parts, "marks": marks})
         if not self._folder.claim(_version_folder(self.version + 1), _CONTENTS, contents):
             raise ConcurrentCommitError(f"{self.path} has moved on from version {self.version}")
@@ -165,6 +177,14 @@ class Archive:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
+def _foldable(parts: list[_Part]) -> list[_Part]:
+    """The parts that one more commit would make a full set of, level by level."""
+    folded, commits = [], 1
+    while len(peers := [part for part in parts if part.commits == commits]) >= FOLD_AT - 1:
+        folded, commits = folded + peers, commits * FOLD_AT
+    return folded
+
+
 def _newest(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key, with the columns as last written in the struct ``newest``."""
     return changes.groupBy(*key).agg(F.expr(f"max_by(struct({', '.join(columns)}), _version) AS newest"))

@@ -14,6 +14,7 @@ from contextlib import suppress
 from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ def is_mounted(uri: str) -> bool:
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     if is_mounted(uri):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def list_children(store_uri: str, want_folders: bool, batches: Batches) -> Batches:

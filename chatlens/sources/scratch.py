@@ -60,5 +60,6 @@ class Scratch:
         return concurrently(self.spark, [partial(self.materialize, rows) for rows in frames])
 
     def discard(self) -> None:
+        """Remove the folder, which this object made, with everything written to it."""
         self._folder.file_system.cancelDeleteOnExit(self._folder.root)
         self._folder.file_system.delete(self._folder.root, True)

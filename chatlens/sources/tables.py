@@ -16,8 +16,3 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
-
-
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    columns = ", ".join(f"CAST(NULL AS {sql_type}) AS {column}" for column, sql_type in table.columns.items())
-    return spark.sql(f"SELECT {columns} LIMIT 0")

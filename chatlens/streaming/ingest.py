@@ -9,15 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.jobs.updates import append_group_messages, merge_channel_posts
 from chatlens.operators.feeds import check
-from chatlens.schemas import CHANNEL_POSTS, GROUP_HISTORY, MESSAGES, QUARANTINE
+from chatlens.schemas import CHANNEL_POSTS, GROUP_HISTORY
 from chatlens.streaming.runner import StreamTarget, start_stream
 
 
 def ingest_channel_posts(posts: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Merge a stream of channel posts, landed in fetch order, into the archive's messages."""
-    return start_stream(check(posts, CHANNEL_POSTS), target, merge_channel_posts, [MESSAGES, QUARANTINE])
+    return start_stream(check(posts, CHANNEL_POSTS), target, merge_channel_posts)
 
 
 def ingest_group_history(records: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each message of a stream of group history, landed in fetch order, to the archive once."""
-    return start_stream(check(records, GROUP_HISTORY), target, append_group_messages, [MESSAGES, QUARANTINE])
+    return start_stream(check(records, GROUP_HISTORY), target, append_group_messages)

@@ -61,7 +61,7 @@ def follow_coverage(messages: DataFrame, target: StreamTarget, chats: DataFrame)
     def commit(archive: Archive, changed: DataFrame) -> None:
         archive.commit(upsert={LIVE_COVERAGE: name_covered_chats(changed, chats)})
 
-    return start_stream(coverage_by_chat(messages), target, commit, [LIVE_COVERAGE], "update")
+    return start_stream(coverage_by_chat(messages), target, commit, "update")
 
 
 def follow_mentions(posts: DataFrame, target: StreamTarget, stems: Iterable[str] = KEYWORD_STEMS) -> StreamingQuery:
@@ -82,7 +82,7 @@ def follow_mentions(posts: DataFrame, target: StreamTarget, stems: Iterable[str]
     def commit(archive: Archive, changed: DataFrame) -> None:
         archive.commit(upsert={LIVE_MENTIONS: changed})
 
-    return start_stream(counts, target, commit, [LIVE_MENTIONS], "update")
+    return start_stream(counts, target, commit, "update")
 
 
 def follow_conversation_sizes(
@@ -96,7 +96,7 @@ def follow_conversation_sizes(
     """
     is_late = f"unix_micros(fetched_at) - unix_micros(send_date) > {allowed_delay // timedelta(microseconds=1)}"
     checked = feeds.check(records, GROUP_HISTORY, {"late": is_late})
-    return start_stream(checked, target, _commit_sizes, [LIVE_SIZES, COUNTED_MESSAGES, QUARANTINE])
+    return start_stream(checked, target, _commit_sizes)
 
 
 def follow_openings(messages: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -106,7 +106,7 @@ def follow_openings(messages: DataFrame, target: StreamTarget) -> StreamingQuery
     """
     daytime = messages.where(utc_hour("send_date") >= DAYTIME_FROM)
     turns = daytime.select("chat_id", utc_date("send_date").alias("day"), "send_date", "id", "sender_user_id")
-    return start_stream(turns, target, _commit_openings, [LIVE_OPENINGS])
+    return start_stream(turns, target, _commit_openings)
 
 
 def waiting_times(openings: DataFrame) -> DataFrame:

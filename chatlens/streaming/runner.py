@@ -1,16 +1,17 @@
 """Run a stream whose batches are committed to an archive."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chatlens.schemas import Table
 from chatlens.sources.archive import Archive, ConcurrentCommitError
 from chatlens.sources.scratch import Scratch
 
+BatchJob = Callable[[Archive, DataFrame], object]
+
 # How often a batch is worked out anew because another job or stream committed first.
 MAX_COMMIT_ATTEMPTS = 10
 
@@ -23,25 +24,19 @@ class StreamTarget:
     """Where a stream commits its tables and saves its progress, and how it is paced.
 
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it drains what has
-    landed and ends. A table that has grown to ``compact_at`` parts is compacted between two batches.
-    ``state_partitions`` is fixed by the first start and defaults to the session's shuffle partitions.
+    landed and ends. ``state_partitions`` is fixed by the first start and defaults to the shuffle partitions.
     """
 
     archive_dir: str
     checkpoint_dir: str
     every: str | None = None
-    compact_at: int = 256
     state_partitions: int | None = None
 
 
 def start_stream(
-    rows: DataFrame,
-    target: StreamTarget,
-    commit_batch: Callable[[Archive, DataFrame], object],
-    tables: Sequence[Table],
-    output_mode: str = "append",
+    rows: DataFrame, target: StreamTarget, commit_batch: BatchJob, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each batch to ``commit_batch``, which writes ``tables`` and must change nothing for a batch it has seen.
+    """Hand each batch to ``commit_batch``, which commits once and must change nothing for a batch it has seen.
 
     Spark replays the last batch after a stop, so that rule gives exactly-once results. A batch is written down
     before use: it is computed once however often it is read, and what follows is planned as a batch job,
@@ -52,16 +47,7 @@ def start_stream(
     def handle(batch: DataFrame, _batch_id: int) -> None:
         scratch = Scratch(spark)
         try:
-            stored = scratch.materialize(batch)
-            for attempt in range(1, MAX_COMMIT_ATTEMPTS + 1):
-                archive = Archive(spark, target.archive_dir, scratch)
-                try:
-                    commit_batch(archive, stored)
-                    break
-                except ConcurrentCommitError:
-                    if attempt == MAX_COMMIT_ATTEMPTS:
-                        raise
-            _compact_fragmented(archive, tables, target.compact_at)
+            _commit_on_newest(target.archive_dir, scratch, commit_batch, scratch.materialize(batch))
         finally:
             scratch.discard()
 
@@ -78,11 +64,12 @@ def start_stream(
         return writer.trigger(**pace).foreachBatch(handle).start()
 
 
-def _compact_fragmented(archive: Archive, tables: Sequence[Table], parts: int) -> None:
-    """If another writer gets in between, the next batch tries again."""
-    if fragmented := [table for table in tables if archive.part_count(table) >= parts]:
+def _commit_on_newest(archive_dir: str, scratch: Scratch, commit_batch: BatchJob, batch: DataFrame) -> None:
+    for _ in range(MAX_COMMIT_ATTEMPTS):
         with suppress(ConcurrentCommitError):
-            archive.compact(*fragmented)
+            commit_batch(Archive(scratch.spark, archive_dir, scratch), batch)
+            return
+    raise ConcurrentCommitError(f"other writers changed {archive_dir} during {MAX_COMMIT_ATTEMPTS} attempts in a row")
 
 
 @contextmanager

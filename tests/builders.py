@@ -28,8 +28,6 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-LISTING = Table("listing", {"folder": "string", "name": "string", "size": "bigint"})
-
 NOON = datetime(2023, 1, 2, 12)
 
 PHOTO = {"kind": "MessageMediaPhoto"}

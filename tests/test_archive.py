@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from chatlens import Archive
+from chatlens.jobs.imports import DOWNLOAD_REQUESTS
 from chatlens.jobs.load import REJECTED_ROWS, describe_tables, load_tables
 from chatlens.schemas import CHATS, MESSAGES, USERS
 from chatlens.sources.archive import ConcurrentCommitError
@@ -52,6 +53,29 @@ def test_a_revision_changes_only_the_revisable_columns_of_stored_rows(spark, arc
         archive.commit(upsert=messages(message(1)))
 
 
+def test_many_small_commits_are_folded_without_touching_the_bulk(spark, archive, monkeypatch):
+    monkeypatch.setattr("chatlens.sources.archive.FOLD_AT", 2)
+    archive.commit(replace={MESSAGES: frame(spark, MESSAGES, [message(0)])})
+    bulk = set(archive.read(MESSAGES).inputFiles())
+    for step in range(1, 6):
+        archive.commit(
+            append={MESSAGES: frame(spark, MESSAGES, [message(step)])},
+            revise={MESSAGES: frame(spark, MESSAGES, [message(step // 3, uploaded=f"link {step}")])},
+            upsert={
+                CHATS: frame(spark, CHATS, [(step // 3, f"title {step}")]),
+                DOWNLOAD_REQUESTS: frame(spark, DOWNLOAD_REQUESTS, [(1, step // 3, "path")]),
+            },
+        )
+
+    assert (archive.part_count(MESSAGES), archive.part_count(CHATS)) == (5, 2)
+    assert bulk < set(archive.read(MESSAGES).inputFiles())
+    links = [(0, "link 2"), (1, "link 5"), (2, None), (3, None), (4, None), (5, None)]
+    assert_rows(archive.read(MESSAGES).select("id", "uploaded"), links)
+    assert_rows(titles(archive), [(0, "title 2"), (1, "title 5")])
+    assert_rows(archive.read(DOWNLOAD_REQUESTS), [(1, 0, "path"), (1, 1, "path")])
+    assert_rows(archive.appended_since(MESSAGES, version=3).select("id"), [(3,), (4,), (5,)])
+
+
 def test_a_failed_write_changes_no_table(spark, archive):
     archive.commit(append={CHATS: frame(spark, CHATS, [(1, "a")])})
     failing = frame(spark, USERS, [(1,)]).repartition(2).selectExpr("* EXCEPT (type)", "raise_error('lost') AS type")

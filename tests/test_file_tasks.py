@@ -39,3 +39,15 @@ def test_an_incomplete_draft_does_not_replace_the_published_file(tmp_path):
     with pytest.raises(OSError, match="incomplete"):
         run(file_tasks.publish_drafts, f"file:{tmp_path}", rows=[{"draft": "x/d", "path": "x/chat.csv", "size": 10}])
     assert (tmp_path / "x/chat.csv").read_bytes() == b"earlier"
+
+
+def test_a_store_behind_a_storage_api_needs_only_whole_streams(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "is_mounted", lambda uri: False)
+    store = f"file://{tmp_path}/my store"
+    run(file_tasks.copy_files, store, None, rows=[{"source": b"one\ntwo\n", "target": "parts/p"}])
+    pieces = [{"draft": "x/d", "part": "p", "part_offset": n, "length": 4, "offset": 2 + n} for n in (0, 4)]
+    run(file_tasks.assemble_csv_drafts, store, f"{store}/parts", b"h\n", rows=pieces)
+
+    assert (tmp_path / "my store/x/d").read_bytes() == b"h\none\ntwo\n"
+    assert run(file_tasks.list_children, store, False, rows=[{"path": "parts"}]) == [{"path": "parts/p"}]
+    assert len(run(file_tasks.list_children, store, True, rows=[{"path": ""}])) == 2

@@ -21,9 +21,9 @@ LONG_AGO = at("2015-01-01 12:00")
 
 @pytest.fixture
 def run_with_replay(spark, tmp_path):
-    def run(table, start, *deliveries, **options) -> Archive:
+    def run(table, start, *deliveries) -> Archive:
         landing = str(tmp_path / "landing")
-        target = StreamTarget(str(tmp_path / "archive"), str(tmp_path / "progress"), state_partitions=2, **options)
+        target = StreamTarget(str(tmp_path / "archive"), str(tmp_path / "progress"), state_partitions=2)
         for rows in deliveries:
             write_json_lines(frame(spark, table, rows).coalesce(1), landing)
 
@@ -98,11 +98,9 @@ def test_an_earlier_message_arriving_late_revises_the_opening(run_with_replay):
         monitors.follow_openings,
         [turn(3, 1, "10:00"), turn(4, 2, "11:00")],
         [turn(2, 2, "09:58:59.5"), turn(1, 3, "06:59")],
-        compact_at=2,
     )
     openings = monitors.waiting_times(archive.read(monitors.LIVE_OPENINGS))
     assert_rows(openings, [(1, DAY, 2, at("2023-01-02 09:58:59.5"), 1, 60)])
-    assert archive.part_count(monitors.LIVE_OPENINGS) == 1
 
 
 def test_coverage_counts_each_message_once(spark, run_with_replay):
