@@ -84,6 +84,12 @@ AUDITS = {
 }
 
 
+def queries() -> None:
+    """List the named queries and what each returns."""
+    for name, plan in catalog().items():
+        print(f"{name:30}{plan.run.__doc__}")
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query over a data folder and show it, or write it to a new Parquet folder."""
     _deliver(_choose(catalog(), name).run(spark, data), output)
@@ -291,6 +297,7 @@ def stream(
 
 
 COMMANDS = (
+    queries,
     query,
     analyze,
     audit,
@@ -323,11 +330,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for command in COMMANDS:
         options = commands.add_parser(_dashed(command.__name__), help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            options.add_argument(f"--{_dashed(parameter.name)}", **_option_settings(parameter))
+        for parameter in inspect.signature(command).parameters.values():
+            if parameter.name != "spark":
+                options.add_argument(f"--{_dashed(parameter.name)}", **_option_settings(parameter))
     arguments = vars(parser.parse_args(argv))
     command, master = arguments.pop("command"), arguments.pop("master")
-    command(spark or build_session(master), **arguments)
+    if "spark" in inspect.signature(command).parameters:
+        arguments["spark"] = spark or build_session(master)
+    command(**arguments)
 
 
 def _dashed(name: str) -> str:

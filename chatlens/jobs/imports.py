@@ -65,7 +65,7 @@ def import_groups(archive: Archive, dump_dir: str, watch_list: DataFrame) -> Dat
 
     fetched = feeds.accepted(checked[GROUP_HISTORY])
     added = archive.scratch.materialize(merge.first_copies(resume.increment(fetched, points, GROUP_HISTORY)))
-    counts = resume.fetch_counts(fetched, points, GROUP_HISTORY).join(points, "chat_id", "left_semi")
+    counts = resume.fetch_counts({GROUP_HISTORY: fetched}, points).join(points, "chat_id", "left_semi")
     before = archive.version
     archive.commit(
         append={MESSAGES: added},

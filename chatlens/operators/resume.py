@@ -4,7 +4,9 @@ Groups resume after their highest message id. Channels resume at their newest da
 several posts can share a second.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,19 +40,21 @@ def increment(fetched: DataFrame, points: DataFrame, feed: Table) -> DataFrame:
     return salted_lookup(fetched, points, ["chat_id"], "fetch_id").where(_IS_BEYOND[feed]).select(*fetched.columns)
 
 
-def fetch_counts(fetched: DataFrame, points: DataFrame, feed: Table, floor: datetime = ARCHIVE_FLOOR) -> DataFrame:
-    """Per chat: records ``fetched``, distinct messages among them, and how many of those are beyond its point.
+def fetch_counts(fetched: Mapping[Table, DataFrame], points: DataFrame, floor: datetime = ARCHIVE_FLOOR) -> DataFrame:
+    """Per feed and chat: records ``fetched``, distinct messages among them, and how many are beyond its point.
 
-    A chat without a resume point counts as one without messages.
+    Takes the accepted records of each feed. A chat without a resume point counts as one without messages.
     """
-    records = fetched.select("chat_id", "id", "fetch_id", "send_date").distinct()
-    messages = records.groupBy("chat_id", "id").agg(F.expr("count(*) AS copies"), F.expr("max(send_date) AS send_date"))
+    columns = "chat_id", "id", "fetch_id", "send_date"
+    records = [rows.selectExpr(f"'{feed.name}' AS feed", *columns) for feed, rows in fetched.items()]
+    messages = reduce(DataFrame.union, records).distinct().groupBy("feed", "chat_id", "id")
+    messages = messages.agg(F.expr("count(*) AS copies"), F.expr("max(send_date) AS send_date"))
     compared = salted_lookup(messages, points, ["chat_id"], "id", "left").withColumns(
         {"last_id": F.expr("coalesce(last_id, 0)"), "lower_bound": F.coalesce("lower_bound", F.lit(floor))}
     )
-    counts = compared.groupBy("chat_id").agg(
+    is_beyond = " OR ".join(f"feed = '{feed.name}' AND {_IS_BEYOND[feed]}" for feed in fetched)
+    return compared.groupBy("feed", "chat_id").agg(
         F.expr("sum(copies) AS fetched"),
         F.expr("count(*) AS message_count"),
-        F.expr(f"count_if({_IS_BEYOND[feed]}) AS increment_count"),
+        F.expr(f"count_if({is_beyond}) AS increment_count"),
     )
-    return counts.selectExpr(f"'{feed.name}' AS feed", "*")

@@ -12,7 +12,7 @@ from chatlens.jobs.aliases import AliasVault
 from chatlens.operators import feeds
 from chatlens.operators.history import History
 from chatlens.schemas import ALIAS_WORDS, ARCHIVE_TABLES, FEEDS, MEDIA_FILES, Table
-from chatlens.session import concurrently
+from chatlens.session import concurrently, is_local
 from chatlens.sources import file_tasks
 from chatlens.sources.archive import Archive
 from chatlens.sources.database import Database
@@ -98,6 +98,8 @@ class Sandbox:
         files = files.where("content IS NOT NULL").withColumn("path", store_path("folder", "name"))
         copies = files.selectExpr("path", "path AS target", "content AS source")
         written = self.staging.put(spread_over_tasks(copies, "path"))
+        if failure := written.selectExpr("max(error)").first()[0]:
+            raise OSError(f"could not fill the sandbox's staging folder: {failure}")
 
         def release(unneeded: DataFrame) -> None:
             own = written.join(unneeded.select(store_path("folder", "name").alias("path")), "path", "left_semi")
@@ -111,11 +113,14 @@ class Sandbox:
         return self.scratch.path("dumps")
 
     def embedded_database(self) -> Database:
-        """The three tables in Apache Derby, inside Spark's own process. Only a local session can share it."""
+        """The three tables in Apache Derby, inside Spark's own process. No server is started."""
+        if not is_local(self.spark):
+            raise RuntimeError("executors in other processes cannot see an embedded database; pass a Database")
         folder = self.scratch.path("database").removeprefix("file:")
         self.spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
         database = Database(f"jdbc:derby:{folder};create=true")
         first, *others = [partial(database.write, table, self.table(table)) for table in reversed(ARCHIVE_TABLES)]
+        # The first connection creates the database, which Derby does not allow two to do at once.
         first()
         concurrently(self.spark, others)
         return database

@@ -197,9 +197,8 @@ GROUP BY feed, chat_id"""
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and chat, how much a run fetched and how much of that is beyond the resume point."""
-    points = resume.stored_points(read_table(spark, data_dir, MESSAGES))
-    groups = resume.fetch_counts(read_accepted(spark, data_dir, GROUP_HISTORY), points, GROUP_HISTORY)
-    return groups.union(resume.fetch_counts(read_accepted(spark, data_dir, CHANNEL_POSTS), points, CHANNEL_POSTS))
+    fetched = {feed: read_accepted(spark, data_dir, feed) for feed in (GROUP_HISTORY, CHANNEL_POSTS)}
+    return resume.fetch_counts(fetched, resume.stored_points(read_table(spark, data_dir, MESSAGES)))
 
 
 def _upsert_sql(table: Table, profiles: str) -> str:

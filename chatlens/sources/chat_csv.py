@@ -19,7 +19,7 @@ from chatlens.functions.calendar import utc_text
 from chatlens.schemas import MESSAGES
 from chatlens.sources import file_tasks
 from chatlens.sources.file_store import FileStore, run_tasks, spread_over_tasks
-from chatlens.sources.folders import SharedFolder
+from chatlens.sources.scratch import Scratch
 
 EXPORT_FOLDER = "exports"
 HEADER = (",".join(MESSAGES.columns) + "\n").encode()
@@ -58,50 +58,54 @@ def publish_chat_files(
 ) -> DataFrame:
     """Publish a file for each chat among ``messages``, which also carry their chat's ``username``.
 
-    A published file is replaced only by a complete one. Returns the index of pieces, which is kept with
-    the part files in a new folder under ``export_dir``.
+    A published file is replaced only by a complete one. The part files lie in a folder of their own under
+    ``export_dir`` until the files are published. Returns the index of pieces.
     """
-    spark = messages.sparkSession
-    run = uuid.uuid4().hex
-    run_uri = f"{SharedFolder(spark, export_dir).uri}/{run}"
+    work = Scratch(messages.sparkSession, export_dir)
+    index = Scratch(messages.sparkSession).materialize(_place_pieces(_write_pieces(messages, work)))
+    _assemble_and_publish(index, work, store, stripe_bytes)
+    work.discard()
+    return index
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{run_uri}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{run_uri}/{name}")
 
+def read_chat_files(index: DataFrame, store: FileStore) -> DataFrame:
+    """Parse published files: the message columns, ``username`` and each record's ``position`` in its file."""
+    pieces = index.select("path", "username", "offset", "length", "records", "first_position")
+    schema = to_arrow_schema(StructType.fromDDL(MESSAGES.ddl))
+    return spread_over_tasks(pieces, "path", "offset").mapInArrow(
+        partial(file_tasks.read_csv_pieces, store.uri, schema), f"{MESSAGES.ddl}, username string, position bigint"
+    )
+
+
+def _write_pieces(messages: DataFrame, work: Scratch) -> DataFrame:
+    """Sort by range, which cuts a large chat into as many tasks as it needs, and write one part file per task."""
     order = ["chat_id", "send_date", "id"]
     lines = messages.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = lines.select("chat_id", "username", "send_date", "id", csv_line().alias("line"))
-    pieces = stored(lines.mapInArrow(partial(file_tasks.write_csv_pieces, f"{run_uri}/parts"), _PIECE), "pieces")
+    return lines.mapInArrow(partial(file_tasks.write_csv_pieces, work.path("parts")), _PIECE)
+
 
+def _place_pieces(pieces: DataFrame) -> DataFrame:
+    """Give each piece its file, its byte ``offset`` there and the position of its first record."""
     earlier = Window.partitionBy("chat_id").orderBy("send_date", "id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = pieces.withColumns(
+    return pieces.withColumns(
         {
             "path": export_path("chat_id", "username"),
             "offset": F.zeroifnull(F.sum("length").over(earlier)) + len(HEADER),
             "first_position": F.zeroifnull(F.sum("records").over(earlier)) + 1,
         }
     )
-    index = stored(placed, "index")
 
-    # Storage APIs take an object only as one stream, so there a file's pieces meet in one task.
+
+def _assemble_and_publish(index: DataFrame, work: Scratch, store: FileStore, stripe_bytes: int) -> None:
+    """Storage APIs take an object only as one stream, so there a file is a single stripe."""
     stripe = f"offset DIV {stripe_bytes}" if file_tasks.is_mounted(store.uri) else "0"
-    draft = f"concat('{EXPORT_FOLDER}/{file_tasks.DRAFT_PREFIX}{run}-', chat_id)"
+    draft = f"concat('{EXPORT_FOLDER}/{file_tasks.DRAFT_PREFIX}{uuid.uuid4().hex}-', chat_id)"
     drafts = index.selectExpr("*", f"{draft} AS draft", f"{stripe} AS stripe")
     stripes = spread_over_tasks(drafts, "chat_id", "stripe").sortWithinPartitions("draft", "offset")
     run_tasks(
         stripes.select("draft", "offset", "part", "part_offset", "length"),
-        partial(file_tasks.assemble_csv_drafts, store.uri, f"{run_uri}/parts", HEADER),
+        partial(file_tasks.assemble_csv_drafts, store.uri, work.path("parts"), HEADER),
     )
     files = spread_over_tasks(drafts, "draft").groupBy("draft", "path").agg(F.expr("max(offset + length) AS size"))
     run_tasks(files, partial(file_tasks.publish_drafts, store.uri))
-    return index
-
-
-def read_chat_files(index: DataFrame, store: FileStore) -> DataFrame:
-    """Parse published files: the message columns, ``username`` and each record's ``position`` in its file."""
-    pieces = index.select("path", "username", "offset", "length", "records", "first_position")
-    schema = to_arrow_schema(StructType.fromDDL(MESSAGES.ddl))
-    return spread_over_tasks(pieces, "path", "offset").mapInArrow(
-        partial(file_tasks.read_csv_pieces, store.uri, schema), f"{MESSAGES.ddl}, username string, position bigint"
-    )

@@ -1,13 +1,12 @@
 """Intermediate results that outlive any executor, kept under ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.session import concurrently
+from chatlens.session import concurrently, is_local
 from chatlens.sources.folders import SharedFolder
 
 
@@ -16,7 +15,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="chatlens-"))
     return context.getCheckpointDir()
@@ -29,15 +28,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A new, uniquely named folder, made on first use. It goes when ``discard`` is called or the application ends."""
+    """A new, uniquely named folder, made on first use in the checkpoint folder or in ``parent``.
 
-    def __init__(self, spark: SparkSession):
+    It goes when ``discard`` is called or the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
+        self._parent = parent
         self._name = f"scratch-{uuid.uuid4().hex}"
 
     @cached_property
     def _folder(self) -> SharedFolder:
-        folder = SharedFolder(self.spark, f"{checkpoint_root(self.spark)}/{self._name}")
+        folder = SharedFolder(self.spark, f"{self._parent or checkpoint_root(self.spark)}/{self._name}")
         folder.file_system.mkdirs(folder.root)
         folder.file_system.deleteOnExit(folder.root)
         return folder

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,7 +51,7 @@ COUNTED_MESSAGES = Table(
 _TURN = "struct<send_date: timestamp, id: bigint, sender_user_id: bigint>"
 
 LIVE_OPENINGS = Table(
-    "live_openings", {"chat_id": "bigint", "day": "date", "opener": _TURN, "reply": _TURN}, key=("chat_id", "day")
+    "live_openings", {"chat_id": "bigint", "day": "date", "opener": _TURN, "reply": _TURN}, key=("day", "chat_id")
 )
 
 
@@ -124,8 +124,7 @@ def waiting_times(openings: DataFrame) -> DataFrame:
 def _commit_sizes(archive: Archive, checked: DataFrame) -> None:
     day = utc_date("send_date", DAY_STARTS_AT).alias("day")
     timely = feeds.accepted(checked).select(day, "chat_id", "id", "send_date")
-    # Timely messages span a few days, and both tables are sorted by day, so older files are skipped unread.
-    recent = F.col("day") >= F.lit(timely.agg(F.min("day")).first()[0])
+    recent = _from_first_day_of(timely)
     counted = archive.read(COUNTED_MESSAGES).where(recent)
     new = archive.scratch.materialize(timely.distinct().join(counted, timely.columns, "left_anti"))
     sizes = new.groupBy("day", "chat_id").count()
@@ -140,6 +139,11 @@ def _commit_sizes(archive: Archive, checked: DataFrame) -> None:
 
 
 def _commit_openings(archive: Archive, turns: DataFrame) -> None:
-    standing = stored_rows(archive.read(LIVE_OPENINGS), turns, LIVE_OPENINGS)
+    standing = stored_rows(archive.read(LIVE_OPENINGS).where(_from_first_day_of(turns)), turns, LIVE_OPENINGS)
     contenders = turns.unionByName(standing.selectExpr("chat_id", "day", "inline(array_compact(array(opener, reply)))"))
     archive.commit(upsert={LIVE_OPENINGS: opener_and_reply(first_message_per_sender(contenders))})
+
+
+def _from_first_day_of(batch: DataFrame) -> Column:
+    """A live batch spans a few days and these tables are sorted by day, so this filter skips their older files."""
+    return F.col("day") >= F.lit(batch.agg(F.min("day")).first()[0])

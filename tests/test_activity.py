@@ -1,4 +1,7 @@
-"""Hand-worked cases for shares, author tables and text lengths."""
+"""Hand-worked cases for shares, author tables and text lengths.
+
+The names and messages written here are made up for the tests.
+"""
 
 import pytest
 

@@ -1,3 +1,5 @@
+"""Versioned tables, scratch space and loading. All names and messages are made up for the tests."""
+
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest

@@ -1,3 +1,5 @@
+"""The command line. All names and messages are made up for the tests."""
+
 import shlex
 
 import pyarrow.parquet as pq
@@ -51,6 +53,11 @@ def test_a_query_is_shown(run, data_root, capsys):
     assert "pending_count" in capsys.readouterr().out
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    main(["queries"])
+    assert "How many photos and videos" in capsys.readouterr().out
+
+
 def test_mistakes_are_explained(run):
     with pytest.raises(SystemExit, match="user_share"):
         run("query --name nonsense --data @")

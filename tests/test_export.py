@@ -1,4 +1,7 @@
-"""The published CSV files, checked with Python's own CSV reader."""
+"""The published CSV files, checked with Python's own CSV reader.
+
+The names and messages written here are made up for the tests.
+"""
 
 import csv
 import io
@@ -42,9 +45,11 @@ def test_a_chat_spread_over_many_tasks_is_still_one_ordered_file(spark, tmp_path
     messages = [message(n, sent=NOON - timedelta(minutes=n // 3), message_text=text) for n, text in texts]
     store = FileStore(session, tmp_path / "store")
     rows = frame(session, MESSAGES, messages).selectExpr("*", "'busy' AS username")
+    write_files(tmp_path / "work", {"notes.txt": b"not the export's"})
 
     index = publish_chat_files(rows, tmp_path / "work", store, stripe_bytes=20_000)
 
+    assert files_under(tmp_path / "work") == {"notes.txt": b"not the export's"}
     assert index.select("part").distinct().count() > 1
     in_time_order = sorted(messages, key=lambda m: (m["send_date"], m["id"]))
     (text,) = files_under(tmp_path / "store").values()

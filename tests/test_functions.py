@@ -1,3 +1,5 @@
+"""Column expressions against plain Python. All names and messages are made up for the tests."""
+
 import itertools
 import posixpath
 from datetime import datetime, timedelta

@@ -1,3 +1,5 @@
+"""Merges and imports. All names and messages are made up for the tests."""
+
 import random
 
 import pytest

@@ -1,4 +1,7 @@
-"""Networks, estimates and models, against brute force or by their accuracy."""
+"""Networks, estimates and models, against brute force or by their accuracy.
+
+The names and messages written here are made up for the tests.
+"""
 
 import itertools
 import json

@@ -1,3 +1,5 @@
+"""The alias map. All names and messages are made up for the tests."""
+
 import re
 
 import pytest

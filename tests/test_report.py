@@ -1,3 +1,5 @@
+"""The written report. All names and messages are made up for the tests."""
+
 import pyarrow.parquet as pq
 import pytest
 

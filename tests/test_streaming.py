@@ -1,4 +1,7 @@
-"""Each stream is stopped after it committed a batch but before it saved its progress, and must not count it twice."""
+"""Each stream is stopped after it committed a batch but before it saved its progress, and must not count it twice.
+
+The names and messages written here are made up for the tests.
+"""
 
 from datetime import date, timedelta
 from functools import partial
