@@ -98,8 +98,7 @@ def import_channels(
     points = resume.resume_points(messages, channels, floor, redownload)
 
     posts = archive.scratch.materialize(resume.increment(feeds.accepted(checked[CHANNEL_POSTS]), points, CHANNEL_POSTS))
-    stored = merge.stored_rows(messages.select(*MESSAGES.key, *MESSAGES.revisable), posts, MESSAGES)
-    stored = archive.scratch.materialize(stored)
+    stored = archive.scratch.materialize(merge.stored_state(messages, posts))
     merged, downloads = archive.scratch.materialize_all(
         merge.merge_posts(stored, posts), download_plan(posts, stored, staging.listing())
     )

@@ -53,15 +53,17 @@ def sender_changes(archive: Archive, checked_profiles: DataFrame, messages: Data
 
 def append_group_messages(archive: Archive, checked_history: DataFrame) -> None:
     """Add every group message that the archive lacks, however old. Stored rows are not rewritten."""
+    fetched = accepted(checked_history)
     archive.commit(
-        append={MESSAGES: merge.new_group_messages(archive.read(MESSAGES), accepted(checked_history))},
+        append={MESSAGES: merge.new_group_messages(merge.stored_state(archive.read(MESSAGES), fetched), fetched)},
         upsert={QUARANTINE: rejected(checked_history, GROUP_HISTORY)},
     )
 
 
 def merge_channel_posts(archive: Archive, checked_posts: DataFrame) -> DataFrame:
     """Insert new posts and refresh unsettled ones. Returns each of the batch's keys with its ``action``."""
-    merged = archive.scratch.materialize(merge.merge_posts(archive.read(MESSAGES), accepted(checked_posts)))
+    posts = accepted(checked_posts)
+    merged = archive.scratch.materialize(merge.merge_posts(merge.stored_state(archive.read(MESSAGES), posts), posts))
     archive.commit(
         append={MESSAGES: merged.where("action = 'inserted'")},
         revise={MESSAGES: merged.where("action = 'updated'")},
@@ -75,8 +77,8 @@ def apply_receipts(archive: Archive, receipts: DataFrame) -> DataFrame:
 
     Receipts that match no message, and messages whose attempts all failed, are listed in ``RECEIPT_PROBLEMS``.
     """
-    messages = archive.read(MESSAGES)
     outcomes = archive.scratch.materialize(merge.receipt_outcomes(receipts))
-    relinked = archive.scratch.materialize(merge.link_revisions(messages, outcomes))
-    archive.commit(revise={MESSAGES: relinked}, replace={RECEIPT_PROBLEMS: merge.receipt_problems(messages, outcomes)})
+    stored = archive.scratch.materialize(merge.stored_state(archive.read(MESSAGES), outcomes))
+    relinked = merge.link_revisions(stored, outcomes)
+    archive.commit(revise={MESSAGES: relinked}, replace={RECEIPT_PROBLEMS: merge.receipt_problems(stored, outcomes)})
     return relinked.select(*MESSAGES.key, "uploaded")

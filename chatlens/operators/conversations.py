@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.numbers import percent_of
 from chatlens.operators.history import History, add_up
-from chatlens.operators.ranking import first_rows, number_by_slices, place_among_many, salted_lookup
+from chatlens.operators.lookups import salted_lookup
+from chatlens.operators.ranking import first_rows, number_by_slices, place_among_many
 from chatlens.sources.scratch import Scratch
 
 # The size chart shows conversations with fewer messages than this.

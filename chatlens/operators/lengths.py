@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from chatlens.functions.text import TEXT_MESSAGE
 from chatlens.operators.authors import ACTIVE_ABOVE, active_author_cells
 from chatlens.operators.history import NAME_COLUMNS, History
-from chatlens.operators.ranking import place_among_many, salted_lookup
+from chatlens.operators.lookups import salted_lookup
+from chatlens.operators.ranking import place_among_many
 
 # Whiskers reach the furthest length within this many interquartile ranges of the box.
 WHISKER_REACH = 1.5

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.files import link_file_id, object_name, store_path
-from chatlens.operators.merge import HAS_FINAL_TYPE, IS_SETTLED, MESSAGE_KEY, stored_rows
+from chatlens.operators.merge import HAS_FINAL_TYPE, IS_SETTLED, MESSAGE_KEY
 from chatlens.operators.ranking import first_rows
 from chatlens.schemas import MESSAGES
 
@@ -28,7 +28,7 @@ def download_plan(posts: DataFrame, messages: DataFrame, staged: DataFrame) -> D
     files = files.agg(F.expr("min(fetch_id) AS first_seen"))
     settling = posts.where(HAS_FINAL_TYPE).groupBy(*MESSAGE_KEY).agg(F.expr("min(fetch_id) AS settled_at"))
     wanted = (
-        files.join(stored_rows(messages.where(IS_SETTLED), posts, MESSAGES), MESSAGE_KEY, "left_anti")
+        files.join(messages.where(IS_SETTLED), MESSAGE_KEY, "left_anti")
         .join(settling, MESSAGE_KEY, "left")
         .where("settled_at IS NULL OR first_seen <= settled_at")
         .selectExpr(*MESSAGE_KEY, "string(chat_id) AS folder", "filename AS name")

@@ -1,12 +1,12 @@
 """What a batch changes in the archive. Each function returns only the batch's keys, never the whole table.
 
-Stored rows are first narrowed to the batch's keys with a semi-join. A small batch is broadcast for that, so
-the archive is scanned but not shuffled; a large one falls back on a shuffle by key, which has no hot spots.
+Where one takes ``messages``, it is enough, and much cheaper, to pass the batch's ``stored_state``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.operators.lookups import rows_with_keys
 from chatlens.operators.ranking import first_rows
 from chatlens.schemas import MESSAGES, Table
 
@@ -17,15 +17,15 @@ HAS_FINAL_TYPE = "content_type IN ('text', 'web')"
 IS_SETTLED = f"(uploaded IS NOT NULL OR coalesce({HAS_FINAL_TYPE}, false))"
 
 
-def stored_rows(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
-    """The stored rows whose key occurs in the batch."""
-    return stored.join(batch.select(*table.key).distinct(), list(table.key), "left_semi")
+def stored_state(messages: DataFrame, batch: DataFrame) -> DataFrame:
+    """Key and revisable columns of the stored messages that the batch names. Texts are not read."""
+    return rows_with_keys(messages.select(*MESSAGES.key, *MESSAGES.revisable), batch, MESSAGES.key)
 
 
 def profile_changes(stored: DataFrame, profiles: DataFrame, table: Table) -> DataFrame:
     """Profiles, one per key, with the ``action`` they cause. Their values win, null included."""
     values = f"struct({', '.join(table.values)})"
-    before = stored_rows(stored, profiles, table).selectExpr(*table.key, f"{values} AS before")
+    before = stored.selectExpr(*table.key, f"{values} AS before")
     action = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before <=> {values} THEN 'unchanged' ELSE 'updated' END"
     return profiles.join(before, list(table.key), "left").selectExpr(*table.columns, f"{action} AS action")
 
@@ -43,7 +43,7 @@ def first_copies(group_messages: DataFrame) -> DataFrame:
 
 def new_group_messages(messages: DataFrame, group_messages: DataFrame) -> DataFrame:
     """The group messages that the archive lacks. Stored messages never change, even if they were edited."""
-    return first_copies(group_messages).join(stored_rows(messages, group_messages, MESSAGES), MESSAGE_KEY, "left_anti")
+    return first_copies(group_messages).join(messages, MESSAGE_KEY, "left_anti")
 
 
 def merge_posts(messages: DataFrame, posts: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def merge_posts(messages: DataFrame, posts: DataFrame) -> DataFrame:
     metadata, and only until the row is settled. That sequence comes down to one aggregate per key: the
     first post of a final type decides, or else the last post does.
 
-    Date, sender and text are always the first post's and matter only for an insert: stored texts are not read.
+    Date, sender and text are always the first post's and matter only for an insert.
     """
     media = "struct(content_type, metadata)"
     first_final = f"min_by({media}, IF({HAS_FINAL_TYPE}, fetch_id, NULL))"
@@ -61,8 +61,7 @@ def merge_posts(messages: DataFrame, posts: DataFrame) -> DataFrame:
         F.expr("min_by(struct(send_date, sender_user_id, message_text), fetch_id) AS body"),
         F.expr(f"coalesce({first_final}, max_by({media}, fetch_id)) AS media"),
     )
-    stored = stored_rows(messages, posts, MESSAGES)
-    stored = stored.selectExpr(*MESSAGE_KEY, f"{media} AS stored_media", f"{IS_SETTLED} AS settled")
+    stored = messages.selectExpr(*MESSAGE_KEY, f"{media} AS stored_media", f"{IS_SETTLED} AS settled")
     action = """CASE WHEN settled IS NULL THEN 'inserted'
                      WHEN settled OR media <=> stored_media THEN 'unchanged'
                      ELSE 'updated' END AS action"""
@@ -87,7 +86,7 @@ def link_revisions(messages: DataFrame, links: DataFrame) -> DataFrame:
 
 def receipt_problems(messages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Receipts that need a person: ``no_message`` if their message is not stored, else ``only_failures``."""
-    stored = stored_rows(messages, outcomes, MESSAGES).selectExpr(*MESSAGE_KEY, "true AS stored")
+    stored = messages.selectExpr(*MESSAGE_KEY, "true AS stored")
     problem = "CASE WHEN stored IS NULL THEN 'no_message' WHEN link IS NULL THEN 'only_failures' END AS problem"
     problems = outcomes.join(stored, MESSAGE_KEY, "left").selectExpr(*MESSAGE_KEY, problem, "last_error")
     return problems.where("problem IS NOT NULL")

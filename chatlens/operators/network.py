@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chatlens.operators import pagerank
 from chatlens.operators.conversations import first_message_per_sender, opener_and_reply
 from chatlens.operators.history import History
+from chatlens.operators.lookups import reshuffled
 from chatlens.session import parallelism
 from chatlens.sources.scratch import checkpoint
 
@@ -34,7 +35,7 @@ def chat_author_overlap(history: History, tile_chats: int = TILE_CHATS) -> DataF
     members = checkpoint(memberships(history))
     lists_per_author = F.expr(f"ceil(count(*) / {tile_chats:d}) AS lists")
     widespread = members.groupBy("sender_user_id").agg(lists_per_author).where("lists > 1")
-    hashed = members.join(_reshuffled(widespread), "sender_user_id", "left").selectExpr(
+    hashed = members.join(reshuffled(widespread), "sender_user_id", "left").selectExpr(
         "sender_user_id", "chat_id", "pmod(xxhash64(chat_id), coalesce(lists, 1)) AS list_number"
     )
     lists = hashed.groupBy("sender_user_id", "list_number").agg(F.expr("sort_array(collect_list(chat_id)) AS chats"))
@@ -47,7 +48,7 @@ def chat_author_overlap(history: History, tile_chats: int = TILE_CHATS) -> DataF
     pairs = pairs.selectExpr("chat_a", "explode(chats_b) AS chat_b", "count").where("chat_a < chat_b")
     shared = pairs.groupBy("chat_a", "chat_b").agg(F.expr("sum(count) AS shared_authors"))
 
-    sizes = _reshuffled(members.groupBy("chat_id").count())
+    sizes = reshuffled(members.groupBy("chat_id").count())
     sized = shared.join(sizes.toDF("chat_a", "authors_a"), "chat_a").join(sizes.toDF("chat_b", "authors_b"), "chat_b")
     jaccard = "shared_authors / (authors_a + authors_b - shared_authors) AS jaccard"
     return sized.selectExpr("chat_a", "chat_b", "shared_authors", "authors_a", "authors_b", jaccard)
@@ -60,11 +61,11 @@ def chat_communities(history: History) -> DataFrame:
     connects the same chats as tying them all to each other, with one edge per membership.
     """
     members = checkpoint(memberships(history))
-    hubs = _reshuffled(members.groupBy("sender_user_id").agg(F.expr("min(chat_id) AS low")))
+    hubs = reshuffled(members.groupBy("sender_user_id").agg(F.expr("min(chat_id) AS low")))
     labels = connected_components(members.join(hubs, "sender_user_id").selectExpr("chat_id AS high", "low"))
     chats = history.chats.join(labels.toDF("chat_id", "smallest"), "chat_id", "left")
     chats = chats.selectExpr("chat_id", "coalesce(smallest, chat_id) AS community_id")
-    sizes = _reshuffled(labels.groupBy("low").count()).toDF("community_id", "others")
+    sizes = reshuffled(labels.groupBy("low").count()).toDF("community_id", "others")
     sized = chats.join(sizes, "community_id", "left")
     return sized.selectExpr("chat_id", "community_id", "coalesce(others, 0) + 1 AS community_size")
 
@@ -77,10 +78,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges.where("high != low").distinct())
     while not _are_stars(edges):
-        smallest = _reshuffled(edges.groupBy("high").agg(F.min("low"))).toDF("low", "smallest")
+        smallest = reshuffled(edges.groupBy("high").agg(F.min("low"))).toDF("low", "smallest")
         edges = edges.join(smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
 
-        smallest = _reshuffled(edges.groupBy("high").agg(F.min("low"))).toDF("high", "smallest")
+        smallest = reshuffled(edges.groupBy("high").agg(F.min("low"))).toDF("high", "smallest")
         edges = edges.join(smallest, "high").selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
         edges = checkpoint(edges.distinct())
     return edges
@@ -104,8 +105,3 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two edges down, or edges both down and up."""
     ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (node, down)").groupBy("node")
     return ends.agg(F.expr("sum(down) + max(1 - down) AS roles")).where("roles > 1").isEmpty()
-
-
-def _reshuffled(lookup: DataFrame) -> DataFrame:
-    """Drop an aggregate's partitioning. Spark splits a join's hot key only if it shuffles both sides for it."""
-    return lookup.hint("rebalance")

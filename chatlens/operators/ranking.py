@@ -1,4 +1,4 @@
-"""Ranks, numbers and lookups that stay spread out when one group holds a large share of the rows."""
+"""Ranks and row numbers that stay spread out when one group holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from chatlens.sources.scratch import checkpoint
 
-SALTS = 16
-
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], keep: int = 1) -> DataFrame:
     """The first ``keep`` rows of each group, numbered by ``position``.
@@ -79,17 +77,3 @@ def number_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("sort_range", F.spark_partition_id()))
     return number_by_slices(ranged, [], "sort_range", order).drop("sort_range")
-
-
-def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows to a table with one row per key, spreading each key's rows by the column ``spread_by``.
-
-    Adaptive execution splits a hot key only if both sides are shuffled for the join and nothing after it
-    reuses that shuffle, which fails when the lookup was grouped by the same keys. The salt spreads the key
-    and restores both conditions, so Spark can split it further.
-    """
-    salted = rows.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {SALTS})"))
-    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")

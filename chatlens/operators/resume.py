@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.operators.coverage import ARCHIVE_FLOOR
-from chatlens.operators.ranking import salted_lookup
+from chatlens.operators.lookups import salted_lookup
 from chatlens.schemas import CHANNEL_POSTS, GROUP_HISTORY, Table
 
 _IS_BEYOND = {GROUP_HISTORY: "id > last_id", CHANNEL_POSTS: "send_date >= lower_bound"}

@@ -7,6 +7,7 @@ from chatlens.functions.text import display_name
 from chatlens.jobs import imports, load, scheduled, updates
 from chatlens.jobs.activity_counts import ACTIVITY_COUNTS, refresh_activity_counts
 from chatlens.operators import feeds, merge, resume
+from chatlens.operators.lookups import rows_with_keys
 from chatlens.operators.pseudonyms import CHAT, depseudonymize
 from chatlens.plans.data_folder import Sandbox, read_accepted, read_checked
 from chatlens.plans.shared_sql import (
@@ -258,7 +259,8 @@ def merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole channel feed into the archive, and show each of its messages and what happened to it."""
     box = Sandbox(spark, data_dir)
     actions = updates.merge_channel_posts(box.archive, box.checked(CHANNEL_POSTS))
-    return box.archive.read(MESSAGES).join(actions, merge.MESSAGE_KEY).select(*MESSAGES.columns, "action")
+    touched = rows_with_keys(box.archive.read(MESSAGES), actions, MESSAGES.key)
+    return touched.join(actions, merge.MESSAGE_KEY).select(*MESSAGES.columns, "action")
 
 
 _GROUP_IMPORT = f"""{STORED}, {GROUP_MESSAGES}, {PROFILES},

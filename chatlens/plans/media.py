@@ -36,7 +36,7 @@ FROM effective ANTI JOIN staged ON folder = chat_id::VARCHAR AND name = filename
 def download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The media files that the messenger client still has to fetch for the channel feed."""
     posts, messages = read_accepted(spark, data_dir, CHANNEL_POSTS), read_table(spark, data_dir, MESSAGES)
-    return media.download_plan(posts, messages, read_listing(spark, data_dir, "staging"))
+    return media.download_plan(posts, merge.stored_state(messages, posts), read_listing(spark, data_dir, "staging"))
 
 
 UPLOAD_CANDIDATES_SQL = f"WITH {STAGED}, {_candidates_sql()} SELECT chat_id, id, content_type, metadata FROM candidates"
@@ -128,7 +128,7 @@ HAVING count(send_date) = 0 OR NOT bool_or(url IS NOT NULL AND error IS NULL)"""
 def receipt_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """What receipts cannot repair: copies that only ever failed, and copies for messages that are not stored."""
     messages, receipts = read_tables(spark, data_dir, MESSAGES, COPY_RECEIPTS)
-    return merge.receipt_problems(messages, merge.receipt_outcomes(receipts))
+    return merge.receipt_problems(merge.stored_state(messages, receipts), merge.receipt_outcomes(receipts))
 
 
 SYNC_PLAN_SQL = """

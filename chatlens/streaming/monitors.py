@@ -13,7 +13,6 @@ from chatlens.operators import feeds
 from chatlens.operators.conversations import first_message_per_sender, opener_and_reply
 from chatlens.operators.coverage import coverage_by_chat, name_covered_chats
 from chatlens.operators.history import DAY_STARTS_AT, DAYTIME_FROM
-from chatlens.operators.merge import stored_rows
 from chatlens.schemas import GROUP_HISTORY, QUARANTINE, Table
 from chatlens.sources.archive import Archive
 from chatlens.streaming.runner import StreamTarget, start_stream
@@ -139,7 +138,8 @@ def _commit_sizes(archive: Archive, checked: DataFrame) -> None:
 
 
 def _commit_openings(archive: Archive, turns: DataFrame) -> None:
-    standing = stored_rows(archive.read(LIVE_OPENINGS).where(_from_first_day_of(turns)), turns, LIVE_OPENINGS)
+    standing = archive.read(LIVE_OPENINGS).where(_from_first_day_of(turns))
+    standing = standing.join(turns.select("chat_id", "day").distinct(), ["chat_id", "day"], "left_semi")
     contenders = turns.unionByName(standing.selectExpr("chat_id", "day", "inline(array_compact(array(opener, reply)))"))
     archive.commit(upsert={LIVE_OPENINGS: opener_and_reply(first_message_per_sender(contenders))})
 

@@ -81,7 +81,7 @@ def test_a_payload_is_parsed_once(large, data_dir, explain):
 def test_a_small_batch_is_merged_without_shuffling_the_archive_or_reading_its_texts(spark, data_root, explain):
     box = Sandbox(spark, str(data_root / "sf0.01"))
     posts = box.scratch.materialize(read_accepted(spark, box.data_dir, CHANNEL_POSTS))
-    plan = explain(merge.merge_posts(box.archive.read(MESSAGES), posts)).splitlines()
+    plan = explain(merge.merge_posts(merge.stored_state(box.archive.read(MESSAGES), posts), posts)).splitlines()
     (scan,) = [number for number, line in enumerate(plan) if "FileScan" in line and "uploaded" in line]
     assert "message_text" not in plan[scan]
     assert re.search("BroadcastHashJoin.*LeftSemi", plan[scan - 2])

@@ -1,4 +1,4 @@
-"""The skew-proof helpers give what one plain window or join would."""
+"""The skew-proof helpers give what one plain window would."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,9 +36,3 @@ def test_global_numbering_spans_many_sort_ranges(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = ranking.number_all(session.range(1000), [F.desc("id")])
     assert_rows(numbered, [(number, 1000 - number) for number in range(1000)])
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salting_does_not_change_a_join(rows, how):
-    lookup = rows.where("g < 4").groupBy("g").count()
-    assert_rows(ranking.salted_lookup(rows, lookup, ["g"], "id", how), rows_of(rows.join(lookup, "g", how)))
