@@ -43,7 +43,9 @@ def salted_lookup(
     and restores both conditions, so Spark can split it further.
     """
     salted = rows.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {SALTS})"))
-    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    # Unlike explode, unpivot multiplies Spark's size estimate, so the copies count against the broadcast threshold.
+    salts = lookup.selectExpr("*", *(f"{salt} AS salt_{salt}" for salt in range(SALTS)))
+    copies = salts.unpivot(lookup.columns, None, "copy", "salt").drop("copy")
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 

@@ -12,7 +12,7 @@ from chatlens.jobs.aliases import AliasVault
 from chatlens.operators import feeds
 from chatlens.operators.history import History
 from chatlens.schemas import ALIAS_WORDS, ARCHIVE_TABLES, FEEDS, MEDIA_FILES, Table
-from chatlens.session import concurrently, is_local
+from chatlens.session import concurrently, is_local, parallelism
 from chatlens.sources import file_tasks
 from chatlens.sources.archive import Archive
 from chatlens.sources.database import Database
@@ -142,8 +142,7 @@ class Sandbox:
         writer.options(**JSON_OUTPUT_OPTIONS).save(self.scratch.path("stream/due"), file_format)
 
         folder = SharedFolder(self.spark, self.scratch.path("stream"))
-        cores = self.spark.sparkContext.defaultParallelism
-        target = StreamTarget(self.archive.path, f"{folder.uri}/progress", state_partitions=cores)
+        target = StreamTarget(self.archive.path, f"{folder.uri}/progress", state_partitions=parallelism(self.spark))
         for number in range(deliveries):
             if folder.contains(due := f"due/delivery={number}"):
                 folder.rename(due, f"landing/{number}")

@@ -9,17 +9,22 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these; they make jobs faster and timestamps print in UTC.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Print timestamps in UTC, and store them in a form that Parquet can filter on.
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a join's hot key even if that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job or stream batch is many short queries, so compile each piece of generated code only once.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # Let Spark drop its checkpoints once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -37,8 +42,9 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep this cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks keep all cores busy. A cluster may still be growing, so its shuffle partitions count too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

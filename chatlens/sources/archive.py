@@ -6,6 +6,8 @@ the earlier tables as they were, and a DataFrame read before a commit stays vali
 
 Small folders would pile up under a stream, so a commit now and then takes the recent ones into its own,
 like the carry in counting. That bounds their number and never rewrites the bulk of a table.
+
+This is the little that the jobs need of a table format such as Delta Lake or Iceberg, without the extra jars.
 """
 
 import json

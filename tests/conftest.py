@@ -13,8 +13,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # Lets the tests' many sessions share generated code.
-        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

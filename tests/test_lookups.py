@@ -40,3 +40,11 @@ def test_salting_does_not_change_a_join(batch, how):
     lookup = batch.where("chat_id < 4").groupBy("chat_id").count()
     salted = lookups.salted_lookup(batch, lookup, ["chat_id"], "id", how)
     assert_rows(salted, rows_of(batch.join(lookup, "chat_id", how)))
+
+
+def test_a_lookup_is_broadcast_only_if_all_its_salted_copies_fit(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    for lookup_rows, is_broadcast in ((100, True), (5000, False)):
+        lookups.salted_lookup(session.range(10**6), session.range(lookup_rows), ["id"], "id").explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
