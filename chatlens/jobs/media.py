@@ -5,7 +5,9 @@ and stops no other. Links are stored only after the copies, so a restart retries
 still lack their new link.
 """
 
+import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from chatlens.sources.archive import Archive
 from chatlens.sources.file_store import FileStore, spread_over_tasks
 from chatlens.sources.scratch import Scratch
 
+# A large upload stores its links in instalments of about this many files, so a stop loses little work.
+FILES_PER_COMMIT = 10_000_000
+
 
 def upload_media(
     archive: Archive,
@@ -25,6 +30,7 @@ def upload_media(
     store: FileStore,
     link_prefix: str,
     release: Callable[[DataFrame], None] | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> DataFrame:
     """Copy pending media from staging to the store and give each message its link.
 
@@ -35,12 +41,14 @@ def upload_media(
     chats = archive.read(CHATS)
     plan = archive.scratch.materialize(media.upload_plan(archive.read(MESSAGES), chats, staging.listing()))
     ready = plan.where("status = 'ready'").drop("status")
-    receipts = _store_links(archive, store.put(ready, origin=staging), link_prefix)
+    commits = math.ceil(ready.count() / files_per_commit)
+    instalments = ready.randomSplit([1.0] * commits, seed=0) if commits > 1 else [ready]
+    receipts = [_store_links(archive, store.put(files, origin=staging), link_prefix) for files in instalments]
     if release:
         staged = media.staging_cleanup_plan(staging.listing(), archive.read(MESSAGES), chats)
         release(staged.where("status = 'removable'").drop("status"))
 
-    attempted = receipts.selectExpr(
+    attempted = reduce(DataFrame.union, receipts).selectExpr(
         *MESSAGE_KEY,
         "IF(error IS NULL, 'uploaded', 'failed') AS status",
         "IF(error IS NULL, object_key, NULL) AS object_key",

@@ -14,7 +14,7 @@ from chatlens.operators.ranking import first_rows
 from chatlens.schemas import CHANNEL_POSTS, GROUP_HISTORY, Table
 from chatlens.sources.dumps import JSON_OUTPUT_OPTIONS, RAW_LINE
 
-# Later "epoch seconds" are taken to be milliseconds sent by mistake.
+# A larger date is taken to have been sent in milliseconds by mistake.
 MAX_EPOCH_SECONDS = 10**10
 
 # The kinds of media, document attribute and web page that the messenger reports.
@@ -26,11 +26,10 @@ VIDEO_ATTRIBUTE = "DocumentAttributeVideo"
 RESOLVED_PAGE = "WebPage"
 
 # A bigint field takes nothing but an unquoted 64-bit integer. The date is a variant to keep its JSON type and digits.
-_WRAPPED_PAYLOAD = """
-    objects array<struct<
-        id: bigint, date: variant, chat_id: bigint, sender_user_id: bigint,
-        content: struct<`@type`: string, text: struct<text: string>>>>,
-    complete boolean"""
+_SEALED_PAYLOAD = """array<struct<
+    id: bigint, date: variant, chat_id: bigint, sender_user_id: bigint,
+    content: struct<`@type`: string, text: struct<text: string>>,
+    seal: bigint>>"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _WATCH_NAME = "CASE kind WHEN 'group' THEN title WHEN 'channel' THEN username END AS chat_name"
@@ -55,6 +54,8 @@ def check(records: DataFrame, feed: Table, also_reject: Mapping[str, str] | None
     else:
         faults |= null_faults("id")
         columns = [column for column in feed.columns if column not in ("fetch_id", "fetched_at")]
+    if RAW_LINE in records.columns:
+        faults["wrong_type"] = f"{RAW_LINE} IS NOT NULL"
     marked = mark_faults(records, feed, {**faults, **(also_reject or {})})
     return marked.selectExpr("fetch_id", "fetched_at", *columns, "reason", "record")
 
@@ -157,12 +158,15 @@ def classify_media(posts: DataFrame) -> DataFrame:
 def _with_payload_fields(records: DataFrame) -> DataFrame:
     """Parse ``payload`` into ``message``, null unless it is exactly one JSON object, and into message columns.
 
-    Spark's parser stops after the first value, so the payload is wrapped in a document whose end is reached
-    only if nothing trails it. ``inline`` keeps later filters from being pushed below the parse and repeating it.
+    ``from_json`` is lenient in two ways. It skips over some syntax errors, so ``json_array_length``, which does
+    not, reads the text first. And it ignores whatever follows the first value, so the payload is put in an
+    array before a seal, its own hash, which comes out second only if the payload was one complete value.
+    ``explode`` keeps later filters from being pushed below the parse and repeating it.
     """
-    wrapped = F.concat(F.lit('{"objects":['), "payload", F.lit('],"complete":true}'))
-    parsed = records.select("*", F.inline_outer(F.array(F.from_json(wrapped, _WRAPPED_PAYLOAD, _STRICT_JSON))))
-    parsed = parsed.selectExpr("*", "IF(complete AND size(objects) = 1, objects[0], NULL) AS message")
+    sealed = F.expr("""'[' || payload || ',{"seal":' || xxhash64(payload) || '}]'""")
+    values = F.when(F.json_array_length(sealed) == 2, F.from_json(sealed, _SEALED_PAYLOAD, _STRICT_JSON))
+    parsed = records.withColumn("parsed", F.explode_outer(F.array(values)))
+    parsed = parsed.selectExpr("*", "IF(get(parsed, 1).seal = xxhash64(payload), parsed[0], NULL) AS message")
     is_number = "substring_index(schema_of_variant(message.date), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
     in_range = f"try_variant_get(message.date, '$', 'double') BETWEEN 0 AND {MAX_EPOCH_SECONDS}"
     instant = "timestamp_seconds(try_variant_get(message.date, '$', 'decimal(17, 6)'))"

@@ -28,9 +28,9 @@ def memberships(history: History) -> DataFrame:
 def chat_author_overlap(history: History, tile_chats: int = TILE_CHATS) -> DataFrame:
     """For each two chats with an author in common: how many they share and have, and the Jaccard index.
 
-    Only pairs that belong to the result are ever formed. An author's chats are hashed into short lists, two
-    lists make a tile, and equal tiles of different authors are merged before they are expanded. An author who
-    is in a great many chats is thereby spread over many tasks, and nobody is capped.
+    The result itself has a row for every two chats of an author, so it grows with the square of the widest
+    author's reach. That author's chats are hashed into short lists, two lists make a tile, and tiles are
+    expanded all over the cluster, after equal tiles of different authors were merged. Nobody is capped.
     """
     members = checkpoint(memberships(history))
     lists_per_author = F.expr(f"ceil(count(*) / {tile_chats:d}) AS lists")
@@ -78,9 +78,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges.where("high != low").distinct())
     while not _are_stars(edges):
+        # Large star: a node hands its larger neighbours to its smallest one.
         smallest = reshuffled(edges.groupBy("high").agg(F.min("low"))).toDF("low", "smallest")
         edges = edges.join(smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
 
+        # Small star: a node ties itself and its other smaller neighbours to its smallest one.
         smallest = reshuffled(edges.groupBy("high").agg(F.min("low"))).toDF("high", "smallest")
         edges = edges.join(smallest, "high").selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
         edges = checkpoint(edges.distinct())

@@ -1,4 +1,4 @@
-"""What tasks do to files. Each public function is the body of a ``mapInArrow``.
+"""What tasks do to files. Each function of ``batches`` is the body of a ``mapInArrow``.
 
 Spark may run a task twice or lose it halfway, so a file is written under a draft name and renamed only when
 it is whole. This module is shipped to executors by value and must not import the rest of the library.
@@ -54,8 +54,8 @@ def _child_names(store_uri: str, parent: str, want_folders: bool) -> Iterator[st
     system, root = _resolve(store_uri)
     folder = posixpath.join(root, parent)
     if is_mounted(store_uri):
-        with suppress(FileNotFoundError), os.scandir(folder) as entries:
-            yield from (entry.name for entry in entries if entry.is_dir() == want_folders)
+        with suppress(FileNotFoundError), os.scandir(folder.encode()) as entries:
+            yield from (entry.name.decode(errors="replace") for entry in entries if entry.is_dir() == want_folders)
     else:
         entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         yield from (entry.base_name for entry in entries if entry.is_file != want_folders)

@@ -1,6 +1,7 @@
 """Parsing and validation. The broken payloads and dump lines are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 from chatlens.jobs.imports import FEED_COUNTS, validate_dumps
@@ -36,7 +37,8 @@ def test_each_bad_payload_gets_the_first_reason_that_applies(spark):
     reasons = {
         None: [good, f" {good}\n", raw(id=2**63 - 1), raw(date=0), raw(date="1e10"), raw(more=', "content": 7')],
         "not_object": [None, "", "null", "[]", f"[{good}]", good[:-1], good + "x", good + good, f"{good},{good}"]
-        + [good + "]", good.replace('"', "'"), raw(date="NaN"), raw(more=","), raw(id="01")],
+        + [good + "]", good.replace('"', "'"), raw(date="NaN"), raw(more=","), raw(id="01")]
+        + [good + ',{"seal":0}]', good + '],"more":[1', f"7,{good}", f'"{good}'],
         "id": ["{}", raw(id='"1"'), raw(id="1.0"), raw(id="1e3"), raw(id=2**63), raw(id="null", date="null")],
         "date": [raw(date='"5"'), raw(date=-1), raw(date="10000000000.5"), raw(date="1e400"), raw(date="true")],
         "chat_id": [raw(chat_id="[2]", sender_user_id="null")],
@@ -47,6 +49,37 @@ def test_each_bad_payload_gets_the_first_reason_that_applies(spark):
     assert_rows(checked.select("fetch_id", "reason"), [(n, reason) for n, (_, reason) in enumerate(cases)])
 
 
+def reason_by_python(text: str) -> str | None:
+    try:
+        fields = json.loads(text)
+    except ValueError:
+        return "not_object"
+    if not isinstance(fields, dict):
+        return "not_object"
+    for name in ("id", "date", "chat_id", "sender_user_id"):
+        types, low, high = ((int, float), 0, 1e10) if name == "date" else ((int,), -(2**63), 2**63 - 1)
+        if type(fields.get(name)) not in types or not low <= fields[name] <= high:
+            return name
+    return None
+
+
+def test_randomly_damaged_payloads_are_sorted_as_python_would(spark):
+    rng = random.Random(5)
+    content = ', "x": [1, {"y": null}], "content": {"@type": "messageText", "text": {"text": "a\\n\\u044f"}}'
+
+    def damaged(text: str) -> str:
+        for _ in range(rng.randint(1, 3)):
+            start = rng.randrange(len(text))
+            scrap = rng.choice([*'{}[]",:\\-+.e09 x\t', "", "", "null", "[]", "{}", '"', "9" * 19])
+            text = text[:start] + scrap + text[start + rng.choice([0, 0, 1, 1, 5]) :]
+        return text
+
+    payloads = [damaged(raw(more=rng.choice(["", content]))) for _ in range(30_000)]
+    found = dict(check_payloads(spark, payloads).select("fetch_id", "reason").collect())
+    assert len(set(found.values())) == 6
+    assert [(text, found[n]) for n, text in enumerate(payloads) if found[n] != reason_by_python(text)] == []
+
+
 def test_payloads_keep_digits_fractions_and_escaped_text(spark):
     content = r', "content": {"text": {"text": " \"\ud83e\udd16\n"}, "@type": "messageText"}'
     caption = ', "content": {"@type": "messagePhoto", "caption": {"text": "no"}}, "reply": {"id": 9, "id": 9}'
@@ -86,6 +119,13 @@ def test_feeds_survive_a_dump_to_json_lines(spark, awkward_dir, tmp_path):
         assert_rows(read_dump(spark, tmp_path, feed).select(*feed.columns), rows_of(records))
 
 
+def test_a_post_whose_media_cannot_be_read_is_not_taken_for_text(spark, tmp_path):
+    fields = {"fetch_id": 1, "fetched_at": "2023-01-02T12:00:00Z", "id": 5, "channel_id": 1, "date": "2023-01-02"}
+    (tmp_path / "channel_posts.jsonl").write_text(json.dumps({**fields, "media": "a photo"}))
+    checked = feeds.check(read_dump(spark, tmp_path, CHANNEL_POSTS), CHANNEL_POSTS)
+    assert [(row.reason, json.loads(row.record)["media"]) for row in checked.collect()] == [("wrong_type", "a photo")]
+
+
 def test_validation_keeps_bad_records_verbatim_and_counts_once(archive, tmp_path):
     good = json.dumps({"fetch_id": 1, "fetched_at": "2023-01-02T12:00:00Z", "payload": payload(1)})
     cut_off = good[:50]

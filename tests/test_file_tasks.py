@@ -1,5 +1,7 @@
 """Tasks that touch files give the same result when Spark runs them again after losing an executor."""
 
+import os
+
 import pyarrow as pa
 import pytest
 
@@ -23,6 +25,11 @@ def test_the_draft_of_a_lost_task_is_never_listed(tmp_path):
     assert run(file_tasks.list_children, f"file:{tmp_path}", False, rows=[{"path": "1"}]) == [{"path": "1/a.jpeg"}]
 
 
+def test_a_name_that_is_not_unicode_does_not_stop_a_listing(tmp_path):
+    write_files(tmp_path, {os.fsdecode(b"1/\xff.jpeg"): b"picture"})
+    assert len(run(file_tasks.list_children, f"file:{tmp_path}", False, rows=[{"path": "1"}])) == 1
+
+
 def test_stripes_can_be_assembled_in_any_order_and_twice(tmp_path):
     write_files(tmp_path, {"parts/p": b"one\ntwo\n"})
     store, parts = f"file:{tmp_path}/store", f"file:{tmp_path}/parts"

@@ -65,6 +65,22 @@ def test_an_upload_releases_files_only_after_their_links_are_stored(spark, archi
     assert_rows(retried.where("status = 'uploaded'").select("id"), [(4,)])
 
 
+def test_a_large_upload_that_is_stopped_goes_on_with_the_rest(spark, archive, tmp_path):
+    messages = [photo(n, f"{n}.png") for n in range(30)]
+    archive.commit(append={MESSAGES: frame(spark, MESSAGES, messages), CHATS: frame(spark, CHATS, [(1,)])})
+    files = {f"1/{n}.png": bytes([n]) for n in range(30)}
+    stores = FileStore(spark, write_files(tmp_path / "staging", files)), FileStore(spark, tmp_path / "store")
+
+    with stop_at_commit(2), pytest.raises(Stopped):
+        media.upload_media(archive, *stores, PREFIX, files_per_commit=10)
+    left = rows_of(archive.read(MESSAGES).where("uploaded IS NULL").select("id"))
+    assert 0 < len(left) < 30
+
+    assert_rows(media.upload_media(archive, *stores, PREFIX, files_per_commit=10).select("id"), left)
+    assert_rows(archive.read(COPY_RECEIPTS).select("id"), [(n,) for n in range(30)])
+    assert files_under(tmp_path / "store") == files
+
+
 def test_a_sandbox_frees_the_files_it_staged(spark, tmp_path):
     files = [("staging", "1", "a.jpeg", 1, b"a"), ("staging", "1", "orphan", 1, b"o")]
     tables = {MESSAGES: [photo(1, "a.jpeg")], CHATS: [(1,)], USERS: [], MEDIA_FILES: files}
