@@ -30,7 +30,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class Scratch:
     """A new, uniquely named folder, made on first use in the checkpoint folder or in ``parent``.
 
-    It goes when ``discard`` is called or the application ends.
+    It goes when ``discard`` is called or, as far as the shutdown leaves time, when the application ends.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
@@ -66,3 +66,4 @@ class Scratch:
         """Remove the folder, which this object made, with everything written to it."""
         self._folder.file_system.cancelDeleteOnExit(self._folder.root)
         self._folder.file_system.delete(self._folder.root, True)
+        del self._folder
