@@ -5,20 +5,36 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 makes texts or token ids, its query reports their digests, so that two runs are cheap to compare.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import sharding
+from chatlens.llm import packing, sharding
 from chatlens.llm.decontamination import contamination
 from chatlens.llm.frames import Workspace
+from chatlens.llm.licenses import scan_licenses
 from chatlens.llm.minhash import MinHash
 from chatlens.llm.near_duplicates import near_duplicate_groups
+from chatlens.llm.neighbours import nearest_neighbours
+from chatlens.llm.pii import train_span_classifier
+from chatlens.llm.pii_labelers import BASE_KINDS
+from chatlens.llm.quality import quality_scores
+from chatlens.llm.substring_dedup import remove_repeats
+from chatlens.llm.toxicity import train_toxicity
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license text or notice in the corpus, with its span and how much of the template it covers."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word quotations of the benchmark, and which items it quotes."""
     report = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -32,6 +48,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every run of 20 words that occurred before is removed."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as shards of at most 32 MiB of text, and list where each document is found again."""
     documents = read_table(spark, data_dir, "documents")
@@ -41,10 +63,56 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.join(shards, "shard_id").select("doc_id", "n_bytes", *shards.columns)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the strictly formatted kinds."""
+    documents = read_table(spark, data_dir, "documents")
+    found = train_span_classifier(documents).find(documents)
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    digest, everything = _sha256(listed(base)).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    return found.select("doc_id", *map(count_of, BASE_KINDS), digest, everything)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by its content, by its metadata and by both, and whether to keep it."""
+    return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, to each one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter of the labels are ``held_out`` from training, to judge the scores by."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where 85% of their five-word shingles agree."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(threshold=0.85))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies once the corpus is packed into sequences of 1,024 tokens."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The placed pieces with a checksum in place of their ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    pieces = packing.cut_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)
