@@ -1,12 +1,11 @@
 """The stored alias map. It undoes the pseudonyms, so it lives in a folder of its own, away from any report."""
 
-import zlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from chatlens.operators.history import History
-from chatlens.operators.pseudonyms import assign_aliases, pseudonymized, word_pool
+from chatlens.operators.pseudonyms import aliases_of_slots, assign_aliases, pseudonymized, word_pool
 from chatlens.schemas import Table
 from chatlens.sources.archive import Archive
 
@@ -25,8 +24,7 @@ class AliasVault:
         self._pool = word_pool(words)
         self._salt = salt
         # A slot means a word only within one pool; with another, a new alias could repeat an old one.
-        self._pool_mark = {"pool": zlib.crc32("\n".join(self._pool).encode())}
-        if self._store.marks not in ({}, self._pool_mark):
+        if self._store.version and not self.aliases().subtract(aliases_of_slots(self.aliases(), self._pool)).isEmpty():
             raise ValueError(f"the aliases in {self._store.path} were drawn from another word pool")
 
     def aliases(self) -> DataFrame:
@@ -40,7 +38,7 @@ class AliasVault:
             originals = originals.distinct().join(self.aliases(), list(ALIASES.key), "left_anti")
             first_slot = self.aliases().selectExpr("count(slot)").first()[0]
         added = assign_aliases(originals, self._pool, self._salt, first_slot)
-        self._store.commit(append={ALIASES: added}, marks=self._pool_mark)
+        self._store.commit(append={ALIASES: added})
         return self.aliases()
 
     def hide(self, history: History) -> History:

@@ -27,17 +27,18 @@ def hourly_profiles(history: History, active_above: int = ACTIVE_ABOVE) -> DataF
     return profiles.withColumn("peak_hour", F.expr("int(array_position(shares, array_max(shares))) - 1"))
 
 
-def cluster_rhythms(profiles: DataFrame, model_dir: str, max_iterations: int = 50, settled: float = 0.01) -> DataFrame:
+def cluster_rhythms(profiles: DataFrame, model_dir: str, settled: float = 0.01) -> DataFrame:
     """Give each profile a ``cluster`` and its ``distance`` from the cluster's mean, and store ``centres.json``.
 
     This is k-means started from night, morning, afternoon and evening people. MLlib's estimator cannot take a
-    given start; with this one the result is repeatable and never worse than that plain split. It stops once
-    at most the fraction ``settled`` of authors would move. Each pass collects only 24 means per cluster.
+    given start; with this one the result is repeatable and never worse than that plain split. It runs until
+    at most the fraction ``settled`` of authors would move, which it must reach, as every pass lowers the squared
+    distances. Each pass collects only 24 means per cluster.
     """
     profiles = checkpoint(profiles)
     cluster = f"int(peak_hour * {CLUSTERS} DIV 24)"
     centres, _ = _means(profiles, cluster, cluster)
-    for _ in range(max_iterations if len(centres) > 1 else 0):
+    while len(centres) > 1:
         by_distance = f"transform(map_entries({_literal(centres)}), c -> ({_distance('c.value')}, c.key))"
         nearest = f"int(array_min({by_distance}).key)"
         next_centres, moving = _means(profiles, nearest, cluster)

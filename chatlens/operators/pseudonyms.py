@@ -5,11 +5,11 @@ word and a pass through the word pool, so aliases never collide. Message texts a
 names in a report, it does not make an archive anonymous.
 """
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import alias_label
@@ -22,27 +22,31 @@ USER, CHAT = "user", "chat"
 # What follows the pool word in an alias of each kind.
 SUFFIXES = {USER: "Anonymous", CHAT: "Chat"}
 
-MAX_POOL_WORDS = 100_000
-
 # Several slices to a task, so that hashing them to tasks comes out even.
 _SLICES_PER_TASK = 8
 
 
+class WordPool(NamedTuple):
+    """``size`` words, each with its ``word_number`` from 0."""
+
+    words: DataFrame
+    size: int
+
+
 def originals_of(history: History) -> DataFrame:
     """The ``kind`` and ``original`` of every author name and chat title, repeats included."""
     names = history.authors.selectExpr(f"'{USER}' AS kind", "name AS original")
     return names.union(history.chats.where("chat_title IS NOT NULL").selectExpr(f"'{CHAT}'", "chat_title"))
 
 
-def word_pool(words: DataFrame) -> list[str]:
-    """The distinct words of the ``word`` column, capitalised and sorted. The pool is a setting, so it is small."""
-    rows = words.where("word IS NOT NULL").take(MAX_POOL_WORDS + 1)
-    if len(rows) > MAX_POOL_WORDS:
-        raise ValueError(f"the pool of alias words has more than {MAX_POOL_WORDS} entries")
-    return sorted({row.word[:1].upper() + row.word[1:] for row in rows})
+def word_pool(words: DataFrame) -> WordPool:
+    """The distinct words of the ``word`` column, capitalised and numbered in alphabetical order."""
+    distinct = words.dropna(subset="word").selectExpr("upper(left(word, 1)) || substr(word, 2) AS word").distinct()
+    numbered = number_by_slices(distinct.withColumn("initials", F.expr("left(word, 2)")), [], "initials", ["word"])
+    return WordPool(numbered.selectExpr("position - 1 AS word_number", "word"), distinct.count())
 
 
-def assign_aliases(originals: DataFrame, pool: Sequence[str], salt: str, first_slot: int = 0) -> DataFrame:
+def assign_aliases(originals: DataFrame, pool: WordPool, salt: str, first_slot: int = 0) -> DataFrame:
     """An alias map for the distinct originals, filling consecutive slots from ``first_slot``.
 
     Originals are shuffled by a salted digest, so the map follows from their values, the pool and the salt
@@ -54,8 +58,17 @@ def assign_aliases(originals: DataFrame, pool: Sequence[str], salt: str, first_s
     sliced = originals.distinct().select("kind", "original", digest).withColumn("slice", F.expr(slice_number))
     slots = number_by_slices(sliced, [], "slice", ["digest"])
     slots = slots.selectExpr("kind", "original", f"IF(original = '', NULL, position - 1 + {first_slot:d}) AS slot")
-    alias = F.when(F.isnull("slot"), "").otherwise(_alias_of_slot(pool))
-    return slots.select("kind", "original", alias.alias("anonymized"), "slot")
+    return aliases_of_slots(slots, pool)
+
+
+def aliases_of_slots(slots: DataFrame, pool: WordPool) -> DataFrame:
+    """The alias map that a pool gives for rows of ``kind``, ``original`` and ``slot``."""
+    size = max(pool.size, 1)
+    worded = slots.withColumn("word_number", F.col("slot") % size).join(pool.words, "word_number", "left")
+    word = F.coalesce("word", F.raise_error("the pool of alias words is empty"))
+    suffix = F.expr(f"IF(kind = '{CHAT}', '{SUFFIXES[CHAT]}', '{SUFFIXES[USER]}')")
+    alias = F.when(F.isnull("slot"), "").otherwise(alias_label(word, suffix, F.expr(f"slot DIV {size} + 1")))
+    return worded.select("kind", "original", alias.alias("anonymized"), "slot")
 
 
 def pseudonymize(rows: DataFrame, aliases: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
@@ -78,14 +91,6 @@ def pseudonymized(history: History, aliases: DataFrame) -> History:
     )
 
 
-def _alias_of_slot(pool: Sequence[str]) -> Column:
-    if not pool:
-        return F.raise_error("the pool of alias words is empty")
-    word = F.get(F.from_json(F.lit(json.dumps(list(pool))), "array<string>"), F.expr(f"int(slot % {len(pool)})"))
-    suffix = F.expr(f"IF(kind = '{CHAT}', '{SUFFIXES[CHAT]}', '{SUFFIXES[USER]}')")
-    return alias_label(word, suffix, F.expr(f"slot DIV {len(pool)} + 1"))
-
-
 def _translate(rows: DataFrame, aliases: DataFrame, kinds: Mapping[str, str], given: str, wanted: str) -> DataFrame:
     columns = rows.columns
     for column, kind in kinds.items():

@@ -66,6 +66,13 @@ def test_restoring_undoes_hiding_and_unmapped_names_never_leak(spark, words):
 
 
 def test_an_empty_pool_is_an_error_once_an_alias_is_needed(spark):
-    assert assign_aliases(frame(spark, ORIGINALS), [], "salt").collect() == []
+    pool = word_pool(frame(spark, ALIAS_WORDS))
+    assert assign_aliases(frame(spark, ORIGINALS), pool, "salt").collect() == []
     with pytest.raises(PySparkException, match="pool of alias words is empty"):
-        assign_aliases(frame(spark, ORIGINALS, NAMES), [], "salt").collect()
+        assign_aliases(frame(spark, ORIGINALS, NAMES), pool, "salt").collect()
+
+
+def test_a_pool_of_any_size_is_used_to_its_last_word(spark):
+    pool = word_pool(spark.range(100_001).selectExpr("reverse(string(id + 1000000)) AS word"))
+    aliases = assign_aliases(frame(spark, ORIGINALS, NAMES[:2]), pool, "salt", first_slot=100_000)
+    assert_rows(aliases.select("slot", "anonymized"), [(100_000, "9999901 Anonymous"), (100_001, "0000001 Anonymous 2")])
