@@ -45,21 +45,26 @@ def conversation_stats(sizes: DataFrame) -> DataFrame:
     )
 
 
+def daytime_messages(history: History) -> DataFrame:
+    """The messages that can open or answer a conversation, with their author, day and hour."""
+    return history.label(history.daytime()).select("chat_id", "id", "chat_title", "name", "send_date", "day", "hour")
+
+
 def daily_openings(history: History) -> DataFrame:
     """Per title and day: the ``starter``, the ``second_author``, who may be the starter, and the ``responder``.
 
     Only each author's first two messages can matter. Among those, the day's first three hold the second
     message and the first by someone else, so the day is cut down step by step and never sorted whole.
     """
-    by_author = first_rows(history.label(history.daytime()), [*_DAY, "name"], _IN_ORDER, keep=2)
+    by_author = first_rows(_contenders(history), [*_DAY, "name"], _IN_ORDER, keep=2)
     turns = _names_by_turn(first_rows(by_author, _DAY, _IN_ORDER, keep=3), "starter", "second_author", "third_author")
     responder = "IF(second_author = starter, third_author, second_author) AS responder"
     return turns.selectExpr(*_DAY, "starter", "second_author", responder)
 
 
 def opening_pairs(history: History) -> DataFrame:
-    """``daily_openings`` without the responder, which takes one shuffle instead of two."""
-    first_two = first_rows(history.label(history.daytime()), _DAY, _IN_ORDER, keep=2)
+    """``daily_openings`` without the responder, which takes one shuffle less."""
+    first_two = first_rows(_contenders(history), _DAY, _IN_ORDER, keep=2)
     return _names_by_turn(first_two, "starter", "second_author")
 
 
@@ -122,6 +127,12 @@ def opener_and_reply(firsts: DataFrame, *more_fields: str) -> DataFrame:
     )
 
 
+def _contenders(history: History) -> DataFrame:
+    """Each sender's first two daytime messages per chat and day. Only these few are joined to their labels."""
+    turns = history.daytime().select("chat_id", "day", "sender_user_id", "send_date", "id")
+    return history.label(first_rows(turns, ["chat_id", "day", "sender_user_id"], ["send_date", "id"], keep=2))
+
+
 def _number_whole_days(messages: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_DAY).orderBy(*_IN_ORDER)
     turn = F.row_number().over(in_order).cast("bigint")

@@ -1,17 +1,20 @@
 """How long people's text messages are, in code points. Null texts have no length and are skipped in means."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import TEXT_MESSAGE
 from chatlens.operators.authors import ACTIVE_ABOVE, active_author_cells
-from chatlens.operators.history import NAME_COLUMNS, History
+from chatlens.operators.history import NAME_COLUMNS, History, add_up
 from chatlens.operators.lookups import salted_lookup
-from chatlens.operators.ranking import place_among_many
+from chatlens.operators.ranking import place_by_ranges
 
 # Whiskers reach the furthest length within this many interquartile ranges of the box.
 WHISKER_REACH = 1.5
 
+# Mean lengths are ranked in ranges that each span about one percent.
+_RANGE_WIDTH = 0.01
+
 _IS_TEXT = f"content_type = '{TEXT_MESSAGE}'"
 _MEAN_LENGTH = "try_divide(sum(text_chars), sum(text_count)) AS mean_length"
 _QUARTILES = "array(0.25D, 0.5D, 0.75D)"
@@ -29,7 +32,7 @@ def mean_length_ranking(history: History) -> DataFrame:
     tally = history.where(_IS_TEXT).author_tally(text_totals=True)
     means = tally.groupBy("chat_title", *NAME_COLUMNS).agg(F.expr(_MEAN_LENGTH))
     sortable = means.withColumn("sort_length", F.expr("coalesce(mean_length, double('infinity'))"))
-    placed = place_among_many(sortable, ["chat_title"], "sort_length")
+    placed = place_by_ranges(sortable, ["chat_title"], "sort_length", F.rint(F.log1p("sort_length") / _RANGE_WIDTH))
     return placed.select("chat_title", *NAME_COLUMNS, "mean_length", "place")
 
 
@@ -80,15 +83,24 @@ def length_boxplot(tally: DataFrame, active_above: int = ACTIVE_ABOVE) -> DataFr
     )
 
 
-def approx_length_quartiles(history: History, accuracy: int = 1000) -> DataFrame:
-    """Quartiles of text length per chat from mergeable sketches, off by at most ``1 / accuracy`` in rank."""
-    texts = history.where(f"{_IS_TEXT} AND message_text IS NOT NULL").with_dimensions("text_length")
-    chats = history.with_title(history.of_known_senders(texts)).groupBy("chat_title")
-    sketched = chats.agg(
-        F.expr("count(*) AS text_count"),
-        F.expr(f"percentile_approx(text_length, {_QUARTILES}, {accuracy:d}) AS quartiles"),
+def approx_length_quartiles(history: History) -> DataFrame:
+    """Quartiles of text length per chat, as the nearest lengths that occur instead of interpolated ones.
+
+    Histograms of lengths merge like a sketch, and unlike one they can be made before senders and titles are joined.
+    """
+    texts = history.where(f"{_IS_TEXT} AND message_text IS NOT NULL")
+    in_chat = Window.partitionBy("chat_title")
+    running = add_up(texts.author_tally("text_length"), "text_length").withColumns(
+        {
+            "text_count": F.sum("message_count").over(in_chat),
+            "up_to_here": F.sum("message_count").over(in_chat.orderBy("text_length")),
+        }
+    )
+    quartiles = (
+        F.expr(f"min(text_length) FILTER (WHERE 4 * up_to_here >= {quarters} * text_count) AS {name}")
+        for quarters, name in enumerate(("q1", "median", "q3"), 1)
     )
-    return sketched.selectExpr("chat_title", "text_count", *_QUARTILE_COLUMNS)
+    return running.groupBy("chat_title", "text_count").agg(*quartiles)
 
 
 def verbosity_correlation(tally: DataFrame, active_above: int = ACTIVE_ABOVE) -> DataFrame:

@@ -47,6 +47,22 @@ def place_among_many(rows: DataFrame, group: Sequence[str], *measures: str) -> D
     return rows.join(places, [*group, *measures], "left")
 
 
+def place_by_ranges(rows: DataFrame, group: Sequence[str], measure: str, ranges: Column) -> DataFrame:
+    """Add each row's ``place``, largest first, by a measure that may take as many values as there are rows.
+
+    ``ranges`` must rise with the measure and cut it into a bounded number of ranges. Each is sorted on its own and
+    shifted by the rows in the ranges above it. The measure may not be null.
+    """
+    levels = rows.groupBy(*group, measure).agg(F.expr("count(*) AS tied")).withColumn("range", ranges)
+    from_top = Window.partitionBy(*group).orderBy(F.desc("range"))
+    sizes = levels.groupBy(*group, "range").agg(F.expr("sum(tied) AS size"))
+    shifts = sizes.select(*group, "range", (F.sum("size").over(from_top) - F.col("size")).alias("above"))
+    within = F.sum("tied").over(Window.partitionBy(*group, "range").orderBy(F.desc(measure))) - F.col("tied")
+    place = (F.col("above") + within + 1).alias("place")
+    places = levels.join(shifts, [*group, "range"], "left").select(*group, measure, place)
+    return rows.join(places, [*group, measure], "left")
+
+
 def in_reading_order(result: DataFrame) -> DataFrame:
     """Sort a result for people: chat by chat, by ``place`` if it has one, then by the other columns.
 

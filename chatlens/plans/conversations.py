@@ -59,8 +59,7 @@ SELECT chat_id, id, chat_title, name, send_date, day, hour(send_date)::INT AS ho
 
 def daytime_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that can open or answer a conversation, with the day they belong to."""
-    history = read_history(spark, data_dir)
-    return history.label(history.daytime()).select("chat_id", "id", "chat_title", "name", "send_date", "day", "hour")
+    return conversations.daytime_messages(read_history(spark, data_dir))
 
 
 OPENING_PAIRS_SQL = f"WITH {LABELLED}, {OPENINGS} SELECT * EXCLUDE (responder) FROM openings"

@@ -36,3 +36,9 @@ def test_global_numbering_spans_many_sort_ranges(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = ranking.number_all(session.range(1000), [F.desc("id")])
     assert_rows(numbered, [(number, 1000 - number) for number in range(1000)])
+
+
+def test_a_dominant_group_with_ever_different_values_is_placed_range_by_range(rows):
+    means = rows.withColumn("mean", F.expr("IF(id % 5 = 0, double('infinity'), id DIV 4 / 7)"))
+    expected = means.selectExpr("id", "rank() OVER (PARTITION BY g ORDER BY mean DESC)")
+    assert_rows(ranking.place_by_ranges(means, ["g"], "mean", F.rint("mean")).select("id", "place"), rows_of(expected))
