@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.calendar import utc_month_start
-from chatlens.operators.lookups import rows_with_keys
 from chatlens.schemas import MESSAGES, Table
 from chatlens.sources.archive import Archive
 
@@ -36,7 +35,7 @@ def refresh_activity_counts(archive: Archive) -> None:
         return
 
     new = archive.scratch.materialize(_monthly(archive.appended_since(MESSAGES, counted_up_to), "new_count"))
-    stored = rows_with_keys(archive.read(ACTIVITY_COUNTS), new, ACTIVITY_COUNTS.key)
+    stored = archive.lookup(ACTIVITY_COUNTS, new)
     counts = new.join(stored, list(ACTIVITY_COUNTS.key), "left").selectExpr(
         *ACTIVITY_COUNTS.key,
         "coalesce(message_count, 0) + new_count AS message_count",

@@ -9,10 +9,9 @@ from chatlens.sources.file_store import FileStore
 
 
 def export_chats(archive: Archive, export_dir: str, store: FileStore) -> DataFrame:
-    """Write one time-ordered file for each known chat that has messages, replacing the one published before.
+    """Write one time-ordered file for each known chat that has messages, superseding all earlier files.
 
     ``export_dir`` is working space. Returns the published files' records, which are read only if they are used.
     """
-    usernames = archive.read(CHATS).selectExpr("id AS chat_id", "username")
-    index = publish_chat_files(archive.read(MESSAGES).join(usernames, "chat_id"), export_dir, store)
+    index = publish_chat_files(archive.read(MESSAGES), archive.read(CHATS), export_dir, store)
     return read_chat_files(index, store)

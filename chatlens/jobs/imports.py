@@ -10,10 +10,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from chatlens.jobs.updates import IS_CHANGE, sender_changes
+from chatlens.jobs.updates import IS_CHANGE, archived_state, sender_changes
 from chatlens.operators import feeds, merge, resume
 from chatlens.operators.coverage import ARCHIVE_FLOOR
-from chatlens.operators.media import download_plan
+from chatlens.operators.media import open_requests, wanted_files
 from chatlens.schemas import (
     CHANNEL_POSTS,
     CHAT_PROFILES,
@@ -38,7 +38,7 @@ FETCH_COUNTS = Table(
     key=("chat_id",),
 )
 
-# Media files that imports found missing from staging, for the messenger client to fetch.
+# The media files that the messenger client has to fetch, as of the last channel import.
 DOWNLOAD_REQUESTS = Table(
     "download_requests", {"chat_id": "bigint", "id": "bigint", "path": "string"}, key=("chat_id", "id", "path")
 )
@@ -61,7 +61,7 @@ def import_groups(archive: Archive, dump_dir: str, watch_list: DataFrame) -> Dat
     checked = _check_dumps(archive, dump_dir, GROUP_HISTORY, CHAT_PROFILES, USER_PROFILES)
     groups = feeds.latest_profiles(feeds.accepted(checked[CHAT_PROFILES])).where("kind = 'group'")
     watched = feeds.watched(groups, watch_list)
-    points = archive.scratch.materialize(resume.resume_points(archive.read(MESSAGES), watched))
+    points = archive.scratch.materialize(resume.resume_points(_messages_of(archive, watched), watched))
 
     fetched = feeds.accepted(checked[GROUP_HISTORY])
     added = archive.scratch.materialize(merge.first_copies(resume.increment(fetched, points, GROUP_HISTORY)))
@@ -89,27 +89,30 @@ def import_channels(
 ) -> ChannelImport:
     """Refresh the watched channels, merge their posts from the newest stored one on, and list missing media.
 
-    ``redownload`` goes back to ``floor`` instead, which fills gaps and picks up edited media.
+    ``redownload`` goes back to ``floor`` instead, which fills gaps and picks up edited media. An earlier request
+    for a file stays listed until the file is staged or its message has a link.
     """
     checked = _check_dumps(archive, dump_dir, CHANNEL_POSTS, CHAT_PROFILES)
     channels = feeds.latest_profiles(feeds.accepted(checked[CHAT_PROFILES])).where("kind = 'channel'")
     channels = archive.scratch.materialize(feeds.watched(channels, watch_list))
-    messages = archive.read(MESSAGES)
-    points = resume.resume_points(messages, channels, floor, redownload)
+    points = resume.resume_points(_messages_of(archive, channels), channels, floor, redownload)
 
     posts = archive.scratch.materialize(resume.increment(feeds.accepted(checked[CHANNEL_POSTS]), points, CHANNEL_POSTS))
-    stored = archive.scratch.materialize(merge.stored_state(messages, posts))
+    requested, staged = archive.read(DOWNLOAD_REQUESTS), staging.listing()
+    concerned = posts.select(*MESSAGES.key).union(requested.select(*MESSAGES.key))
+    stored = archive.scratch.materialize(archived_state(archive, concerned))
     merged, downloads = archive.scratch.materialize_all(
-        merge.merge_posts(stored, posts), download_plan(posts, stored, staging.listing())
+        merge.merge_posts(stored, posts),
+        open_requests(requested.unionByName(wanted_files(posts, stored)), stored, staged),
     )
     archive.commit(
         append={MESSAGES: merged.where("action = 'inserted'")},
         revise={MESSAGES: merged.where("action = 'updated'")},
         upsert={
             CHATS: merge.profile_changes(archive.read(CHATS), channels, CHATS).where(IS_CHANGE),
-            DOWNLOAD_REQUESTS: downloads,
             QUARANTINE: _all_rejected(checked),
         },
+        replace={DOWNLOAD_REQUESTS: downloads},
     )
     return ChannelImport(channels, merged.select(*MESSAGES.key, "action"), downloads)
 
@@ -126,6 +129,10 @@ def validate_dumps(archive: Archive, dump_dir: str) -> None:
     archive.commit(upsert={QUARANTINE: _all_rejected(checked)}, replace={FEED_COUNTS: reduce(DataFrame.union, counts)})
 
 
+def _messages_of(archive: Archive, chats: DataFrame) -> DataFrame:
+    return archive.lookup(MESSAGES, chats.selectExpr("id AS chat_id"), ["chat_id"])
+
+
 def _check_dumps(archive: Archive, dump_dir: str, *wanted: Table) -> dict[Table, DataFrame]:
     """Parse and validate each feed once; everything after reads the columnar result."""
 

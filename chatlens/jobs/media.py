@@ -20,7 +20,7 @@ from chatlens.sources.archive import Archive
 from chatlens.sources.file_store import FileStore, spread_over_tasks
 from chatlens.sources.scratch import Scratch
 
-# A large upload stores its links in instalments of about this many files, so a stop loses little work.
+# An upload stores its links in instalments of up to about this many files, so a stop loses little work.
 FILES_PER_COMMIT = 10_000_000
 
 
@@ -35,20 +35,27 @@ def upload_media(
     """Copy pending media from staging to the store and give each message its link.
 
     Staging belongs to whoever fills it, so this job deletes nothing there. Once the links are committed, it
-    calls ``release`` with the staged files that no message needs any more, those of a stopped run included.
+    calls ``release`` with the staged files whose messages all link to objects in the store, also after a stop.
     Returns each candidate's ``status`` (``uploaded``, ``failed``, ``missing`` or ``no_name``) and new object.
     """
-    chats = archive.read(CHATS)
-    plan = archive.scratch.materialize(media.upload_plan(archive.read(MESSAGES), chats, staging.listing()))
-    ready = plan.where("status = 'ready'").drop("status")
-    commits = math.ceil(ready.count() / files_per_commit)
-    instalments = ready.randomSplit([1.0] * commits, seed=0) if commits > 1 else [ready]
-    receipts = [_store_links(archive, store.put(files, origin=staging), link_prefix) for files in instalments]
+    pending = archive.state_where(MESSAGES, media.AWAITS_UPLOAD)
+    instalments = pending.count() // files_per_commit + 1
+    plan = media.upload_plan(pending, archive.read(CHATS), staging.listing())
+    plan = plan.withColumn("instalment", F.pmod(F.hash(*MESSAGE_KEY), instalments))
+    plan = archive.scratch.materialize(plan, "instalment")
+    receipts = []
+    for number in range(instalments):
+        files = plan.where(f"instalment = {number} AND status = 'ready'").drop("instalment", "status")
+        receipts.append(_store_links(archive, store.put(files, origin=staging), link_prefix))
+    receipts = reduce(DataFrame.union, receipts)
     if release:
-        staged = media.staging_cleanup_plan(staging.listing(), archive.read(MESSAGES), chats)
-        release(staged.where("status = 'removable'").drop("status"))
+        # An inventory does not know this run's objects yet.
+        listed = store.listing().selectExpr("folder || '/' || name AS object_key")
+        objects = listed.union(receipts.where("error IS NULL").select("object_key"))
+        claims = archive.state_where(MESSAGES, "metadata IS NOT NULL")
+        release(media.archived_files(staging.listing(), claims, objects, link_prefix))
 
-    attempted = reduce(DataFrame.union, receipts).selectExpr(
+    attempted = receipts.selectExpr(
         *MESSAGE_KEY,
         "IF(error IS NULL, 'uploaded', 'failed') AS status",
         "IF(error IS NULL, object_key, NULL) AS object_key",
@@ -67,7 +74,8 @@ def migrate_media(
     ``legacy_files`` is the old store as a table with ``file_id`` and ``content``. Returns each such message's
     ``status`` (``migrated``, ``failed`` or ``missing``) and the link it has afterwards.
     """
-    plan = archive.scratch.materialize(media.migration_plan(archive.read(MESSAGES), link_pattern))
+    linked = archive.state_where(MESSAGES, F.col("uploaded").contains(link_pattern))
+    plan = archive.scratch.materialize(media.migration_plan(linked, link_pattern))
     copied = store.put(_with_content(plan, legacy_files).select(*MESSAGE_KEY, "source", "target"))
     status = "CASE WHEN sha256 IS NOT NULL THEN 'migrated' WHEN error IS NOT NULL THEN 'failed' ELSE 'missing' END"
     receipts = plan.join(copied, MESSAGE_KEY, "left").withColumn("status", F.expr(status))

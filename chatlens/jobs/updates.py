@@ -30,6 +30,11 @@ RECEIPT_PROBLEMS = Table(
 IS_CHANGE = "action != 'unchanged'"
 
 
+def archived_state(archive: Archive, batch: DataFrame) -> DataFrame:
+    """Key and revisable columns of the archived messages that the batch names. Texts are not read."""
+    return archive.lookup(MESSAGES, batch).select(merge.STATE_COLUMNS)
+
+
 def upsert_chats(archive: Archive, checked_profiles: DataFrame) -> DataFrame:
     """Store the latest profile of every chat. Returns those profiles with the ``action`` each caused."""
     changes = merge.profile_changes(archive.read(CHATS), latest_profiles(accepted(checked_profiles)), CHATS)
@@ -55,7 +60,7 @@ def append_group_messages(archive: Archive, checked_history: DataFrame) -> None:
     """Add every group message that the archive lacks, however old. Stored rows are not rewritten."""
     fetched = accepted(checked_history)
     archive.commit(
-        append={MESSAGES: merge.new_group_messages(merge.stored_state(archive.read(MESSAGES), fetched), fetched)},
+        append={MESSAGES: merge.new_group_messages(archived_state(archive, fetched), fetched)},
         upsert={QUARANTINE: rejected(checked_history, GROUP_HISTORY)},
     )
 
@@ -63,7 +68,7 @@ def append_group_messages(archive: Archive, checked_history: DataFrame) -> None:
 def merge_channel_posts(archive: Archive, checked_posts: DataFrame) -> DataFrame:
     """Insert new posts and refresh unsettled ones. Returns each of the batch's keys with its ``action``."""
     posts = accepted(checked_posts)
-    merged = archive.scratch.materialize(merge.merge_posts(merge.stored_state(archive.read(MESSAGES), posts), posts))
+    merged = archive.scratch.materialize(merge.merge_posts(archived_state(archive, posts), posts))
     archive.commit(
         append={MESSAGES: merged.where("action = 'inserted'")},
         revise={MESSAGES: merged.where("action = 'updated'")},
@@ -78,7 +83,7 @@ def apply_receipts(archive: Archive, receipts: DataFrame) -> DataFrame:
     Receipts that match no message, and messages whose attempts all failed, are listed in ``RECEIPT_PROBLEMS``.
     """
     outcomes = archive.scratch.materialize(merge.receipt_outcomes(receipts))
-    stored = archive.scratch.materialize(merge.stored_state(archive.read(MESSAGES), outcomes))
+    stored = archive.scratch.materialize(archived_state(archive, outcomes))
     relinked = merge.link_revisions(stored, outcomes)
     archive.commit(revise={MESSAGES: relinked}, replace={RECEIPT_PROBLEMS: merge.receipt_problems(stored, outcomes)})
     return relinked.select(*MESSAGES.key, "uploaded")

@@ -7,31 +7,6 @@ from pyspark.sql import functions as F
 
 SALTS = 16
 
-# The most keys that are broadcast as they are.
-MAX_BROADCAST_KEYS = 500_000
-
-# A Bloom filter is broadcast as at most this many 64-bit words. At four keys to a word it lets about 0.5% of
-# other rows through, and at 32 so many that it is no longer worth building.
-MAX_FILTER_WORDS = 4_000_000
-KEYS_PER_WORD = 4
-MAX_KEYS_PER_WORD = 32
-
-
-def rows_with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key, made of fixed-width columns, occurs in the batch.
-
-    A plain join would shuffle the whole archive as soon as the batch outgrew a broadcast. So the batch is
-    counted first. Few keys are broadcast; many become a Bloom filter of bounded size, and only the rows that
-    pass it are shuffled for the exact join; beyond that, everything is.
-    """
-    keys = batch.select(*key)
-    size = keys.count()
-    if size <= MAX_BROADCAST_KEYS:
-        return stored.join(F.broadcast(keys), list(key), "left_semi")
-    if size <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD:
-        stored = _passing_bloom_filter(stored, keys, min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS))
-    return stored.join(keys.distinct(), list(key), "left_semi")
-
 
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -52,15 +27,3 @@ def salted_lookup(
 def reshuffled(lookup: DataFrame) -> DataFrame:
     """Drop an aggregate's partitioning: a cheaper cure than salt where nothing reuses the join's shuffle."""
     return lookup.hint("rebalance")
-
-
-def _passing_bloom_filter(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """Each key sets four bits of one word, so the filter is a small table and a probe is one hash join.
-
-    See Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters" (2007).
-    """
-    digest = f"xxhash64({', '.join(keys.columns)})"
-    word = f"pmod(shiftright({digest}, 24), {words})"
-    mask = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12, 18))
-    bloom = keys.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({mask}) AS bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"word = {word} AND (({mask}) & ~bits) = 0"), "left_semi")

@@ -8,38 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.files import link_file_id, object_name, store_path
-from chatlens.operators.merge import HAS_FINAL_TYPE, IS_SETTLED, MESSAGE_KEY
+from chatlens.operators.merge import HAS_FINAL_TYPE, IS_SETTLED, MESSAGE_KEY, STATE_COLUMNS
 from chatlens.operators.ranking import first_rows
-from chatlens.schemas import MESSAGES
 
 # A plan carries what a revision of its message needs, so storing the link takes no second look at the archive.
-_PLANNED = (*MESSAGES.key, *MESSAGES.revisable)
+_PLANNED = STATE_COLUMNS
 
-_AWAITS_UPLOAD = f"uploaded IS NULL AND metadata IS NOT NULL AND NOT {HAS_FINAL_TYPE}"
+AWAITS_UPLOAD = f"uploaded IS NULL AND metadata IS NOT NULL AND NOT {HAS_FINAL_TYPE}"
 _SYNC_ACTION = "CASE WHEN target_size IS NULL THEN 'copy' WHEN size = target_size THEN 'skip' ELSE 'replace' END"
 
 
 def download_plan(posts: DataFrame, messages: DataFrame, staged: DataFrame) -> DataFrame:
-    """The ``path`` of each file that accepted channel posts bring and staging lacks.
+    """The ``path`` of each file that accepted channel posts bring and staging lacks."""
+    return _unstaged(wanted_files(posts, messages), staged)
+
+
+def wanted_files(posts: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ``path`` in staging of each file that accepted channel posts bring.
 
     A post brings nothing once its message is settled, whether in the archive or by an earlier post.
     """
     files = posts.where("filename IS NOT NULL").groupBy(*MESSAGE_KEY, "filename")
     files = files.agg(F.expr("min(fetch_id) AS first_seen"))
     settling = posts.where(HAS_FINAL_TYPE).groupBy(*MESSAGE_KEY).agg(F.expr("min(fetch_id) AS settled_at"))
-    wanted = (
+    return (
         files.join(messages.where(IS_SETTLED), MESSAGE_KEY, "left_anti")
         .join(settling, MESSAGE_KEY, "left")
         .where("settled_at IS NULL OR first_seen <= settled_at")
-        .selectExpr(*MESSAGE_KEY, "string(chat_id) AS folder", "filename AS name")
+        .selectExpr(*MESSAGE_KEY, "chat_id || '/' || filename AS path")
     )
-    missing = _located(wanted).join(_located(staged), "location", "left_anti")
-    return missing.selectExpr(*MESSAGE_KEY, "folder || '/' || name AS path")
+
+
+def open_requests(requests: DataFrame, messages: DataFrame, staged: DataFrame) -> DataFrame:
+    """The requests for files, each once, whose file is not staged and whose message has no link yet."""
+    return _unstaged(requests.distinct().join(messages.where("uploaded IS NOT NULL"), MESSAGE_KEY, "left_anti"), staged)
 
 
 def upload_candidates(messages: DataFrame, chats: DataFrame) -> DataFrame:
     """Messages of known chats that name a media file and have no link yet."""
-    return messages.where(_AWAITS_UPLOAD).join(chats.selectExpr("id AS chat_id"), "chat_id", "left_semi")
+    return messages.where(AWAITS_UPLOAD).join(chats.selectExpr("id AS chat_id"), "chat_id", "left_semi")
 
 
 def upload_plan(messages: DataFrame, chats: DataFrame, staged: DataFrame) -> DataFrame:
@@ -110,7 +117,7 @@ def staging_cleanup_plan(staged: DataFrame, messages: DataFrame, chats: DataFram
     but will never be uploaded. ``removable``: every message that names it has its link.
     """
     claims = messages.where("metadata IS NOT NULL").groupBy("chat_id", "metadata")
-    claims = claims.agg(F.expr(f"any({_AWAITS_UPLOAD}) AS awaited"), F.expr("any(uploaded IS NULL) AS unlinked"))
+    claims = claims.agg(F.expr(f"any({AWAITS_UPLOAD}) AS awaited"), F.expr("any(uploaded IS NULL) AS unlinked"))
     claims = claims.join(chats.selectExpr("id AS chat_id", "true AS known_chat"), "chat_id", "left").selectExpr(
         "string(chat_id) AS folder",
         "metadata AS name",
@@ -120,6 +127,30 @@ def staging_cleanup_plan(staged: DataFrame, messages: DataFrame, chats: DataFram
     return files.selectExpr("folder", "name", "size", "coalesce(status, 'orphan') AS status")
 
 
+def archived_files(staged: DataFrame, messages: DataFrame, objects: DataFrame, link_prefix: str) -> DataFrame:
+    """The staged files that are safe to delete: every message that names one links to an object in the store.
+
+    ``objects`` has the ``object_key`` of each. Behind a dead, foreign or old link the staged file may be the only copy.
+    """
+    key = F.when(F.col("uploaded").startswith(link_prefix), F.substr("uploaded", F.lit(len(link_prefix) + 1)))
+    claims = messages.where("metadata IS NOT NULL").withColumn("object_key", key)
+    claims = _located_at(claims.select("chat_id", "metadata", "object_key").distinct(), "object_key")
+    present = _located_at(objects, "object_key").selectExpr("location", "true AS present")
+    files = claims.join(present, "location", "left").groupBy("chat_id", "metadata")
+    safe = files.agg(F.expr("every(present IS NOT NULL) AS safe")).where("safe")
+    safe = _located(safe.selectExpr("string(chat_id) AS folder", "metadata AS name"))
+    return _located(staged).join(safe, "location", "left_semi").drop("location")
+
+
+def _unstaged(requests: DataFrame, staged: DataFrame) -> DataFrame:
+    return _located_at(requests, "path").join(_located(staged), "location", "left_anti").select(*requests.columns)
+
+
+def _located_at(files: DataFrame, path: str) -> DataFrame:
+    parts = f"split({path}, '/', 2)"
+    return _located(files.selectExpr("*", f"get({parts}, 0) AS folder", f"get({parts}, 1) AS name"))
+
+
 def _located(files: DataFrame) -> DataFrame:
     """Files are matched by where they lie, which is the same for a raw name and for its escaped form."""
     return files.withColumn("location", store_path("folder", "name"))

@@ -6,11 +6,12 @@ Where one takes ``messages``, it is enough, and much cheaper, to pass the batch'
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.operators.lookups import rows_with_keys
 from chatlens.operators.ranking import first_rows
 from chatlens.schemas import MESSAGES, Table
+from chatlens.sources.key_filter import KeyFilter
 
 MESSAGE_KEY = list(MESSAGES.key)
+STATE_COLUMNS = [*MESSAGES.key, *MESSAGES.revisable]
 
 # Messages of these types have no media to archive, so a later fetch never revises them.
 HAS_FINAL_TYPE = "content_type IN ('text', 'web')"
@@ -19,7 +20,7 @@ IS_SETTLED = f"(uploaded IS NOT NULL OR coalesce({HAS_FINAL_TYPE}, false))"
 
 def stored_state(messages: DataFrame, batch: DataFrame) -> DataFrame:
     """Key and revisable columns of the stored messages that the batch names. Texts are not read."""
-    return rows_with_keys(messages.select(*MESSAGES.key, *MESSAGES.revisable), batch, MESSAGES.key)
+    return KeyFilter(batch, MESSAGES.key)(messages.select(STATE_COLUMNS))
 
 
 def profile_changes(stored: DataFrame, profiles: DataFrame, table: Table) -> DataFrame:

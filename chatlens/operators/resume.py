@@ -40,6 +40,11 @@ def increment(fetched: DataFrame, points: DataFrame, feed: Table) -> DataFrame:
     return salted_lookup(fetched, points, ["chat_id"], "fetch_id").where(_IS_BEYOND[feed]).select(*fetched.columns)
 
 
+def whole_increment(fetched: DataFrame, points: DataFrame, feed: Table, floor: datetime = ARCHIVE_FLOOR) -> DataFrame:
+    """``increment`` over every chat in the feed. One without a resume point counts as one without messages."""
+    return _with_points(fetched, points, "fetch_id", floor).where(_IS_BEYOND[feed]).select(*fetched.columns)
+
+
 def fetch_counts(fetched: Mapping[Table, DataFrame], points: DataFrame, floor: datetime = ARCHIVE_FLOOR) -> DataFrame:
     """Per feed and chat: records ``fetched``, distinct messages among them, and how many are beyond its point.
 
@@ -49,12 +54,16 @@ def fetch_counts(fetched: Mapping[Table, DataFrame], points: DataFrame, floor: d
     records = [rows.selectExpr(f"'{feed.name}' AS feed", *columns) for feed, rows in fetched.items()]
     messages = reduce(DataFrame.union, records).distinct().groupBy("feed", "chat_id", "id")
     messages = messages.agg(F.expr("count(*) AS copies"), F.expr("max(send_date) AS send_date"))
-    compared = salted_lookup(messages, points, ["chat_id"], "id", "left").withColumns(
-        {"last_id": F.expr("coalesce(last_id, 0)"), "lower_bound": F.coalesce("lower_bound", F.lit(floor))}
-    )
+    compared = _with_points(messages, points, "id", floor)
     is_beyond = " OR ".join(f"feed = '{feed.name}' AND {_IS_BEYOND[feed]}" for feed in fetched)
     return compared.groupBy("feed", "chat_id").agg(
         F.expr("sum(copies) AS fetched"),
         F.expr("count(*) AS message_count"),
         F.expr(f"count_if({is_beyond}) AS increment_count"),
     )
+
+
+def _with_points(rows: DataFrame, points: DataFrame, spread_by: str, floor: datetime) -> DataFrame:
+    return salted_lookup(rows, points, ["chat_id"], spread_by, "left").withColumns(
+        {"last_id": F.expr("coalesce(last_id, 0)"), "lower_bound": F.coalesce("lower_bound", F.lit(floor))}
+    )

@@ -7,7 +7,6 @@ from chatlens.functions.text import display_name
 from chatlens.jobs import imports, load, scheduled, updates
 from chatlens.jobs.activity_counts import ACTIVITY_COUNTS, refresh_activity_counts
 from chatlens.operators import feeds, merge, resume
-from chatlens.operators.lookups import rows_with_keys
 from chatlens.operators.pseudonyms import CHAT, depseudonymize
 from chatlens.plans.data_folder import Sandbox, read_accepted, read_checked
 from chatlens.plans.shared_sql import (
@@ -20,6 +19,7 @@ from chatlens.plans.shared_sql import (
     PROFILES,
     SIZES,
     STORED,
+    fits,
     labelled,
     merged,
 )
@@ -167,23 +167,21 @@ _FROM_NEWEST_DATE = f"f.send_date >= (SELECT coalesce(max(s.send_date), {FLOOR})
 
 INCREMENT_BY_ID_SQL = f"""
 WITH {STORED}, {GROUP_MESSAGES}
-SELECT fetch_id, chat_id, id, send_date FROM group_messages f
-WHERE chat_id IN (SELECT id FROM chats) AND {_ABOVE_LAST_ID}"""
+SELECT fetch_id, chat_id, id, send_date FROM group_messages f WHERE {_ABOVE_LAST_ID}"""
 
 
 def increment_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetched group messages that lie above their known chat's highest stored id."""
+    """The fetched group messages that lie above their chat's highest stored id, or above 0."""
     return _increment(spark, data_dir, GROUP_HISTORY)
 
 
 INCREMENT_BY_DATE_SQL = f"""
 WITH {STORED}, {POSTS}
-SELECT fetch_id, chat_id, id, send_date FROM posts f
-WHERE chat_id IN (SELECT id FROM chats) AND {_FROM_NEWEST_DATE}"""
+SELECT fetch_id, chat_id, id, send_date FROM posts f WHERE {_FROM_NEWEST_DATE}"""
 
 
 def increment_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetched channel posts that are no older than their known chat's newest stored message."""
+    """The fetched channel posts that are no older than their chat's newest stored message, or the floor."""
     return _increment(spark, data_dir, CHANNEL_POSTS)
 
 
@@ -259,7 +257,7 @@ def merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole channel feed into the archive, and show each of its messages and what happened to it."""
     box = Sandbox(spark, data_dir)
     actions = updates.merge_channel_posts(box.archive, box.checked(CHANNEL_POSTS))
-    touched = rows_with_keys(box.archive.read(MESSAGES), actions, MESSAGES.key)
+    touched = box.archive.lookup(MESSAGES, actions)
     return touched.join(actions, merge.MESSAGE_KEY).select(*MESSAGES.columns, "action")
 
 
@@ -333,13 +331,11 @@ def channel_history_download(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _column_profile_sql(table: Table, column: str) -> str:
-    fits = [f"{name} IS NOT NULL" for name in table.key + table.required]
-    fits = " AND ".join(fits + [f"coalesce(length({name}), 0) <= 255" for name in table.short])
     return f"""
 SELECT '{table.name}' AS table_name, '{column}' AS column_name, '{table.columns[column]}' AS column_type,
        count(*) FILTER (fits) AS row_count, count(*) FILTER (fits AND {column} IS NULL) AS null_count,
        count(*) FILTER (NOT fits) AS rejected_count
-FROM (SELECT *, {fits} AS fits FROM {table.name})"""
+FROM (SELECT *, {fits(table)} AS fits FROM {table.name})"""
 
 
 ARCHIVE_TABLE_LOAD_SQL = " UNION ALL ".join(
@@ -370,7 +366,8 @@ def activity_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _increment(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    beyond = resume.increment(read_accepted(spark, data_dir, feed), resume_points(spark, data_dir), feed)
+    points = resume.stored_points(read_table(spark, data_dir, MESSAGES))
+    beyond = resume.whole_increment(read_accepted(spark, data_dir, feed), points, feed)
     return feeds.once_per_fetch(beyond.select("fetch_id", "chat_id", "id", "send_date"))
 
 

@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL that several plans' statements share: expressions and common table expressions."""
 
 from chatlens.plans.data_folder import PLAN_SALT
+from chatlens.schemas import Table
 
 
 def utc(instant: str) -> str:
@@ -25,9 +26,16 @@ def mentions(text: str) -> str:
     return f"regexp_matches({text}, 'коронави|коронови|вирус')"
 
 
+def fits(table: Table) -> str:
+    """Whether a row meets the table's constraints."""
+    conditions = [f"{name} IS NOT NULL" for name in table.key + table.required]
+    return " AND ".join(conditions + [f"coalesce(length({name}), 0) <= 255" for name in table.short])
+
+
 DISPLAY_NAME = "coalesce(first_name, 'NA') || ' ' || coalesce(last_name, 'NA')"
 MESSAGE_COLUMNS = "id, send_date, chat_id, sender_user_id, content_type, message_text, metadata, uploaded"
 FLOOR = "TIMESTAMP '2022-02-24'"
+MONTH = "date_trunc('month', send_date)::DATE AS month"
 
 STORED = f"stored AS (SELECT * REPLACE ({utc('send_date')} AS send_date) FROM messages)"
 

@@ -11,7 +11,8 @@ class Table:
     """A named table.
 
     ``key`` and ``required`` columns may not be null, and ``short`` ones have a length limit. ``revisable`` ones
-    can be changed in an archive without reading or rewriting the rest of their row.
+    can be changed in an archive without reading or rewriting the rest of their row. A ``clustered`` table is
+    written in ranges of its key, so that a lookup can skip most of its files.
     """
 
     name: str
@@ -20,6 +21,7 @@ class Table:
     required: tuple[str, ...] = ()
     short: tuple[str, ...] = ()
     revisable: tuple[str, ...] = ()
+    clustered: bool = False
 
     @property
     def ddl(self) -> str:
@@ -47,6 +49,7 @@ MESSAGES = Table(
     required=("send_date", "sender_user_id"),
     short=("content_type", "uploaded"),
     revisable=("content_type", "metadata", "uploaded"),
+    clustered=True,
 )
 
 CHATS = Table(

@@ -13,16 +13,18 @@ This is the little that the jobs need of a table format such as Delta Lake or Ic
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.schemas import Table
 from chatlens.session import concurrently
 from chatlens.sources.folders import SharedFolder
+from chatlens.sources.key_filter import KeyFilter
 from chatlens.sources.scratch import Scratch
 
 Changes = Mapping[Table, DataFrame]
@@ -31,6 +33,7 @@ Changes = Mapping[Table, DataFrame]
 FOLD_AT = 16
 
 _CONTENTS = "contents.json"
+_COMPACTED = "-compact-"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -63,17 +66,27 @@ class Archive:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. A table that was never written is empty."""
+        return self._current(table, lambda rows: rows)
+
+    def lookup(self, table: Table, batch: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+        """The current rows whose key, or the given leading columns of it, occurs in the batch.
+
+        Stored rows and their changes are narrowed before they are combined, so the work follows the batch.
+        """
+        return self._current(table, KeyFilter(batch, key or table.key))
+
+    def state_where(self, table: Table, condition: Column | str) -> DataFrame:
+        """Key and revisable columns of the current rows that meet a condition on those columns.
+
+        Each side is filtered on its own, so only the stored rows that match are shuffled.
+        """
         key = list(table.key)
-        rows = self._scan(table, self._parts_of(table, "replace", "append"))
-        if upserts := self._parts_of(table, "upsert"):
-            written = self._scan(table, upserts)
-            newest = written if len(upserts) == 1 else _newest(written, key, table.values).select(*key, "newest.*")
-            rows = rows.join(written, key, "left_anti").unionByName(newest, allowMissingColumns=True)
-        if revisions := self._parts_of(table, "revise"):
-            # Spark drops this join from a query that uses no revisable column.
-            rows = rows.join(_newest(self._scan(table, revisions), key, table.revisable), key, "left")
-            rows = rows.withColumns({c: F.expr(f"IF(newest IS NULL, {c}, newest.{c})") for c in table.revisable})
-        return rows.selectExpr(*table.columns)
+        rows = self._stored(table).select(*key, *table.revisable).where(condition)
+        if not (parts := self._parts_of(table, "revise")):
+            return rows
+        revisions = self._scan(table, parts)
+        revised = _newest(revisions, key, table.revisable).select(*key, "newest.*").where(condition)
+        return rows.join(revisions, key, "left_anti").unionByName(revised)
 
     def appended_since(self, table: Table, version: int) -> DataFrame:
         """The rows appended after ``version``, as they were stored then, without reading the others."""
@@ -93,11 +106,17 @@ class Archive:
     def obsolete_folders(self) -> list[str]:
         """The folders that compaction, resets and stopped jobs left behind, for the archive's owner to delete."""
         in_use = {part.path for parts in self._parts.values() for part in parts}
+
+        def is_overtaken(table: str, name: str) -> bool:
+            """A running compaction outlives other commits, so only a newer whole table shows that it is over."""
+            rewritten = max((part.version for part in self._parts[table] if part.mode == "replace"), default=0)
+            return name[:8].isdigit() and int(name[:8]) <= (rewritten if _COMPACTED in name else self.version)
+
         return [
             f"{self.path}/{table}/{name}"
             for table in self._parts
             for name in self._folder.names_in(table)
-            if f"{table}/{name}" not in in_use and name[:8].isdigit() and int(name[:8]) <= self.version
+            if f"{table}/{name}" not in in_use and is_overtaken(table, name)
         ]
 
     def commit(
@@ -112,8 +131,8 @@ class Archive:
         """Apply all the changes as one new version, writing only the given rows.
 
         ``replace`` gives a table new content and ``append`` adds rows whose keys it lacks. ``upsert`` adds or
-        overwrites whole rows; a table with revisable columns takes ``revise`` instead, which sets just those on
-        stored rows. Each DataFrame must hold a key at most once. ``marks`` records a job's progress.
+        overwrites whole rows; a table with revisable columns takes ``revise`` instead, which sets just those and
+        must name stored rows. Each DataFrame must hold a key at most once. ``marks`` records a job's progress.
         """
         if any(table.revisable for table in upsert or {}):
             raise ValueError("a table with revisable columns is changed by append and revise")
@@ -125,7 +144,7 @@ class Archive:
                 new = _Part(path, mode, version, 1 + sum(part.commits for part in folded))
                 kept = [] if mode == "replace" else [part for part in parts.get(table.name, []) if part not in folded]
                 parts[table.name] = [*kept, new]
-                writes.append(partial(self._write, table, rows, new, folded))
+                writes.append(partial(self._write, table, rows, new, folded, table.clustered or bool(folded)))
         concurrently(self.spark, writes)
         self._publish(parts, self.marks | dict(marks or {}))
 
@@ -135,9 +154,43 @@ class Archive:
         attached = {name: [_Part(uri, "replace", self.version + 1)] for name, uri in uris.items()}
         self._publish(self._parts | attached, self.marks)
 
-    def compact(self, *tables: Table) -> None:
-        """Rewrite tables as one folder clustered by key, so reads are plain scans that can skip other chats."""
-        self.commit(replace={table: self.read(table).repartitionByRange(*table.key) for table in tables})
+    def compact(self, table: Table) -> None:
+        """Rewrite a table as one folder clustered by key, so reads are plain scans that can skip other chats.
+
+        Streams and jobs may go on meanwhile: whatever they commit stays on top of the new folder. Only a rival
+        that replaces the same table voids the work.
+        """
+        absorbed, base = self._parts.get(table.name, []), self._parts_of(table, "replace")
+        version = self.version + 1
+        whole = _Part(f"{table.name}/{version:08d}{_COMPACTED}{uuid.uuid4().hex[:12]}", "replace", version)
+        self._write(table, self.read(table), whole, [], cluster=True)
+        while (newest := Archive(self.spark, self.path))._parts_of(table, "replace") == base:
+            self.version, self._parts, self.marks = newest.version, newest._parts, newest.marks
+            later = [part for part in self._parts.get(table.name, []) if part not in absorbed]
+            with suppress(ConcurrentCommitError):
+                self._publish(self._parts | {table.name: [whole, *later]}, self.marks)
+                return
+        raise ConcurrentCommitError(f"{table.name} in {self.path} was replaced while it was being compacted")
+
+    def _current(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        key, rows = list(table.key), narrow(self._stored(table))
+        if upserts := self._parts_of(table, "upsert"):
+            written = narrow(self._scan(table, upserts))
+            newest = written if len(upserts) == 1 else _newest(written, key, table.values).select(*key, "newest.*")
+            rows = rows.join(written, key, "left_anti").unionByName(newest, allowMissingColumns=True)
+        if revisions := self._parts_of(table, "revise"):
+            # Spark drops this join from a query that uses no revisable column.
+            rows = rows.join(_newest(narrow(self._scan(table, revisions)), key, table.revisable), key, "left")
+            rows = rows.withColumns({c: F.expr(f"IF(newest IS NULL, {c}, newest.{c})") for c in table.revisable})
+        return rows.selectExpr(*table.columns)
+
+    def _stored(self, table: Table) -> DataFrame:
+        """The rows as they were first written. A fold beside a compaction may repeat rows that the compaction took."""
+        whole, appended = self._parts_of(table, "replace"), self._parts_of(table, "append")
+        if all(part.commits == 1 for part in appended):
+            return self._scan(table, whole + appended)
+        since = self._scan(table, appended).where(f"_version >= {self.replaced_at(table):d}")
+        return self._scan(table, whole).unionByName(since)
 
     def _parts_of(self, table: Table, *modes: str) -> list[_Part]:
         return [part for part in self._parts.get(table.name, []) if part.mode in modes]
@@ -149,15 +202,17 @@ class Archive:
         paths = [part.path if ":/" in part.path else f"{self.path}/{part.path}" for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame, part: _Part, folded: list[_Part]) -> None:
+    def _write(self, table: Table, rows: DataFrame, part: _Part, folded: list[_Part], cluster: bool) -> None:
         values = table.revisable if part.mode == "revise" else table.values
         columns = [f"CAST({name} AS {table.columns[name]}) AS {name}" for name in (*table.key, *values)]
         stamp = f"{part.version}L AS _version"
         rows = rows.selectExpr(*columns, stamp)
         if folded:
-            rows = rows.union(self._scan(table, folded).select(*rows.columns)).repartitionByRange(*table.key)
-            if part.mode != "append":
-                rows = _newest(rows, table.key, values).selectExpr(*table.key, "newest.*", stamp)
+            rows = rows.union(self._scan(table, folded).select(*rows.columns))
+        if cluster:
+            rows = rows.repartitionByRange(*table.key)
+        if folded and part.mode != "append":
+            rows = _newest(rows, table.key, values).selectExpr(*table.key, "newest.*", stamp)
         rows.sortWithinPartitions(*table.key).write.parquet(f"{self.path}/{part.path}")
 
     def _publish(self, parts: dict[str, list[_Part]], marks: dict[str, int]) -> None:

@@ -7,7 +7,6 @@ by side, and the same index lets a reader split files whose quoted line breaks m
 Text is always quoted and null never is, which keeps null, empty text and words like ``NULL`` apart.
 """
 
-import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,30 +15,34 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chatlens.functions.calendar import utc_text
+from chatlens.functions.files import MAX_SEGMENT_BYTES
 from chatlens.schemas import MESSAGES
 from chatlens.sources import file_tasks
+from chatlens.sources.editions import EXPORT_FOLDER, make_current, new_edition
 from chatlens.sources.file_store import FileStore, run_tasks, spread_over_tasks
+from chatlens.sources.folders import SharedFolder
 from chatlens.sources.scratch import Scratch
 
-EXPORT_FOLDER = "exports"
 HEADER = (",".join(MESSAGES.columns) + "\n").encode()
 
 # How much of one file a task assembles.
 STRIPE_BYTES = 128 << 20
 
-# Code points of a username shown in a file name; at four bytes each they fit a path segment beside the id.
-_SHOWN_USERNAME_LENGTH = 56
+# At four bytes each, this many code points of a username fit a path segment beside any id.
+_SEGMENT_CODE_POINTS = 56
 
-_PIECE = (
-    "chat_id bigint, username string, send_date timestamp, id bigint, "
-    "part string, part_offset bigint, length bigint, records bigint"
-)
+_PIECE = "chat_id bigint, send_date timestamp, id bigint, part string, part_offset bigint, length bigint, records bigint"
 
 
-def export_path(chat_id: Column | str, username: Column | str) -> Column:
-    """``exports/<username>.<chat id>.csv``. The id keeps null and shared usernames from colliding."""
-    shown = F.regexp_replace(F.substring(username, 1, _SHOWN_USERNAME_LENGTH), r"[^\p{L}\p{N}_-]", "_")
-    return F.format_string(f"{EXPORT_FOLDER}/%s.%d.csv", F.coalesce(F.nullif(shown, F.lit("")), F.lit("chat")), chat_id)
+def export_name(chat_id: Column | str, username: Column | str) -> Column:
+    """``<username>.<chat id>.csv``. The id keeps null and shared usernames from colliding.
+
+    A username too long for one path segment goes on in subfolders.
+    """
+    shown = F.coalesce(F.nullif(F.regexp_replace(username, r"[^\p{L}\p{N}_-]", "_"), F.lit("")), F.lit("chat"))
+    divided = F.regexp_replace(shown, f"(.{{{_SEGMENT_CODE_POINTS}}})(?=.)", "$1/")
+    whole, in_parts = (F.format_string("%s.%d.csv", name, chat_id) for name in (shown, divided))
+    return F.when(F.octet_length(whole) <= MAX_SEGMENT_BYTES, whole).otherwise(in_parts)
 
 
 def csv_line() -> Column:
@@ -54,58 +57,71 @@ def csv_line() -> Column:
 
 
 def publish_chat_files(
-    messages: DataFrame, export_dir: str, store: FileStore, stripe_bytes: int = STRIPE_BYTES
+    messages: DataFrame, chats: DataFrame, export_dir: str, store: FileStore, stripe_bytes: int = STRIPE_BYTES
 ) -> DataFrame:
-    """Publish a file for each chat among ``messages``, which also carry their chat's ``username``.
+    """Publish a new edition with a file for each of the chats that has messages, and then make it the current one.
 
-    A published file is replaced only by a complete one. The part files lie in a folder of their own under
-    ``export_dir`` until the files are published. Returns the index of pieces.
+    The part files lie in a folder of their own under ``export_dir`` until then. Chats are joined to the pieces, not
+    to the messages, which spares the texts a shuffle. Returns the index of pieces.
     """
-    work = Scratch(messages.sparkSession, export_dir)
-    index = Scratch(messages.sparkSession).materialize(_place_pieces(_write_pieces(messages, work)))
-    _assemble_and_publish(index, work, store, stripe_bytes)
+    work, edition = Scratch(messages.sparkSession, export_dir), new_edition()
+    pieces = _place_pieces(_write_pieces(messages, work)).join(chats.selectExpr("id AS chat_id", "username"), "chat_id")
+    path = F.concat(F.lit(f"{EXPORT_FOLDER}/{edition}/"), export_name("chat_id", "username"))
+    index = Scratch(messages.sparkSession).materialize(pieces.withColumn("path", path))
+    with store.drafts() as drafts:
+        written = _assemble(index, work, drafts, stripe_bytes)
+        files = index.where("first_position = 1").selectExpr("path", "size", "chat_id || '.0' AS draft")
+        files = spread_over_tasks(files, "path").join(written, "path", "left")
+        run_tasks(files, partial(file_tasks.publish_drafts, store.uri, drafts))
+    make_current(store, edition)
     work.discard()
     return index
 
 
 def read_chat_files(index: DataFrame, store: FileStore) -> DataFrame:
     """Parse published files: the message columns, ``username`` and each record's ``position`` in its file."""
-    pieces = index.select("path", "username", "offset", "length", "records", "first_position")
-    schema = to_arrow_schema(StructType.fromDDL(MESSAGES.ddl))
-    return spread_over_tasks(pieces, "path", "offset").mapInArrow(
-        partial(file_tasks.read_csv_pieces, store.uri, schema), f"{MESSAGES.ddl}, username string, position bigint"
-    )
+    pieces = index.select("path", "size", "username", "offset", "length", "records", "first_position")
+    read = partial(file_tasks.read_csv_pieces, store.uri, HEADER, to_arrow_schema(StructType.fromDDL(MESSAGES.ddl)))
+    columns = f"{MESSAGES.ddl}, username string, position bigint"
+    return spread_over_tasks(pieces, "path", "offset").mapInArrow(read, columns)
 
 
 def _write_pieces(messages: DataFrame, work: Scratch) -> DataFrame:
     """Sort by range, which cuts a large chat into as many tasks as it needs, and write one part file per task."""
     order = ["chat_id", "send_date", "id"]
     lines = messages.repartitionByRange(*order).sortWithinPartitions(*order)
-    lines = lines.select("chat_id", "username", "send_date", "id", csv_line().alias("line"))
+    lines = lines.select(*order, csv_line().alias("line"))
     return lines.mapInArrow(partial(file_tasks.write_csv_pieces, work.path("parts")), _PIECE)
 
 
 def _place_pieces(pieces: DataFrame) -> DataFrame:
-    """Give each piece its file, its byte ``offset`` there and the position of its first record."""
+    """Give each piece the ``size`` of its file, its byte ``offset`` there and the position of its first record."""
     earlier = Window.partitionBy("chat_id").orderBy("send_date", "id").rowsBetween(Window.unboundedPreceding, -1)
     return pieces.withColumns(
         {
-            "path": export_path("chat_id", "username"),
+            "size": F.sum("length").over(Window.partitionBy("chat_id")) + len(HEADER),
             "offset": F.zeroifnull(F.sum("length").over(earlier)) + len(HEADER),
             "first_position": F.zeroifnull(F.sum("records").over(earlier)) + 1,
         }
     )
 
 
-def _assemble_and_publish(index: DataFrame, work: Scratch, store: FileStore, stripe_bytes: int) -> None:
-    """Storage APIs take an object only as one stream, so there a file is a single stripe."""
-    stripe = f"offset DIV {stripe_bytes}" if file_tasks.is_mounted(store.uri) else "0"
-    draft = f"concat('{EXPORT_FOLDER}/{file_tasks.DRAFT_PREFIX}{uuid.uuid4().hex}-', chat_id)"
-    drafts = index.selectExpr("*", f"{draft} AS draft", f"{stripe} AS stripe")
-    stripes = spread_over_tasks(drafts, "chat_id", "stripe").sortWithinPartitions("draft", "offset")
-    run_tasks(
-        stripes.select("draft", "offset", "part", "part_offset", "length"),
-        partial(file_tasks.assemble_csv_drafts, store.uri, work.path("parts"), HEADER),
-    )
-    files = spread_over_tasks(drafts, "draft").groupBy("draft", "path").agg(F.expr("max(offset + length) AS size"))
-    run_tasks(files, partial(file_tasks.publish_drafts, store.uri))
+def _assemble(index: DataFrame, work: Scratch, drafts: str, stripe_bytes: int) -> DataFrame:
+    """Make the draft ``<chat id>.0`` of each file, and return how many bytes were ``written`` for each ``path``.
+
+    Tasks fill one file side by side where it is mounted, and else write a file per stripe for the file system to
+    join. A store that can do neither takes an object only as one stream, so there a file is a single stripe.
+    """
+    folder, mounted = SharedFolder(index.sparkSession, drafts), file_tasks.is_mounted(drafts)
+    joins_files = not mounted and folder.can_concatenate()
+    stripe = f"(offset - {len(HEADER)}) DIV {stripe_bytes}" if mounted or joins_files else "0"
+    stripes = index.selectExpr("*", f"{stripe} AS stripe", f"chat_id || '.' || ({stripe if joins_files else 0}) AS draft")
+    in_order = spread_over_tasks(stripes, "chat_id", "stripe").sortWithinPartitions("draft", "offset")
+    copy = partial(file_tasks.assemble_csv_drafts, drafts, work.path("parts"), HEADER)
+    pieces = in_order.select("path", "draft", "offset", "part", "part_offset", "length")
+    receipts = work.materialize(pieces.mapInArrow(copy, "path string, written bigint"))
+    if joins_files:
+        divided = stripes.where("stripe > 0").groupBy("chat_id").agg(F.sort_array(F.collect_set("stripe")))
+        for chat_id, later in divided.toLocalIterator():
+            folder.concatenate(*(f"{chat_id}.{number}" for number in [0, *later]))
+    return receipts.groupBy("path").agg(F.expr("sum(written) AS written"))

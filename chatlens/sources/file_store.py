@@ -1,6 +1,8 @@
 """A tree of ``<folder>/<name>`` files that executors list and fill: staging, or the object store."""
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import cloudpickle
@@ -33,13 +35,27 @@ class FileStore:
     """Files under ``path``, on a mounted file system or any store that both Hadoop and PyArrow can open.
 
     ``inventory`` is a ready listing (``folder, name, size``), such as object stores publish. With one, the
-    tree is never walked.
+    tree is never walked. Files are written under ``draft_dir`` and renamed into the tree once they are whole, so it
+    must be on the same file system. By default it is the folder that holds the store.
     """
 
-    def __init__(self, spark: SparkSession, path: str, inventory: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, inventory: DataFrame | None = None, draft_dir: str | None = None
+    ):
+        folder = SharedFolder(spark, path)
         self.spark = spark
-        self.uri = SharedFolder(spark, path).uri
+        self.uri = folder.uri
         self._inventory = inventory
+        self._draft_dir = draft_dir or (folder.root.getParent() or folder.root).toString()
+
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """A new folder for unfinished files. It goes afterwards, with whatever lost tasks left in it."""
+        scratch = Scratch(self.spark, self._draft_dir)
+        try:
+            yield scratch.path("drafts")
+        finally:
+            scratch.discard()
 
     def listing(self) -> DataFrame:
         """One row per file: ``folder, name, size``.
@@ -70,5 +86,11 @@ class FileStore:
             files = spread_over_tasks(files, "target")
         kept = [field for field in files.schema if field.name not in ("source", "target")]
         schema = StructType(kept).add("sha256", "string").add("error", "string")
-        receipts = files.mapInArrow(partial(file_tasks.copy_files, self.uri, origin and origin.uri), schema)
-        return Scratch(self.spark).materialize(receipts)
+        with self.drafts() as drafts:
+            copy = partial(file_tasks.copy_files, self.uri, drafts, origin and origin.uri)
+            return Scratch(self.spark).materialize(files.mapInArrow(copy, schema))
+
+    def put_text(self, path: str, text: str) -> None:
+        """Write or replace one small file in a single step."""
+        with self.drafts() as drafts:
+            file_tasks.WholeFileWriter(self.uri, drafts).write(path, io.BytesIO(text.encode()))

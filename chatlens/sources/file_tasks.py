@@ -1,7 +1,8 @@
 """What tasks do to files. Each function of ``batches`` is the body of a ``mapInArrow``.
 
-Spark may run a task twice or lose it halfway, so a file is written under a draft name and renamed only when
-it is whole. This module is shipped to executors by value and must not import the rest of the library.
+Spark may run a task twice or lose it halfway, so a file is written as a draft outside the store and renamed
+into it only when it is whole. This module is shipped to executors by value and must not import the rest of
+the library.
 """
 
 import hashlib
@@ -9,6 +10,7 @@ import io
 import os
 import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import lru_cache
@@ -25,9 +27,6 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_BYTES = 8 << 20
 NAMES_PER_BATCH = 10_000
 
-# A draft lies beside its target, since file systems run renames across folders one at a time.
-DRAFT_PREFIX = ".chatlens-draft-"
-
 
 def is_mounted(uri: str) -> bool:
     """Whether the folder is on a file system that every machine mounts, rather than behind a storage API."""
@@ -44,8 +43,7 @@ def list_children(store_uri: str, want_folders: bool, batches: Batches) -> Batch
     """Turn each ``path`` into the paths of the folders, or of the files, directly inside it."""
     for batch in batches:
         for parent in batch["path"].to_pylist():
-            children = _child_names(store_uri, parent, want_folders)
-            names = (name for name in children if not name.startswith(DRAFT_PREFIX))
+            names = _child_names(store_uri, parent, want_folders)
             while some := list(islice(names, NAMES_PER_BATCH)):
                 yield pa.record_batch({"path": [posixpath.join(parent, name) for name in some]})
 
@@ -69,14 +67,13 @@ def measure_files(store_uri: str, batches: Batches) -> Batches:
         yield batch.append_column("size", pa.array([entry.size for entry in entries], pa.int64()))
 
 
-def copy_files(store_uri: str, source_uri: str | None, batches: Batches) -> Batches:
+def copy_files(store_uri: str, drafts_uri: str, source_uri: str | None, batches: Batches) -> Batches:
     """Write each ``source`` to its ``target`` and replace both columns by ``sha256`` and ``error``.
 
     A source is a path below ``source_uri`` or, without one, the bytes themselves.
     """
-    system, root = _resolve(store_uri)
+    writer = WholeFileWriter(store_uri, drafts_uri)
     source_system, source_root = _resolve(source_uri) if source_uri else (None, None)
-    create_folder = lru_cache(NAMES_PER_BATCH)(system.create_dir)
 
     def open_source(source):
         return source_system.open_input_file(f"{source_root}/{source}") if source_uri else io.BytesIO(source)
@@ -89,8 +86,7 @@ def copy_files(store_uri: str, source_uri: str | None, batches: Batches) -> Batc
                 if not source.is_valid:
                     raise OSError("the source has no readable content")
                 with open_source(source.as_py()) as reader:
-                    create_folder(posixpath.dirname(f"{root}/{target}"))
-                    digest = _write_whole(system, f"{root}/{target}", reader)
+                    digest = writer.write(target, reader)
             except OSError as failure:
                 error = str(failure)
             digests.append(digest)
@@ -102,20 +98,25 @@ def copy_files(store_uri: str, source_uri: str | None, batches: Batches) -> Batc
         )
 
 
-def _write_whole(system: fs.FileSystem, path: str, reader) -> str:
-    draft = f"{posixpath.dirname(path)}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
-    digest = hashlib.sha256()
-    try:
-        with system.open_output_stream(draft, compression=None) as writer:
+class WholeFileWriter:
+    """Makes files appear in a store whole or not at all. A draft that fails is overwritten by the next."""
+
+    def __init__(self, store_uri: str, drafts_uri: str):
+        self._system, self._root = _resolve(store_uri)
+        self._draft = f"{_resolve(drafts_uri)[1]}/{uuid.uuid4().hex}/draft"
+        self._create_folder = lru_cache(NAMES_PER_BATCH)(self._system.create_dir)
+
+    def write(self, path: str, reader) -> str:
+        """Copy what the reader holds to ``path`` below the store, and return its SHA-256."""
+        digest, target = hashlib.sha256(), f"{self._root}/{path}"
+        self._create_folder(posixpath.dirname(self._draft))
+        with self._system.open_output_stream(self._draft, compression=None) as writer:
             while chunk := reader.read(CHUNK_BYTES):
                 digest.update(chunk)
                 writer.write(chunk)
-        system.move(draft, path)
-    except BaseException:
-        with suppress(OSError):
-            system.delete_file(draft)
-        raise
-    return digest.hexdigest()
+        self._create_folder(posixpath.dirname(target))
+        self._system.move(self._draft, target)
+        return digest.hexdigest()
 
 
 def discard_own_files(scratch_uri: str, batches: Batches) -> Batches:
@@ -150,25 +151,28 @@ def write_csv_pieces(parts_uri: str, batches: Batches) -> Batches:
             yield pieces.append_column("records", pa.array(ends - firsts))
 
 
-def assemble_csv_drafts(store_uri: str, parts_uri: str, header: bytes, batches: Batches) -> Batches:
-    """Copy pieces, sorted by draft and offset, to their place in the drafts of the published files."""
-    system, root = _resolve(store_uri)
+def assemble_csv_drafts(drafts_uri: str, parts_uri: str, header: bytes, batches: Batches) -> Batches:
+    """Copy pieces, sorted by draft and offset, into the drafts, and say how many bytes of each ``path`` were ``written``.
+
+    On a mounted file system each piece goes to its offset. Elsewhere a draft is its pieces one after the other.
+    """
+    system, root = _resolve(drafts_uri)
     parts_system, parts_root = _resolve(parts_uri)
-    create_folder = lru_cache(system.create_dir)
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    system.create_dir(root)
+    pieces, written = (piece for batch in batches for piece in batch.to_pylist()), Counter()
     for draft, its_pieces in groupby(pieces, itemgetter("draft")):
         path = f"{root}/{draft}"
-        create_folder(posixpath.dirname(path))
-        with _open_shared(path) if is_mounted(store_uri) else system.open_output_stream(path) as writer:
+        with _open_shared(path) if is_mounted(drafts_uri) else system.open_output_stream(path) as writer:
             for piece in its_pieces:
                 with parts_system.open_input_file(f"{parts_root}/{piece['part']}") as part:
                     text, offset = part.read_at(piece["length"], piece["part_offset"]), piece["offset"]
                 if offset == len(header):
                     text, offset = header + text, 0
-                if writer.tell() != offset:
+                if is_mounted(drafts_uri):
                     writer.seek(offset)
-                writer.write(text)
-    yield from ()
+                written[piece["path"]] += writer.write(text)
+    if written:
+        yield pa.record_batch({"path": list(written), "written": list(written.values())})
 
 
 def _open_shared(path: str):
@@ -176,21 +180,26 @@ def _open_shared(path: str):
     return os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
 
 
-def publish_drafts(store_uri: str, batches: Batches) -> Batches:
-    """Rename each ``draft`` of the expected ``size`` to its ``path``, unless an earlier attempt already did."""
-    system, root = _resolve(store_uri)
+def publish_drafts(store_uri: str, drafts_uri: str, batches: Batches) -> Batches:
+    """Rename each ``draft`` whose whole ``size`` was ``written`` to its new ``path``, unless an earlier attempt did."""
+    (system, root), (_, drafts_root) = _resolve(store_uri), _resolve(drafts_uri)
+    create_folder = lru_cache(system.create_dir)
     for batch in batches:
         for file in batch.to_pylist():
-            draft, target = system.get_file_info([f"{root}/{file['draft']}", f"{root}/{file['path']}"])
-            if (draft if draft.is_file else target).size != file["size"]:
+            draft, target = system.get_file_info([f"{drafts_root}/{file['draft']}", f"{root}/{file['path']}"])
+            if not (target if target.is_file else draft).size == file["written"] == file["size"]:
                 raise OSError(f"the export {target.path} is incomplete")
-            if draft.is_file:
+            if not target.is_file:
+                create_folder(posixpath.dirname(target.path))
                 system.move(draft.path, target.path)
     yield from ()
 
 
-def read_csv_pieces(store_uri: str, schema: pa.Schema, batches: Batches) -> Batches:
-    """Parse byte ranges of published files, adding each record's ``username`` and ``position``."""
+def read_csv_pieces(store_uri: str, header: bytes, schema: pa.Schema, batches: Batches) -> Batches:
+    """Parse byte ranges of published files, adding each record's ``username`` and ``position``.
+
+    A file must start with the header and have exactly the ``size`` that its pieces cover.
+    """
     system, root = _resolve(store_uri)
     parsing = csv.ParseOptions(newlines_in_values=True)
     converting = csv.ConvertOptions(
@@ -203,6 +212,8 @@ def read_csv_pieces(store_uri: str, schema: pa.Schema, batches: Batches) -> Batc
             text = bytearray()
             for piece in pieces.to_pylist():
                 with system.open_input_file(f"{root}/{piece['path']}") as file:
+                    if file.size() != piece["size"] or file.read_at(len(header), 0) != header:
+                        raise OSError(f"{root}/{piece['path']} is not the file that was exported")
                     text += file.read_at(piece["length"], piece["offset"])
             reading = csv.ReadOptions(column_names=schema.names, use_threads=False, block_size=len(text) + 1)
             table = csv.read_csv(pa.BufferReader(text), reading, parsing, converting)

@@ -11,6 +11,7 @@ class SharedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_array = spark.sparkContext._gateway.new_array
         given = self._path_class(str(path))
         self.file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self.file_system.makeQualified(given)
@@ -45,6 +46,17 @@ class SharedFolder:
         if self.file_system.exists(target) or not self.file_system.rename(self._child(name), target):
             raise FileExistsError(f"{self.uri}/{new_name}")
 
+    def can_concatenate(self) -> bool:
+        """Whether the file system joins files by itself, as HDFS does without moving any data."""
+        return self.file_system.hasPathCapability(self.root, "fs.capability.paths.concat")
+
+    def concatenate(self, first: str, *others: str) -> None:
+        """Append the other files to the first."""
+        sources = self._new_array(self._path_class, len(others))
+        for number, name in enumerate(others):
+            sources[number] = self._child(name)
+        self.file_system.concat(self._child(first), sources)
+
     def claim(self, folder: str, name: str, text: str) -> bool:
         """Make a folder appear with one whole file in it, unless someone else was first.
 

@@ -48,14 +48,14 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self._folder.uri}/{name}"
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write the rows as a table and read them back.
 
         Unlike a checkpoint, a table has a known size. Spark broadcasts it if that is under its threshold,
         so a small batch is joined to the archive without shuffling the archive, and shuffles it otherwise.
         """
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def materialize_all(self, *frames: DataFrame) -> list[DataFrame]:

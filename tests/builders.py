@@ -107,5 +107,10 @@ def files_under(root: Path) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
 
 
+def current_export(store: Path) -> dict[str, bytes]:
+    """The files that a reader finds by following the store's pointer."""
+    return files_under(store / "exports" / (store / "exports/CURRENT").read_text())
+
+
 def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))

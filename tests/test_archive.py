@@ -78,6 +78,37 @@ def test_many_small_commits_are_folded_without_touching_the_bulk(spark, archive,
     assert_rows(archive.appended_since(MESSAGES, version=3).select("id"), [(3,), (4,), (5,)])
 
 
+def test_lookups_and_conditions_see_the_newest_revision(spark, archive):
+    def messages(*links):
+        return {MESSAGES: frame(spark, MESSAGES, [message(number, uploaded=link) for number, link in links])}
+
+    archive.commit(append=messages((1, "old"), (2, "old"), (3, None), (4, None)))
+    archive.commit(revise=messages((2, "new"), (3, "old"), (4, "old")))
+    archive.commit(revise=messages((4, "new")))
+    assert_rows(archive.state_where(MESSAGES, "uploaded = 'old'").select("id"), [(1,), (3,)])
+    batch = frame(spark, MESSAGES, [message(1), message(4), message(4), message(5)])
+    assert_rows(archive.lookup(MESSAGES, batch).select("id", "uploaded"), [(1, "old"), (4, "new")])
+
+
+def test_a_compaction_keeps_what_others_commit_and_fold_meanwhile(spark, archive, monkeypatch):
+    def commit(step: int):
+        archive.commit(
+            append={MESSAGES: frame(spark, MESSAGES, [message(step)])},
+            revise={MESSAGES: frame(spark, MESSAGES, [message(1, uploaded=f"link {step}")])},
+            upsert={CHATS: frame(spark, CHATS, [(step, "title")])},
+        )
+
+    monkeypatch.setattr("chatlens.sources.archive.FOLD_AT", 2)
+    commit(1)
+    slow, slower = Archive(spark, archive.path), Archive(spark, archive.path)
+    commit(2)
+    slow.compact(MESSAGES)
+    assert_rows(Archive(spark, archive.path).read(MESSAGES).select("id", "uploaded"), [(1, "link 2"), (2, None)])
+    assert_rows(titles(archive), [(1, "title"), (2, "title")])
+    with pytest.raises(ConcurrentCommitError, match="replaced"):
+        slower.compact(MESSAGES)
+
+
 def test_a_failed_write_changes_no_table(spark, archive):
     archive.commit(append={CHATS: frame(spark, CHATS, [(1, "a")])})
     failing = frame(spark, USERS, [(1,)]).repartition(2).selectExpr("* EXCEPT (type)", "raise_error('lost') AS type")

@@ -13,9 +13,12 @@ from chatlens import Archive, FileStore
 from chatlens.jobs.export import export_chats
 from chatlens.jobs.scheduled import refresh_channels
 from chatlens.schemas import CHANNEL_POSTS, CHAT_PROFILES, CHATS, MESSAGES, WATCH_LIST
+from chatlens.sources import file_tasks
 from chatlens.sources.chat_csv import publish_chat_files, read_chat_files
+from chatlens.sources.editions import superseded_editions
+from chatlens.sources.folders import SharedFolder
 from tests.awkward_data import TEXTS
-from tests.builders import NOON, PHOTO, files_under, frame, message, post, write_files, write_folder
+from tests.builders import NOON, PHOTO, current_export, files_under, frame, local_path, message, post, write_files, write_folder
 from tests.comparison import assert_rows
 from tests.faults import Stopped, stop_at_commit
 
@@ -28,31 +31,62 @@ def test_null_and_empty_differ_and_a_rerun_replaces_the_file(spark, archive, tmp
     def export(*messages):
         archive.commit(replace={MESSAGES: frame(spark, MESSAGES, messages), CHATS: chats})
         export_chats(archive, tmp_path / "work", FileStore(spark, tmp_path / "store"))
-        return files_under(tmp_path / "store")
+        return current_export(tmp_path / "store")
 
     files = export(*(message(1, chat, message_text="a longer first edition") for chat in (1, 2, 3, 4, 404)))
-    assert sorted(files) == ["exports/___up.4.csv", "exports/chat.3.csv", "exports/news.1.csv", "exports/news.2.csv"]
+    assert sorted(files) == ["___up.4.csv", "chat.3.csv", "news.1.csv", "news.2.csv"]
 
     files = export(message(1, message_text='say "hi", \\', metadata=""))
-    assert files["exports/news.1.csv"].decode() == HEADER + '1,2023-01-02 12:00:00+00,1,1,,"say ""hi"", \\","",\n'
+    assert list(files) == ["news.1.csv"]
+    assert files["news.1.csv"].decode() == HEADER + '1,2023-01-02 12:00:00+00,1,1,,"say ""hi"", \\","",\n'
 
 
-def test_a_chat_spread_over_many_tasks_is_still_one_ordered_file(spark, tmp_path):
+def test_a_renamed_chat_is_current_once_and_under_its_whole_new_name(spark, tmp_path):
+    store, messages = FileStore(spark, tmp_path / "store"), frame(spark, MESSAGES, [message(1), message(2), message(3, 2)])
+    publish_chat_files(messages, frame(spark, CHATS, [(1, "", "old")]), tmp_path / "work", store)
+    publish_chat_files(messages, frame(spark, CHATS, [(1, "", "n" * 70), (2, "", "я" * 255)]), tmp_path / "work", store)
+
+    files = current_export(tmp_path / "store")
+    assert "n" * 70 + ".1.csv" in files and max(files).replace("/", "") == "я" * 255 + ".2.csv"
+    assert sorted(row["id"] for text in files.values() for row in csv.DictReader(io.StringIO(text.decode()))) == ["1", "2", "3"]
+    assert [list(files_under(local_path(folder))) for folder in superseded_editions(store)] == [["old.1.csv"]]
+
+
+@pytest.fixture(params=["mounted", "joins files", "streams only"])
+def kind_of_store(request, monkeypatch):
+    """Let local files stand in for the stores behind a storage API, of which HDFS can append files to another."""
+    joined = []
+
+    def concatenate(folder, *names):
+        paths = [local_path(folder.uri) / name for name in names]
+        paths[0].write_bytes(b"".join(path.read_bytes() for path in paths))
+        joined.extend(names)
+
+    if request.param != "mounted":
+        monkeypatch.setattr(file_tasks, "is_mounted", lambda uri: False)
+    if request.param == "joins files":
+        monkeypatch.setattr(SharedFolder, "can_concatenate", lambda folder: True)
+        monkeypatch.setattr(SharedFolder, "concatenate", concatenate)
+    yield
+    assert bool(joined) == (request.param == "joins files")
+
+
+def test_a_chat_spread_over_many_tasks_is_still_one_ordered_file(spark, tmp_path, kind_of_store):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     texts = enumerate(TEXTS * 25)
     messages = [message(n, sent=NOON - timedelta(minutes=n // 3), message_text=text) for n, text in texts]
     store = FileStore(session, tmp_path / "store")
-    rows = frame(session, MESSAGES, messages).selectExpr("*", "'busy' AS username")
+    rows, chats = frame(session, MESSAGES, messages), frame(session, CHATS, [(1, "", "busy")])
     write_files(tmp_path / "work", {"notes.txt": b"not the export's"})
 
-    index = publish_chat_files(rows, tmp_path / "work", store, stripe_bytes=20_000)
+    index = publish_chat_files(rows, chats, tmp_path / "work", store, stripe_bytes=20_000)
 
     assert files_under(tmp_path / "work") == {"notes.txt": b"not the export's"}
     assert index.select("part").distinct().count() > 1
     in_time_order = sorted(messages, key=lambda m: (m["send_date"], m["id"]))
-    (text,) = files_under(tmp_path / "store").values()
+    (text,) = current_export(tmp_path / "store").values()
     records = [(int(r["id"]), r["message_text"]) for r in csv.DictReader(io.StringIO(text.decode(), newline=""))]
     assert records == [(m["id"], m["message_text"] or "") for m in in_time_order]
     assert_rows(
@@ -77,4 +111,6 @@ def test_the_channel_run_resumes_after_a_stop_behind_any_stage(spark, tmp_path):
     run()
 
     record = '5,2023-01-02 12:00:00+00,1,1,"photo","look","5.jpeg","store:1/5.jpeg"\n'
-    assert files_under(tmp_path / "store") == {"1/5.jpeg": b"picture", "exports/news.1.csv": (HEADER + record).encode()}
+    assert files_under(tmp_path / "store/1") == {"5.jpeg": b"picture"}
+    assert current_export(tmp_path / "store") == {"news.1.csv": (HEADER + record).encode()}
+    assert len(files_under(tmp_path / "store")) == 3

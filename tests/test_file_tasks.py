@@ -1,13 +1,27 @@
 """Tasks that touch files give the same result when Spark runs them again after losing an executor."""
 
 import os
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
 
+from chatlens import FileStore
+from chatlens.jobs.media import mirror_files
 from chatlens.sources import file_tasks
 from tests.builders import files_under, write_files
 
+DIE_WHILE_COPYING = """
+import os, runpy, sys, types
+chunks = [b"pic"]
+reader = types.SimpleNamespace(read=lambda size: chunks.pop() if chunks else os._exit(9))
+runpy.run_path(sys.argv[1])["WholeFileWriter"](*sys.argv[2:]).write("1/a.jpeg", reader)
+"""
+
+PIECES = [{"path": "x/chat.csv", "draft": "d", "part": "p", "part_offset": n, "length": 4, "offset": 2 + n} for n in (0, 4)]
+FILE = {"draft": "d", "path": "x/chat.csv", "size": 10, "written": 10}
+
 
 def run(task, *arguments, rows: list[dict]) -> list[dict]:
     return [row for batch in task(*arguments, iter([pa.RecordBatch.from_pylist(rows)])) for row in batch.to_pylist()]
@@ -15,14 +29,28 @@ def run(task, *arguments, rows: list[dict]) -> list[dict]:
 
 def test_a_repeated_copy_gives_the_same_file_and_receipt(tmp_path):
     rows = [{"id": 1, "source": b"picture", "target": "1/a.jpeg"}]
-    first, second = (run(file_tasks.copy_files, f"file:{tmp_path}", None, rows=rows) for _ in range(2))
+    folders = f"file:{tmp_path}/store", f"file:{tmp_path}/drafts"
+    first, second = (run(file_tasks.copy_files, *folders, None, rows=rows) for _ in range(2))
     assert first == second and first[0]["error"] is None
-    assert files_under(tmp_path) == {"1/a.jpeg": b"picture"}
+    assert files_under(tmp_path) == {"store/1/a.jpeg": b"picture"}
+
 
+def test_a_process_that_dies_mid_copy_leaves_only_whole_files_in_the_store(spark, tmp_path):
+    origin = write_files(tmp_path / "origin", {"1/a.jpeg": b"picture"})
+    store = FileStore(spark, tmp_path / "store")
+    with store.drafts() as drafts:
+        died = subprocess.run([sys.executable, "-c", DIE_WHILE_COPYING, file_tasks.__file__, store.uri, drafts])
+        assert died.returncode == 9 and b"pic" in files_under(tmp_path).values()
+        assert files_under(tmp_path / "store") == {}
+    mirror_files(FileStore(spark, origin), store)
+    assert files_under(tmp_path) == {"origin/1/a.jpeg": b"picture", "store/1/a.jpeg": b"picture"}
 
-def test_the_draft_of_a_lost_task_is_never_listed(tmp_path):
-    write_files(tmp_path, {f"1/{file_tasks.DRAFT_PREFIX}abc": b"pic", "1/a.jpeg": b"picture"})
-    assert run(file_tasks.list_children, f"file:{tmp_path}", False, rows=[{"path": "1"}]) == [{"path": "1/a.jpeg"}]
+
+def test_a_dominant_folder_is_listed_in_pages(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "NAMES_PER_BATCH", 100)
+    write_files(tmp_path, {f"1/{number}": b"" for number in range(250)} | {"2/a": b""})
+    pages = file_tasks.list_children(f"file:{tmp_path}", False, iter([pa.record_batch({"path": ["1", "2"]})]))
+    assert list(map(len, pages)) == [100, 100, 50, 1]
 
 
 def test_a_name_that_is_not_unicode_does_not_stop_a_listing(tmp_path):
@@ -32,29 +60,36 @@ def test_a_name_that_is_not_unicode_does_not_stop_a_listing(tmp_path):
 
 def test_stripes_can_be_assembled_in_any_order_and_twice(tmp_path):
     write_files(tmp_path, {"parts/p": b"one\ntwo\n"})
-    store, parts = f"file:{tmp_path}/store", f"file:{tmp_path}/parts"
-    first, second = ({"draft": "x/d", "part": "p", "part_offset": n, "length": 4, "offset": 2 + n} for n in (0, 4))
-    for piece in (second, first, second):
-        run(file_tasks.assemble_csv_drafts, store, parts, b"h\n", rows=[piece])
+    store, drafts, parts = (f"file:{tmp_path}/{name}" for name in ("store", "drafts", "parts"))
+    for piece, written in ((PIECES[1], 4), (PIECES[0], 6), (PIECES[1], 4)):
+        assert run(file_tasks.assemble_csv_drafts, drafts, parts, b"h\n", rows=[piece])[0]["written"] == written
     for _ in range(2):
-        run(file_tasks.publish_drafts, store, rows=[{"draft": "x/d", "path": "x/chat.csv", "size": 10}])
+        run(file_tasks.publish_drafts, store, drafts, rows=[FILE])
     assert files_under(tmp_path / "store") == {"x/chat.csv": b"h\none\ntwo\n"}
 
 
-def test_an_incomplete_draft_does_not_replace_the_published_file(tmp_path):
-    write_files(tmp_path, {"x/d": b"h\n", "x/chat.csv": b"earlier"})
+@pytest.mark.parametrize(("draft", "written"), [(b"h\n", 10), (b"\0\0\0\0\0\0two\n", 4)], ids=["short", "with a hole"])
+def test_an_incomplete_draft_is_not_published(tmp_path, draft, written):
+    write_files(tmp_path, {"d": draft})
     with pytest.raises(OSError, match="incomplete"):
-        run(file_tasks.publish_drafts, f"file:{tmp_path}", rows=[{"draft": "x/d", "path": "x/chat.csv", "size": 10}])
-    assert (tmp_path / "x/chat.csv").read_bytes() == b"earlier"
+        run(file_tasks.publish_drafts, f"file:{tmp_path}/store", f"file:{tmp_path}", rows=[FILE | {"written": written}])
+    assert files_under(tmp_path / "store") == {}
+
+
+@pytest.mark.parametrize("content", [b"?\none\ntwo\n", b"h\none\ntwo\nmore\n"], ids=["other header", "longer"])
+def test_reading_back_notices_a_file_that_was_changed(tmp_path, content):
+    write_files(tmp_path, {"x/chat.csv": content})
+    with pytest.raises(OSError, match="not the file that was exported"):
+        run(file_tasks.read_csv_pieces, f"file:{tmp_path}", b"h\n", pa.schema({"h": pa.string()}), rows=[PIECES[1] | FILE])
 
 
 def test_a_store_behind_a_storage_api_needs_only_whole_streams(tmp_path, monkeypatch):
     monkeypatch.setattr(file_tasks, "is_mounted", lambda uri: False)
-    store = f"file://{tmp_path}/my store"
-    run(file_tasks.copy_files, store, None, rows=[{"source": b"one\ntwo\n", "target": "parts/p"}])
-    pieces = [{"draft": "x/d", "part": "p", "part_offset": n, "length": 4, "offset": 2 + n} for n in (0, 4)]
-    run(file_tasks.assemble_csv_drafts, store, f"{store}/parts", b"h\n", rows=pieces)
+    store, drafts = f"file://{tmp_path}/my store", f"file://{tmp_path}/my drafts"
+    run(file_tasks.copy_files, store, drafts, None, rows=[{"source": b"one\ntwo\n", "target": "parts/p"}])
+    run(file_tasks.assemble_csv_drafts, drafts, f"{store}/parts", b"h\n", rows=PIECES)
+    run(file_tasks.publish_drafts, store, drafts, rows=[FILE])
 
-    assert (tmp_path / "my store/x/d").read_bytes() == b"h\none\ntwo\n"
+    assert (tmp_path / "my store/x/chat.csv").read_bytes() == b"h\none\ntwo\n"
     assert run(file_tasks.list_children, store, False, rows=[{"path": "parts"}]) == [{"path": "parts/p"}]
     assert len(run(file_tasks.list_children, store, True, rows=[{"path": ""}])) == 2

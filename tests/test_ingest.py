@@ -138,6 +138,22 @@ def test_channels_resume_at_their_newest_post_unless_redownloaded(spark, archive
     assert_rows(archive.read(CHATS), [(1, "News", "news")])
 
 
+def test_a_request_stays_until_its_file_is_staged_or_uploaded(spark, archive, tmp_path):
+    dumps = {CHANNEL_POSTS: [post(n, n, PHOTO) for n in (1, 2, 3)], CHAT_PROFILES: [(1, NOON, 1, "channel", "News", "news")]}
+    watch_list, staging = frame(spark, WATCH_LIST, [("news",)]), FileStore(spark, tmp_path / "staging")
+
+    def requested_after(run: str, tables: dict) -> list[tuple]:
+        imports.import_channels(archive, write_folder(tmp_path / run, tables), watch_list, staging)
+        return rows_of(archive.read(imports.DOWNLOAD_REQUESTS).select("id"))
+
+    assert requested_after("first", dumps) == [(1,), (2,), (3,)]
+    write_files(tmp_path / "staging", {"1/1.jpeg": b""})
+    archive.commit(revise={MESSAGES: frame(spark, MESSAGES, [message(2, content_type="photo", uploaded="link")])})
+    assert requested_after("quiet", dumps | {CHANNEL_POSTS: []}) == [(3,)]
+    write_files(tmp_path / "staging", {"1/3.jpeg": b""})
+    assert requested_after("replayed", dumps) == []
+
+
 def test_activity_counts_take_in_each_batch_once(spark, archive):
     archive.commit(append={MESSAGES: frame(spark, MESSAGES, [message(1)])})
     refresh_activity_counts(archive)

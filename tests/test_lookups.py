@@ -3,6 +3,7 @@
 import pytest
 
 from chatlens.operators import lookups
+from chatlens.sources import key_filter
 from tests.comparison import assert_rows, rows_of
 
 KEY = ["chat_id", "id"]
@@ -20,19 +21,16 @@ def batch(stored):
     return known.union(known).union(known.selectExpr("chat_id + 1", "id", "value"))
 
 
-@pytest.mark.parametrize(
-    ("max_keys", "max_words"), [(10_000, 1000), (0, 1000), (0, 50), (0, 0)], ids=["keys", "filter", "crowded", "join"]
-)
-def test_every_batch_size_finds_exactly_the_stored_rows(stored, batch, monkeypatch, max_keys, max_words):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", max_keys)
-    monkeypatch.setattr(lookups, "MAX_FILTER_WORDS", max_words)
-    assert_rows(lookups.rows_with_keys(stored, batch, KEY), rows_of(stored.where("value LIKE '%77'")))
+@pytest.mark.parametrize("max_keys", [10_000, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("max_ranges", [64, 1], ids=["ranges per chat", "one range"])
+def test_every_batch_size_finds_exactly_the_stored_rows(stored, batch, monkeypatch, max_keys, max_ranges):
+    monkeypatch.setattr(key_filter, "MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr(key_filter, "MAX_PUSHED_RANGES", max_ranges)
+    assert_rows(key_filter.KeyFilter(batch, KEY)(stored), rows_of(stored.where("value LIKE '%77'")))
 
 
-def test_the_filter_keeps_nearly_all_other_rows_out_of_the_shuffle(stored):
-    keys = stored.where("value LIKE '%77'").select(*KEY)
-    passing = lookups._passing_bloom_filter(stored, keys, keys.count() // lookups.KEYS_PER_WORD)
-    assert passing.count() - keys.count() < 0.01 * stored.count()
+def test_an_empty_batch_finds_nothing(stored, batch):
+    assert key_filter.KeyFilter(batch.limit(0), KEY)(stored).isEmpty()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

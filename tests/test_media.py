@@ -65,6 +65,17 @@ def test_an_upload_releases_files_only_after_their_links_are_stored(spark, archi
     assert_rows(retried.where("status = 'uploaded'").select("id"), [(4,)])
 
 
+def test_a_file_is_released_only_if_its_link_leads_to_an_object_in_the_store(spark, archive, tmp_path):
+    links = {"kept": PREFIX + "1/0", "dead": PREFIX + "1/1", "old": "https://old.example/d/a/view", "foreign": "x:1/0"}
+    messages = [photo(n, name, uploaded=link) for n, (name, link) in enumerate(links.items())]
+    messages += [photo(8, "shared", uploaded=links["kept"]), photo(9, "shared", uploaded="")]
+    archive.commit(append={MESSAGES: frame(spark, MESSAGES, messages), CHATS: frame(spark, CHATS, [(1,)])})
+    staging = write_files(tmp_path / "staging", {f"1/{name}": b"x" for name in [*links, "shared"]})
+    store, released = write_files(tmp_path / "store", {"1/0": b"x"}), []
+    media.upload_media(archive, FileStore(spark, staging), FileStore(spark, store), PREFIX, released.append)
+    assert_rows(*released, [("1", "kept", 1)])
+
+
 def test_a_large_upload_that_is_stopped_goes_on_with_the_rest(spark, archive, tmp_path):
     messages = [photo(n, f"{n}.png") for n in range(30)]
     archive.commit(append={MESSAGES: frame(spark, MESSAGES, messages), CHATS: frame(spark, CHATS, [(1,)])})

@@ -1,13 +1,17 @@
 """What keeps queries cheap on a large archive: few scans, few columns, pushed filters and no forced broadcasts."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from chatlens.operators import merge
+from chatlens import Archive
+from chatlens.jobs import updates
+from chatlens.operators import feeds, media, merge
 from chatlens.plans import catalog
 from chatlens.plans.data_folder import Sandbox, read_accepted, read_history
-from chatlens.schemas import CHANNEL_POSTS, MESSAGES
+from chatlens.schemas import CHANNEL_POSTS, COPY_RECEIPTS, GROUP_HISTORY, MESSAGES
+from tests.builders import NOON, frame, group_records, payload, post
 
 PLANS = catalog()
 ANALYTIC = [
@@ -92,3 +96,63 @@ def test_revisions_cost_nothing_to_queries_that_do_not_need_them(spark, data_dir
     archive.commit(revise={MESSAGES: archive.read(MESSAGES).where("uploaded IS NOT NULL")})
     assert "Join" not in explain(archive.read(MESSAGES).groupBy("chat_id").max("id"))
     assert "Join" in explain(archive.read(MESSAGES).select("uploaded"))
+
+
+@pytest.mark.parametrize("name", ["starter_responder", "opening_pairs", "approx_text_length_quartiles"])
+def test_messages_are_reduced_before_they_are_joined_to_their_labels(large, data_dir, explain, name):
+    plan = explain(PLANS[name].run(large, data_dir))
+    above_the_scan = re.findall("Join|Exchange|WindowGroupLimit|HashAggregate", plan[: plan.index("messages.parquet")])
+    assert above_the_scan.count("Join") == 2 and above_the_scan[-1] in ("WindowGroupLimit", "HashAggregate")
+
+
+@pytest.fixture(scope="module")
+def revised(large, tmp_path_factory) -> Archive:
+    """200,000 messages of 100 chats, loaded in time order into several files. Half got their link later."""
+    archive = Archive(large, tmp_path_factory.mktemp("revised"))
+    messages = large.range(200_000).selectExpr(
+        "id", "timestamp_seconds(id) AS send_date", "id % 100 AS chat_id", "1 AS sender_user_id", "'' AS message_text",
+        "IF(id % 1000 < 2, 'photo', 'web') AS content_type", "'a' AS metadata", "IF(id % 1000 = 3, 'old', NULL) AS uploaded",
+    )
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    archive.commit(append={MESSAGES: messages})
+    archive.commit(revise={MESSAGES: messages.where("id % 2 = 0").selectExpr("* EXCEPT (uploaded)", "'new' AS uploaded")})
+    large.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    return archive
+
+
+def rows_moved(result) -> Counter:
+    """Run a query and add up how many rows it ``scanned`` and ``shuffled``."""
+    result.collect()
+    totals, nodes = Counter(), [result._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            totals["shuffled"] += node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName().startswith("Scan parquet"):
+            totals["scanned"] += node.metrics().apply("numOutputRows").value()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return totals
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        (updates.merge_channel_posts, CHANNEL_POSTS, [post(1, 4242, chat=42)]),
+        (updates.append_group_messages, GROUP_HISTORY, group_records(payload(4242, chat=42))),
+        (updates.apply_receipts, COPY_RECEIPTS, [(1, NOON, 42, 4242, "new")]),
+    ],
+)
+def test_a_batch_of_one_reads_little_of_a_revised_archive_and_shuffles_only_its_key(revised, monkeypatch, job, table, rows):
+    lookups, lookup = [], revised.lookup
+    monkeypatch.setattr(revised, "lookup", lambda *arguments: lookups.append(lookup(*arguments)) or lookups[-1])
+    batch = frame(revised.spark, table, rows)
+    job(revised, batch if table is COPY_RECEIPTS else feeds.check(batch, table))
+    moved = rows_moved(*lookups)
+    assert 0 < moved["shuffled"] <= 2 and 0 < moved["scanned"] < 40_000
+
+
+@pytest.mark.parametrize(("condition", "matching"), [(media.AWAITS_UPLOAD, 400), ("contains(uploaded, 'old')", 200)])
+def test_upload_and_migration_plans_shuffle_only_the_stored_rows_that_match(revised, condition, matching):
+    revisions_twice = 2 * 100_000
+    assert 0 < rows_moved(revised.state_where(MESSAGES, condition))["shuffled"] <= matching + revisions_twice
