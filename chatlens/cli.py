@@ -2,20 +2,29 @@
 
 import argparse
 import inspect
+import json
 import secrets
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatlens.functions.text import KEYWORD_STEMS
 from chatlens.jobs import imports, media, scheduled, updates
 from chatlens.jobs.activity_counts import ACTIVITY_COUNTS, refresh_activity_counts
 from chatlens.jobs.aliases import AliasVault
+from chatlens.jobs.analyses import analyses
+from chatlens.jobs.audits import AUDITS, Deployment, audit_archive
+from chatlens.jobs.database_sync import sync_database
 from chatlens.jobs.export import export_chats
 from chatlens.jobs.load import REJECTED_ROWS, describe_tables, load_tables
 from chatlens.jobs.report import write_report
-from chatlens.operators import coverage, lengths, shares
+from chatlens.jobs.topics import follow_topics
+from chatlens.models.unanswered import HELD_OUT_FROM
+from chatlens.operators import feeds, shares
+from chatlens.operators.edits import edit_history
 from chatlens.operators.history import History
 from chatlens.operators.ranking import in_reading_order
 from chatlens.plans import catalog
@@ -35,7 +44,8 @@ from chatlens.schemas import (
 from chatlens.session import build_session
 from chatlens.sources.archive import Archive
 from chatlens.sources.database import Database
-from chatlens.sources.dumps import stream_landed
+from chatlens.sources.dumps import read_dump, stream_landed
+from chatlens.sources.editions import superseded_editions
 from chatlens.sources.file_store import FileStore
 from chatlens.sources.tables import read_table
 from chatlens.streaming import ingest, monitors
@@ -60,29 +70,6 @@ STORED_TABLES = {
     )
 }
 
-ANALYSES = {
-    "chat_share": shares.chat_share,
-    "user_share": shares.user_share,
-    "weekday_share": shares.weekday_share,
-    "user_weekday_share": shares.user_weekday_share,
-    "user_weekday_ranked": shares.user_weekday_ranked,
-    "month_share": shares.month_share,
-    "year_month_share": shares.year_month_share,
-    "user_month_ranked": shares.user_month_ranked,
-    "content_type_share": shares.content_type_share,
-    "user_content_type_ranked": shares.user_content_type_ranked,
-    "keyword_month_share": shares.keyword_month_share,
-    "text_lengths": lengths.text_lengths,
-    "avg_text_length": lengths.mean_length_ranking,
-    "message_hours": shares.message_hours,
-}
-
-AUDITS = {
-    "chat_coverage": coverage.chat_coverage,
-    "late_start_chats": coverage.late_start_chats,
-    "pending_media_count": coverage.pending_media_count,
-}
-
 
 def queries() -> None:
     """List the named queries and what each returns."""
@@ -101,18 +88,50 @@ def analyze(
     name: str,
     title: str | None = None,
     time_zone: str = "UTC",
+    stems: Sequence[str] = KEYWORD_STEMS,
+    held_out_from: str = HELD_OUT_FROM.isoformat(),
+    model_dir: str | None = None,
     output: str | None = None,
 ) -> None:
-    """Run an activity analysis on an archive, for one chat title or for all, and sort the result."""
+    """Run any analysis on an archive, for one chat title or for all, and sort the result."""
+    analysis = _choose(analyses(stems, date.fromisoformat(held_out_from), model_dir), name)
     history = History.of(*map(Archive(spark, archive).read, ARCHIVE_TABLES), time_zone=time_zone)
-    result = _choose(ANALYSES, name)(history if title is None else history.titled(title))
+    result = analysis(history if title is None else history.titled(title))
     _deliver(result.orderBy("place", "chat_title") if name == "chat_share" else in_reading_order(result), output)
 
 
-def audit(spark: SparkSession, archive: str, name: str = "chat_coverage", output: str | None = None) -> None:
-    """Check how complete an archive is."""
-    opened = Archive(spark, archive)
-    _deliver(_choose(AUDITS, name)(opened.read(MESSAGES), opened.read(CHATS)), output)
+def topics(spark: SparkSession, archive: str, output: str, topic: Sequence[str]) -> None:
+    """Write the mentions and the monthly spread of any number of topics, each given as name=stem,stem."""
+    named = {name: stems.split(",") for name, _, stems in (entry.partition("=") for entry in topic)}
+    if any("" in stems for stems in named.values()):
+        raise SystemExit("give each topic as name=stem,stem")
+    _deliver(follow_topics(Archive(spark, archive), output, named).orderBy("topic", "month"))
+
+
+def edits(spark: SparkSession, archive: str, dumps: str, output: str | None = None) -> None:
+    """List every wording of the messages whose text differs between the archive and the dumps, or within them."""
+    fetched = (feeds.accepted(feeds.check(read_dump(spark, dumps, feed), feed)) for feed in (GROUP_HISTORY, CHANNEL_POSTS))
+    _deliver(edit_history(Archive(spark, archive).read(MESSAGES), *fetched), output)
+
+
+def audit(
+    spark: SparkSession,
+    archive: str,
+    name: str = "chat_coverage",
+    staging: FileStore | None = None,
+    store: FileStore | None = None,
+    link_prefix: str | None = None,
+    link_pattern: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Check an archive and its stores. The audit named all writes gaps, links and staged files, and sums up each chat."""
+    site = Deployment(Archive(spark, archive), staging, store, link_prefix, link_pattern)
+    if name != "all":
+        _deliver(_choose(AUDITS, name)(site), output)
+    elif output:
+        _deliver(audit_archive(site, output))
+    else:
+        raise SystemExit("pass --output, a new folder for the findings")
 
 
 def sql(spark: SparkSession, archive: str, statement: str, title: str | None = None, output: str | None = None) -> None:
@@ -129,14 +148,22 @@ def show(spark: SparkSession, archive: str, table: str, output: str | None = Non
     _deliver(Archive(spark, archive).read(_choose(STORED_TABLES, table)), output)
 
 
-def load(spark: SparkSession, archive: str, source: str, mode: str = "create") -> None:
+def load(spark: SparkSession, archive: str, source: str, mode: str = "create", jdbc_options: str | None = None) -> None:
     """Load messages, chats and users from a data folder or a JDBC URL. Modes: create, reset, append."""
-    read = partial(Database(source).read, spark) if source.startswith("jdbc:") else partial(read_table, spark, source)
+    from_database = partial(_database(source, jdbc_options).read, spark)
+    read = from_database if source.startswith("jdbc:") else partial(read_table, spark, source)
     opened = Archive(spark, archive)
     load_tables(opened, {table: read(table) for table in ARCHIVE_TABLES}, mode)
     _deliver(describe_tables(opened))
 
 
+def write_database(
+    spark: SparkSession, archive: str, url: str, dumps: str | None = None, jdbc_options: str | None = None
+) -> None:
+    """Bring a relational database up to the archive, and merge the dumped channel posts into it."""
+    sync_database(Archive(spark, archive), _database(url, jdbc_options), dumps)
+
+
 def validate(spark: SparkSession, archive: str, dumps: str) -> None:
     """Quarantine the bad records of all four feeds without importing anything."""
     opened = Archive(spark, archive)
@@ -152,43 +179,45 @@ def import_groups(spark: SparkSession, archive: str, dumps: str, watch_list: str
 
 
 def import_channels(
-    spark: SparkSession, archive: str, dumps: str, watch_list: str, staging: str, redownload: bool = False
+    spark: SparkSession, archive: str, dumps: str, watch_list: str, staging: FileStore, redownload: bool = False
 ) -> None:
     """Merge the watched channels' new posts and list the media to download."""
     watched = _read_list(spark, watch_list, WATCH_LIST)
-    run = imports.import_channels(Archive(spark, archive), dumps, watched, FileStore(spark, staging), redownload)
+    run = imports.import_channels(Archive(spark, archive), dumps, watched, staging, redownload)
     _deliver(run.merged.groupBy("action").count())
 
 
 def upload_media(
-    spark: SparkSession, archive: str, staging: str, store: str, link_prefix: str, release_list: str | None = None
+    spark: SparkSession,
+    archive: str,
+    staging: FileStore,
+    store: FileStore,
+    link_prefix: str,
+    release_list: str | None = None,
 ) -> None:
     """Upload pending media. The staged files that may then be deleted are added to the release list."""
-    stores = FileStore(spark, staging), FileStore(spark, store)
-    outcome = media.upload_media(Archive(spark, archive), *stores, link_prefix, _list_writer(release_list))
+    outcome = media.upload_media(Archive(spark, archive), staging, store, link_prefix, _list_writer(release_list))
     _deliver(outcome.groupBy("status").count())
 
 
 def migrate_media(
-    spark: SparkSession, archive: str, legacy_store: str, store: str, link_pattern: str, link_prefix: str
+    spark: SparkSession, archive: str, legacy_store: str, store: FileStore, link_pattern: str, link_prefix: str
 ) -> None:
     """Move media from the old store, given as a Parquet table, to the object store."""
     legacy_files = spark.read.schema(LEGACY_FILES.ddl).parquet(legacy_store)
-    outcome = media.migrate_media(
-        Archive(spark, archive), legacy_files, FileStore(spark, store), link_pattern, link_prefix
-    )
+    outcome = media.migrate_media(Archive(spark, archive), legacy_files, store, link_pattern, link_prefix)
     _deliver(outcome.groupBy("status").count())
 
 
-def mirror_legacy(spark: SparkSession, legacy_store: str, staging: str) -> None:
+def mirror_legacy(spark: SparkSession, legacy_store: str, staging: FileStore) -> None:
     """Fetch the old store's files that staging lacks or holds in another size."""
     legacy_files = spark.read.schema(LEGACY_FILES.ddl).parquet(legacy_store)
-    _deliver(media.mirror_legacy_folders(legacy_files, FileStore(spark, staging)).groupBy("action").count())
+    _deliver(media.mirror_legacy_folders(legacy_files, staging).groupBy("action").count())
 
 
-def mirror(spark: SparkSession, source: str, target: str) -> None:
+def mirror(spark: SparkSession, source: FileStore, target: FileStore) -> None:
     """Copy the files of one folder tree that another lacks or holds in another size, and show the failures."""
-    _deliver(media.mirror_files(FileStore(spark, source), FileStore(spark, target)).where("error IS NOT NULL"))
+    _deliver(media.mirror_files(source, target).where("error IS NOT NULL"))
 
 
 def apply_receipts(spark: SparkSession, archive: str, receipts: str) -> None:
@@ -198,9 +227,9 @@ def apply_receipts(spark: SparkSession, archive: str, receipts: str) -> None:
     _deliver(opened.read(updates.RECEIPT_PROBLEMS))
 
 
-def export(spark: SparkSession, archive: str, export_dir: str, store: str) -> None:
+def export(spark: SparkSession, archive: str, export_dir: str, store: FileStore) -> None:
     """Publish one time-ordered CSV file per chat."""
-    export_chats(Archive(spark, archive), export_dir, FileStore(spark, store))
+    export_chats(Archive(spark, archive), export_dir, store)
 
 
 def refresh(
@@ -208,8 +237,8 @@ def refresh(
     archive: str,
     dumps: str,
     watch_list: str,
-    staging: str,
-    store: str,
+    staging: FileStore,
+    store: FileStore,
     link_prefix: str,
     export_dir: str,
     redownload: bool = True,
@@ -217,10 +246,9 @@ def refresh(
 ) -> None:
     """The scheduled channel run: import-channels, upload-media and export."""
     watched = _read_list(spark, watch_list, WATCH_LIST)
-    stores = FileStore(spark, staging), FileStore(spark, store)
     release = _list_writer(release_list)
     scheduled.refresh_channels(
-        Archive(spark, archive), dumps, watched, *stores, link_prefix, export_dir, redownload, release
+        Archive(spark, archive), dumps, watched, staging, store, link_prefix, export_dir, redownload, release
     )
 
 
@@ -265,9 +293,9 @@ def compact(spark: SparkSession, archive: str, table: str = MESSAGES.name) -> No
     Archive(spark, archive).compact(_choose(STORED_TABLES, table))
 
 
-def obsolete(spark: SparkSession, archive: str) -> None:
-    """Print the archive's folders that no current table uses. Delete them once no job is still reading them."""
-    for folder in Archive(spark, archive).obsolete_folders():
+def obsolete(spark: SparkSession, archive: str, store: FileStore | None = None) -> None:
+    """Print the archive's unused folders and the store's superseded exports. Delete them once nobody reads them."""
+    for folder in Archive(spark, archive).obsolete_folders() + (superseded_editions(store) if store else []):
         print(folder)
 
 
@@ -280,6 +308,7 @@ def stream(
     file_format: str = "json",
     every: str | None = None,
     delay_hours: int = 72,
+    stems: Sequence[str] = KEYWORD_STEMS,
 ) -> None:
     """Follow a landing folder. Jobs: channel-posts, group-history, sizes, mentions, coverage, openings."""
     chats = Archive(spark, archive).read(CHATS)
@@ -288,7 +317,7 @@ def stream(
         "channel-posts": (CHANNEL_POSTS, ingest.ingest_channel_posts),
         "group-history": (GROUP_HISTORY, ingest.ingest_group_history),
         "sizes": (GROUP_HISTORY, partial(monitors.follow_conversation_sizes, allowed_delay=delay)),
-        "mentions": (CHANNEL_POSTS, monitors.follow_mentions),
+        "mentions": (CHANNEL_POSTS, partial(monitors.follow_mentions, stems=stems)),
         "coverage": (MESSAGES, partial(monitors.follow_coverage, chats=chats)),
         "openings": (MESSAGES, monitors.follow_openings),
     }
@@ -300,10 +329,13 @@ COMMANDS = (
     queries,
     query,
     analyze,
+    topics,
+    edits,
     audit,
     sql,
     show,
     load,
+    write_database,
     validate,
     import_groups,
     import_channels,
@@ -333,10 +365,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for parameter in inspect.signature(command).parameters.values():
             if parameter.name != "spark":
                 options.add_argument(f"--{_dashed(parameter.name)}", **_option_settings(parameter))
+        for store in _store_options(command):
+            options.add_argument(f"--{store}-inventory", help="a Parquet listing (folder, name, size) to use for it")
+            options.add_argument(f"--{store}-drafts", help="where its unfinished files go; by default beside it")
     arguments = vars(parser.parse_args(argv))
     command, master = arguments.pop("command"), arguments.pop("master")
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = spark or build_session(master)
+    for store in _store_options(command):
+        inventory, drafts = arguments.pop(f"{store}_inventory"), arguments.pop(f"{store}_drafts")
+        if arguments[store]:
+            listing = arguments["spark"].read.parquet(inventory) if inventory else None
+            arguments[store] = FileStore(arguments["spark"], arguments[store], listing, drafts)
     command(**arguments)
 
 
@@ -344,15 +384,25 @@ def _dashed(name: str) -> str:
     return name.replace("_", "-")
 
 
+def _store_options(command: Callable) -> list[str]:
+    return [name for name, kind in inspect.get_annotations(command).items() if kind in (FileStore, FileStore | None)]
+
+
 def _option_settings(parameter: inspect.Parameter) -> dict:
+    several = {"nargs": "+"} if parameter.annotation == Sequence[str] else {}
     if parameter.default is inspect.Parameter.empty:
-        return {"required": True}
+        return {"required": True, **several}
     if parameter.default is None:
         return {}
     optional = {"default": parameter.default, "help": "default: %(default)s"}
     if parameter.annotation is bool:
         return {**optional, "action": argparse.BooleanOptionalAction}
-    return {**optional, "type": parameter.annotation}
+    return optional | (several or {"type": parameter.annotation})
+
+
+def _database(url: str, options_file: str | None) -> Database:
+    """Options such as the password come from a JSON file, so that they do not show in the list of processes."""
+    return Database(url, json.loads(Path(options_file).read_text()) if options_file else {})
 
 
 def _choose(choices: dict, name: str):

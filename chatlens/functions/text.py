@@ -25,6 +25,18 @@ def mentions_any(text: Column | str, stems: Iterable[str] = KEYWORD_STEMS) -> Co
     return reduce(or_, (F.contains(text, F.lit(stem)) for stem in stems), F.lit(False))
 
 
+def distinct_terms(text: Column | str) -> Column:
+    """The text's runs of letters and marks in lower case, each once."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0), F.lower))
+
+
+def linked_hosts(text: Column | str) -> Column:
+    """The hosts of the text's web links, each once: in lower case, without final dots or a leading ``www.``."""
+    hosts = F.regexp_extract_all(text, F.lit(r"(?i:https?)://([\p{L}0-9.-]*)"), 1)
+    plain = F.transform(hosts, lambda host: F.regexp_replace(F.rtrim(F.lower(host), F.lit(".")), r"^www\.", ""))
+    return F.array_remove(F.array_distinct(plain), "")
+
+
 def text_message_length(content_type: Column | str, text: Column | str) -> Column:
     """The length of a text message in code points. Null for other messages, whose text is only a caption."""
     return F.when(F.equal_null(content_type, F.lit(TEXT_MESSAGE)), F.length(text))

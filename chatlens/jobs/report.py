@@ -17,6 +17,7 @@ from chatlens.schemas import ARCHIVE_TABLES
 from chatlens.session import concurrently
 from chatlens.sources.archive import Archive
 from chatlens.sources.folders import SharedFolder
+from chatlens.sources.tables import write_result
 
 Tables = dict[str, DataFrame]
 
@@ -96,9 +97,7 @@ def write_report(
 
 def _write_tables(spark: SparkSession, folder: str, builders: Mapping[str, Callable[[], DataFrame]]) -> Tables:
     def write(name: str) -> DataFrame:
-        rows = builders[name]()
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        return write_result(builders[name](), f"{folder}/{name}")
 
     return dict(zip(builders, concurrently(spark, [partial(write, name) for name in builders])))
 

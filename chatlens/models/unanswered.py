@@ -28,6 +28,9 @@ _TRACK_RECORDS = {"chat_silence": "chat_id", "starter_silence": "chat_id, starte
 
 FEATURES = (*_OPENER_FEATURES, *_TRACK_RECORDS)
 
+# Unless told otherwise, conversations from this day on are predicted and not learnt from.
+HELD_OUT_FROM = date(2022, 12, 1)
+
 
 def conversation_features(history: History) -> DataFrame:
     """Per ``chat_id`` and ``day``: ``starter_id``, the outcome ``unanswered``, and what was known at the opening.

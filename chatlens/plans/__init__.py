@@ -11,7 +11,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.plans import activity, conversations, coverage, ingest, insights, media, pseudonyms, report, streams
+from chatlens.plans import (
+    activity,
+    content,
+    conversations,
+    coverage,
+    ingest,
+    insights,
+    media,
+    pseudonyms,
+    report,
+    streams,
+    upkeep,
+)
+
+_MODULES = activity, content, report, conversations, pseudonyms, coverage, ingest, media, upkeep, streams, insights
 
 
 class Plan(NamedTuple):
@@ -25,7 +39,7 @@ def catalog() -> dict[str, Plan]:
     """Every plan by name."""
     return {
         name: Plan(function, getattr(module, f"{name.upper()}_SQL", None))
-        for module in (activity, report, conversations, pseudonyms, coverage, ingest, media, streams, insights)
+        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

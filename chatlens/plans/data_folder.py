@@ -112,13 +112,17 @@ class Sandbox:
         write_json_lines(self.table(feed), json_lines_path(self.scratch.path("dumps"), feed))
         return self.scratch.path("dumps")
 
-    def embedded_database(self) -> Database:
-        """The three tables in Apache Derby, inside Spark's own process. No server is started."""
+    def empty_database(self) -> Database:
+        """A new database of Apache Derby, inside Spark's own process. No server is started."""
         if not is_local(self.spark):
             raise RuntimeError("executors in other processes cannot see an embedded database; pass a Database")
         folder = self.scratch.path("database").removeprefix("file:")
         self.spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
-        database = Database(f"jdbc:derby:{folder};create=true")
+        return Database(f"jdbc:derby:{folder};create=true")
+
+    def embedded_database(self) -> Database:
+        """The three tables in an ``empty_database``."""
+        database = self.empty_database()
         first, *others = [partial(database.write, table, self.table(table)) for table in reversed(ARCHIVE_TABLES)]
         # The first connection creates the database, which Derby does not allow two to do at once.
         first()

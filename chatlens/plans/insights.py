@@ -1,21 +1,17 @@
 """Questions beyond counting: networks of chats and authors, estimates, and small models."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.models.forecast import backtest_weekly_volume
 from chatlens.models.rhythm import cluster_rhythms, hourly_profiles
-from chatlens.models.unanswered import predict_unanswered
-from chatlens.operators import coverage, lengths, network
+from chatlens.models.unanswered import HELD_OUT_FROM, predict_unanswered
+from chatlens.operators import coverage, lengths, network, retention
 from chatlens.plans.data_folder import read_history
-from chatlens.plans.shared_sql import LABELLED
+from chatlens.plans.shared_sql import LABELLED, MONTH, STORED, percent
 from chatlens.schemas import CHATS, MESSAGES
 from chatlens.sources.scratch import Scratch
 from chatlens.sources.tables import read_table, read_tables
 
-HELD_OUT_FROM = date(2022, 12, 1)
-
 _MEMBERS = """
 members AS (
     SELECT DISTINCT chat_id, sender_user_id FROM messages
@@ -68,6 +64,25 @@ def chat_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.chat_communities(read_history(spark, data_dir))
 
 
+AUTHOR_RETENTION_SQL = f"""
+WITH {STORED},
+written AS (
+    SELECT DISTINCT chat_id, sender_user_id, {MONTH} FROM stored
+    WHERE chat_id IN (SELECT id FROM chats) AND sender_user_id IN (SELECT id FROM users)),
+careers AS (
+    SELECT chat_id, min(month) AS cohort, max(month) AS last_month, list(month) AS months
+    FROM written GROUP BY chat_id, sender_user_id)
+SELECT chat_id, cohort, month, count(*) AS cohort_size, count(*) FILTER (list_contains(months, month)) AS writing_count,
+       count(*) FILTER (last_month >= month) AS remaining_count, {percent('writing_count', 'cohort_size')} AS prop
+FROM careers JOIN (SELECT DISTINCT chat_id, month FROM written) USING (chat_id)
+WHERE month >= cohort GROUP BY chat_id, cohort, month"""
+
+
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each chat keeps its authors, grouped by the month in which they first wrote."""
+    return retention.author_retention(read_history(spark, data_dir))
+
+
 def starter_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chat's authors scored by who answers when they open the day."""
     return network.starter_influence(read_history(spark, data_dir))

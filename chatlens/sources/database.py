@@ -1,12 +1,16 @@
 """An archive kept in a relational database, reached over JDBC."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.schemas import MESSAGES, Table
 
+_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,6 +38,49 @@ class Database:
         writer = rows.select(*table.columns).write.format("jdbc").mode(mode)
         writer.options(**{"url": self.url, **options, **self.properties}).save()
 
+    def create(self, spark: SparkSession, table: Table) -> None:
+        """Create a table with its key and required columns, unless it exists. The dialect chooses the types."""
+        with self._connection(spark, table) as (connection, options, dialect):
+            tools = getattr(spark._jvm, f"{_JDBC}.JdbcUtils")
+            if tools.tableExists(connection, options):
+                return
+            columns = [
+                f"{dialect.quoteIdentifier(column.name())} {tools.getJdbcType(column.dataType(), dialect).databaseTypeDefinition()}"
+                + " NOT NULL" * (column.name() in table.key + table.required)
+                for column in getattr(spark._jvm, "org.apache.spark.sql.types.StructType").fromDDL(table.ddl).fields()
+            ]
+            key = ", ".join(map(dialect.quoteIdentifier, table.key))
+            connection.createStatement().execute(f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))")
+
+    def update(self, table: Table, rows: DataFrame) -> None:
+        """Set the given columns of the rows with these keys, all or none.
+
+        Spark can only insert, so executors fill a table of changes and the database merges that in one statement.
+        """
+        if rows.isEmpty():
+            return
+        columns = {name: table.columns[name] for name in rows.columns}
+        changes = replace(table, name=f"{table.name}_changes_{uuid.uuid4().hex[:8]}", columns=columns)
+        self.create(rows.sparkSession, changes)
+        with self._connection(rows.sparkSession, table) as (connection, _, dialect):
+            pairs = {name: "{0} = c.{0}".format(dialect.quoteIdentifier(name)) for name in columns}
+            same_key = " AND ".join(f"t.{pairs.pop(name)}" for name in table.key)
+            merge = f"MERGE INTO {table.name} t USING {changes.name} c ON ({same_key})"
+            try:
+                self.write(changes, rows)
+                connection.createStatement().execute(f"{merge} WHEN MATCHED THEN UPDATE SET {', '.join(pairs.values())}")
+            finally:
+                connection.createStatement().execute(f"DROP TABLE {changes.name}")
+
+    @contextmanager
+    def _connection(self, spark: SparkSession, table: Table) -> Iterator[tuple]:
+        """A connection opened the way Spark opens its own, with the options and the dialect that go with it."""
+        settings = spark._jvm.PythonUtils.toScalaMap({"url": self.url, **self.properties, "dbtable": table.name})
+        options = getattr(spark._jvm, f"{_JDBC}.JdbcOptionsInWrite")(settings)
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            yield connection, options, dialect
+
     def _load(self, spark: SparkSession, **options) -> DataFrame:
         options = {"url": self.url, "fetchsize": self.rows_per_trip, **self.properties, **options}
         return spark.read.format("jdbc").options(**options).load()

@@ -2,13 +2,17 @@
 
 import shlex
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from chatlens.cli import COMMANDS, main
+from chatlens.jobs.analyses import analyses
+from chatlens.jobs.audits import AUDITS
+from chatlens.plans import catalog
 from chatlens.schemas import CHATS, MESSAGES, USERS
 from chatlens.sources.tables import table_path
-from tests.builders import files_under, message, write_files, write_folder
+from tests.builders import current_export, files_under, message, text_message, write_files, write_folder
 
 
 @pytest.fixture
@@ -27,7 +31,8 @@ def test_load_upload_export_and_show(run, tmp_path):
     run("export --archive @archive --export-dir @work --store @store")
     run("show --archive @archive --table messages --output @copy")
 
-    assert sorted(files_under(tmp_path / "store")) == ["1/1.png", "exports/news.1.csv"]
+    assert list(files_under(tmp_path / "store/1")) == ["1.png"]
+    assert list(current_export(tmp_path / "store")) == ["news.1.csv"]
     assert pq.read_table(tmp_path / "free")["name"].to_pylist() == ["a.png"]
     assert pq.read_table(tmp_path / "copy")["uploaded"].to_pylist() == ["s:1/1.png"]
 
@@ -48,6 +53,30 @@ def test_an_archive_can_be_analysed_audited_and_queried(run, archive, tmp_path):
     assert pq.read_table(tmp_path / "answer")["uid"].to_pylist() == [1]
 
 
+def test_stems_topics_and_inventories_can_be_chosen(run, archive, tmp_path):
+    messages = [text_message(1, "a cat"), text_message(2, "dogs"), text_message(3, "вирус"), message(4, uploaded="s:1/4")]
+    tables = {MESSAGES: messages, CHATS: [(1, "Pets")], USERS: []}
+    data_dir = write_folder(tmp_path / "data", tables)
+    archive.attach({table: table_path(data_dir, table) for table in tables})
+    pq.write_table(pa.table({"folder": ["1"], "name": ["4"], "size": [7]}), tmp_path / "objects")
+
+    run("analyze --archive @archive --name keyword_filter --stems cat dog --output @found")
+    run("topics --archive @archive --topic pets=cat,dog fish=carp --output @topics")
+    store = "--store @nowhere --store-inventory @objects --link-prefix s: --link-pattern old:"
+    run(f"audit --archive @archive --name media_link_audit {store} --output @links")
+
+    assert pq.read_table(tmp_path / "found")["id"].to_pylist() == [1, 2]
+    assert sorted(pq.read_table(tmp_path / "topics/monthly")["mention_count"].to_pylist()) == [0, 2]
+    assert pq.read_table(tmp_path / "links")["status"].to_pylist() == ["ok"]
+
+
+def test_every_analytic_query_is_offered_for_a_live_archive():
+    modules = "activity", "report", "conversations", "coverage", "insights"
+    analytic = {name for name, plan in catalog().items() if plan.run.__module__.endswith(modules)}
+    with_own_command = {"busiest_chat_report", "database_scan", "user_count_view"}
+    assert analytic - {*analyses(), *AUDITS} == with_own_command
+
+
 def test_a_query_is_shown(run, data_root, capsys):
     run(f"query --name pending_media_count --data {data_root}/sf0.001")
     assert "pending_count" in capsys.readouterr().out

@@ -1,15 +1,21 @@
-"""Reading an archive over JDBC, from a database embedded in Spark's own process."""
+"""Reading and writing an archive over JDBC, with a database embedded in Spark's own process."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
+from chatlens.cli import main
+from chatlens.jobs.database_sync import sync_database
+from chatlens.jobs.load import REJECTED_ROWS
 from chatlens.plans.data_folder import Sandbox
 from chatlens.plans.report import DATABASE_SCAN_SQL, database_scan
-from chatlens.schemas import ARCHIVE_TABLES, MESSAGES
+from chatlens.schemas import ARCHIVE_TABLES, CHANNEL_POSTS, CHATS, MESSAGES, QUARANTINE, USERS
 from chatlens.sources.database import Database
 from chatlens.sources.tables import read_table
+from tests.builders import PHOTO, frame, message, post, write_folder
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.faults import Stopped
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +38,32 @@ def test_a_title_pattern_reaches_the_database_as_a_filter_on_chats(spark, awkwar
     assert_matches_sql(selection, awkward_dir, f"{DATABASE_SCAN_SQL} WHERE chat_title LIKE 'Cl_b%'")
 
 
+def test_a_stopped_sync_is_finished_by_the_next_and_later_ones_write_only_changes(spark, tmp_path):
+    tables = {
+        MESSAGES: [message(1), message(2), message(3, uploaded="x" * 256)],
+        CHATS: [(1, "News")],
+        USERS: [],
+        CHANNEL_POSTS: [post(1, 2, PHOTO), post(2, 4, text=" new "), post(3, None)],
+    }
+    box = Sandbox(spark, str(write_folder(tmp_path, tables)))
+    database = box.empty_database()
+    with patch.object(Database, "update", side_effect=[None, None, None, Stopped]), pytest.raises(Stopped):
+        sync_database(box.archive, database, box.data_dir)
+    sync_database(box.archive, database, box.data_dir)
+    assert box.archive.read(REJECTED_ROWS).count() == box.archive.read(QUARANTINE).count() == 1
+
+    linked, renamed = frame(spark, MESSAGES, [message(1, uploaded="link")]), frame(spark, CHATS, [(1, "Renamed")])
+    box.archive.commit(revise={MESSAGES: linked}, upsert={CHATS: renamed})
+    with patch.object(Database, "write", autospec=True, side_effect=Database.write) as write:
+        main(["write-database", "--archive", box.archive.path, "--url", database.url, "--dumps", box.data_dir], spark)
+    assert sum(call.args[2].count() for call in write.call_args_list) == 2
+    copied = database.read(spark, MESSAGES).select("id", "message_text", "metadata", "uploaded")
+    assert_rows(copied, [(1, None, None, "link"), (2, None, "2.jpeg", None), (4, " new ", None, None)])
+    assert_rows(database.read(spark, CHATS), [(1, "Renamed", None)])
+    with pytest.raises(Exception, match="duplicate key"):
+        database.write(CHATS, renamed)
+
+
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
     assert "not-a-secret" not in repr(Database("jdbc:postgresql://db.example/chats", {"password": "not-a-secret"}))
