@@ -110,7 +110,9 @@ def topics(spark: SparkSession, archive: str, output: str, topic: Sequence[str])
 
 def edits(spark: SparkSession, archive: str, dumps: str, output: str | None = None) -> None:
     """List every wording of the messages whose text differs between the archive and the dumps, or within them."""
-    fetched = (feeds.accepted(feeds.check(read_dump(spark, dumps, feed), feed)) for feed in (GROUP_HISTORY, CHANNEL_POSTS))
+    fetched = (
+        feeds.accepted(feeds.check(read_dump(spark, dumps, feed), feed)) for feed in (GROUP_HISTORY, CHANNEL_POSTS)
+    )
     _deliver(edit_history(Archive(spark, archive).read(MESSAGES), *fetched), output)
 
 
@@ -124,7 +126,7 @@ def audit(
     link_pattern: str | None = None,
     output: str | None = None,
 ) -> None:
-    """Check an archive and its stores. The audit named all writes gaps, links and staged files, and sums up each chat."""
+    """Check an archive and its stores. The name all writes gaps, links and staged files, and sums up each chat."""
     site = Deployment(Archive(spark, archive), staging, store, link_prefix, link_pattern)
     if name != "all":
         _deliver(_choose(AUDITS, name)(site), output)

@@ -85,7 +85,8 @@ def audit_archive(site: Deployment, output_dir: str) -> DataFrame:
     archive, wanted = site.archive, ("channel_history_gaps", "media_link_audit", "staging_cleanup_plan")
     gaps, links, files = concurrently(archive.spark, [partial(write_findings, name) for name in wanted])
     history = History.of(*map(archive.read, ARCHIVE_TABLES))
-    carried = archive.state_where(MESSAGES, "uploaded IS NOT NULL").groupBy("chat_id", F.expr("uploaded AS link")).count()
+    linked = archive.state_where(MESSAGES, "uploaded IS NOT NULL")
+    carried = linked.groupBy("chat_id", F.expr("uploaded AS link")).count()
     faulty = carried.join(links.where("status IN ('broken', 'legacy')"), "link").groupBy("chat_id")
     of_chats = files.withColumn("chat_id", F.expr("try_cast(folder AS bigint)")).where("string(chat_id) = folder")
     figures = [
@@ -103,10 +104,12 @@ def audit_archive(site: Deployment, output_dir: str) -> DataFrame:
 
 def _liveliness(history: History) -> tuple[DataFrame, DataFrame]:
     """Per chat: its known authors, and on how many days any of them, or only one, wrote in the daytime."""
-    authors = history.of_known_senders(history.messages.groupBy("chat_id", "sender_user_id").count().hint("rebalance"))
-    voices = history.daytime().groupBy("chat_id", "day", "sender_user_id").count().hint("rebalance")
+    authors = history.of_known_senders(history.messages.groupBy("chat_id", "sender_user_id").count())
+    voices = history.daytime().groupBy("chat_id", "day", "sender_user_id").count()
     days = history.of_known_senders(voices).groupBy("chat_id", "day").agg(F.expr("count(*) AS voices"))
     return (
         authors.groupBy("chat_id").agg(F.expr("count(*) AS author_count")),
-        days.groupBy("chat_id").agg(F.expr("count(*) AS opened_days"), F.expr("count_if(voices = 1) AS unanswered_days")),
+        days.groupBy("chat_id").agg(
+            F.expr("count(*) AS opened_days"), F.expr("count_if(voices = 1) AS unanswered_days")
+        ),
     )

@@ -5,7 +5,6 @@ and stops no other. Links are stored only after the copies, so a restart retries
 still lack their new link.
 """
 
-import math
 from collections.abc import Callable
 from functools import reduce
 

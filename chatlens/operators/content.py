@@ -54,14 +54,20 @@ def trending_terms(messages: DataFrame, top: int = 20, min_messages: int = 5) ->
 
     The ``score`` is that excess in standard deviations of a Poisson count.
     """
-    worded = messages.select(utc_month_start("send_date").alias("month"), "chat_id", distinct_terms("message_text").alias("terms"))
+    worded = messages.select(
+        utc_month_start("send_date").alias("month"), "chat_id", distinct_terms("message_text").alias("terms")
+    )
     term = F.explode(F.when(F.size("terms") > 0, F.array_append("terms", _ANY_TERM))).alias("term")
     by_chat = worded.select("month", "chat_id", term).groupBy("month", "term", "chat_id").count()
-    counts = by_chat.groupBy("month", "term").agg(F.expr("sum(count) AS message_count"), F.expr("count(*) AS chat_count"))
+    counts = by_chat.groupBy("month", "term").agg(
+        F.expr("sum(count) AS message_count"), F.expr("count(*) AS chat_count")
+    )
     counts = counts.withColumn("total_count", F.sum("message_count").over(Window.partitionBy("term")))
     counts = Scratch(messages.sparkSession).materialize(counts.where(f"message_count >= {min_messages:d}"))
 
-    months = counts.where(F.col("term") == _ANY_TERM).selectExpr("month", "message_count AS in_month", "total_count AS in_all")
+    months = counts.where(F.col("term") == _ANY_TERM).selectExpr(
+        "month", "message_count AS in_month", "total_count AS in_all"
+    )
     above = counts.join(months, "month").where("1BD * message_count * in_all > 1BD * total_count * in_month")
     scored = above.withColumn("expected", F.expr("1D * total_count * in_month / in_all")).withColumn(
         "score", F.expr("(message_count - expected) / sqrt(expected)")
@@ -71,7 +77,7 @@ def trending_terms(messages: DataFrame, top: int = 20, min_messages: int = 5) ->
 
 
 def linked_sites(messages: DataFrame) -> DataFrame:
-    """Per chat and ``site``: how many messages link to it and when, its ``place`` there, and in how many chats it occurs.
+    """Per chat and ``site``: how many messages link to it and when, its ``place`` there, and its ``chat_count``.
 
     Links are looked for in the text and, for a web post, in its metadata.
     """
@@ -79,7 +85,9 @@ def linked_sites(messages: DataFrame) -> DataFrame:
     site = F.explode(linked_hosts(searched)).alias("site")
     links = messages.where(searched.contains("://")).select("chat_id", site, "send_date").groupBy("chat_id", "site")
     links = links.agg(
-        F.expr("count(*) AS message_count"), F.expr("min(send_date) AS first_date"), F.expr("max(send_date) AS last_date")
+        F.expr("count(*) AS message_count"),
+        F.expr("min(send_date) AS first_date"),
+        F.expr("max(send_date) AS last_date"),
     )
     links = Scratch(messages.sparkSession).materialize(links)
     reach = reshuffled(links.groupBy("site").agg(F.expr("count(*) AS chat_count")))

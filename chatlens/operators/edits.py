@@ -25,7 +25,8 @@ def edit_history(messages: DataFrame, group_messages: DataFrame, posts: DataFram
     sightings = fetched.unionByName(stored, allowMissingColumns=True).selectExpr(
         *MESSAGE_KEY, "message_text", "struct(source, fetch_id, first_seen) AS since", "1L AS sighting_count"
     )
-    versions = _merge_runs(_merge_runs(sightings, F.col("since.source"), F.shiftright("since.fetch_id", _FETCH_BLOCK_BITS)))
+    block = F.col("since.source"), F.shiftright("since.fetch_id", _FETCH_BLOCK_BITS)
+    versions = _merge_runs(_merge_runs(sightings, *block))
     followed = versions.withColumn("until", F.lead("since").over(Window.partitionBy(*MESSAGE_KEY).orderBy("version")))
     return followed.where("version > 1 OR until IS NOT NULL").selectExpr(
         *MESSAGE_KEY, "version", "message_text", "sighting_count", "since.first_seen", "until.first_seen AS replaced_at"
@@ -35,7 +36,8 @@ def edit_history(messages: DataFrame, group_messages: DataFrame, posts: DataFram
 def _merge_runs(sightings: DataFrame, *within: Column) -> DataFrame:
     """Make one row of each run of equal texts, numbered by ``version`` within its message and the given block."""
     in_order = Window.partitionBy(*MESSAGE_KEY, "block").orderBy("since")
-    changed = ~F.col("message_text").eqNullSafe(F.lag("message_text").over(in_order)) | (F.row_number().over(in_order) == 1)
+    as_before = F.col("message_text").eqNullSafe(F.lag("message_text").over(in_order))
+    changed = ~as_before | (F.row_number().over(in_order) == 1)
     marked = sightings.withColumn("block", F.struct(*within) if within else F.lit(0)).withColumn("changed", changed)
     runs = marked.withColumn("version", F.count_if("changed").over(in_order))
     return runs.groupBy(*MESSAGE_KEY, "block", "version", "message_text").agg(

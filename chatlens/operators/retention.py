@@ -13,13 +13,15 @@ def author_retention(history: History) -> DataFrame:
     ``writing_count`` of them wrote in that month, ``prop`` percent, and ``remaining_count`` then or later. An
     author is reduced to their months before any join, and a chat to one row per pair of months before it is sorted.
     """
-    dated = history.messages.select("chat_id", "sender_user_id", F.trunc(history.dimension("day"), "month").alias("month"))
-    careers = history.of_known_senders(dated.groupBy("chat_id", "sender_user_id").agg(F.expr("collect_set(month) AS months")))
-    written = careers.selectExpr("chat_id", "array_min(months) AS cohort", "array_max(months) AS last", "explode(months) AS month")
+    months = F.collect_set(F.trunc(history.dimension("day"), "month")).alias("months")
+    careers = history.of_known_senders(history.messages.groupBy("chat_id", "sender_user_id").agg(months))
+    written = careers.selectExpr(
+        "chat_id", "array_min(months) AS cohort", "array_max(months) AS last", "explode(months) AS month"
+    )
     cells = written.groupBy("chat_id", "cohort", "month").agg(
         F.expr("struct(count(*) AS writing, count_if(month = last) AS leaving) AS counts")
     )
-    cohorts = cells.join(history.chats, "chat_id", "left_semi").withColumn(
+    cohorts = cells.join(history.chats, "chat_id").withColumn(
         "months", F.collect_set("month").over(Window.partitionBy("chat_id"))
     )
     cohorts = cohorts.groupBy("chat_id", "cohort").agg(
@@ -34,4 +36,5 @@ def author_retention(history: History) -> DataFrame:
         "coalesce(by_month[month].leaving, 0) AS leaving",
     )
     remaining = F.sum("leaving").over(Window.partitionBy("chat_id", "cohort").orderBy(F.desc("month")))
-    return grid.withColumns({"remaining_count": remaining, "prop": percent_of("writing_count", "cohort_size")}).drop("leaving")
+    prop = percent_of("writing_count", "cohort_size")
+    return grid.withColumns({"remaining_count": remaining, "prop": prop}).drop("leaving")

@@ -20,7 +20,8 @@ stems(topic, stem) AS (VALUES {', '.join(str((topic, stem)) for topic, stems in
 mentions AS (
     SELECT *, min(month) OVER (PARTITION BY topic, chat_id) AS debut,
            count(*) OVER (PARTITION BY topic, month, chat_id) AS in_chat
-    FROM (SELECT DISTINCT topic, month, chat_id, id, sender_user_id FROM dated JOIN stems ON contains(message_text, stem)))
+    FROM (SELECT DISTINCT topic, month, chat_id, id, sender_user_id
+          FROM dated JOIN stems ON contains(message_text, stem)))
 SELECT topic, month, count(id) AS mention_count, {percent('count(id)', 'total')} AS prop,
        count(DISTINCT chat_id) AS chat_count, count(DISTINCT sender_user_id) AS sender_count,
        count(DISTINCT chat_id) FILTER (month = debut) AS new_chat_count,
@@ -63,7 +64,8 @@ def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 LINKED_SITES_SQL = rf"""
 WITH {STORED},
 searched AS (SELECT *, unnest([message_text, IF(content_type = 'web', metadata, NULL)]) AS text FROM stored),
-hosts AS (SELECT *, unnest(regexp_extract_all(text, '[Hh][Tt][Tt][Pp][Ss]?://([\p{{L}}0-9.-]*)', 1)) AS host FROM searched)
+hosts AS (
+    SELECT *, unnest(regexp_extract_all(text, '[Hh][Tt][Tt][Pp][Ss]?://([\p{{L}}0-9.-]*)', 1)) AS host FROM searched)
 SELECT chat_id, site, count(DISTINCT id) AS message_count, min(send_date) AS first_date, max(send_date) AS last_date,
        {place('message_count DESC', 'chat_id')}, count(*) OVER (PARTITION BY site) AS chat_count
 FROM (SELECT *, regexp_replace(rtrim(lower(host), '.'), '^www\.', '') AS site FROM hosts)

@@ -31,7 +31,9 @@ STRIPE_BYTES = 128 << 20
 # At four bytes each, this many code points of a username fit a path segment beside any id.
 _SEGMENT_CODE_POINTS = 56
 
-_PIECE = "chat_id bigint, send_date timestamp, id bigint, part string, part_offset bigint, length bigint, records bigint"
+_PIECE = (
+    "chat_id bigint, send_date timestamp, id bigint, part string, part_offset bigint, length bigint, records bigint"
+)
 
 
 def export_name(chat_id: Column | str, username: Column | str) -> Column:
@@ -115,7 +117,9 @@ def _assemble(index: DataFrame, work: Scratch, drafts: str, stripe_bytes: int) -
     folder, mounted = SharedFolder(index.sparkSession, drafts), file_tasks.is_mounted(drafts)
     joins_files = not mounted and folder.can_concatenate()
     stripe = f"(offset - {len(HEADER)}) DIV {stripe_bytes}" if mounted or joins_files else "0"
-    stripes = index.selectExpr("*", f"{stripe} AS stripe", f"chat_id || '.' || ({stripe if joins_files else 0}) AS draft")
+    stripes = index.selectExpr(
+        "*", f"{stripe} AS stripe", f"chat_id || '.' || ({stripe if joins_files else 0}) AS draft"
+    )
     in_order = spread_over_tasks(stripes, "chat_id", "stripe").sortWithinPartitions("draft", "offset")
     copy = partial(file_tasks.assemble_csv_drafts, drafts, work.path("parts"), HEADER)
     pieces = in_order.select("path", "draft", "offset", "part", "part_offset", "length")

@@ -44,13 +44,15 @@ class Database:
             tools = getattr(spark._jvm, f"{_JDBC}.JdbcUtils")
             if tools.tableExists(connection, options):
                 return
-            columns = [
-                f"{dialect.quoteIdentifier(column.name())} {tools.getJdbcType(column.dataType(), dialect).databaseTypeDefinition()}"
-                + " NOT NULL" * (column.name() in table.key + table.required)
-                for column in getattr(spark._jvm, "org.apache.spark.sql.types.StructType").fromDDL(table.ddl).fields()
-            ]
+            columns = []
+            for column in getattr(spark._jvm, "org.apache.spark.sql.types.StructType").fromDDL(table.ddl).fields():
+                kind = tools.getJdbcType(column.dataType(), dialect).databaseTypeDefinition()
+                required = " NOT NULL" if column.name() in table.key + table.required else ""
+                columns.append(f"{dialect.quoteIdentifier(column.name())} {kind}{required}")
             key = ", ".join(map(dialect.quoteIdentifier, table.key))
-            connection.createStatement().execute(f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))")
+            connection.createStatement().execute(
+                f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))"
+            )
 
     def update(self, table: Table, rows: DataFrame) -> None:
         """Set the given columns of the rows with these keys, all or none.
@@ -68,7 +70,9 @@ class Database:
             merge = f"MERGE INTO {table.name} t USING {changes.name} c ON ({same_key})"
             try:
                 self.write(changes, rows)
-                connection.createStatement().execute(f"{merge} WHEN MATCHED THEN UPDATE SET {', '.join(pairs.values())}")
+                connection.createStatement().execute(
+                    f"{merge} WHEN MATCHED THEN UPDATE SET {', '.join(pairs.values())}"
+                )
             finally:
                 connection.createStatement().execute(f"DROP TABLE {changes.name}")
 

@@ -152,7 +152,7 @@ def write_csv_pieces(parts_uri: str, batches: Batches) -> Batches:
 
 
 def assemble_csv_drafts(drafts_uri: str, parts_uri: str, header: bytes, batches: Batches) -> Batches:
-    """Copy pieces, sorted by draft and offset, into the drafts, and say how many bytes of each ``path`` were ``written``.
+    """Copy pieces, sorted by draft and offset, into the drafts, and count the bytes ``written`` for each ``path``.
 
     On a mounted file system each piece goes to its offset. Elsewhere a draft is its pieces one after the other.
     """

@@ -23,7 +23,8 @@ class KeyFilter:
 
     def __init__(self, batch: DataFrame, key: Sequence[str]):
         self._key, keys = list(key), batch.select(*key)
-        summary = F.count("*").alias("size"), *(F.array(F.min(name), F.max(name)).alias(f"{name}_range") for name in key)
+        ranges = [F.array(F.min(name), F.max(name)).alias(f"{name}_range") for name in key]
+        summary = F.count("*").alias("size"), *ranges
         groups = keys.groupBy(key[0]).agg(*summary).take(MAX_PUSHED_RANGES + 1)
         if len(groups) > MAX_PUSHED_RANGES:
             groups = keys.agg(*summary).collect()

@@ -54,7 +54,12 @@ def test_an_archive_can_be_analysed_audited_and_queried(run, archive, tmp_path):
 
 
 def test_stems_topics_and_inventories_can_be_chosen(run, archive, tmp_path):
-    messages = [text_message(1, "a cat"), text_message(2, "dogs"), text_message(3, "вирус"), message(4, uploaded="s:1/4")]
+    messages = [
+        text_message(1, "a cat"),
+        text_message(2, "dogs"),
+        text_message(3, "вирус"),
+        message(4, uploaded="s:1/4"),
+    ]
     tables = {MESSAGES: messages, CHATS: [(1, "Pets")], USERS: []}
     data_dir = write_folder(tmp_path / "data", tables)
     archive.attach({table: table_path(data_dir, table) for table in tables})

@@ -18,7 +18,18 @@ from chatlens.sources.chat_csv import publish_chat_files, read_chat_files
 from chatlens.sources.editions import superseded_editions
 from chatlens.sources.folders import SharedFolder
 from tests.awkward_data import TEXTS
-from tests.builders import NOON, PHOTO, current_export, files_under, frame, local_path, message, post, write_files, write_folder
+from tests.builders import (
+    NOON,
+    PHOTO,
+    current_export,
+    files_under,
+    frame,
+    local_path,
+    message,
+    post,
+    write_files,
+    write_folder,
+)
 from tests.comparison import assert_rows
 from tests.faults import Stopped, stop_at_commit
 
@@ -42,13 +53,17 @@ def test_null_and_empty_differ_and_a_rerun_replaces_the_file(spark, archive, tmp
 
 
 def test_a_renamed_chat_is_current_once_and_under_its_whole_new_name(spark, tmp_path):
-    store, messages = FileStore(spark, tmp_path / "store"), frame(spark, MESSAGES, [message(1), message(2), message(3, 2)])
+    store, messages = FileStore(spark, tmp_path / "store"), frame(
+        spark, MESSAGES, [message(1), message(2), message(3, 2)]
+    )
     publish_chat_files(messages, frame(spark, CHATS, [(1, "", "old")]), tmp_path / "work", store)
     publish_chat_files(messages, frame(spark, CHATS, [(1, "", "n" * 70), (2, "", "я" * 255)]), tmp_path / "work", store)
 
     files = current_export(tmp_path / "store")
     assert "n" * 70 + ".1.csv" in files and max(files).replace("/", "") == "я" * 255 + ".2.csv"
-    assert sorted(row["id"] for text in files.values() for row in csv.DictReader(io.StringIO(text.decode()))) == ["1", "2", "3"]
+    assert sorted(
+        row["id"] for text in files.values() for row in csv.DictReader(io.StringIO(text.decode()))
+    ) == ["1", "2", "3"]
     assert [list(files_under(local_path(folder))) for folder in superseded_editions(store)] == [["old.1.csv"]]
 
 

@@ -19,7 +19,9 @@ reader = types.SimpleNamespace(read=lambda size: chunks.pop() if chunks else os.
 runpy.run_path(sys.argv[1])["WholeFileWriter"](*sys.argv[2:]).write("1/a.jpeg", reader)
 """
 
-PIECES = [{"path": "x/chat.csv", "draft": "d", "part": "p", "part_offset": n, "length": 4, "offset": 2 + n} for n in (0, 4)]
+PIECES = [
+    {"path": "x/chat.csv", "draft": "d", "part": "p", "part_offset": n, "length": 4, "offset": 2 + n} for n in (0, 4)
+]
 FILE = {"draft": "d", "path": "x/chat.csv", "size": 10, "written": 10}
 
 
@@ -80,7 +82,13 @@ def test_an_incomplete_draft_is_not_published(tmp_path, draft, written):
 def test_reading_back_notices_a_file_that_was_changed(tmp_path, content):
     write_files(tmp_path, {"x/chat.csv": content})
     with pytest.raises(OSError, match="not the file that was exported"):
-        run(file_tasks.read_csv_pieces, f"file:{tmp_path}", b"h\n", pa.schema({"h": pa.string()}), rows=[PIECES[1] | FILE])
+        run(
+            file_tasks.read_csv_pieces,
+            f"file:{tmp_path}",
+            b"h\n",
+            pa.schema({"h": pa.string()}),
+            rows=[PIECES[1] | FILE],
+        )
 
 
 def test_a_store_behind_a_storage_api_needs_only_whole_streams(tmp_path, monkeypatch):

@@ -139,7 +139,10 @@ def test_channels_resume_at_their_newest_post_unless_redownloaded(spark, archive
 
 
 def test_a_request_stays_until_its_file_is_staged_or_uploaded(spark, archive, tmp_path):
-    dumps = {CHANNEL_POSTS: [post(n, n, PHOTO) for n in (1, 2, 3)], CHAT_PROFILES: [(1, NOON, 1, "channel", "News", "news")]}
+    dumps = {
+        CHANNEL_POSTS: [post(n, n, PHOTO) for n in (1, 2, 3)],
+        CHAT_PROFILES: [(1, NOON, 1, "channel", "News", "news")],
+    }
     watch_list, staging = frame(spark, WATCH_LIST, [("news",)]), FileStore(spark, tmp_path / "staging")
 
     def requested_after(run: str, tables: dict) -> list[tuple]:

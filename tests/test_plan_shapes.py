@@ -110,12 +110,20 @@ def revised(large, tmp_path_factory) -> Archive:
     """200,000 messages of 100 chats, loaded in time order into several files. Half got their link later."""
     archive = Archive(large, tmp_path_factory.mktemp("revised"))
     messages = large.range(200_000).selectExpr(
-        "id", "timestamp_seconds(id) AS send_date", "id % 100 AS chat_id", "1 AS sender_user_id", "'' AS message_text",
-        "IF(id % 1000 < 2, 'photo', 'web') AS content_type", "'a' AS metadata", "IF(id % 1000 = 3, 'old', NULL) AS uploaded",
+        "id",
+        "timestamp_seconds(id) AS send_date",
+        "id % 100 AS chat_id",
+        "1 AS sender_user_id",
+        "'' AS message_text",
+        "IF(id % 1000 < 2, 'photo', 'web') AS content_type",
+        "'a' AS metadata",
+        "IF(id % 1000 = 3, 'old', NULL) AS uploaded",
     )
     large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     archive.commit(append={MESSAGES: messages})
-    archive.commit(revise={MESSAGES: messages.where("id % 2 = 0").selectExpr("* EXCEPT (uploaded)", "'new' AS uploaded")})
+    archive.commit(
+        revise={MESSAGES: messages.where("id % 2 = 0").selectExpr("* EXCEPT (uploaded)", "'new' AS uploaded")}
+    )
     large.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     return archive
 
@@ -143,7 +151,9 @@ def rows_moved(result) -> Counter:
         (updates.apply_receipts, COPY_RECEIPTS, [(1, NOON, 42, 4242, "new")]),
     ],
 )
-def test_a_batch_of_one_reads_little_of_a_revised_archive_and_shuffles_only_its_key(revised, monkeypatch, job, table, rows):
+def test_a_batch_of_one_reads_little_of_a_revised_archive_and_shuffles_only_its_key(
+    revised, monkeypatch, job, table, rows
+):
     lookups, lookup = [], revised.lookup
     monkeypatch.setattr(revised, "lookup", lambda *arguments: lookups.append(lookup(*arguments)) or lookups[-1])
     batch = frame(revised.spark, table, rows)

@@ -75,4 +75,6 @@ def test_an_empty_pool_is_an_error_once_an_alias_is_needed(spark):
 def test_a_pool_of_any_size_is_used_to_its_last_word(spark):
     pool = word_pool(spark.range(100_001).selectExpr("reverse(string(id + 1000000)) AS word"))
     aliases = assign_aliases(frame(spark, ORIGINALS, NAMES[:2]), pool, "salt", first_slot=100_000)
-    assert_rows(aliases.select("slot", "anonymized"), [(100_000, "9999901 Anonymous"), (100_001, "0000001 Anonymous 2")])
+    assert_rows(
+        aliases.select("slot", "anonymized"), [(100_000, "9999901 Anonymous"), (100_001, "0000001 Anonymous 2")]
+    )

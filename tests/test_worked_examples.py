@@ -43,12 +43,24 @@ SMALL = {
         message(1, 3, 11, uploaded=OLD_LINK),
         message(5, 4, 11, uploaded=""),
     ],
-    GROUP_HISTORY: group_records(payload(4, text="x"), payload(5, sender=11), payload(5, 4), payload(6, 4), payload(1, 7)),
-    CHANNEL_POSTS: [post(1, 2, chat=2, sent=EARLIER), post(2, 5, PHOTO, chat=2), post(3, 1, chat=8), post(4, 2, chat=8, sent=EARLIER)],
+    GROUP_HISTORY: group_records(
+        payload(4, text="x"), payload(5, sender=11), payload(5, 4), payload(6, 4), payload(1, 7)
+    ),
+    CHANNEL_POSTS: [
+        post(1, 2, chat=2, sent=EARLIER),
+        post(2, 5, PHOTO, chat=2),
+        post(3, 1, chat=8),
+        post(4, 2, chat=8, sent=EARLIER),
+    ],
     CHAT_PROFILES: [(1, NOON, 2, "channel", "News", "olds"), (2, NOON, 2, "channel", "News", "news")],
     USER_PROFILES: [(2, NOON, 11, "Ann", "Ray", "ray"), (1, NOON, 11, "Ann", "Lee"), (3, NOON, None, "Nobody")],
     WATCH_LIST: [("news",), ("news",), ("olds",), ("News",), (None,)],
-    MEDIA_FILES: [("bucket", "2", "1.jpeg", 1), ("bucket", "2", "9", 1), ("staging", "2", "1.jpeg", 1), ("staging", "2", "5.jpeg", 1)],
+    MEDIA_FILES: [
+        ("bucket", "2", "1.jpeg", 1),
+        ("bucket", "2", "9", 1),
+        ("staging", "2", "1.jpeg", 1),
+        ("staging", "2", "5.jpeg", 1),
+    ],
     COPY_RECEIPTS: [(1, NOON, 4, 6, OLD_LINK)],
 }
 
@@ -59,13 +71,18 @@ BUSY = {
     MESSAGES: [
         *(message(number, sender=11, content_type="messagePhoto", message_text="Sun, sun") for number in range(100)),
         message(100, sender=11, sent=LATER, content_type="messageSticker"),
-        *(message(number, sender=12, sent=LATER, content_type="messagePhoto", message_text="rain") for number in range(101, 201)),
+        *(
+            message(number, sender=12, sent=LATER, content_type="messagePhoto", message_text="rain")
+            for number in range(101, 201)
+        ),
     ],
 }
 
 EXAMPLES = {
     "late_start_chats": (SMALL, [(3, "quiet", NOON, NOON, 1, 0, 1)]),
-    "unreported_messages": (SMALL, [(1, "no_user", 1, 1), (2, "channel_post", 2, 1), (3, "no_title", 1, 1), (4, "no_chat", 1, 1)]),
+    "unreported_messages": (
+        SMALL, [(1, "no_user", 1, 1), (2, "channel_post", 2, 1), (3, "no_title", 1, 1), (4, "no_chat", 1, 1)]
+    ),
     "media_link_audit": (
         SMALL,
         [
@@ -133,10 +150,16 @@ EXAMPLES = {
             (8, 2, 0, 0, 0, 0, 0, 0, 0, 0, 0),
         ],
     ),
-    "author_content_types": (BUSY, [("Club", "Ann Lee", "messagePhoto", 100, 101, 1), ("Club", "Ann Lee", "messageSticker", 1, 101, 2)]),
-    "content_type_leaders": (BUSY, [("Club", "messagePhoto", "Ann Lee", 100, 101, 1), ("Club", "messageSticker", "Ann Lee", 1, 101, 1)]),
+    "author_content_types": (
+        BUSY, [("Club", "Ann Lee", "messagePhoto", 100, 101, 1), ("Club", "Ann Lee", "messageSticker", 1, 101, 2)]
+    ),
+    "content_type_leaders": (
+        BUSY, [("Club", "messagePhoto", "Ann Lee", 100, 101, 1), ("Club", "messageSticker", "Ann Lee", 1, 101, 1)]
+    ),
     "weekday_hour_heatmap": (BUSY, [("Club", "Monday", 12, 100), ("Club", "Sunday", 23, 101)]),
-    "trending_terms": (BUSY, [(JANUARY_23, "sun", 100, 1, 100, 50.0, 50**0.5, 1), (MARCH_23, "rain", 100, 1, 100, 50.0, 50**0.5, 1)]),
+    "trending_terms": (
+        BUSY, [(JANUARY_23, "sun", 100, 1, 100, 50.0, 50**0.5, 1), (MARCH_23, "rain", 100, 1, 100, 50.0, 50**0.5, 1)]
+    ),
     "enriched_messages": (
         SMALL | {CHATS: [(1, "")], USERS: [(12, "Bo")], ALIAS_WORDS: [("otter",)]},
         [(1, 3, "", "Otter Anonymous", NOON, "messageText", "вирус http://a.org", "Monday", 12)],
