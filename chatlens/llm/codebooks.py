@@ -20,7 +20,7 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Codebooks:
-    """``size`` centroids for each half of a unit vector. A cell is a pair of them, numbered ``first * size + second``."""
+    """``size`` centroids for each half of a unit vector. A cell is a pair, numbered ``first * size + second``."""
 
     halves: tuple[np.ndarray, np.ndarray]
 

@@ -24,21 +24,24 @@ def repeated_paths(texts: DataFrame, k: int, work: Workspace, hash_bits: int = 6
     It covers the words of ``doc_id`` from ``start`` up to ``end``. The path is named by its first occurrence, at
     word ``source_start`` of ``source_id``. Edges are compared by hash, so occurrences still need verifying.
     """
-    ties = work.store(repeated_edges(texts, k, hash_bits)).rows
-    to_first, to_batch, cycles = (ties.where(F.col("tie") == kind).drop("tie") for kind in (CORPUS, BATCH, CYCLE))
-    direct = work.store(_chain(to_first)).rows
-    relayed = _along(to_batch, direct.toDF("source_id", "first", "last", "origin_id", "onward")).select(
-        "doc_id", "start", "end", F.col("origin_id").alias("source_id"), (F.col("shift") + F.col("onward")).alias("shift")
-    )
-    elsewhere = (F.col("doc_id") != F.col("source_id")) | (F.col("shift") != 0)
-    walks = work.store(direct.where(elsewhere).unionByName(relayed).unionByName(cycles)).rows
-
+    with Workspace(texts.sparkSession) as edges:
+        walks = work.store(_walks(edges.store(repeated_edges(texts, k, hash_bits)).rows, edges)).rows
     paths = work.store(_between_branches(walks)).rows
     repeats = _along(walks, paths).select("doc_id", "start", "end", "source_id", "first")
     firsts = paths.select("source_id", "first", "last", "source_id", "first")
     return repeats.union(firsts).withColumnRenamed("first", "source_start").withColumn("end", F.col("end") + k - 1)
 
 
+def _walks(ties: DataFrame, work: Workspace) -> DataFrame:
+    """The stretches of documents that follow a source. A tie within a batch is relayed to its source's own source."""
+    to_first, to_batch, cycles = (ties.where(F.col("tie") == kind).drop("tie") for kind in (CORPUS, BATCH, CYCLE))
+    direct = work.store(_chain(to_first)).rows
+    relayed = _along(to_batch, direct.toDF("source_id", "first", "last", "origin_id", "onward"))
+    relayed = relayed.withColumns({"source_id": F.col("origin_id"), "shift": F.col("shift") + F.col("onward")})
+    elsewhere = (F.col("doc_id") != F.col("source_id")) | (F.col("shift") != 0)
+    return direct.where(elsewhere).unionByName(relayed.select(direct.columns)).unionByName(cycles)
+
+
 def _chain(edges: DataFrame) -> DataFrame:
     """Join each edge to the one that leaves its end node along the same source, and keep the resulting walks.
 
@@ -55,10 +58,9 @@ def _chain(edges: DataFrame) -> DataFrame:
 
 
 def _between_branches(walks: DataFrame) -> DataFrame:
-    """The stretches from edge ``first`` up to ``last`` of a ``source_id`` that walks follow and none enters or leaves."""
-    turns = F.array(*(F.struct((F.col(at) + F.col("shift")).alias("first"), F.lit(change).alias("change"))
-                      for at, change in (("start", 1), ("end", -1))))
-    branches = walks.select("source_id", F.inline(turns)).groupBy("source_id", "first").agg(F.sum("change").alias("change"))
+    """The stretches of a source, from edge ``first`` up to ``last``, that walks follow and none enters or leaves."""
+    turns = walks.selectExpr("source_id", "stack(2, start + shift, 1, end + shift, -1) AS (first, change)")
+    branches = turns.groupBy("source_id", "first").agg(F.sum("change").alias("change"))
     in_order = Window.partitionBy("source_id").orderBy("first")
     stretches = branches.withColumns({"last": F.lead("first").over(in_order), "walks": F.sum("change").over(in_order)})
     return stretches.where(F.col("walks") > 0).select("source_id", "first", "last")

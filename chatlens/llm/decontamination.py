@@ -17,7 +17,8 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
     """
     items = benchmark.select("item_id", words_of(text_or_empty()).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = items.withColumn("start", F.explode(starts)).select("item_id", F.slice("words", "start", window).alias("terms"))
+    terms = F.slice("words", "start", window).alias("terms")
+    windows = items.withColumn("start", F.explode(starts)).select("item_id", terms)
     return windows.withColumn("phrase_id", F.xxhash64(F.array_join("terms", " ")))
 
 
@@ -36,8 +37,10 @@ def contamination(
     """
     work = Workspace(docs.sparkSession)
     windows = work.store(benchmark_windows(benchmark, window)).rows
-    index = PositionalIndex.build(docs, work.path("postings"), windows.select(F.explode("terms").alias("term")))
-    matches = work.store(index.search(windows.select("phrase_id", "terms").distinct(), slop)).rows
+    with Workspace(docs.sparkSession) as indexing:
+        index = PositionalIndex.build(docs, indexing.path("postings"), windows.select(F.explode("terms").alias("term")))
+        matches = work.store(index.search(windows.select("phrase_id", "terms").distinct(), slop)).rows
+        lengths = work.store(index.lengths()).rows
 
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(before)), F.lit(0))
@@ -46,16 +49,12 @@ def contamination(
     items = quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return (
-        index.lengths()
-        .join(hits.join(items, "doc_id"), "doc_id", "left")
-        .select(
-            "doc_id",
-            "n_words",
-            n_hit.alias("n_hit"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
-        )
+    return lengths.join(hits.join(items, "doc_id"), "doc_id", "left").select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
     )
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.llm.words import NOT_WHITESPACE, Words, bounded_batches, ranges, run_starts
+from chatlens.llm.words import NOT_WHITESPACE, Words, batch_of, bounded_batches, ranges, run_starts
 from chatlens.session import parallelism
 
 # What an occurrence is tied to: the corpus's first, its batch's first, or the one before it in its own document.
@@ -69,7 +69,7 @@ def _blocks(batch: pa.RecordBatch, k: int, hash_bits: int, n_buckets: int) -> pa
     for first, end in zip(bounds, bounds[1:]):
         block = order[first:end]
         rows.append((int(buckets[block[0]]), edges[block].tobytes(), _pack(doc_ids[block], positions[block]), b""))
-    return pa.record_batch(list(map(pa.array, zip(*rows))), ["bucket", "edges", "places", "ties"])
+    return batch_of(rows, ["bucket", "edges", "places", "ties"])
 
 
 def _ties(blocks: pa.Table) -> pa.Table:

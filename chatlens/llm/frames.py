@@ -30,7 +30,13 @@ class Stored(NamedTuple):
 
 
 class Workspace(Scratch):
-    """The intermediate tables of one run of an operator."""
+    """Intermediate tables of one run of an operator. They last as long as the application, or the ``with`` block."""
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard()
 
     def store(self, rows: DataFrame, **measures: Column) -> Stored:
         """Write the rows and read them back, computing the aggregates in ``measures`` in the same pass."""

@@ -25,7 +25,8 @@ _LEAD_INS = "Licensed under", "Released under", "Distributed under"
 
 # The grants and standard headers of these licenses, as their stewards publish them.
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License
-as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
+version."""
 
 _BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above copyright notice,

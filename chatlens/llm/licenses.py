@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.frames import document_texts
 from chatlens.llm.license_templates import TEMPLATES
-from chatlens.llm.words import LETTERS_AND_DIGITS, Words, bounded_batches, ranges, run_starts
+from chatlens.llm.words import LETTERS_AND_DIGITS, Words, batch_of, bounded_batches, ranges, run_starts
 
 MAX_TEMPLATE_WORDS = 2_000_000
 
@@ -54,8 +54,9 @@ def scan_licenses(docs: DataFrame, index: "TemplateIndex | None" = None) -> Data
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            if rows := [(batch["doc_id"][number].as_py(), *match) for number, *match in index.matches(batch["text"])]:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), [field.split()[0] for field in _SCHEMA.split(",")])
+            found = index.matches(batch["text"])
+            if rows := [(batch["doc_id"][number].as_py(), *match) for number, *match in found]:
+                yield batch_of(rows, [field.split()[0] for field in _SCHEMA.split(",")])
 
     return document_texts(docs).withColumn("text", F.regexp_replace("text", _TYPOGRAPHY, " ")).mapInArrow(scan, _SCHEMA)
 
@@ -76,7 +77,7 @@ def winnow(words: Words, gram: int, window: int) -> tuple[np.ndarray, np.ndarray
 
 
 def align(template: list[int], text: list[int | None], origin: int, band: int) -> Alignment:
-    """Smith-Waterman alignment in which template word ``i`` may pair only within ``band`` of text word ``origin + i``."""
+    """Smith-Waterman, where template word ``i`` may pair only within ``band`` of text word ``origin + i``."""
     nothing = (0, 0, 0)
     best, above = Alignment(0, 0, 0, 0), {}
     for row, wanted in enumerate(template):
@@ -104,7 +105,12 @@ class TemplateIndex:
     """
 
     def __init__(
-        self, templates: Iterable[tuple[str, str]], min_coverage: float = 0.7, band: int = 12, gram: int = 2, window: int = 2
+        self,
+        templates: Iterable[tuple[str, str]],
+        min_coverage: float = 0.7,
+        band: int = 12,
+        gram: int = 2,
+        window: int = 2,
     ):
         templates = list(templates)
         wordings = pa.array([re.sub(_TYPOGRAPHY, " ", wording) for _, wording in templates], pa.string())
@@ -118,7 +124,9 @@ class TemplateIndex:
 
         fingerprints, positions = winnow(words, gram, window)
         order = np.argsort(fingerprints, kind="stable")
-        self._fingerprints, self._firsts, self._counts = np.unique(fingerprints[order], return_index=True, return_counts=True)
+        self._fingerprints, self._firsts, self._counts = np.unique(
+            fingerprints[order], return_index=True, return_counts=True
+        )
         self._templates = np.searchsorted(words.firsts, positions[order], side="right") - 1
         self._offsets = positions[order] - words.firsts[self._templates]
         # Each changed word spoils the n-grams around it. A candidate needs over half of those that should be left.
@@ -131,29 +139,35 @@ class TemplateIndex:
         for number, origins in self._candidates(words).items():
             own = slice(words.firsts[number], words.firsts[number] + words.counts[number])
             text, first_byte = words.hashes[own].tolist(), words.text_starts[number]
-            found = [(match, template) for template in origins for match in self._occurrences(template, text, origins[template])]
+            found = [
+                (match, template)
+                for template in origins
+                for match in self._occurrences(template, text, origins[template])
+            ]
             data = np.frombuffer(words.data, np.uint8)[first_byte : words.text_starts[number + 1]]
             code_points, taken = np.cumsum(data & 0xC0 != 0x80) - 1, np.zeros(len(text), bool)
             for match, template in sorted(found, key=lambda pair: (-pair[0].score, len(self._words[pair[1]]), pair[1])):
                 if not taken[match.start : match.end].any():
                     taken[match.start : match.end] = True
-                    span = code_points[[words.starts[own][match.start] - first_byte, words.ends[own][match.end - 1] - first_byte]]
+                    span = np.array([words.starts[own][match.start], words.ends[own][match.end - 1]])
+                    start, end = code_points[span - first_byte].tolist()
                     size = len(self._words[template])
-                    yield number, self._licenses[template], *span.tolist(), match.matched, size, match.matched / size
+                    yield number, self._licenses[template], start, end, match.matched, size, match.matched / size
 
     def _candidates(self, words: Words) -> dict[int, dict[int, list[int]]]:
         """By text and template, the word numbers at which enough fingerprints say that the template starts."""
         fingerprints, positions = winnow(words, self._gram, self._window)
         entries = pd.Index(self._fingerprints).get_indexer(fingerprints)
         positions, entries = positions[entries >= 0], entries[entries >= 0]
-        postings, positions = ranges(self._firsts[entries], self._counts[entries]), np.repeat(positions, self._counts[entries])
+        postings = ranges(self._firsts[entries], self._counts[entries])
+        positions = np.repeat(positions, self._counts[entries])
         texts = np.searchsorted(words.firsts, positions, side="right") - 1
         templates, origins = self._templates[postings], positions - words.firsts[texts] - self._offsets[postings]
 
         ballots = ((texts * len(self._licenses) + templates) << 32) + origins
         places, examples, counts = np.unique(ballots, return_index=True, return_counts=True)
         ballots.sort()
-        votes = np.searchsorted(ballots, places + self._band, side="right") - np.searchsorted(ballots, places - self._band)
+        votes = ballots.searchsorted(places + self._band, side="right") - ballots.searchsorted(places - self._band)
         backed = np.flatnonzero(votes >= self._votes_needed[templates[examples]])
         candidates = defaultdict(lambda: defaultdict(list))
         for at in examples[backed[np.argsort(-counts[backed], kind="stable")]]:

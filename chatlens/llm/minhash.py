@@ -55,12 +55,9 @@ class MinHash:
     def similarity(self, left: Column, right: Column) -> Column:
         """Estimate it from two signatures, discounting the minima whose low bits agree by chance."""
         width = self.permutations // 64
-        differing = sum(
-            F.bit_count(
-                reduce(Column.bitwiseOR, (left[at].bitwiseXOR(right[at]) for at in range(word, self.bits * width, width)))
-            )
-            for word in range(width)
-        )
+        # A signature has one plane of this many words for each kept bit. A minimum differs if any of its bits does.
+        unequal = [left[at].bitwiseXOR(right[at]) for at in range(self.bits * width)]
+        differing = sum(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), unequal[word::width])) for word in range(width))
         chance = 0.5**self.bits
         return (1 - differing / self.permutations - chance) / (1 - chance)
 

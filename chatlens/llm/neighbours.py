@@ -99,7 +99,8 @@ class MultiIndex:
         spark, dimensions, work = queries.sparkSession, self.dimensions, Workspace(queries.sparkSession)
         layout = _Layout.of(self.cell_sizes, self.block_rows)
         visits = work.store(_visits(queries, self.codebooks, layout, dimensions, max(depth, k + 1))).rows
-        tiles = work.store(visits.groupBy("block").agg(F.ceil(F.count("*") / self.block_rows).alias("n_tiles"))).lookup()
+        n_tiles = F.ceil(F.count("*") / self.block_rows).alias("n_tiles")
+        tiles = work.store(visits.groupBy("block").agg(n_tiles)).lookup()
         asking = visits.join(tiles, "block").withColumn("tile", F.pmod(F.xxhash64("vec_id"), "n_tiles"))
 
         cells = pa.table({"cell": np.arange(len(layout.sizes)), "first_block": layout.firsts, "n_blocks": layout.spans})
@@ -195,4 +196,6 @@ def _rerank(visitors: pa.Table, entries: pa.Table, dimensions: int, k: int) -> p
         scores[part] = (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
     best = np.lexsort((vec_ids[columns], -scores, rows))[ranges(0, np.bincount(rows)) < k]
     rows, columns = rows[best], columns[best]
-    return pa.table({"query_id": query_ids[rows], "vec_id": vec_ids[columns], "score": scores[best], "cell": cells[columns]})
+    return pa.table(
+        {"query_id": query_ids[rows], "vec_id": vec_ids[columns], "score": scores[best], "cell": cells[columns]}
+    )

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from chatlens.llm.frames import Workspace, document_texts, spare_name
 from chatlens.llm.packing_plan import Recipe, plan_recipes
 from chatlens.llm.tokenization import ID_TYPE, TextEncoder
-from chatlens.llm.words import bounded_batches
+from chatlens.llm.words import batch_of, bounded_batches
 
 WINDOW_TOKENS = 1024
 
 _BATCH_BYTES = 8 * 2**20
 
-# Pieces of one length are numbered in slices of about this many, and of more once there would be too many slices.
+# The n pieces of one length are numbered in slices of about this many, or of sqrt(n) if that is more.
 _SLICE_ROWS = 256
 
 
@@ -39,7 +39,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, window: int = WINDOW
                 for start in range(0, total, window):
                     piece = ids[start * width : (start + window) * width]
                     pieces.append((doc_id, start, len(piece) // width, total, piece))
-            yield pa.record_batch(list(map(pa.array, zip(*pieces))), ["doc_id", "start", "length", "doc_tokens", "ids"])
+            yield batch_of(pieces, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     texts = document_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -63,7 +63,8 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW_TOKENS) -> DataFrame:
     slot, rank = spare_name("slot"), spare_name("rank")
     slots = spark.createDataFrame(_slots(plan_recipes(histogram))).select("length", F.struct("*").alias(slot))
     nth = F.col(rank) - F.col(slot)["first_rank"]
-    placed = _ranked(pieces, histogram, rank).join(F.broadcast(slots), "length").where((nth >= 0) & (nth < F.col(slot)["count"]))
+    offered = _ranked(pieces, histogram, rank).join(F.broadcast(slots), "length")
+    placed = offered.where((nth >= 0) & (nth < F.col(slot)["count"]))
     sequence_id = F.col(slot)["first_sequence"] + nth
     return placed.select(*pieces.columns, sequence_id.alias("sequence_id"), F.col(slot)["offset"].alias("offset"))
 

@@ -56,7 +56,9 @@ class SpanClassifier:
 
         @F.arrow_udf("string")
         def redacted(texts: pa.Array) -> pa.Array:
-            return pa.array((_masked(text.as_py(), spans) for text, spans in zip(texts, self._spans(texts))), pa.string())
+            return pa.array(
+                (_masked(text.as_py(), spans) for text, spans in zip(texts, self._spans(texts))), pa.string()
+            )
 
         return one_row_per_id(docs).withColumn("text", F.when(F.col("text").isNotNull(), redacted(_valid_text())))
 
@@ -80,19 +82,23 @@ def train_span_classifier(docs: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     distinct descriptions of candidates, and on every possible pattern of votes, so that it follows the labelers
     on whatever it has not seen and is defined even for an empty corpus.
     """
-    described = document_texts(docs).select(_valid_text().alias("text")).mapInArrow(_votes, "votes array<int>, traits array<int>")
-    tallies = Workspace(docs.sparkSession).store(described.groupBy("votes", "traits").count()).rows
-    # Each labeler has three answers, so there are at most a few hundred patterns.
-    patterns = tallies.groupBy("votes").agg(F.sum("count").alias("count")).toArrow()
-    assumed = np.array(list(LABELERS.values()))
-    reliabilities = estimate_reliabilities(as_matrix(patterns["votes"], len(LABELERS)), patterns["count"].to_numpy(), assumed)
-
-    sample = bounded_sample(tallies.withColumn("id", F.xxhash64("votes", "traits")), "id", max_examples).toArrow()
+    texts = document_texts(docs).select(_valid_text().alias("text"))
+    described = texts.mapInArrow(_votes, "votes array<int>, traits array<int>")
+    with Workspace(docs.sparkSession) as work:
+        tallies = work.store(described.groupBy("votes", "traits").count()).rows
+        # Each labeler has three answers, so there are at most a few hundred patterns.
+        patterns = tallies.groupBy("votes").agg(F.sum("count").alias("count")).toArrow()
+        sample = bounded_sample(tallies.withColumn("id", F.xxhash64("votes", "traits")), "id", max_examples).toArrow()
+    assumed, counts = np.array(list(LABELERS.values())), patterns["count"].to_numpy()
+    reliabilities = estimate_reliabilities(as_matrix(patterns["votes"], len(LABELERS)), counts, assumed)
+
     possible = np.indices([3] * len(LABELERS)).reshape(len(LABELERS), -1).T - 1
     votes = np.vstack([as_matrix(sample["votes"], len(LABELERS)), possible])
     traits = np.zeros((len(votes), _TRAIT_BUCKETS))
     np.add.at(traits, (np.c_[: len(sample)], as_matrix(sample["traits"], _TRAITS)), 1)
-    coefficients = fit_logistic(np.hstack([votes, traits]), posterior(votes, reliabilities), np.ones(len(votes)), ridge=1)
+    coefficients = fit_logistic(
+        np.hstack([votes, traits]), posterior(votes, reliabilities), np.ones(len(votes)), ridge=1
+    )
     return SpanClassifier({vote.__name__: float(share) for vote, share in zip(LABELERS, reliabilities)}, coefficients)
 
 

@@ -94,7 +94,10 @@ def vote_on_layout(span: Candidate) -> int:
     """For a number grouped as people write it, and against a placeholder of one repeated character."""
     if len(set(filter(str.isalnum, span.value))) == 1:
         return -1
-    layouts = {"card": r"[0-9]{4}([ -][0-9]{4}){3}", "phone": r"(\+[0-9]{1,3} )?\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{3,4}"}
+    layouts = {
+        "card": r"[0-9]{4}([ -][0-9]{4}){3}",
+        "phone": r"(\+[0-9]{1,3} )?\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{3,4}",
+    }
     return int(span.kind in layouts and bool(re.fullmatch(layouts[span.kind], span.value)))
 
 
@@ -120,7 +123,13 @@ def vote_on_context(span: Candidate) -> int:
 
 
 # Each labeler with how often it is taken to be right before any votes are seen.
-LABELERS = {vote_on_format: 0.95, vote_on_layout: 0.75, vote_on_beginning: 0.75, vote_on_ending: 0.75, vote_on_context: 0.85}
+LABELERS = {
+    vote_on_format: 0.95,
+    vote_on_layout: 0.75,
+    vote_on_beginning: 0.75,
+    vote_on_ending: 0.75,
+    vote_on_context: 0.85,
+}
 
 
 def _matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:

@@ -59,11 +59,12 @@ class ViewClassifier:
         is_true = np.arange(len(labels)) < len(labelled)
         weights, folds = np.where(is_true, 1, pseudo_weight), np.where(is_true, np.arange(len(labels)) % _FOLDS, -1)
 
-        models = np.array([fit_logistic(terms[rest], labels[rest], weights[rest], 2) for rest in folds != np.c_[:_FOLDS]])
+        learnt_from = (folds != fold for fold in range(_FOLDS))
+        models = np.array([fit_logistic(terms[rows], labels[rows], weights[rows], ridge=2) for rows in learnt_from])
         unseen = np.einsum("ij,ij->i", terms[is_true], models[folds[is_true], :-1]) + models[folds[is_true], -1]
         good, bad = labels[is_true].sum(), (1 - labels[is_true]).sum()
         softened = np.where(labels[is_true] == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-        slope, intercept = fit_logistic(unseen[:, None], softened, weights[is_true], 1)
+        slope, intercept = fit_logistic(unseen[:, None], softened, weights[is_true], ridge=1)
         coefficients = slope * models.mean(axis=0)
         coefficients[-1] += intercept
         return cls(view, knots, scales, coefficients)
@@ -88,7 +89,9 @@ class QualityModel:
             for batch in batches:
                 log_odds = {f"{view}_score": model.log_odds(batch) for view, model in self.classifiers.items()}
                 log_odds["score"] = sum(log_odds.values()) - logit(self.prior)
-                yield pa.record_batch([*batch.columns, *map(sigmoid, log_odds.values())], [*batch.column_names, *log_odds])
+                for name, values in log_odds.items():
+                    batch = batch.append_column(name, pa.array(sigmoid(values)))
+                yield batch
 
         added = "".join(f", {view}_score double" for view in self.classifiers)
         return views.mapInArrow(add_scores, f"{views.schema.toDDL()}{added}, score double")
@@ -96,15 +99,41 @@ class QualityModel:
 
 def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
     """Learn from ``document_views`` and the ``quality`` (1 is good) that ``labels`` gives some of the documents."""
-    work = Workspace(views.sparkSession)
-    views = work.store(views.join(known_labels(labels, "quality"), "doc_id", "left")).rows
+    with Workspace(views.sparkSession) as work:
+        partly_labelled = work.store(views.join(known_labels(labels, "quality"), "doc_id", "left")).rows
+        return _exchange_labels(partly_labelled, settings, work)
+
+
+def quality_scores(
+    docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(), threshold: float = 0.5
+) -> DataFrame:
+    """Per document: ``content_score``, ``metadata_score``, their combined ``score``, and whether it is ``kept``.
+
+    A score at the threshold is kept. Labelled documents are scored like all others, and a null text like an empty
+    one. Without any usable label, every score is one half.
+    """
+    views = Workspace(docs.sparkSession).store(document_views(docs)).rows
+    scored = co_train(views, labels, settings).score(views).drop(*WIDTHS)
+    return scored.withColumn("kept", F.col("score") >= threshold)
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The documents, with all their columns, that ``quality_scores`` keeps under these options."""
+    scores = quality_scores(docs, labels, **options)
+    rejected = Workspace(docs.sparkSession).store(scores.where(~F.col("kept")).select("doc_id"))
+    return one_row_per_id(docs).join(rejected.lookup(), "doc_id", "left_anti")
+
+
+def _exchange_labels(views: DataFrame, settings: CoTraining, work: Workspace) -> QualityModel:
     labelled = bounded_sample(views.where(F.col("label").isNotNull()), "doc_id", settings.max_labelled).toArrow()
     unused = views.where(F.col("label").isNull()).drop("label")
     prior = float(labelled["label"].to_numpy().sum() + 1) / (len(labelled) + 2)
     taught: dict[str, list[pa.Table]] = {view: [] for view in WIDTHS}
 
     def fit() -> QualityModel:
-        classifiers = {view: ViewClassifier.fit(view, labelled, taught[view], settings.pseudo_weight) for view in WIDTHS}
+        classifiers = {
+            view: ViewClassifier.fit(view, labelled, taught[view], settings.pseudo_weight) for view in WIDTHS
+        }
         return QualityModel(classifiers, prior, {view: sum(map(len, taught[view])) for view in WIDTHS})
 
     model = fit()
@@ -119,36 +148,22 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTrain
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(), threshold: float = 0.5) -> DataFrame:
-    """Per document: ``content_score``, ``metadata_score``, their combined ``score``, and ``kept`` from the threshold up.
-
-    Labelled documents are scored like all others, and a null text like an empty one. Without any usable label,
-    every score is one half.
-    """
-    views = Workspace(docs.sparkSession).store(document_views(docs)).rows
-    scored = co_train(views, labels, settings).score(views).drop(*WIDTHS)
-    return scored.withColumn("kept", F.col("score") >= threshold)
-
-
-def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, that ``quality_scores`` keeps under these options."""
-    scores = quality_scores(docs, labels, **options)
-    rejected = Workspace(docs.sparkSession).store(scores.where(~F.col("kept")).select("doc_id"))
-    return one_row_per_id(docs).join(rejected.lookup(), "doc_id", "left_anti")
-
-
 def _pseudo_labels(
     model: QualityModel, unused: DataFrame, settings: CoTraining, wanted: int, seed: int, work: Workspace
 ) -> pa.Table:
-    """About ``wanted`` of the documents that each ``teacher`` view is sure of, with the classes in their usual ratio."""
-    opinions = F.array(*(F.struct(F.lit(view).alias("teacher"), F.col(f"{view}_score").alias("belief")) for view in WIDTHS))
+    """About ``wanted`` documents that each ``teacher`` view is sure of, with the classes in their usual ratio."""
+    opinions = F.array(
+        *(F.struct(F.lit(view).alias("teacher"), F.col(f"{view}_score").alias("belief")) for view in WIDTHS)
+    )
     sure = (
         model.score(unused)
         .select(*unused.columns, F.inline(opinions))
         .where(F.greatest("belief", 1 - F.col("belief")) >= settings.confidence)
         .withColumn("label", (F.col("belief") > 0.5).cast("int"))
     )
-    groups = {f"{view}_{label}": (F.col("teacher") == view) & (F.col("label") == label) for view in WIDTHS for label in (0, 1)}
+    groups = {
+        f"{view}_{label}": (F.col("teacher") == view) & (F.col("label") == label) for view in WIDTHS for label in (0, 1)
+    }
     offered = work.store(sure, **{name: F.count_if(member) for name, member in groups.items()})
     on_offer = F.coalesce(*(F.when(member, offered.measures[name]) for name, member in groups.items()))
     quota = wanted * F.when(F.col("label") == 1, model.prior).otherwise(1 - model.prior)

@@ -38,7 +38,10 @@ def document_views(docs: DataFrame) -> DataFrame:
     Those are ``lang``, ``source`` and ``n_chars``. Where one is null or absent, that is a value of its own.
     """
     kinds = {"lang": "string", "source": "string", "n_chars": "long"}
-    metadata = [(F.col(name) if name in docs.columns else F.lit(None)).try_cast(kind).alias(name) for name, kind in kinds.items()]
+    metadata = [
+        (F.col(name) if name in docs.columns else F.lit(None)).try_cast(kind).alias(name)
+        for name, kind in kinds.items()
+    ]
     rows = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *metadata))
     return rows.mapInArrow(_describe, "doc_id long, content array<float>, metadata array<float>")
 

@@ -73,7 +73,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(described, ",")
 
     digest, everything = _sha256(listed(base)).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     return found.select("doc_id", *map(count_of, BASE_KINDS), digest, everything)
@@ -109,9 +110,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces with a checksum in place of their ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    """The placed pieces with a checksum in place of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
     pieces = packing.cut_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.place_pieces(summed)
 
 
 def _sha256(text: Column) -> Column:

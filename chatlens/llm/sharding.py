@@ -112,7 +112,7 @@ def text_bytes() -> Column:
 
 
 def _split(sizes: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame:
-    """The buckets of depth ``first`` to ``last`` that fit while their parent does not, and those that still overflow."""
+    """The buckets of depth ``first`` to ``last`` that fit while their parent does not, and any still too large."""
     finest = sizes.groupBy(_leading(F.col("address"), last).alias("finest")).agg(
         F.count("*").alias("n_docs"), F.sum("n_bytes").alias("n_bytes")
     )

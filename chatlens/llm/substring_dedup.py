@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.de_bruijn import repeated_paths
 from chatlens.llm.frames import Workspace, document_texts
+from chatlens.operators.lookups import reshuffled
 
 WINDOW_WORDS = 20
 
@@ -38,7 +39,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hash_bits: int =
         .select(
             "doc_id",
             n_words.alias("n_words"),
-            F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
+            F.aggregate(
+                removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+            ).alias("n_removed"),
             removed,
             F.array_join(F.flatten(kept), " ").alias("text"),
         )
@@ -70,7 +73,7 @@ def _repeats_among(collisions: DataFrame, texts: DataFrame, window: int, work: W
     steps = collisions.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - window)))
     windows = steps.select(F.inline(sides)).distinct().withColumn("end", F.col("start") + window)
     read, place = work.store(_with_digest(windows, texts)).rows, F.struct("doc_id", "start")
-    firsts = read.groupBy("digest").agg(F.min(place).alias("first")).hint("rebalance")
+    firsts = reshuffled(read.groupBy("digest").agg(F.min(place).alias("first")))
     return read.join(firsts, "digest").where(place != F.col("first")).select("doc_id", "start", "end")
 
 

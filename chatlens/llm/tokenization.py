@@ -17,7 +17,9 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # Bytes that begin neither white space nor a special token. No token reaches back over a space before one of them.
-_OPENS_CHUNK = np.array([0x20 < byte < 0x7F and byte != ord("<") or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)])
+_OPENS_CHUNK = np.array(
+    [0x20 < byte < 0x7F and byte != ord("<") or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)]
+)
 
 # A short chunk in Latin or Cyrillic script, on which no two versions of Unicode disagree.
 _PLAIN_CHUNK = r"^ [!-;=-~À-ɏЀ-ӿ][\n!-;=-~À-ɏЀ-ӿ]*$"
@@ -93,7 +95,11 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
     as_latin = {256 + number: byte for number, byte in enumerate(hidden)}
     added = {token["content"] for token in definition["added_tokens"]}
-    return {token.translate(as_latin).encode("latin-1"): rank for token, rank in model["vocab"].items() if token not in added}
+    return {
+        token.translate(as_latin).encode("latin-1"): rank
+        for token, rank in model["vocab"].items()
+        if token not in added
+    }
 
 
 def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

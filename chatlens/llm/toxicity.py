@@ -50,7 +50,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``embeddings`` has a row for each of the ``subwords``. ``output`` and ``bias`` turn an average into two logits."""
+    """``embeddings`` has a row for each of the ``subwords``. ``output`` and ``bias`` make an average two logits."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
@@ -70,7 +70,9 @@ class ToxicityModel:
             for batch in bounded_batches(batches, _BATCH_BYTES):
                 bags = SubwordBags(batch["text"])
                 margins = bags.totals(leanings[known.get_indexer(bags.hashes)]) * _word_weights(bags)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(margins + self.bias[1] - self.bias[0])})
+                yield pa.record_batch(
+                    {"doc_id": batch["doc_id"], "score": sigmoid(margins + self.bias[1] - self.bias[0])}
+                )
 
         scores = _valid_texts(docs).mapInArrow(score_batches, "doc_id long, score double")
         return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -78,8 +80,15 @@ class ToxicityModel:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1. With no toxic example, nothing is flagged."""
-    examples = _examples(_valid_texts(docs), known_labels(labels, "toxic"), settings)
-    subwords = _telling_subwords(examples, settings)
+    with Workspace(docs.sparkSession) as work:
+        examples = _examples(_valid_texts(docs), known_labels(labels, "toxic"), settings, work)
+        subwords = _telling_subwords(examples, settings)
+        bags = _bags(examples.rows, subwords).toArrow().sort_by("doc_id")
+    return ToxicityModel(subwords, *_descend(bags, len(subwords), settings))
+
+
+def _bags(examples: DataFrame, subwords: np.ndarray) -> DataFrame:
+    """Each example as the ``ids`` of its known subwords and their ``shares`` in its average."""
 
     def as_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pd.Index(subwords)
@@ -91,8 +100,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
             lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in bag.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], **lists})
 
-    bags = examples.rows.mapInArrow(as_bags, "doc_id long, label int, ids array<int>, shares array<float>")
-    return ToxicityModel(subwords, *_descend(bags.toArrow().sort_by("doc_id"), len(subwords), settings))
+    return examples.mapInArrow(as_bags, "doc_id long, label int, ids array<int>, shares array<float>")
 
 
 def _valid_texts(docs: DataFrame) -> DataFrame:
@@ -103,17 +111,20 @@ def _word_weights(bags: SubwordBags) -> np.ndarray:
     return _SCALE / (bags.n_words + _NEUTRAL_WORDS)
 
 
-def _examples(texts: DataFrame, labels: DataFrame, settings: Training) -> Stored:
+def _examples(texts: DataFrame, labels: DataFrame, settings: Training, work: Workspace) -> Stored:
     """The training sample. Copies of one toxic text would make all its words look toxic, so only one is kept."""
-    work = Workspace(texts.sparkSession)
     chosen = work.store(bounded_sample(labels.join(texts, "doc_id", "left_semi"), "doc_id", settings.max_examples))
 
     def with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             yield batch.append_column("family", pa.array(family_keys(batch["text"])))
 
-    sample = texts.join(chosen.lookup(), "doc_id").mapInArrow(with_family, "doc_id long, text string, label int, family long")
-    firsts = sample.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
+    sample = texts.join(chosen.lookup(), "doc_id").mapInArrow(
+        with_family, "doc_id long, text string, label int, family long"
+    )
+    firsts = sample.groupBy("family", "label").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")
+    )
     return work.store(firsts.drop("family"), toxic=F.count_if(F.col("label") == 1))
 
 
@@ -162,7 +173,9 @@ def _descend(bags: pa.Table, n_subwords: int, settings: Training) -> list[np.nda
     parameters = [embeddings, output, bias]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step in range(1, settings.steps + 1):
-        logits = np.column_stack([np.bincount(texts, shares * row[ids], len(targets)) for row in (embeddings @ output).T]) + bias
+        logits = np.column_stack(
+            [np.bincount(texts, shares * row[ids], len(targets)) for row in (embeddings @ output).T]
+        ) + bias
         errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - targets
         pulls = np.column_stack([np.bincount(ids, shares * row[texts], n_subwords) for row in errors.T])
         gradients = (

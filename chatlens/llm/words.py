@@ -45,6 +45,11 @@ def ranges(firsts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def batch_of(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """One or more rows as an Arrow batch."""
+    return pa.record_batch([pa.array(column) for column in zip(*rows)], names)
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as an Arrow column with one list for each row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -92,7 +92,9 @@ def well_formed_personal_data(text: str | None) -> list[tuple]:
         return [int(digit) for digit in re.findall("[0-9]", value)]
 
     def luhn(value):
-        return sum((2 * digit % 9 or digit) if at % 2 else digit for at, digit in enumerate(digits(value)[::-1])) % 10 == 0
+        return sum(
+            (2 * digit % 9 or digit) if at % 2 else digit for at, digit in enumerate(digits(value)[::-1])
+        ) % 10 == 0
 
     formats = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),

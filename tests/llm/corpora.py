@@ -30,7 +30,9 @@ def edited(words: list[str], edits: int, seed: int) -> list[str]:
 def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """Rows handed over through Arrow, so that reading them starts no Python worker."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(3)
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    ).coalesce(3)
 
 
 def documents(spark: SparkSession, texts: dict[int, str | None]) -> DataFrame:
@@ -44,7 +46,11 @@ def odd_documents(spark: SparkSession, texts: dict[int, str | None]) -> DataFram
     One row comes twice, one id again without a text, one text without an id, and the extra columns clash.
     """
     doc_id, text = next((doc_id, text) for doc_id, text in texts.items() if text)
-    odd = [(doc_id, text, "en", f"site{doc_id % 3}", len(text)), (doc_id, None, None, None, None), (None, text, None, None, None)]
+    odd = [
+        (doc_id, text, "en", f"site{doc_id % 3}", len(text)),
+        (doc_id, None, None, None, None),
+        (None, text, None, None, None),
+    ]
     docs = documents(spark, texts).union(frame(spark, odd, DOCUMENT_COLUMNS).coalesce(1))
     return docs.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING_NAMES))
 

@@ -21,7 +21,13 @@ def test_the_query_equals_a_scan_of_all_windows(spark, corpus_dir, corpus_texts,
 
 def test_odd_documents_and_odd_items(spark, without_broadcasts):
     question = prose(1, 20)
-    items = [(10, " ".join(question))] * 2 + [(9, " ".join(question[3:])), (1, "Éa B"), (2, None), (3, "?!"), (None, "no id")]
+    items = [(10, " ".join(question))] * 2 + [
+        (9, " ".join(question[3:])),
+        (1, "Éa B"),
+        (2, None),
+        (3, "?!"),
+        (None, "no id"),
+    ]
     items.append((4, "ho " * 15))
     texts = {
         1: ", ".join(question),
@@ -49,6 +55,8 @@ def test_a_stored_index_finds_exact_and_nearby_phrases(spark, tmp_path):
     texts = {1: "the quick fox", 2: "so the quick brown fox", 3: "the quick and very brown fox", 4: "the fox, the fox"}
     PositionalIndex.build(documents(spark, texts), str(tmp_path / "index"))
     index = PositionalIndex(spark, str(tmp_path / "index"))
-    phrases = frame(spark, [(1, ["the", "quick", "fox"]), (2, ["quick", "cat"]), (3, [])], "phrase_id long, terms array<string>")
+    phrases = frame(
+        spark, [(1, ["the", "quick", "fox"]), (2, ["quick", "cat"]), (3, [])], "phrase_id long, terms array<string>"
+    )
     assert index.postings.where("term != ''").count() == 18
     assert_rows(index.search(phrases, slop=1), [(1, 1, 0, 3, 0), (1, 2, 1, 5, 1)])

@@ -31,12 +31,16 @@ def test_the_query_finds_what_a_search_for_the_notices_finds(spark, corpus_dir,
         for match in re.finditer(re.sub(r"\W+", r"\\W+", notice), text, re.IGNORECASE)
     ]
     assert expected
-    assert_rows(queries.license_matches(spark, corpus_dir).select("doc_id", "license", "start", "end", "coverage"), expected)
+    assert_rows(
+        queries.license_matches(spark, corpus_dir).select("doc_id", "license", "start", "end", "coverage"), expected
+    )
 
 
 def test_every_template_is_told_apart_from_all_others():
     texts = pa.array([f"Été {wording} да" for _, wording in TEMPLATES])
-    found = [(number, name, start, coverage) for number, name, start, *_, coverage in TemplateIndex(TEMPLATES).matches(texts)]
+    found = [
+        (number, name, start, coverage) for number, name, start, *_, coverage in TemplateIndex(TEMPLATES).matches(texts)
+    ]
     assert sorted(found) == [(number, name, 4, 1.0) for number, (name, _) in enumerate(TEMPLATES)]
 
 

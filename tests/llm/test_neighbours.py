@@ -20,7 +20,9 @@ def cosine(left, right) -> float:
 def exact_neighbours(vectors: dict, query_ids, k: int) -> list[tuple]:
     rows = []
     for query_id in query_ids:
-        ranked = sorted((-cosine(vectors[query_id], vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id)
+        ranked = sorted(
+            (-cosine(vectors[query_id], vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id
+        )
         rows += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:k], 1)]
     return rows
 
@@ -31,8 +33,12 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, data_root):
     expected = exact_neighbours(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0], 5)
     found = queries.embedding_neighbours(spark, str(data_root / "sf0.1")).collect()
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in expected)
-    assert all(row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-14) for row in found)
-    assert len({(row.query_id, row.vec_id) for row in found} & {(row[0], row[2]) for row in expected}) >= 0.95 * len(expected)
+    assert all(
+        row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-14) for row in found
+    )
+    assert len(
+        {(row.query_id, row.vec_id) for row in found} & {(row[0], row[2]) for row in expected}
+    ) >= 0.95 * len(expected)
 
 
 def test_clustered_vectors_need_a_shallow_search_that_also_serves_other_queries(spark):
@@ -52,7 +58,9 @@ def test_a_third_of_all_rows_being_one_vector_ties_by_id(spark, without_broadcas
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     table = frame(spark, list(vectors.items()), VECTORS)
-    assert_rows(MultiIndex.build(table, block_rows=32).search(table, 3, depth=240), exact_neighbours(vectors, vectors, 3))
+    assert_rows(
+        MultiIndex.build(table, block_rows=32).search(table, 3, depth=240), exact_neighbours(vectors, vectors, 3)
+    )
 
 
 def test_unusable_vectors_take_no_part(spark):

@@ -13,7 +13,9 @@ from chatlens.llm.packing_plan import best_fit, exact_fits, plan_recipes, solve_
 from chatlens.llm.tokenization import TextEncoder
 from tests.llm.corpora import documents, frame, odd_documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\xa0", " ", "\x85", "'s", "'", "the", "Éa", "да", "語", "😀", "12", ".", "<", "<|endoftext|>"]
+WHITE_SPACE = [" ", "  ", "\n", "\n\n", "\t", "\xa0", " ", "\x85"]
+FRAGMENTS = [*WHITE_SPACE, "'s", "'", "the", "Éa", "да", "語", "😀", "12", ".", "<", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -74,14 +76,18 @@ def test_a_piece_longer_than_the_window_is_refused(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join), min_size=1, max_size=5))
+@given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_chunked_encoding_equals_the_tokenizer(encoder, tokenizer, texts):
-    assert list(map(decoded, encoder.encode(pa.array(texts)).to_pylist())) == [ids_of(tokenizer, text) for text in texts]
+    assert list(map(decoded, encoder.encode(pa.array(texts)).to_pylist())) == [
+        ids_of(tokenizer, text) for text in texts
+    ]
 
 
 def test_other_kinds_of_tokenizer_are_used_as_they_are(tokenizer_file):
     path, text = tokenizer_file.with_name("word_bpe_49k.json"), "Two  Words"
-    assert decoded(TextEncoder(path).encode(pa.array([text]))[0].as_py()) == ids_of(Tokenizer.from_file(str(path)), text)
+    assert decoded(TextEncoder(path).encode(pa.array([text]))[0].as_py()) == ids_of(
+        Tokenizer.from_file(str(path)), text
+    )
 
 
 @settings(max_examples=200, deadline=None)

@@ -29,11 +29,33 @@ HARMLESS = [
     "version 1.2.3.999, order 9999888877776660, commit 0123456789abcdef0123456789abcdef",
     "a" * 300_000 + "@ " + "7" * 300_000 + " .1.2.3 " + "A" * 300_000,
 ]
-FRAGMENTS = ["a", "é", "@", ".", "-", "_", "+", " ", "(", "\n", "0", "25", "256", "1.2", "b.c", "@b.c", "4111", "1111", "٣"]
+FRAGMENTS = [
+    "a",
+    "é",
+    "@",
+    ".",
+    "-",
+    "_",
+    "+",
+    " ",
+    "(",
+    "\n",
+    "0",
+    "25",
+    "256",
+    "1.2",
+    "b.c",
+    "@b.c",
+    "4111",
+    "1111",
+    "٣",
+]
 
 
 def test_the_query_reports_exactly_the_well_formed_spans_and_adds_the_tokens(spark, corpus_dir, corpus_texts):
-    found = by_id(queries.personal_data(spark, corpus_dir), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
+    found = by_id(
+        queries.personal_data(spark, corpus_dir), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"
+    )
     assert found.keys() == corpus_texts.keys()
     for doc_id, text in corpus_texts.items():
         base = [f"{kind}:{start}:{end}" for kind, start, end in brute_force.well_formed_personal_data(text)]

@@ -8,7 +8,9 @@ from tests.llm.corpora import by_id, documents, edited, frame, odd_documents, pr
 def folder(spark, tmp_path) -> str:
     labels = [(doc_id, 1 - doc_id % 2) for doc_id in range(30)] + [(doc_id, 1) for doc_id in (104, 105, 106)]
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    frame(spark, [(1, " ".join(prose(77, 20)))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(spark, [(1, " ".join(prose(77, 20)))], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     return str(tmp_path)
 
 
@@ -30,8 +32,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert by_id(results["quality"], "text").keys() == good
     assert by_id(results["near_duplicates"], "text").keys() == good - {101}
     assert by_id(results["decontamination"], "text").keys() == good - {101, 102}
-    final = {doc_id: texts[doc_id] and texts[doc_id].replace("ann@example.org", "[EMAIL]") for doc_id in good - {101, 102}}
-    assert by_id(results["personal_data"], "text", "n_chars") == {doc_id: (text, len(text or "")) for doc_id, text in final.items()}
+    final = {
+        doc_id: texts[doc_id] and texts[doc_id].replace("ann@example.org", "[EMAIL]") for doc_id in good - {101, 102}
+    }
+    assert by_id(results["personal_data"], "text", "n_chars") == {
+        doc_id: (text, len(text or "")) for doc_id, text in final.items()
+    }
     assert by_id(results["packing"].where("start = 0"), "doc_tokens").keys() == final.keys()
 
 

@@ -11,7 +11,8 @@ LABELS = "doc_id long, quality int"
 def test_held_out_documents_are_told_apart_and_good_ones_kept(spark, data_root):
     docs, labels = (queries.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     scores = quality_scores(docs, labels.where("doc_id % 3 != 0"))
-    kept = dict(scores.join(labels.where("doc_id % 3 = 0"), "doc_id").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    held_out = scores.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    kept = dict(held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.995 and kept[0] < 0.05, kept
     assert scores.count() == docs.count()
 
@@ -43,5 +44,7 @@ def test_odd_documents_and_odd_labels(spark):
 
 def test_without_labels_or_metadata_nothing_is_rejected(spark):
     no_labels = frame(spark, [], LABELS)
-    assert by_id(quality_scores(documents(spark, {1: "a b"}).select("doc_id", "text"), no_labels), "score", "kept") == {1: (0.5, True)}
+    assert by_id(
+        quality_scores(documents(spark, {1: "a b"}).select("doc_id", "text"), no_labels), "score", "kept"
+    ) == {1: (0.5, True)}
     assert quality_scores(documents(spark, {}), no_labels).count() == 0

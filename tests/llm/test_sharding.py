@@ -9,7 +9,9 @@ def shards_by_splitting(docs, max_bytes: int) -> dict[int, int]:
     entries = by_id(docs.selectExpr("doc_id", "lpad(bin(xxhash64(doc_id)), 64, '0') AS bits", "text"), "bits", "text")
     pending, shards = [""], {}
     for prefix in pending:
-        sizes = {doc_id: len((text or "").encode()) for doc_id, (bits, text) in entries.items() if bits.startswith(prefix)}
+        sizes = {
+            doc_id: len((text or "").encode()) for doc_id, (bits, text) in entries.items() if bits.startswith(prefix)
+        }
         if sum(sizes.values()) > max_bytes and len(sizes) > 1:
             pending += [prefix + "0", prefix + "1"]
         else:

@@ -13,7 +13,9 @@ COLUMNS = "n_words", "n_removed", "text"
 
 def test_the_query_equals_a_scan_of_all_windows(spark, corpus_dir, corpus_texts):
     cleaned = brute_force.without_repeats(corpus_texts, 20)
-    expected = {doc_id: (words, removed, brute_force.sha256(text)) for doc_id, (words, removed, text) in cleaned.items()}
+    expected = {
+        doc_id: (words, removed, brute_force.sha256(text)) for doc_id, (words, removed, text) in cleaned.items()
+    }
     assert by_id(queries.repeated_passages(spark, corpus_dir), "n_words", "n_removed", "kept_sha256") == expected
 
 

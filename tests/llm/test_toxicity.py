@@ -22,7 +22,8 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = by_id(queries.document_toxicity(spark, folder), "held_out", "score", "predicted")
     for doc_id, (held_out, score, predicted) in scores.items():
-        assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and predicted == (score >= 0.3) and 0 <= score <= 1
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
+        assert predicted == (score >= 0.3) and 0 <= score <= 1
     # Some junk documents are labelled toxic though no toxic word is left in their text, so only readable ones count.
     labels = by_id(queries.read_table(spark, folder, "labels").where("quality = 1"), "toxic")
     outcomes = [(toxic, scores[doc_id][2]) for doc_id, toxic in labels.items() if scores[doc_id][0]]
