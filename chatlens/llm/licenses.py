@@ -30,7 +30,7 @@ _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _SCHEMA = "doc_id long, license string, start long, end long, matched_words long, template_words long, coverage double"
 
 # Typographic quotes, dashes and spaces would otherwise count as letters. Each is replaced by one space.
-_TYPOGRAPHY = r"[ «» -⁯]"
+_TYPOGRAPHY = r"[\u00a0\u00ab\u00bb\u2000-\u206f]"
 
 
 class Alignment(NamedTuple):

@@ -106,14 +106,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once the corpus is packed into sequences of 1,024 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
-
-
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces with a checksum in place of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"))
+    return packing.place_pieces(pieces.drop("ids"))
+
+
+QUERIES = (
+    license_matches,
+    benchmark_contamination,
+    repeated_passages,
+    document_shards,
+    personal_data,
+    document_quality,
+    embedding_neighbours,
+    document_toxicity,
+    near_duplicates,
+    packed_pieces,
+)
+
+
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces with a checksum of their ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     pieces = packing.cut_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(summed)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def _sha256(text: Column) -> Column:

@@ -13,7 +13,7 @@ from chatlens.llm.packing_plan import best_fit, exact_fits, plan_recipes, solve_
 from chatlens.llm.tokenization import TextEncoder
 from tests.llm.corpora import documents, frame, odd_documents, prose
 
-WHITE_SPACE = [" ", "  ", "\n", "\n\n", "\t", "\xa0", " ", "\x85"]
+WHITE_SPACE = [" ", "  ", "\n", "\n\n", "\t", "\xa0", "\u2003", "\x85"]
 FRAGMENTS = [*WHITE_SPACE, "'s", "'", "the", "Éa", "да", "語", "😀", "12", ".", "<", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)
 
@@ -67,7 +67,7 @@ def test_sequences_give_back_the_odd_documents_they_were_made_of(spark, tokenize
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert queries.packing_manifest(documents(spark, {})).count() == 0
+    assert packing.place_pieces(queries.checksummed_pieces(documents(spark, {}))).count() == 0
 
 
 def test_a_piece_longer_than_the_window_is_refused(spark):

@@ -44,5 +44,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
 def test_no_documents_give_no_pieces(spark, folder):
     documents(spark, {}).write.parquet(f"{folder}/documents.parquet")
     pieces = corpus_pipeline.run(spark, folder)
-    assert " ".join(pieces.columns) == "doc_id start length ids_crc32 doc_tokens sequence_id offset"
+    assert " ".join(pieces.columns) == "doc_id start length ids_crc32 doc_tokens ids sequence_id offset"
     assert pieces.count() == 0
