@@ -16,9 +16,10 @@ from chatlens import build_session
 from chatlens.llm.decontamination import drop_contaminated
 from chatlens.llm.frames import Workspace
 from chatlens.llm.near_duplicates import drop_near_duplicates
+from chatlens.llm.packing import assemble_sequences, place_pieces
 from chatlens.llm.pii import train_span_classifier
 from chatlens.llm.quality import drop_low_quality
-from chatlens.llm.queries import packing_manifest, read_table
+from chatlens.llm.queries import checksummed_pieces, read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 1,024, and return one row per piece. An empty text is its end token."""
-    return packing_manifest(docs)
+    """Tokenise and cut the documents, and place each piece in a sequence of 1,024. An empty text is its end token."""
+    return place_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -69,6 +70,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the placed pieces")
+    parser.add_argument("output", help="a new folder for the padded sequences")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
