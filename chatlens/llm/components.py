@@ -15,15 +15,17 @@ def smallest_reachable(links: DataFrame, work: Workspace) -> DataFrame:
     """
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("target"))
     while True:
-        parents = work.store(
-            edges.groupBy("node").agg(F.min("target").alias("parent"), F.max("target").alias("largest")),
-            forks=F.count_if(F.col("parent") != F.col("largest")),
-        )
-        own = parents.rows.select("node", "parent")
-        onward = parents.lookup(own.toDF("target", "onward"))
-        if not parents.measures["forks"] and not own.toDF("node", "target").join(onward, "target").count():
-            return own.toDF("doc_id", "component_id")
+        parents = edges.groupBy("node").agg(F.min("target").alias("parent")).hint("rebalance")
         near = F.when(F.col("target") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("onward", "target")
-        moved = edges.join(parents.lookup(own), "node").join(onward, "target", "left").where(near != far)
-        edges = work.store(moved.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("target"))).rows
+        moved = (F.col("target") != F.col("parent")) | F.col("onward").isNotNull()
+        stepped = work.store(
+            edges.join(parents, "node")
+            .join(parents.toDF("target", "onward"), "target", "left")
+            .where(near != far)
+            .select(F.greatest(near, far).alias("node"), F.least(near, far).alias("target"), moved.alias("moved")),
+            moves=F.count_if("moved"),
+        )
+        edges = stepped.rows.drop("moved")
+        if not stepped.measures["moves"]:
+            return work.store(edges.distinct().toDF("doc_id", "component_id")).rows

@@ -3,8 +3,8 @@
 No bucket is expanded into its pairs, so a group of copies may be as large as it likes:
 
 1. Documents with equal sets are represented by the first of them.
-2. Each member of a band's bucket is compared with the bucket's leader only. That joins a group of near copies
-   with as many comparisons as it has members.
+2. Each member of a band's bucket is compared with the bucket's most central member only. That joins a group of
+   near copies with about as many comparisons as it has members.
 3. Where a bucket's other members still lie in different components, an exact prefix filter finds the links
    between them. A passage that many unrelated documents share sorts last there and proposes no pair.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm.components import smallest_reachable
-from chatlens.llm.frames import Stored, Workspace, document_texts, one_row_per_id
+from chatlens.llm.frames import Stored, Workspace, document_texts, draw, one_row_per_id
 from chatlens.llm.minhash import MinHash
 
 
@@ -56,8 +56,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
     """``doc_id`` and ``component_id`` of the sketched documents that are linked with a smaller one."""
     threshold = Fraction(minhash.threshold).limit_denominator(10**6)
-    followers = work.store(_bucket_followers(sketches, work)).rows
-    involved = work.store(followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct())
+    followers, involved = _bucket_followers(sketches, work)
     sets = work.store(minhash.shingle_sets(texts.join(involved.lookup(), "doc_id", "left_semi"))).rows
     signatures = sketches.select("doc_id", "signature").join(involved.lookup(), "doc_id", "left_semi")
 
@@ -79,13 +78,20 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash, work: W
     return smallest_reachable(bridges.rows.unionByName(components.toDF("left", "right")), work)
 
 
-def _bucket_followers(sketches: DataFrame, work: Workspace) -> DataFrame:
-    """``band``, ``leader`` and ``doc_id`` of all other members. The smallest set leads, as it has least to differ in."""
-    entries = sketches.select("doc_id", "size", F.explode("bands").alias("band"))
-    precedence = F.shiftleft("size", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
-    buckets = entries.groupBy("band").agg(F.count("*").alias("members"), F.min_by("doc_id", precedence).alias("leader"))
-    shared = work.store(buckets.where(F.col("members") > 1).select("band", "leader"))
-    return entries.drop("size").join(shared.lookup(), "band").where(F.col("doc_id") != F.col("leader"))
+def _bucket_followers(sketches: DataFrame, work: Workspace) -> tuple[DataFrame, Stored]:
+    """``band``, ``leader`` and ``doc_id`` of all other members, and the documents that share any bucket.
+
+    The member with most company over all its buckets leads. That is the original of a group of edited copies, or
+    the nearest thing to it, and so the one that most of them are similar to.
+    """
+    entries = sketches.select("doc_id", F.explode("bands").alias("band"))
+    shared = work.store(entries.groupBy("band").count().where(F.col("count") > 1))
+    members = work.store(entries.join(shared.lookup(), "band")).rows
+    precedence = F.sum("count") + draw("doc_id")
+    involved = work.store(members.groupBy("doc_id").agg(precedence.alias("precedence")))
+    leaders = members.join(involved.lookup(), "doc_id").groupBy("band").agg(F.max_by("doc_id", "precedence").alias("leader"))
+    followers = members.drop("count").join(leaders.hint("rebalance"), "band").where(F.col("doc_id") != F.col("leader"))
+    return work.store(followers).rows, involved
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
