@@ -6,17 +6,19 @@ No bucket is expanded into its pairs, so a group of copies may be as large as it
 2. Each member of a band's bucket is compared with the bucket's most central member only. That joins a group of
    near copies with about as many comparisons as it has members.
 3. Where a bucket's other members still lie in different components, an exact prefix filter finds the links
-   between them. A passage that many unrelated documents share sorts last there and proposes no pair.
+   between them.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.components import smallest_reachable
 from chatlens.llm.frames import Stored, Workspace, document_texts, draw, one_row_per_id
 from chatlens.llm.minhash import MinHash
+from chatlens.llm.prefix_filter import is_similar, prefix_candidates
+from chatlens.operators.lookups import reshuffled
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -30,7 +32,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     sketches = work.store(minhash.sketches(texts)).rows
     originals = work.store(sketches.where(F.col("size") > 0).groupBy("digest").agg(F.min("doc_id").alias("original")))
     distinct = sketches.join(originals.lookup(originals.rows.select(F.col("original").alias("doc_id"))), "doc_id")
-    components = _components(texts, distinct, minhash, work).toDF("original", "root")
+    with Workspace(docs.sparkSession) as linking:
+        components = work.store(_components(texts, distinct, minhash, linking).toDF("original", "root")).rows
 
     component_id = F.coalesce("root", "original", "doc_id")
     return (
@@ -63,16 +66,15 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash, work: W
     def confirmed(candidates: DataFrame) -> Stored:
         estimate = minhash.similarity(F.col("left_value"), F.col("right_value"))
         plausible = _with_both(candidates.distinct(), signatures).where(estimate >= minhash.least_plausible_estimate)
-        shared = F.size(F.array_intersect("left_value", "right_value")).cast("long")
-        sizes = F.size("left_value").cast("long") + F.size("right_value")
-        similar = shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+        shared = F.size(F.array_intersect("left_value", "right_value"))
+        similar = is_similar(shared, F.size("left_value") + F.size("right_value"), threshold)
         return work.store(_with_both(plausible.select("left", "right"), sets).where(similar).select("left", "right"))
 
     components = smallest_reachable(confirmed(followers.select("leader", "doc_id").toDF("left", "right")).rows, work)
     unsettled = work.store(_unsettled(_with_component(followers, components)))
     if not unsettled.size:
         return components
-    bridges = confirmed(_prefix_candidates(sets.join(unsettled.lookup(), "doc_id"), threshold, work))
+    bridges = confirmed(prefix_candidates(sets.join(unsettled.lookup(), "doc_id"), threshold, work))
     if not bridges.size:
         return components
     return smallest_reachable(bridges.rows.unionByName(components.toDF("left", "right")), work)
@@ -89,8 +91,10 @@ def _bucket_followers(sketches: DataFrame, work: Workspace) -> tuple[DataFrame,
     members = work.store(entries.join(shared.lookup(), "band")).rows
     precedence = F.sum("count") + draw("doc_id")
     involved = work.store(members.groupBy("doc_id").agg(precedence.alias("precedence")))
-    leaders = members.join(involved.lookup(), "doc_id").groupBy("band").agg(F.max_by("doc_id", "precedence").alias("leader"))
-    followers = members.drop("count").join(leaders.hint("rebalance"), "band").where(F.col("doc_id") != F.col("leader"))
+    leaders = members.join(involved.lookup(), "doc_id").groupBy("band").agg(
+        F.max_by("doc_id", "precedence").alias("leader")
+    )
+    followers = members.drop("count").join(reshuffled(leaders), "band").where(F.col("doc_id") != F.col("leader"))
     return work.store(followers).rows, involved
 
 
@@ -106,43 +110,5 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _unsettled(followers: DataFrame) -> DataFrame:
     """The followers that share a bucket with a follower from another component."""
     buckets = followers.groupBy("band").agg((F.min("component_id") < F.max("component_id")).alias("mixed"))
-    mixed = buckets.where("mixed").select("band").hint("rebalance")
+    mixed = reshuffled(buckets.where("mixed").select("band"))
     return followers.join(mixed, "band", "left_semi").select("doc_id", "component_id").distinct()
-
-
-def _prefix_candidates(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """Pairs from different components, among them every similar one (the filters of Xiao et al., 2008).
-
-    With each set ordered from its rarest shingle on, a pair can share no more than what remains of either set at
-    their first common shingle. That bounds the size of any partner first met there, called the ``reach``.
-    """
-    postings = sets.select("doc_id", "component_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    mixed = (F.min("component_id") < F.max("component_id")).alias("mixed")
-    counts = postings.groupBy("shingle").agg(F.count("*").alias("count"), mixed)
-    shared = work.store(counts.where("mixed").drop("mixed"))
-    remaining = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")).cast("long")
-    total = F.call_function("div", remaining * (threshold.numerator + threshold.denominator), F.lit(threshold.numerator))
-    prefixes = work.store(
-        postings.join(shared.lookup(), "shingle")
-        .withColumn("reach", total - F.col("size"))
-        .where(F.col("reach") * threshold.denominator >= F.col("size").cast("long") * threshold.numerator)
-        .drop("count")
-    ).rows
-
-    # Every wanted pair has an end outside the component that is most frequent at its shingle, so only those ends
-    # look for partners, and the members of a large group never meet each other.
-    crowds = (
-        prefixes.groupBy("shingle", "component_id")
-        .agg(F.count("*").alias("count"), F.min("size").alias("size"), F.max("reach").alias("reach"))
-        .groupBy("shingle")
-        .agg(F.max_by("component_id", "count").alias("crowd"), F.min("size").alias("least"), F.max("reach").alias("most"))
-    )
-    outside = (F.col("component_id") != F.col("crowd")) & (F.col("reach") >= F.col("least")) & (F.col("size") <= F.col("most"))
-    seekers = prefixes.join(work.store(crowds).lookup(), "shingle").where(outside).hint("rebalance")
-    fit = (F.col("a.size") <= F.col("b.reach")) & (F.col("b.size") <= F.col("a.reach"))
-    return (
-        seekers.alias("a")
-        .join(prefixes.alias("b"), "shingle")
-        .where(fit & (F.col("a.component_id") != F.col("b.component_id")))
-        .select(F.least("a.doc_id", "b.doc_id").alias("left"), F.greatest("a.doc_id", "b.doc_id").alias("right"))
-    )

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chatlens.llm import queries
+from chatlens.llm import prefix_filter, queries
 from chatlens.llm.components import smallest_reachable
 from chatlens.llm.frames import Workspace, document_texts
 from chatlens.llm.minhash import MinHash
@@ -18,8 +18,9 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, corpus_dir, corpus_te
     assert by_id(queries.near_duplicates(spark, corpus_dir), *COLUMNS) == brute_force.near_duplicates(corpus_texts, 85)
 
 
-def test_crowded_buckets_lose_no_link(spark, without_broadcasts):
+def test_crowded_buckets_lose_no_link(spark, without_broadcasts, monkeypatch):
     """Edited copies without their original, a chain of small edits, and a passage that unrelated texts share."""
+    monkeypatch.setattr(prefix_filter, "TILE_ROWS", 30)
     original, passage, drifting = prose(1, 150), prose(2, 80), [prose(3, 200)]
     for step in range(25):
         drifting.append(edited(drifting[-1], 2, 900 + step))
