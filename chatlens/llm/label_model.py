@@ -21,8 +21,9 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, assumed: np.nd
     """How often each labeler is right when it votes, by expectation-maximisation until nothing changes.
 
     ``votes`` lists the distinct patterns of votes and ``counts`` how many candidates have each. No labeler is
-    taken to be worse than chance, and one that never votes keeps its ``assumed`` reliability.
+    taken to be worse than chance. A lone vote shows nothing, so one that is never joined keeps its ``assumed`` rate.
     """
+    counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     cast = counts @ (votes != 0)
     anchor = _ASSUMED_SHARE * cast + _ASSUMED_VOTES
     reliabilities = assumed

@@ -190,6 +190,7 @@ def _is_iban(value: str) -> bool:
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
 
 
+_CARD_BESIDE_NUMBERS = r"\b(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3})\b"
 _NATIONAL_PHONE = r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}\b"
 _NATIONAL_ID = r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"
 _IPV6 = r"\b[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7}\b"
@@ -205,6 +206,7 @@ _FINDERS = (
     _Finder("phone", r"\+[0-9]", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, strict=True),
     _Finder("email", r"at[\])]", _matches(_DISGUISED_EMAIL), bool),
     _Finder("ip", r":[0-9A-Fa-f]{1,4}:", _matches(_IPV6), _is_ipv6),
+    _Finder("card", r"[0-9](?:[ -]?[0-9]){15}", _matches(_CARD_BESIDE_NUMBERS), _is_card),
     _Finder("phone", r"[0-9][.-][0-9]{4}", _matches(_NATIONAL_PHONE), _is_phone),
     _Finder("national_id", r"-[0-9]{2}-", _matches(_NATIONAL_ID), _is_social_security_number),
     _Finder("iban", r"[A-Z]{2}[0-9]{2}", _matches(_IBAN), _is_iban),

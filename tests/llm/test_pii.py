@@ -21,6 +21,7 @@ REDACTIONS = {
     "SSN 123-45-6789, lives at 12 Made Up Street": "SSN [NATIONAL_ID], lives at [ADDRESS]",
     'token = "0123456789abcdef0123456789abcdef"': 'token = "[SECRET]"',
     "pay DE89 3704 0044 0532 0130 00 from 2001:db8::7:1": "pay [IBAN] from [IP]",
+    "from 10.0.0.12 4111111111111111": "from [IP] [CARD]",
     "4111111111111111@example.org": "[EMAIL]",
 }
 HARMLESS = [
@@ -92,3 +93,8 @@ def test_reliabilities_are_recovered_without_labels():
     estimates = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True), assumed=np.full(4, 0.8))
     assert estimates == pytest.approx(true_rates, abs=0.05)
     assert sorted(estimates, reverse=True) == list(estimates)
+
+
+def test_a_labeler_that_votes_alone_is_trusted_alike_in_a_corpus_of_any_size():
+    for count in (1, 10**9):
+        assert estimate_reliabilities(np.array([[1, 0]]), np.array([count]), np.full(2, 0.8)) == pytest.approx(0.8)
