@@ -1,44 +1,45 @@
 """Narrow a scan of a very large table to the keys that a batch names."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # The most keys that are broadcast.
 MAX_BROADCAST_KEYS = 500_000
 
-# The most values of a key's first column that each get ranges of their own.
+# The most values of a key's first column that are pushed to the scan, and the most that get ranges of their own.
+MAX_PUSHED_VALUES = 10_000
 MAX_PUSHED_RANGES = 64
 
 
 class KeyFilter:
-    """The values that a batch has in the ``key`` columns, which must be of fixed width.
+    """The values that a batch has in the ``key`` columns. All must be of fixed width, and the first an integer.
 
     Their ranges are pushed to the scan, which can then skip most of a table that is clustered by that key. The
     keys are counted too: few are broadcast, so that no stored row is shuffled, and many are joined.
     """
 
     def __init__(self, batch: DataFrame, key: Sequence[str]):
-        self._key, keys = list(key), batch.select(*key)
-        ranges = [F.array(F.min(name), F.max(name)).alias(f"{name}_range") for name in key]
-        summary = F.count("*").alias("size"), *ranges
-        groups = keys.groupBy(key[0]).agg(*summary).take(MAX_PUSHED_RANGES + 1)
-        if len(groups) > MAX_PUSHED_RANGES:
+        self._key, keys = list(key), batch.select(*key).dropna()
+        self._integers = [name for name, kind in keys.dtypes if kind.endswith("int")]
+        ranges = [F.expr(f"array(min({name}), max({name})) AS {name}_range") for name in self._integers]
+        summary = F.expr("count(*) AS size"), *ranges
+        groups = keys.groupBy(key[0]).agg(*summary).take(MAX_PUSHED_VALUES + 1)
+        if len(groups) > MAX_PUSHED_VALUES:
             groups = keys.agg(*summary).collect()
-        boxes = [reduce(and_, (F.col(name).between(*group[f"{name}_range"]) for name in key)) for group in groups]
-        self._in_range = _any_of(boxes)
+            self._in_range = self._spanning(groups)
+        elif len(groups) > MAX_PUSHED_RANGES:
+            values = ", ".join(f"{group[0]}L" for group in groups)
+            self._in_range = f"{key[0]} IN ({values}) AND {self._spanning(groups)}"
+        else:
+            self._in_range = " OR ".join(self._spanning([group]) for group in groups) or "false"
         self._keys = F.broadcast(keys) if sum(group.size for group in groups) <= MAX_BROADCAST_KEYS else keys
 
     def __call__(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""
         return stored.where(self._in_range).join(self._keys, self._key, "left_semi")
 
-
-def _any_of(conditions: list[Column]) -> Column:
-    """A balanced tree, since Spark and Parquet walk a condition recursively."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+    def _spanning(self, groups: list[Row]) -> str:
+        bounds = {name: [bound for group in groups for bound in group[f"{name}_range"]] for name in self._integers}
+        return " AND ".join(f"{name} >= {min(ends)}L AND {name} <= {max(ends)}L" for name, ends in bounds.items())

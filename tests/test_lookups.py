@@ -22,10 +22,11 @@ def batch(stored):
 
 
 @pytest.mark.parametrize("max_keys", [10_000, 0], ids=["broadcast", "joined"])
-@pytest.mark.parametrize("max_ranges", [64, 1], ids=["ranges per chat", "one range"])
-def test_every_batch_size_finds_exactly_the_stored_rows(stored, batch, monkeypatch, max_keys, max_ranges):
+@pytest.mark.parametrize("pushed", [(64, 64), (64, 1), (1, 1)], ids=["ranges per chat", "chats", "one range"])
+def test_every_batch_size_finds_exactly_the_stored_rows(stored, batch, monkeypatch, max_keys, pushed):
     monkeypatch.setattr(key_filter, "MAX_BROADCAST_KEYS", max_keys)
-    monkeypatch.setattr(key_filter, "MAX_PUSHED_RANGES", max_ranges)
+    monkeypatch.setattr(key_filter, "MAX_PUSHED_VALUES", pushed[0])
+    monkeypatch.setattr(key_filter, "MAX_PUSHED_RANGES", pushed[1])
     assert_rows(key_filter.KeyFilter(batch, KEY)(stored), rows_of(stored.where("value LIKE '%77'")))
 
 
