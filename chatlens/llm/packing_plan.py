@@ -9,6 +9,8 @@ import numpy as np
 
 Recipe = tuple[int, ...]
 
+_SHORTLIST, _STEPS_PER_RATING, _LEAST_GAIN = 2048, 16, 1e-2
+
 
 def plan_recipes(histogram: np.ndarray) -> Counter[Recipe]:
     """How many sequences to make of each combination of lengths, so that every piece is used exactly once.
@@ -47,38 +49,21 @@ def solve_repeats(combinations: np.ndarray, histogram: np.ndarray, weights: np.n
     This is the active set method of Lawson and Hanson. It uses at most one combination for each length, so that
     rounding loses little. ``weights[0]``, for the padding, must be 0.
     """
-    size, slots = len(histogram), np.ascontiguousarray(combinations.T)
-    targets = (weights * histogram)[slots].sum(axis=0)
-    active, values, error = np.empty(0, np.int64), np.empty(0), np.inf
-    # The inverse Gram matrix of the active combinations, kept up to date one row and column at a time.
-    inverse = np.empty((0, 0))
+    active, error = _ActiveSet(combinations, histogram, weights), np.inf
     while len(combinations):
-        residual = histogram - np.bincount(combinations[active].ravel(), np.repeat(values, 3), size)
-        gains = (weights * residual)[slots].sum(axis=0)
-        best, previous_error, error = gains.argmax(), error, weights @ residual**2
-        if gains[best] < 1e-2 or error >= previous_error:
-            break
-        column = weights * np.bincount(combinations[best], minlength=size)
-        overlaps = column[combinations[active]].sum(axis=1)
-        direction = np.append(overlaps[overlaps > 0] @ inverse[overlaps > 0], -1)
-        novelty = column[combinations[best]].sum() - overlaps @ direction[:-1]
-        if novelty < 1e-9:
+        residual = active.residual()
+        previous_error, error = error, weights @ residual**2
+        if error >= previous_error:
             break
-        inverse, smaller = np.outer(direction / novelty, direction), inverse
-        inverse[:-1, :-1] += smaller
-        active, values = np.append(active, best), np.append(values, 0)
-
-        while (wanted := inverse @ targets[active]).min() < 0:
-            negative = np.flatnonzero(wanted < 0)
-            steps = values[negative] / (values[negative] - wanted[negative])
-            values += steps.min() * (wanted - values)
-            out, last = negative[steps.argmin()], len(active) - 1
-            inverse -= np.outer(inverse[out] / inverse[out, out], inverse[out])
-            for table in (active, values, inverse, inverse.T):
-                table[out] = table[last]
-            active, values, inverse = active[:last], values[:last], inverse[:last, :last]
-        values = wanted
-    return np.bincount(active, values, len(combinations))
+        # Rating all combinations costs far more than a step, so each rating supplies the choices for several steps.
+        gains = sum((weights * residual)[lengths] for lengths in combinations.T)
+        shortlist = np.argpartition(gains, -min(_SHORTLIST, len(gains)))[-_SHORTLIST:]
+        for _ in range(_STEPS_PER_RATING):
+            gains = (weights * active.residual())[combinations[shortlist]].sum(axis=1)
+            if gains.max() < _LEAST_GAIN:
+                break
+            active.admit(shortlist[gains.argmax()])
+    return active.repeats()
 
 
 def best_fit(histogram: np.ndarray) -> Counter[Recipe]:
@@ -100,3 +85,63 @@ def best_fit(histogram: np.ndarray) -> Counter[Recipe]:
     for recipe, count in (entry for entries in by_room.values() for entry in entries):
         recipes[recipe] += count
     return recipes
+
+
+class _ActiveSet:
+    """The combinations in use, each in a numbered place, with their best positive repeat counts.
+
+    The inverse of their Gram matrix changes by one outer product whenever one comes or goes. These are gathered
+    and added many at a time.
+    """
+
+    def __init__(self, combinations: np.ndarray, histogram: np.ndarray, weights: np.ndarray):
+        self._combinations, self._histogram, self._weights = combinations, histogram, weights
+        size = len(histogram)
+        self._members, self._lengths = np.full(size, -1), np.zeros((size, 3), np.int64)
+        self._counts, self._inverse = np.zeros(size), np.zeros((size, size))
+        self._directions, self._scales = np.zeros((64, size)), []
+
+    def residual(self) -> np.ndarray:
+        return self._histogram - np.bincount(self._lengths.ravel(), np.repeat(self._counts, 3), len(self._histogram))
+
+    def repeats(self) -> np.ndarray:
+        used = self._members >= 0
+        return np.bincount(self._members[used], self._counts[used], len(self._combinations))
+
+    def admit(self, combination: int) -> None:
+        """Move towards the unconstrained optimum with one more combination, dropping each that reaches zero."""
+        lengths, place = self._combinations[combination], self._members.argmin()
+        column = self._weights * np.bincount(lengths, minlength=len(self._weights))
+        overlaps = column[self._lengths].sum(axis=1)
+        direction = self._inverse_times(overlaps)
+        novelty = column[lengths].sum() - overlaps @ direction
+        if novelty < 1e-9:
+            return
+        direction[place] = -1
+        wanted = self._counts - direction * (column @ self.residual()) / novelty
+        self._members[place], self._lengths[place] = combination, lengths
+        self._add_outer(direction, 1 / novelty)
+
+        while len(negative := np.flatnonzero(wanted < 0)):
+            steps = self._counts[negative] / (self._counts[negative] - wanted[negative])
+            self._counts += steps.min() * (wanted - self._counts)
+            place = negative[steps.argmin()]
+            direction = self._inverse_times(np.arange(len(wanted)) == place)
+            wanted -= direction * wanted[place] / direction[place]
+            self._members[place], self._lengths[place], wanted[place] = -1, 0, 0
+            self._add_outer(direction, -1 / direction[place])
+        self._counts = wanted
+
+    def _inverse_times(self, sparse: np.ndarray) -> np.ndarray:
+        places, pending = np.flatnonzero(sparse), self._directions[: len(self._scales)]
+        product = sparse[places] @ self._inverse[places] + (
+            pending[:, places] @ sparse[places] * self._scales
+        ) @ pending
+        return product * (self._members >= 0)
+
+    def _add_outer(self, direction: np.ndarray, scale: float) -> None:
+        self._directions[len(self._scales)] = direction
+        self._scales.append(scale)
+        if len(self._scales) == len(self._directions):
+            self._inverse += (self._directions.T * self._scales) @ self._directions
+            self._scales = []
