@@ -53,7 +53,7 @@ FRAGMENTS = [
 ]
 
 
-def test_the_query_reports_exactly_the_well_formed_spans_and_adds_the_tokens(spark, corpus_dir, corpus_texts):
+def test_the_query_reports_exactly_the_well_formed_spans_and_adds_tokens_and_cards(spark, corpus_dir, corpus_texts):
     found = by_id(
         queries.personal_data(spark, corpus_dir), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"
     )
@@ -62,8 +62,12 @@ def test_the_query_reports_exactly_the_well_formed_spans_and_adds_the_tokens(spa
         base = [f"{kind}:{start}:{end}" for kind, start, end in brute_force.well_formed_personal_data(text)]
         counts = [sum(span.startswith(kind) for span in base) for kind in BASE_KINDS]
         tokens = [f"secret:{match.start(1)}:{match.end(1)}" for match in re.finditer(r'token = "(\w+)"', text)]
+        numbers = re.finditer(r"\b[0-9]{16}\b", text)
+        cards = [
+            f"card:{card.start()}:{card.end()}" for card in numbers if brute_force.well_formed_personal_data(card[0])
+        ]
         assert found[doc_id][:5] == (*counts, brute_force.sha256(",".join(base)))
-        assert set(found[doc_id][5].split(",")) - {""} == {*base, *tokens}
+        assert set(found[doc_id][5].split(",")) - {""} == {*base, *tokens, *cards}
 
 
 def test_redaction_covers_every_kind_and_leaves_the_rest_alone(spark):
