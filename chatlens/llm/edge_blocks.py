@@ -33,9 +33,11 @@ def repeated_edges(texts: DataFrame, k: int, hash_bits: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            yield _blocks(batch.sort_by("doc_id"), k, hash_bits, n_buckets)
+            yield _blocks(batch, k, hash_bits, n_buckets)
 
-    blocks = texts.mapInArrow(deal, "bucket long, edges binary, places binary, ties binary")
+    # A task that is run again must cut the same batches, since some buckets may have used its first attempt.
+    in_order = texts.sortWithinPartitions("doc_id")
+    blocks = in_order.mapInArrow(deal, "bucket long, edges binary, places binary, ties binary")
     return blocks.groupBy("bucket").applyInArrow(_ties, ", ".join(f"{name} long" for name in _COLUMNS))
 
 
