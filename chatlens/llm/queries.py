@@ -2,10 +2,12 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``. Where an operator
-makes texts or token ids, its query reports their digests, so that two runs are cheap to compare.
+makes texts or token ids, its query reports their digests, so that two runs are cheap to compare. Where SQL can state a
+query's result, the constant ``<QUERY>_SQL`` beside it does so in DuckDB's dialect, and the tests compare the two.
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,19 @@ from chatlens.llm.toxicity import train_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_TERM, _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", r"[^\x20\x09-\x0D]+"
+
+
+def _runs_sql(table: str, key: str, text: str, word: str, length: int) -> str:
+    """A query for each ``word`` of the texts, with its ``start`` and the ``run`` of up to ``length`` words from it."""
+    return f"""
+    SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead AS run_words
+    FROM (SELECT * EXCLUDE (words), unnest(range(len(words))) AS start, unnest(words) AS word
+          FROM (SELECT {key}, row_number() OVER () AS entry, regexp_extract_all({text}, '{word}') AS words
+                FROM {table}))
+    WINDOW ahead AS (PARTITION BY entry ORDER BY start ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING)"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -35,6 +50,20 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH places AS ({_runs_sql('documents', 'doc_id', _LOWERED, _TERM, 13)}),
+item_places AS ({_runs_sql('benchmark', 'item_id', _LOWERED, _TERM, 13)}),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item_id, unnest(range(p.start, p.start + i.run_words)) AS position
+    FROM places p JOIN item_places i ON p.word = i.word AND starts_with(p.run || ' ', i.run || ' ')
+    WHERE i.run_words = 13 OR i.start = 0),
+sizes AS (SELECT doc_id, count(word) AS n_words FROM documents LEFT JOIN places USING (doc_id) GROUP BY doc_id)
+SELECT doc_id, n_words, count(DISTINCT position) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM sizes LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word quotations of the benchmark, and which items it quotes."""
     report = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -48,6 +77,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH places AS ({_runs_sql('documents', 'doc_id', 'text', _WORD, 20)}),
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY start ROWS 19 PRECEDING) AS removed
+    FROM (SELECT *, run_words = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1 AS repeats
+          FROM places))
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY start) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every run of 20 words that occurred before is removed."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
@@ -99,6 +139,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE places AS ({_runs_sql('documents', 'doc_id', _LOWERED, _WORD, 5)}),
+shingles AS (SELECT DISTINCT doc_id, run AS shingle FROM places WHERE run_words = 5 OR start = 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS near, b.doc_id AS far FROM sized a JOIN sized b USING (shingle)
+    GROUP BY near, far, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reach AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT far, origin FROM reach JOIN links ON near = doc_id WHERE origin < far)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reach.doc_id) AS n_shingles,
+       min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM reach GROUP BY doc_id"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where 85% of their five-word shingles agree."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(threshold=0.85))

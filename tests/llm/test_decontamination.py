@@ -3,19 +3,20 @@ import pytest
 from chatlens.llm import queries
 from chatlens.llm.decontamination import contamination, drop_contaminated
 from chatlens.llm.positional_index import PositionalIndex
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, frame, odd_documents, prose
 
 ITEMS = "item_id long, text string"
 
 
-def test_the_query_equals_a_scan_of_all_windows(spark, corpus_dir, corpus_texts, benchmark_items):
+def test_the_query_equals_its_sql_and_a_scan_of_all_windows(spark, corpus_dir, corpus_texts, benchmark_items):
     expected = {
         doc_id: (words, hit, len(items), brute_force.sha256(",".join(sorted(map(str, items)))), flagged)
         for doc_id, (words, hit, items, flagged) in brute_force.contamination(corpus_texts, benchmark_items).items()
     }
     result = queries.benchmark_contamination(spark, corpus_dir)
+    assert_matches_sql(result, corpus_dir, queries.BENCHMARK_CONTAMINATION_SQL)
     assert by_id(result, "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == expected
 
 

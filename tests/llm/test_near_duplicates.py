@@ -8,14 +8,17 @@ from chatlens.llm.components import smallest_reachable
 from chatlens.llm.frames import Workspace, document_texts
 from chatlens.llm.minhash import MinHash
 from chatlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, frame, odd_documents, prose
 
 COLUMNS = "n_shingles", "component_id", "kept"
 
 
-def test_the_query_equals_a_comparison_of_all_pairs(spark, corpus_dir, corpus_texts):
-    assert by_id(queries.near_duplicates(spark, corpus_dir), *COLUMNS) == brute_force.near_duplicates(corpus_texts, 85)
+def test_the_query_equals_its_sql_and_a_comparison_of_all_pairs(spark, corpus_dir, corpus_texts):
+    result = queries.near_duplicates(spark, corpus_dir)
+    assert_matches_sql(result, corpus_dir, queries.NEAR_DUPLICATES_SQL)
+    assert by_id(result, *COLUMNS) == brute_force.near_duplicates(corpus_texts, 85)
 
 
 def test_crowded_buckets_lose_no_link(spark, without_broadcasts, monkeypatch):

@@ -5,18 +5,21 @@ from chatlens.llm import queries
 from chatlens.llm.de_bruijn import repeated_paths
 from chatlens.llm.frames import Workspace, document_texts
 from chatlens.llm.substring_dedup import remove_repeats
+from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, odd_documents, prose
 
 COLUMNS = "n_words", "n_removed", "text"
 
 
-def test_the_query_equals_a_scan_of_all_windows(spark, corpus_dir, corpus_texts):
+def test_the_query_equals_its_sql_and_a_scan_of_all_windows(spark, corpus_dir, corpus_texts):
     cleaned = brute_force.without_repeats(corpus_texts, 20)
     expected = {
         doc_id: (words, removed, brute_force.sha256(text)) for doc_id, (words, removed, text) in cleaned.items()
     }
-    assert by_id(queries.repeated_passages(spark, corpus_dir), "n_words", "n_removed", "kept_sha256") == expected
+    result = queries.repeated_passages(spark, corpus_dir)
+    assert_matches_sql(result, corpus_dir, queries.REPEATED_PASSAGES_SQL)
+    assert by_id(result, "n_words", "n_removed", "kept_sha256") == expected
 
 
 def test_odd_rows_cycles_and_a_passage_in_many_documents(spark, without_broadcasts):
