@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +62,14 @@ def predict_unanswered(history: History, held_out_from: date, model_dir: str) ->
     training, held_out = days.where(F.col("day") < held_out_from), days.where(F.col("day") >= held_out_from)
 
     if training.isEmpty():
-        scored = held_out.withColumn("probability", F.expr("1 / (1 + exp(-chat_silence))"))
+        log_odds = F.col("chat_silence")
     else:
         model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, family="binomial").fit(training)
         model.save(f"{model_dir}/model")
-        scored = model.transform(held_out).withColumn("probability", vector_to_array("probability")[1])
+        # ``transform`` would send the model's session to the tasks, which fails once that has had an Observation.
+        terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray()))
+        log_odds = sum(terms, F.lit(model.intercept))
+    scored = held_out.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
     outcomes = dict(scored.groupBy("unanswered").count().collect())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")

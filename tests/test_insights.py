@@ -11,6 +11,8 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from pyspark.ml.classification import LogisticRegressionModel
 
 from chatlens.models.forecast import backtest_weekly_volume
@@ -160,6 +162,8 @@ def test_features_know_nothing_of_later_messages(spark):
 @pytest.mark.parametrize("training_days", [0, 1])
 def test_prediction_copes_with_too_little_to_learn_from(spark, tmp_path, training_days):
     talk = history(spark, [message(n, sent=NOON - timedelta(days=n)) for n in range(training_days + 1)])
+    # A session that has had an Observation cannot be sent to tasks, so prediction must not rely on that.
+    spark.range(1).observe(Observation(), F.count("id")).collect()
     ((*_, probability),) = rows_of(predict_unanswered(talk, NOON.date(), str(tmp_path)))
     assert 0 <= probability <= 1
 
