@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chatlens.schemas import CHATS, MESSAGES
 from chatlens.sources.archive import Archive
-from chatlens.sources.chat_csv import publish_chat_files, read_chat_files
+from chatlens.sources.chat_csv import FILE_ORDER, publish_chat_files, read_chat_files
 from chatlens.sources.file_store import FileStore
 
 
@@ -13,5 +13,5 @@ def export_chats(archive: Archive, export_dir: str, store: FileStore) -> DataFra
 
     ``export_dir`` is working space. Returns the published files' records, which are read only if they are used.
     """
-    index = publish_chat_files(archive.read(MESSAGES), archive.read(CHATS), export_dir, store)
+    index = publish_chat_files(archive.read_sorted(MESSAGES, FILE_ORDER), archive.read(CHATS), export_dir, store)
     return read_chat_files(index, store)

@@ -18,7 +18,7 @@ from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.schemas import Table
@@ -68,6 +68,20 @@ class Archive:
         """The table's current rows. A table that was never written is empty."""
         return self._current(table, lambda rows: rows)
 
+    def read_sorted(self, table: Table, order: Sequence[str]) -> DataFrame:
+        """The current rows in sorted ranges of columns that include the key and are not revisable.
+
+        Revisions are sorted along with their rows instead of joined to them, so whole rows are shuffled only once.
+        """
+        if not (parts := self._parts_of(table, "revise")):
+            return self.read(table).repartitionByRange(*order).sortWithinPartitions(*order)
+        key, rows = list(table.key), self._stored(table)
+        revisions = _newest(self._scan(table, parts), key, table.revisable).join(rows.select(*order), key)
+        mixed = rows.unionByName(revisions, allowMissingColumns=True).repartitionByRange(*order)
+        own_revision = F.max("newest").over(Window.partitionBy(*order))
+        paired = mixed.withColumns({"is_row": F.isnull("newest"), "newest": own_revision}).where("is_row")
+        return _revised(paired, table).sortWithinPartitions(*order)
+
     def lookup(self, table: Table, batch: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """The current rows whose key, or the given leading columns of it, occurs in the batch.
 
@@ -181,7 +195,7 @@ class Archive:
         if revisions := self._parts_of(table, "revise"):
             # Spark drops this join from a query that uses no revisable column.
             rows = rows.join(_newest(narrow(self._scan(table, revisions)), key, table.revisable), key, "left")
-            rows = rows.withColumns({c: F.expr(f"IF(newest IS NULL, {c}, newest.{c})") for c in table.revisable})
+            return _revised(rows, table)
         return rows.selectExpr(*table.columns)
 
     def _stored(self, table: Table) -> DataFrame:
@@ -247,5 +261,11 @@ def _newest(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> D
     return changes.groupBy(*key).agg(F.expr(f"max_by(struct({', '.join(columns)}), _version) AS newest"))
 
 
+def _revised(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns, with the revisable ones taken from the struct ``newest`` where a row has one."""
+    revisable = {name: F.expr(f"IF(newest IS NULL, {name}, newest.{name})") for name in table.revisable}
+    return rows.withColumns(revisable).selectExpr(*table.columns)
+
+
 def _version_folder(version: int) -> str:
     return f"versions/{version:08d}"

@@ -23,6 +23,7 @@ from chatlens.sources.file_store import FileStore, run_tasks, spread_over_tasks
 from chatlens.sources.folders import SharedFolder
 from chatlens.sources.scratch import Scratch
 
+FILE_ORDER = ("chat_id", "send_date", "id")
 HEADER = (",".join(MESSAGES.columns) + "\n").encode()
 
 # How much of one file a task assembles.
@@ -63,8 +64,9 @@ def publish_chat_files(
 ) -> DataFrame:
     """Publish a new edition with a file for each of the chats that has messages, and then make it the current one.
 
-    The part files lie in a folder of their own under ``export_dir`` until then. Chats are joined to the pieces, not
-    to the messages, which spares the texts a shuffle. Returns the index of pieces.
+    ``messages`` must come in sorted ranges of ``FILE_ORDER``, which cut a large chat into as many tasks as it needs.
+    Chats are joined to the pieces, not to the messages, which spares the texts a shuffle. The part files lie in a
+    folder of their own under ``export_dir`` until the edition is published. Returns the index of pieces.
     """
     work, edition = Scratch(messages.sparkSession, export_dir), new_edition()
     pieces = _place_pieces(_write_pieces(messages, work)).join(chats.selectExpr("id AS chat_id", "username"), "chat_id")
@@ -89,10 +91,8 @@ def read_chat_files(index: DataFrame, store: FileStore) -> DataFrame:
 
 
 def _write_pieces(messages: DataFrame, work: Scratch) -> DataFrame:
-    """Sort by range, which cuts a large chat into as many tasks as it needs, and write one part file per task."""
-    order = ["chat_id", "send_date", "id"]
-    lines = messages.repartitionByRange(*order).sortWithinPartitions(*order)
-    lines = lines.select(*order, csv_line().alias("line"))
+    """Write one part file per task."""
+    lines = messages.select(*FILE_ORDER, csv_line().alias("line"))
     return lines.mapInArrow(partial(file_tasks.write_csv_pieces, work.path("parts")), _PIECE)
 
 

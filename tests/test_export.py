@@ -14,7 +14,7 @@ from chatlens.jobs.export import export_chats
 from chatlens.jobs.scheduled import refresh_channels
 from chatlens.schemas import CHANNEL_POSTS, CHAT_PROFILES, CHATS, MESSAGES, WATCH_LIST
 from chatlens.sources import file_tasks
-from chatlens.sources.chat_csv import publish_chat_files, read_chat_files
+from chatlens.sources.chat_csv import FILE_ORDER, publish_chat_files, read_chat_files
 from chatlens.sources.editions import superseded_editions
 from chatlens.sources.folders import SharedFolder
 from tests.awkward_data import TEXTS
@@ -36,6 +36,10 @@ from tests.faults import Stopped, stop_at_commit
 HEADER = "id,send_date,chat_id,sender_user_id,content_type,message_text,metadata,uploaded\n"
 
 
+def in_file_order(spark, messages):
+    return frame(spark, MESSAGES, messages).repartitionByRange(*FILE_ORDER).sortWithinPartitions(*FILE_ORDER)
+
+
 def test_null_and_empty_differ_and_a_rerun_replaces_the_file(spark, archive, tmp_path):
     chats = frame(spark, CHATS, [(1, "", "news"), (2, "", "news"), (3, "", None), (4, "", "../up"), (5, "", "empty")])
 
@@ -53,9 +57,8 @@ def test_null_and_empty_differ_and_a_rerun_replaces_the_file(spark, archive, tmp
 
 
 def test_a_renamed_chat_is_current_once_and_under_its_whole_new_name(spark, tmp_path):
-    store, messages = FileStore(spark, tmp_path / "store"), frame(
-        spark, MESSAGES, [message(1), message(2), message(3, 2)]
-    )
+    store = FileStore(spark, tmp_path / "store")
+    messages = in_file_order(spark, [message(1), message(2), message(3, 2)])
     publish_chat_files(messages, frame(spark, CHATS, [(1, "", "old")]), tmp_path / "work", store)
     publish_chat_files(messages, frame(spark, CHATS, [(1, "", "n" * 70), (2, "", "я" * 255)]), tmp_path / "work", store)
 
@@ -93,7 +96,7 @@ def test_a_chat_spread_over_many_tasks_is_still_one_ordered_file(spark, tmp_path
     texts = enumerate(TEXTS * 25)
     messages = [message(n, sent=NOON - timedelta(minutes=n // 3), message_text=text) for n, text in texts]
     store = FileStore(session, tmp_path / "store")
-    rows, chats = frame(session, MESSAGES, messages), frame(session, CHATS, [(1, "", "busy")])
+    rows, chats = in_file_order(session, messages), frame(session, CHATS, [(1, "", "busy")])
     write_files(tmp_path / "work", {"notes.txt": b"not the export's"})
 
     index = publish_chat_files(rows, chats, tmp_path / "work", store, stripe_bytes=20_000)

@@ -11,6 +11,7 @@ from chatlens.operators import feeds, media, merge
 from chatlens.plans import catalog
 from chatlens.plans.data_folder import Sandbox, read_accepted, read_history
 from chatlens.schemas import CHANNEL_POSTS, COPY_RECEIPTS, GROUP_HISTORY, MESSAGES
+from chatlens.sources.chat_csv import FILE_ORDER
 from tests.builders import NOON, frame, group_records, payload, post
 
 PLANS = catalog()
@@ -166,3 +167,11 @@ def test_a_batch_of_one_reads_little_of_a_revised_archive_and_shuffles_only_its_
 def test_upload_and_migration_plans_shuffle_only_the_stored_rows_that_match(revised, condition, matching):
     revisions_twice = 2 * 100_000
     assert 0 < rows_moved(revised.state_where(MESSAGES, condition))["shuffled"] <= matching + revisions_twice
+
+
+def test_an_export_of_a_revised_archive_shuffles_its_texts_only_for_the_sort(revised, explain):
+    rows = revised.read_sorted(MESSAGES, FILE_ORDER)
+    plan = explain(rows)
+    above_the_texts = plan[: re.search("FileScan[^\n]*message_text", plan).start()]
+    assert re.findall(r"Exchange \w+", above_the_texts) == ["Exchange rangepartitioning"]
+    assert rows.toArrow() == revised.read(MESSAGES).orderBy(*FILE_ORDER).toArrow()
