@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm.frames import Stored, Workspace, document_texts
+from chatlens.operators.lookups import reshuffled
 
 # Runs of ASCII letters, digits and anything outside ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -66,7 +67,8 @@ class PositionalIndex:
         # Two short lists leave few places to look at, and the long lists are then read for those documents only.
         second = terms.rows.where(F.col("rarity") == F.least(F.lit(2), "length"))
         short_lists = self.postings.join(terms.lookup(second.select("term")), "term", "left_semi")
-        candidates = work.store(_intersect(anchored, terms, second, short_lists, slop).select(anchored.columns).distinct())
+        seconded = _intersect(anchored, terms, second, short_lists, slop)
+        candidates = work.store(seconded.select(anchored.columns).distinct())
         long_lists = self.postings.join(candidates.lookup(candidates.rows.select("doc_id")), "doc_id", "left_semi")
         found = _intersect(candidates.rows, terms, terms.rows, long_lists, slop)
 
@@ -86,8 +88,10 @@ class PositionalIndex:
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's terms with their ``offset`` in it and their ``rarity``, from 1 for the shortest list."""
-        terms = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-        counted = terms.join(self.postings.groupBy("term").count(), "term", "left")
+        terms = phrases.select(
+            "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
+        )
+        counted = terms.join(reshuffled(self.postings.groupBy("term").count()), "term", "left")
         by_count = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return counted.withColumn("rarity", F.row_number().over(by_count)).drop("count")
 
