@@ -171,3 +171,14 @@ EXAMPLES = {
 def test_query_gives_the_result_worked_out_by_hand(spark, tmp_path, name):
     tables, expected = EXAMPLES[name]
     assert_rows(catalog()[name].run(spark, str(write_folder(tmp_path, tables))), expected)
+
+
+def test_a_topic_is_followed_through_every_month_of_the_archive(spark, tmp_path):
+    spread = catalog()["topic_spread"].run(spark, str(write_folder(tmp_path, SMALL)), {"virus": ["вирус", "корона"]})
+    months = [
+        (JANUARY_22, 1, 100.0, 1, 1, 1, 1),
+        (date(2022, 2, 1), 0, 0.0, 0, 0, 0, None),
+        (JANUARY_23, 1, 20.0, 1, 1, 0, 1),
+        (MARCH_23, 1, 100.0, 1, 1, 0, 1),
+    ]
+    assert_rows(spread, [("virus", *month) for month in months])
