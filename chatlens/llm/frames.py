@@ -13,7 +13,12 @@ from chatlens.sources.scratch import Scratch
 # Rows of a few ids or one word each, so some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 500_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Drop a write's shuffle files when it ends, instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Ten thousand texts, the usual batch, would take tens of megabytes on both sides of every Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 
 class Stored(NamedTuple):
@@ -42,20 +47,22 @@ class Workspace(Scratch):
         """Write the rows and read them back, computing the aggregates in ``measures`` in the same pass."""
         path, seen = self.path(uuid.uuid4().hex), Observation()
         aggregates = [column.alias(name) for name, column in {"size": F.count("*"), **measures}.items()]
-        with shuffles_released(self.spark):
+        with lean_write(self.spark):
             rows.observe(seen, *aggregates).write.parquet(path)
         return Stored(self.spark.read.schema(rows.schema).parquet(path), seen.get["size"], seen.get)
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_write(spark: SparkSession) -> Iterator[None]:
+    """Keep a write's use of disk and memory low. No result depends on these settings, and they are put back after."""
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def spare_name(prefix: str) -> str:

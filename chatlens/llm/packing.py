@@ -16,7 +16,7 @@ from chatlens.llm.words import batch_of, bounded_batches
 
 WINDOW_TOKENS = 1024
 
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 3 * 2**20
 
 # The n pieces of one length are numbered in slices of about this many, or of sqrt(n) if that is more.
 _SLICE_ROWS = 256

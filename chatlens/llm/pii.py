@@ -55,12 +55,11 @@ class SpanClassifier:
         """
 
         @F.arrow_udf("string")
-        def redacted(texts: pa.Array) -> pa.Array:
-            return pa.array(
-                (_masked(text.as_py(), spans) for text, spans in zip(texts, self._spans(texts))), pa.string()
-            )
+        def if_changed(texts: pa.Array) -> pa.Array:
+            found = zip(texts, self._spans(texts))
+            return pa.array((_masked(text.as_py(), spans) if spans else None for text, spans in found), pa.string())
 
-        return one_row_per_id(docs).withColumn("text", F.when(F.col("text").isNotNull(), redacted(_valid_text())))
+        return one_row_per_id(docs).withColumn("text", F.coalesce(if_changed(_valid_text()), "text"))
 
     def _spans(self, texts: pa.Array) -> Iterator[list[tuple]]:
         for batch in bounded_batches([pa.record_batch({"text": texts})]):

@@ -10,14 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.llm.frames import (
-    MAX_BROADCAST_ROWS,
-    Workspace,
-    one_row_per_id,
-    shuffles_released,
-    spare_name,
-    text_or_empty,
-)
+from chatlens.llm.frames import MAX_BROADCAST_ROWS, Workspace, lean_write, one_row_per_id, spare_name, text_or_empty
 
 SHARD_BYTES = 32 * 2**20
 
@@ -99,7 +92,7 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> tu
     spark = docs.sparkSession
     directory = build_directory(docs, max_bytes)
     assigned = assign_shards(docs, directory)
-    with shuffles_released(spark):
+    with lean_write(spark):
         in_order = assigned.repartition("shard_id").sortWithinPartitions("shard_id", "doc_id")
         in_order.write.partitionBy("shard_id").parquet(f"{path}/shards")
     directory.shards.write.parquet(f"{path}/directory")

@@ -21,6 +21,8 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 2**20) -
         firsts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // max_bytes)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(sizes)]):
             yield batch.slice(first, end - first)
+        # Arrow keeps what it has freed, and a Python worker lives on through all later jobs of the application.
+        pa.default_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
