@@ -16,7 +16,8 @@ from chatlens.llm.words import batch_of, bounded_batches
 
 WINDOW_TOKENS = 1024
 
-_BATCH_BYTES = 3 * 2**20
+# Larger batches repeat more words and so tokenise faster, but take about fifteen times their size in memory.
+_BATCH_BYTES = 3 * 2**19
 
 # The n pieces of one length are numbered in slices of about this many, or of sqrt(n) if that is more.
 _SLICE_ROWS = 256
