@@ -28,6 +28,7 @@ _NEUTRAL_WORDS = 32
 _SCALE = 100
 
 _BATCH_BYTES = 2**19
+_TALLIES = "clean", "toxic", "clean_examples", "toxic_examples"
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,16 @@ class Training:
     """The model learns from at most ``max_examples`` labelled documents, whole, and one of each family of copies.
 
     At most ``max_subwords`` subwords get a vector of their own: those at least ``min_ratio`` times as common in one
-    class as in the other, with a likelihood-ratio statistic of ``min_evidence`` or more. All others are zero.
+    class as in the other, with a likelihood-ratio statistic of ``min_evidence`` or more. All others are zero. Lest one
+    text's topic pass for evidence, a subword must occur in two examples of one class, and this choice counts it up to
+    ``max_repeats`` times in each. Training and scoring count every occurrence.
     """
 
     max_examples: int = 10_000
     max_subwords: int = 4_000
     min_ratio: float = 4
     min_evidence: float = 15
+    max_repeats: int = 5
     dimensions: int = 8
     steps: int = 400
     learning_rate: float = 0.03
@@ -82,8 +86,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1. With no toxic example, nothing is flagged."""
     with Workspace(docs.sparkSession) as work:
         examples = _examples(_valid_texts(docs), known_labels(labels, "toxic"), settings, work)
-        subwords = _telling_subwords(examples, settings)
-        bags = _bags(examples.rows, subwords).toArrow().sort_by("doc_id")
+        subwords = _telling_subwords(_tally_subwords(examples, settings, work), settings)
+        bags = _bags(examples, subwords).toArrow().sort_by("doc_id")
     return ToxicityModel(subwords, *_descend(bags, len(subwords), settings))
 
 
@@ -111,7 +115,7 @@ def _word_weights(bags: SubwordBags) -> np.ndarray:
     return _SCALE / (bags.n_words + _NEUTRAL_WORDS)
 
 
-def _examples(texts: DataFrame, labels: DataFrame, settings: Training, work: Workspace) -> Stored:
+def _examples(texts: DataFrame, labels: DataFrame, settings: Training, work: Workspace) -> DataFrame:
     """The training sample. Copies of one toxic text would make all its words look toxic, so only one is kept."""
     chosen = work.store(bounded_sample(labels.join(texts, "doc_id", "left_semi"), "doc_id", settings.max_examples))
 
@@ -125,36 +129,42 @@ def _examples(texts: DataFrame, labels: DataFrame, settings: Training, work: Wor
     firsts = sample.groupBy("family", "label").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")
     )
-    return work.store(firsts.drop("family"), toxic=F.count_if(F.col("label") == 1))
+    return work.store(firsts.drop("family")).rows
 
 
-def _telling_subwords(examples: Stored, settings: Training) -> np.ndarray:
-    """Count the examples of each class that hold each subword, and keep the subwords that tell the classes apart."""
+def _tally_subwords(examples: DataFrame, settings: Training, work: Workspace) -> Stored:
+    """Each subword's occurrences and examples in either class, with the occurrences of all subwords as measures."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, _BATCH_BYTES):
             bags = SubwordBags(batch["text"])
             numbers, subwords = pd.factorize(bags.hashes)
-            texts, ids, _ = bags.counts(numbers)
-            counts = np.bincount(2 * ids + batch["label"].to_numpy()[texts], minlength=2 * len(subwords))
-            yield pa.record_batch({"subword": subwords, "clean": counts[0::2], "toxic": counts[1::2]})
+            texts, ids, counts = bags.counts(numbers)
+            cells, n_cells = 2 * ids + batch["label"].to_numpy()[texts], 2 * len(subwords)
+            uses = np.bincount(cells, np.minimum(counts, settings.max_repeats), n_cells).astype(np.int64)
+            users = np.bincount(cells, minlength=n_cells)
+            yield pa.record_batch([subwords, uses[0::2], uses[1::2], users[0::2], users[1::2]], ["subword", *_TALLIES])
+
+    tallies = examples.mapInArrow(tally, ", ".join(f"{name} long" for name in ("subword", *_TALLIES)))
+    summed = tallies.groupBy("subword").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    return work.store(summed, **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("clean", "toxic")})
+
+
+def _telling_subwords(tallies: Stored, settings: Training) -> np.ndarray:
+    """The subwords that tell the classes apart. Counting occurrences finds them even in a language with few labels."""
 
     def log_likelihood(first: Column, second: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / (first + second))).otherwise(0) for count in (first, second))
 
-    n_toxic, n_clean = F.lit(examples.measures["toxic"]), F.lit(examples.size - examples.measures["toxic"])
-    toxic, clean = F.sum("toxic"), F.sum("clean")
+    n_toxic, n_clean = F.lit(float(tallies.measures["toxic"])), F.lit(float(tallies.measures["clean"]))
+    toxic, clean = F.col("toxic"), F.col("clean")
     split = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
+    evidence = 2 * (split - log_likelihood(n_toxic, n_clean))
     rates = toxic * n_clean, clean * n_toxic
     return (
-        examples.rows.mapInArrow(tally, "subword long, clean long, toxic long")
-        .groupBy("subword")
-        .agg(
-            (2 * (split - log_likelihood(n_toxic, n_clean))).alias("evidence"),
-            (F.greatest(*rates) >= settings.min_ratio * F.least(*rates)).alias("lopsided"),
-        )
-        .where(F.col("lopsided") & (F.col("evidence") >= settings.min_evidence))
-        .orderBy(F.desc("evidence"), "subword")
+        tallies.rows.where(F.greatest("clean_examples", "toxic_examples") > 1)
+        .where((F.greatest(*rates) >= settings.min_ratio * F.least(*rates)) & (evidence >= settings.min_evidence))
+        .orderBy(evidence.desc(), "subword")
         .limit(settings.max_subwords)
         .toArrow()["subword"]
         .to_numpy()

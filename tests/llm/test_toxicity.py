@@ -43,6 +43,15 @@ def test_unseen_misspellings_are_caught_among_odd_rows(spark):
     assert scores[400] == scores[401] == scores[402]
 
 
+def test_two_examples_teach_an_insult_but_one_does_not_make_its_topic_toxic(spark):
+    extras = {doc_id: [INSULTS[0]] * 2 * (doc_id < 40) for doc_id in range(300)}
+    extras |= {0: [INSULTS[1]] * 4, 1: [INSULTS[1]] * 4, 2: [INSULTS[0]] * 2 + ["photography"] * 20}
+    labels = frame(spark, [(doc_id, int(doc_id < 40)) for doc_id in extras], LABELS)
+    model = train_toxicity(documents(spark, {doc_id: text_with(doc_id, extras[doc_id]) for doc_id in extras}), labels)
+    unseen = documents(spark, {500: text_with(500, [INSULTS[1]] * 4), 501: text_with(501, ["photography"] * 20)})
+    assert by_id(model.score(unseen), "predicted") == {500: 1, 501: 0}
+
+
 def test_without_examples_nothing_is_flagged(spark):
     model = train_toxicity(documents(spark, {}), frame(spark, [], LABELS))
     assert model.score(documents(spark, {})).count() == 0
