@@ -4,7 +4,7 @@ They share these rules for odd input:
 
 - A document is a ``doc_id`` (an integer) and a ``text``. A null text counts as an empty one.
 - A row without a ``doc_id`` is not a document and is left out. Rows that share one are a single document, and
-  the row with the greatest text stands for it.
+  the row with the greatest text stands for it. Among equal texts the other columns decide, never the order of rows.
 - Other columns are ignored or carried along, whatever their names. An empty table gives an empty result.
 
 Intermediate tables are written under ``spark.checkpoint.dir``, so a lost executor costs only its running work.

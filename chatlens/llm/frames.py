@@ -73,14 +73,16 @@ def spare_name(prefix: str) -> str:
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and keep the greatest ``content`` of rows that share one.
 
+    Ties go to the row whose other columns are greatest as JSON, so a retried task keeps the same one.
     The ids are checked on their own first, so contents are shuffled only if some id does repeat.
     """
     rows = rows.where(F.col(id_column).isNotNull())
     if not rows.groupBy(id_column).count().where(F.col("count") > 1).count():
         return rows
-    rank = spare_name("rank")
-    greatest_first = Window.partitionBy(id_column).orderBy(F.desc_nulls_last(content))
-    return rows.withColumn(rank, F.row_number().over(greatest_first)).where(F.col(rank) == 1).drop(rank)
+    rank, others = spare_name("rank"), spare_name("others")
+    described = rows.withColumn(others, F.to_json(F.struct("*").dropFields(content), {"timeZone": "UTC"}))
+    greatest_first = Window.partitionBy(id_column).orderBy(F.desc_nulls_last(content), F.desc(others))
+    return described.withColumn(rank, F.row_number().over(greatest_first)).where(F.col(rank) == 1).drop(rank, others)
 
 
 def text_or_empty() -> Column:
