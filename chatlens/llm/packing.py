@@ -31,16 +31,19 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, window: int = WINDOW
     """
     encoder, end, width = TextEncoder(tokenizer_file), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
+    def pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        pieces = []
+        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            ids = encoded.as_py() + end
+            total = len(ids) // width
+            for start in range(0, total, window):
+                piece = ids[start * width : (start + window) * width]
+                pieces.append((doc_id, start, len(piece) // width, total, piece))
+        return batch_of(pieces, ["doc_id", "start", "length", "doc_tokens", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, _BATCH_BYTES):
-            pieces = []
-            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                ids = encoded.as_py() + end
-                total = len(ids) // width
-                for start in range(0, total, window):
-                    piece = ids[start * width : (start + window) * width]
-                    pieces.append((doc_id, start, len(piece) // width, total, piece))
-            yield batch_of(pieces, ["doc_id", "start", "length", "doc_tokens", "ids"])
+        with encoder:
+            yield from map(pieces_of, bounded_batches(batches, _BATCH_BYTES))
 
     texts = document_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from chatlens.llm.words import release_heap
+
 ID_TYPE = np.dtype("<u4")
 
 # How a byte-level BPE splits a text before merging, and the bytes that its vocabulary spells as themselves.
@@ -31,6 +33,8 @@ class TextEncoder:
 
     For a plain byte-level BPE it is many times faster than that call: texts are cut where no token can cross,
     each distinct chunk of a batch is encoded once, and plain chunks go through tiktoken with the same merges.
+
+    The vocabulary is loaded on first use, and unloaded at the end of a ``with`` block.
     """
 
     def __init__(self, tokenizer_file: str | Path):
@@ -40,6 +44,13 @@ class TextEncoder:
     def __getstate__(self) -> dict:
         return {"_definition": self._definition, "_ranks": self._ranks}
 
+    def __enter__(self) -> "TextEncoder":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.__dict__ = self.__getstate__()
+        release_heap()
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each text, none of them null, its ids as little-endian unsigned 32-bit integers."""
         if self._ranks is None:
@@ -68,7 +79,11 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(self._definition)
+        # A model's cache of words outlives the model, so every task would leave some megabytes in its worker.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
+        return tokenizer
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:

@@ -1,5 +1,7 @@
 """Words of a batch of texts as NumPy arrays, so that tasks never loop over single words in Python."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +25,13 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 2**20) -
             yield batch.slice(first, end - first)
         # Arrow keeps what it has freed, and a Python worker lives on through all later jobs of the application.
         pa.default_memory_pool().release_unused()
+    release_heap()
+
+
+def release_heap() -> None:
+    """Make glibc give back what native code has freed. Taking it again is slow, so this is for the end of a task."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

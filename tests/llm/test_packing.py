@@ -52,6 +52,14 @@ def test_the_query_places_every_token_once_with_little_padding(spark, corpus_dir
     assert filled.total() > 0.99 * 1024 * len(filled)
 
 
+def test_an_unloaded_encoder_loads_its_vocabulary_again(encoder, tokenizer):
+    text = "First words, then 語"
+    for _ in range(2):
+        with encoder:
+            assert decoded(encoder.encode(pa.array([text]))[0].as_py()) == ids_of(tokenizer, text)
+        assert not any(isinstance(held, Tokenizer) for held in vars(encoder).values())
+
+
 def test_sequences_give_back_the_odd_documents_they_were_made_of(spark, tokenizer, tokenizer_file):
     texts = {1: " ".join(prose(1, 30_000)), 2: None, 3: "", 4: " the" * 63, 5: " the" * 64}
     texts |= {doc_id: " the" * 20 for doc_id in range(10, 1210)}
