@@ -133,15 +133,23 @@ def archived_files(staged: DataFrame, messages: DataFrame, objects: DataFrame, l
     ``objects`` has the ``object_key`` of each. Behind a dead, foreign or old link the staged file may be the only copy.
     """
     key = F.when(F.col("uploaded").startswith(link_prefix), F.substr("uploaded", F.lit(len(link_prefix) + 1)))
-    claims = messages.where("metadata IS NOT NULL").withColumn("object_key", key)
-    claims = _located_at(claims.select("chat_id", "metadata", "object_key").distinct(), "object_key")
-    present = _located_at(objects, "object_key").selectExpr("location", "true AS present")
+    claims = _possibly_staged(messages.where("metadata IS NOT NULL"), staged)
+    claims = _located_at(claims.select("chat_id", "metadata", key.alias("object_key")), "object_key")
+    # No file lies at ''. With a key that may be null, Spark would split each path a dozen more times to filter on it.
+    present = _located_at(objects, "object_key").selectExpr("coalesce(location, '') AS location", "true AS present")
     files = claims.join(present, "location", "left").groupBy("chat_id", "metadata")
     safe = files.agg(F.expr("every(present IS NOT NULL) AS safe")).where("safe")
     safe = _located(safe.selectExpr("string(chat_id) AS folder", "metadata AS name"))
     return _located(staged).join(safe, "location", "left_semi").drop("location")
 
 
+def _possibly_staged(messages: DataFrame, staged: DataFrame) -> DataFrame:
+    """Every message that names a staged file, and very rarely another: hashes are cheaper to join than paths."""
+    path_hash = F.xxhash64("location").alias("path_hash")
+    named = _located(messages.selectExpr("*", "string(chat_id) AS folder", "metadata AS name"))
+    return named.select(*messages.columns, path_hash).join(_located(staged).select(path_hash), "path_hash", "left_semi")
+
+
 def _unstaged(requests: DataFrame, staged: DataFrame) -> DataFrame:
     return _located_at(requests, "path").join(_located(staged), "location", "left_anti").select(*requests.columns)
 

@@ -1,10 +1,13 @@
 """The file jobs on real folders. File contents, links and hostile names are made up for the tests."""
 
+from hashlib import sha256
+
 import pytest
 
 from chatlens import Archive, FileStore
 from chatlens.jobs import media
 from chatlens.operators.folder_tree import resolve_paths
+from chatlens.operators.media import archived_files
 from chatlens.plans.data_folder import LINK_PREFIX, Sandbox
 from chatlens.schemas import CHATS, COPY_RECEIPTS, LEGACY_FILES, MEDIA_FILES, MESSAGES, USERS
 from tests.builders import files_under, frame, local_path, message, write_files, write_folder
@@ -76,6 +79,23 @@ def test_a_file_is_released_only_if_its_link_leads_to_an_object_in_the_store(spa
     assert_rows(*released, [("1", "kept", 1)])
 
 
+def test_a_release_copes_with_null_repeated_and_escaped_names(spark):
+    escaped, long_name = "escaped-" + sha256(b"a/b").hexdigest(), "x" * 300
+    keys = {"twice": "1/0", "a/b": "1/0", "": "1/0", None: "1/0", "long": f"1/{long_name}", "bare": "1", "no key": ""}
+    messages = [photo(n, name, uploaded=PREFIX + key) for n, (name, key) in enumerate(keys.items())]
+    messages += [messages[0], photo(9, "no chat", chat=None, uploaded=PREFIX + "1/0")]
+    safe = [("1", name, 1) for name in ("twice", "twice", escaped, "", "long")]
+    unsafe = [("1", None, 1), (None, "no chat", 1), ("1", "bare", 1), ("1", "no key", 1), ("01", "twice", 1)]
+    objects = ["1/0", "1/0", "1/escaped-" + sha256(long_name.encode()).hexdigest(), "1", "", None]
+    released = archived_files(
+        spark.createDataFrame(safe + unsafe, "folder string, name string, size bigint"),
+        frame(spark, MESSAGES, messages),
+        spark.createDataFrame([(key,) for key in objects], "object_key string"),
+        PREFIX,
+    )
+    assert_rows(released, safe)
+
+
 def test_a_large_upload_that_is_stopped_goes_on_with_the_rest(spark, archive, tmp_path):
     messages = [photo(n, f"{n}.png") for n in range(30)]
     archive.commit(append={MESSAGES: frame(spark, MESSAGES, messages), CHATS: frame(spark, CHATS, [(1,)])})

@@ -169,6 +169,16 @@ def test_upload_and_migration_plans_shuffle_only_the_stored_rows_that_match(revi
     assert 0 < rows_moved(revised.state_where(MESSAGES, condition))["shuffled"] <= matching + revisions_twice
 
 
+def test_a_release_follows_only_the_links_of_files_that_are_still_staged(large):
+    numbers = large.range(10_000)
+    messages = numbers.selectExpr("id % 7 AS chat_id", "string(id) AS metadata", "'link/1/' || id AS uploaded")
+    staged = numbers.where("id < 10").selectExpr("string(id % 7) AS folder", "string(id) AS name", "1 AS size")
+    released = media.archived_files(staged, messages, numbers.selectExpr("'1/' || id AS object_key"), "link/")
+    messages_and_objects_once = 2 * 10_000
+    assert rows_moved(released)["shuffled"] < messages_and_objects_once + 100
+    assert released.count() == 10
+
+
 def test_an_export_of_a_revised_archive_shuffles_its_texts_only_for_the_sort(revised, explain):
     rows = revised.read_sorted(MESSAGES, FILE_ORDER)
     plan = explain(rows)
