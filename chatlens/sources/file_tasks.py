@@ -39,6 +39,28 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+class _MountedFiles:
+    """The calls of PyArrow's file system that a copy makes for every file. Python's own take less CPU each."""
+
+    def open_input_file(self, path: str) -> io.FileIO:
+        return io.FileIO(path.encode())
+
+    def open_output_stream(self, path: str, compression: None) -> io.FileIO:
+        return io.FileIO(path.encode(), "w")
+
+    def create_dir(self, path: str) -> None:
+        if not os.path.isdir(path.encode()):
+            os.makedirs(path.encode(), exist_ok=True)
+
+    def move(self, path: str, target: str) -> None:
+        os.replace(path.encode(), target.encode())
+
+
+def _resolve_for_copying(uri: str) -> tuple[fs.FileSystem | _MountedFiles, str]:
+    system, root = _resolve(uri)
+    return _MountedFiles() if is_mounted(uri) else system, root
+
+
 def list_children(store_uri: str, want_folders: bool, batches: Batches) -> Batches:
     """Turn each ``path`` into the paths of the folders, or of the files, directly inside it."""
     for batch in batches:
@@ -73,7 +95,7 @@ def copy_files(store_uri: str, drafts_uri: str, source_uri: str | None, batches:
     A source is a path below ``source_uri`` or, without one, the bytes themselves.
     """
     writer = WholeFileWriter(store_uri, drafts_uri)
-    source_system, source_root = _resolve(source_uri) if source_uri else (None, None)
+    source_system, source_root = _resolve_for_copying(source_uri) if source_uri else (None, None)
 
     def open_source(source):
         return source_system.open_input_file(f"{source_root}/{source}") if source_uri else io.BytesIO(source)
@@ -102,19 +124,22 @@ class WholeFileWriter:
     """Makes files appear in a store whole or not at all. A draft that fails is overwritten by the next."""
 
     def __init__(self, store_uri: str, drafts_uri: str):
-        self._system, self._root = _resolve(store_uri)
-        self._draft = f"{_resolve(drafts_uri)[1]}/{uuid.uuid4().hex}/draft"
+        self._system, self._root = _resolve_for_copying(store_uri)
+        self._draft_folder = f"{_resolve(drafts_uri)[1]}/{uuid.uuid4().hex}"
+        self._draft = f"{self._draft_folder}/draft"
         self._create_folder = lru_cache(NAMES_PER_BATCH)(self._system.create_dir)
 
     def write(self, path: str, reader) -> str:
         """Copy what the reader holds to ``path`` below the store, and return its SHA-256."""
         digest, target = hashlib.sha256(), f"{self._root}/{path}"
-        self._create_folder(posixpath.dirname(self._draft))
+        self._create_folder(self._draft_folder)
         with self._system.open_output_stream(self._draft, compression=None) as writer:
             while chunk := reader.read(CHUNK_BYTES):
                 digest.update(chunk)
-                writer.write(chunk)
-        self._create_folder(posixpath.dirname(target))
+                # An unbuffered file may take only part of what it is given.
+                while chunk:
+                    chunk = chunk[writer.write(chunk) :]
+        self._create_folder(target.rpartition("/")[0])
         self._system.move(self._draft, target)
         return digest.hexdigest()
 

@@ -1,8 +1,10 @@
 """Tasks that touch files give the same result when Spark runs them again after losing an executor."""
 
+import io
 import os
 import subprocess
 import sys
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -37,6 +39,40 @@ def test_a_repeated_copy_gives_the_same_file_and_receipt(tmp_path):
     assert files_under(tmp_path) == {"store/1/a.jpeg": b"picture"}
 
 
+def test_a_copy_between_mounted_stores_makes_no_call_to_pyarrows_file_system(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks.fs, "LocalFileSystem", object)
+    write_files(tmp_path, {"origin/1/a.jpeg": b"picture"})
+    folders = (f"file:{tmp_path}/{name}" for name in ("store", "drafts", "origin"))
+    run(file_tasks.copy_files, *folders, rows=[{"source": "1/a.jpeg", "target": "1/7.jpeg"}])
+    assert files_under(tmp_path / "store") == {"1/7.jpeg": b"picture"}
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_odd_files_are_copied_and_bad_ones_fail_alike_on_any_store(tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(file_tasks, "is_mounted", lambda uri: mounted)
+    monkeypatch.setattr(file_tasks, "CHUNK_BYTES", 4)
+    good = {"1/long.gz": b"several chunks", "1/empty": b"", "чат/.имя %20": b"x"}
+    write_files(tmp_path / "origin", good)
+    write_files(tmp_path / "store", {"1/empty": b"stale", "file": b""})
+    bad = [(None, "2/a"), ("1/absent", "2/b"), ("1", "2/c"), ("1/long.gz", "file/d")]
+    rows = [{"source": source, "target": target} for source, target in [*bad, *zip(good, good)]]
+    folders = (f"file://{tmp_path}/{name}" for name in ("store", "drafts", "origin"))
+    receipts = [(row["sha256"], bool(row["error"])) for row in run(file_tasks.copy_files, *folders, rows=rows)]
+    assert receipts == [(None, True)] * len(bad) + [(sha256(content).hexdigest(), False) for content in good.values()]
+    assert files_under(tmp_path / "store") == good | {"file": b""}
+
+
+def test_a_file_system_that_takes_a_few_bytes_at_a_time_gets_the_whole_file(tmp_path, monkeypatch):
+    class Reluctant(io.FileIO):
+        def write(self, content):
+            return super().write(content[:2])
+
+    monkeypatch.setattr(io, "FileIO", Reluctant)
+    folders = f"file:{tmp_path}/store", f"file:{tmp_path}/drafts"
+    run(file_tasks.copy_files, *folders, None, rows=[{"source": b"picture", "target": "1/a.jpeg"}])
+    assert files_under(tmp_path) == {"store/1/a.jpeg": b"picture"}
+
+
 def test_a_process_that_dies_mid_copy_leaves_only_whole_files_in_the_store(spark, tmp_path):
     origin = write_files(tmp_path / "origin", {"1/a.jpeg": b"picture"})
     store = FileStore(spark, tmp_path / "store")
