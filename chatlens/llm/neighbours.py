embedding_neighbours: calibrate without shuffling the index

Symptom: Finding the true neighbours of 200 sample queries cost about half as much as the search itself.
Evidence: Brute force ran as an index search of full depth: it walked every cell for each query, stored the visits and shuffled all 51,282 vectors. That was 23 of 72 MB shuffled and 22% of task time on 0.02 GB.
Fix: Send the bounded sample to the tasks that scan the index, score it there a block at a time with the same reranking, and shuffle only the best matches. Depth, recall and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 227 -> 215 s, shuffle 0.15 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 1939 -> 1140 s, shuffle 7.06 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.88 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 0.6 GB of input CPU 215 -> 209 s, shuffle 0.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,7 +6,7 @@ popular block's queries over several tiles, so every task compares a bounded num
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm.codebooks import Codebooks, nearest_cells, rescaled, unit_vectors
-from chatlens.llm.frames import Workspace, bounded_sample, one_row_per_id
+from chatlens.llm.frames import Workspace, bounded_sample, lean_write, one_row_per_id
 from chatlens.llm.words import as_matrix, ranges, run_starts
 
 # Bounds the table of cells, which every task gets, at 262,144 rows.
@@ -25,6 +25,7 @@ MAX_CENTROIDS = 512
 
 _ENTRIES_PER_CELL = 16
 _ROWS_AT_ONCE = 256
+_FOUND = "query_id long, vec_id long, score double, cell long"
 
 
 class Calibration(NamedTuple):
@@ -73,7 +74,7 @@ class MultiIndex:
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.97, max_sample: int = 200) -> Calibration:
         """Find the least depth at which up to ``max_sample`` queries reach this recall against a search of all rows."""
         sample = bounded_sample(self._usable_queries(queries), "vec_id", max_sample).toArrow()
-        truth = self._search(queries.sparkSession.createDataFrame(sample), k, int(self.cell_sizes.sum())).toArrow()
+        truth = self._brute_force(sample, k)
         if not len(truth):
             return Calibration(1, 1.0)
         asked, cells, depths = truth["query_id"].to_numpy(), truth["cell"].to_numpy(), []
@@ -95,6 +96,18 @@ class MultiIndex:
     def _usable_queries(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("embedding") == self.dimensions)
 
+    def _brute_force(self, sample: pa.Table, k: int) -> pa.Table:
+        """The true neighbours of a bounded sample of queries. It goes to every task, so no entry is shuffled."""
+        dimensions, block_rows = self.dimensions, self.block_rows
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entries in _in_slices(batches, block_rows):
+                for queries in _in_slices([sample], block_rows):
+                    yield from _rerank(queries, pa.table(entries), dimensions, k).to_batches()
+
+        with lean_write(self.entries.sparkSession):
+            return _ranked(self.entries.mapInArrow(compare, _FOUND), k).toArrow()
+
     def _search(self, queries: DataFrame, k: int, depth: int) -> DataFrame:
         spark, dimensions, work = queries.sparkSession, self.dimensions, Workspace(queries.sparkSession)
         layout = _Layout.of(self.cell_sizes, self.block_rows)
@@ -115,9 +128,7 @@ class MultiIndex:
             return _rerank(visitors, entries, dimensions, k)
 
         groups = [side.toDF(*side.columns).groupBy("block", "tile") for side in (asking, answering)]
-        found = groups[0].cogroup(groups[1]).applyInArrow(rerank, "query_id long, vec_id long, score double, cell long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
+        return _ranked(groups[0].cogroup(groups[1]).applyInArrow(rerank, _FOUND), k)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97) -> DataFrame:
@@ -145,8 +156,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(rows, "vec_id", "embedding").where(finite & F.exists("embedding", lambda number: number != 0))
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+def _in_slices(batches: Iterable[pa.RecordBatch | pa.Table], rows: int = _ROWS_AT_ONCE) -> Iterator:
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
 
 
 def _visits(queries: DataFrame, codebooks: Codebooks, layout: _Layout, dimensions: int, depth: int) -> DataFrame:
@@ -173,18 +189,21 @@ def _visits(queries: DataFrame, codebooks: Codebooks, layout: _Layout, dimension
 
 
 def _rerank(visitors: pa.Table, entries: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """Each visitor's ``k`` nearest entries in its cells of one block."""
+    """Each visitor's ``k`` nearest entries in its ``cells`` of one block or, without that column, in all of them."""
     entries = entries.sort_by("cell")
     query_ids, vec_ids, cells = visitors["vec_id"].to_numpy(), entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
     asked, stored = (rescaled(as_matrix(table["embedding"], dimensions)) for table in (visitors, entries))
     asked_units, stored_units = unit_vectors(asked), unit_vectors(stored)
-    wanted = pc.list_flatten(visitors["cells"]).to_numpy()
-    wanted_by = np.repeat(np.arange(len(visitors)), pc.list_value_length(visitors["cells"]).to_numpy())
 
     rough = np.full((len(visitors), len(entries) + k), -np.inf)
-    for cell, first, count in zip(*np.unique(cells, return_index=True, return_counts=True)):
-        rows = wanted_by[wanted == cell]
-        rough[rows, first : first + count] = asked_units[rows] @ stored_units[first : first + count].T
+    if "cells" in visitors.column_names:
+        wanted = pc.list_flatten(visitors["cells"]).to_numpy()
+        wanted_by = np.repeat(np.arange(len(visitors)), pc.list_value_length(visitors["cells"]).to_numpy())
+        for cell, first, count in zip(*np.unique(cells, return_index=True, return_counts=True)):
+            rows = wanted_by[wanted == cell]
+            rough[rows, first : first + count] = asked_units[rows] @ stored_units[first : first + count].T
+    else:
+        rough[:, : len(entries)] = asked_units @ stored_units.T
     rough[np.nonzero(query_ids[:, None] == vec_ids)] = -np.inf
 
     # A matrix product rounds differently from row to row. Everything near the cut is therefore scored again in a

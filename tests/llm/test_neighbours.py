@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -63,6 +64,22 @@ def test_a_third_of_all_rows_being_one_vector_ties_by_id(spark, without_broadcas
     )
 
 
+def test_calibration_shuffles_no_vector_and_finds_the_least_depth_for_its_recall(spark, monkeypatch, capsys):
+    points = np.random.default_rng(3).normal(size=(150, 6))
+    points[::5] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    table = frame(spark, [*vectors.items(), (7, vectors[7]), (None, vectors[8]), (200, None), (201, [])], VECTORS)
+    index, collect = MultiIndex.build(table, block_rows=32), type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda rows: rows.explain() or collect(rows))
+    depth, recall = index.calibrate(table, 3, recall=0.9)
+    last_plan = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+
+    truth = {(row[0], row[2]) for row in exact_neighbours(vectors, vectors, 3)}
+    found = [{(row.query_id, row.vec_id) for row in index.search(table, 3, n).collect()} for n in (depth - 1, depth)]
+    assert len(found[0] & truth) / len(truth) < len(found[1] & truth) / len(truth) == recall >= 0.9
+    assert re.findall(r"Exchange \w+\((\w+)", last_plan) == ["query_id"]
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1e200, 0.0]), (2, [1e-200, 1e-200]), (3, [-1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0, 2.0, 3.0]]
@@ -77,6 +94,11 @@ def test_no_other_vector_means_no_neighbours(spark, rows):
     assert nearest_neighbours(frame(spark, rows, VECTORS), frame(spark, rows, VECTORS)).count() == 0
 
 
+def test_no_usable_query_means_no_neighbours(spark):
+    vectors = frame(spark, [(1, [2.0]), (2, [1.0])], VECTORS)
+    assert nearest_neighbours(vectors, frame(spark, [(3, None)], VECTORS)).count() == 0
+
+
 def test_the_heap_visits_every_cell_in_order_of_summed_distance():
     first, second = np.random.default_rng(2).random((2, 9))
     assert list(nearest_cells(first, second)) == np.argsort(np.add.outer(first, second).ravel()).tolist()
