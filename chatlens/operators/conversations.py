@@ -4,11 +4,11 @@ Sizes count every message, in days that begin in the early morning. Openings loo
 so that a night owl's last words are not taken for the start of the next day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.numbers import percent_of
-from chatlens.operators.history import History, add_up
+from chatlens.operators.history import MAX_PUSHED_CHAT_IDS, History, add_up
 from chatlens.operators.lookups import salted_lookup
 from chatlens.operators.ranking import first_rows, number_by_slices, place_among_many
 from chatlens.sources.scratch import Scratch
@@ -50,20 +50,18 @@ def daytime_messages(history: History) -> DataFrame:
     return history.label(history.daytime()).select("chat_id", "id", "chat_title", "name", "send_date", "day", "hour")
 
 
-def daily_openings(history: History) -> DataFrame:
+def daily_openings(history: History, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """Per title and day: the ``starter``, the ``second_author``, who may be the starter, and the ``responder``.
 
-    Only each author's first two messages can matter. Among those, the day's first three hold the second
-    message and the first by someone else, so the day is cut down step by step and never sorted whole.
+    A cheap count first finds the chats that may have a crowded day. Their days are cut down step by step, with a
+    shuffle for each step. Every other day's contenders go to one task at once, where the steps need no more shuffles.
     """
-    by_author = first_rows(_contenders(history), [*_DAY, "name"], _IN_ORDER, keep=2)
-    turns = _names_by_turn(first_rows(by_author, _DAY, _IN_ORDER, keep=3), "starter", "second_author", "third_author")
-    responder = "IF(second_author = starter, third_author, second_author) AS responder"
-    return turns.selectExpr(*_DAY, "starter", "second_author", responder)
+    contenders, crowded = _contenders(history), _in_crowded_chat(history, crowded_above)
+    return _openings(contenders.where(~crowded).repartition(*_DAY)).union(_openings(contenders.where(crowded)))
 
 
 def opening_pairs(history: History) -> DataFrame:
-    """``daily_openings`` without the responder, which takes one shuffle less."""
+    """``daily_openings`` without the responder, which needs no count of crowded days."""
     first_two = first_rows(_contenders(history), _DAY, _IN_ORDER, keep=2)
     return _names_by_turn(first_two, "starter", "second_author")
 
@@ -133,6 +131,33 @@ def _contenders(history: History) -> DataFrame:
     return history.label(first_rows(turns, ["chat_id", "day", "sender_user_id"], ["send_date", "id"], keep=2))
 
 
+def _in_crowded_chat(history: History, crowded_above: int) -> Column:
+    """Whether a row is of a title whose chats' busiest days add up to a crowded one.
+
+    It goes by chat id, so that it reaches the scan. If those chats are too many for that, or one of them is listed
+    under a quiet title too, every row counts as crowded.
+    """
+    days = history.daytime().groupBy("chat_id", "day").count()
+    peaks = history.with_title(days.groupBy("chat_id").agg(F.max("count").alias("message_count")))
+    titles = add_up(peaks).where(f"message_count > {crowded_above:d}")
+    chats = history.chats.join(titles, "chat_title", "left_semi").where("chat_id IS NOT NULL")
+    ids = [row.chat_id for row in chats.take(MAX_PUSHED_CHAT_IDS + 1)]
+    if not ids:
+        return F.lit(False)
+    listed = F.col("chat_id").isin(ids)
+    if len(ids) > MAX_PUSHED_CHAT_IDS or history.chats.where(listed).count() > len(ids):
+        return F.lit(True)
+    return listed
+
+
+def _openings(contenders: DataFrame) -> DataFrame:
+    """Of each author's first two messages, the day's first three hold the second and the first by someone else."""
+    by_author = first_rows(contenders, [*_DAY, "name"], _IN_ORDER, keep=2)
+    turns = _names_by_turn(first_rows(by_author, _DAY, _IN_ORDER, keep=3), "starter", "second_author", "third_author")
+    responder = "IF(second_author = starter, third_author, second_author) AS responder"
+    return turns.selectExpr(*_DAY, "starter", "second_author", responder)
+
+
 def _number_whole_days(messages: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_DAY).orderBy(*_IN_ORDER)
     turn = F.row_number().over(in_order).cast("bigint")

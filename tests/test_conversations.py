@@ -80,3 +80,26 @@ def test_a_namesake_does_not_answer_the_starter(spark):
 def test_an_unknown_sender_cannot_open_a_day(spark):
     openings = conversations.daily_openings(talk_of(spark, [("02 08:00", 99), ("02 08:01", 99), ("02 09:00", 2)]))
     assert_rows(openings, [("Club", march(2), B, None, None)])
+
+
+@pytest.mark.parametrize(
+    ("crowded_above", "max_ids", "relisted"),
+    [(100, 9, False), (4, 9, False), (0, 9, False), (4, 1, False), (4, 9, True)],
+    ids=["no title is crowded", "one is", "all are", "too many chats are", "a crowded chat has a quiet title too"],
+)
+def test_null_and_repeated_rows_open_days_alike_in_quiet_and_crowded_chats(
+    spark, monkeypatch, crowded_above, max_ids, relisted
+):
+    monkeypatch.setattr(conversations, "MAX_PUSHED_CHAT_IDS", max_ids)
+    chats_and_senders = [(2, 1), (1, 4), (2, 1), (2, 4), (2, 2), (3, 3), (4, 5), (5, 1), (None, 2), (3, None)]
+    messages = [message(n, *turn, sent=at(f"2020-03-02 08:0{n}")) for n, turn in enumerate(chats_and_senders)]
+    messages += [messages[5], message(20, chat=3, sender=2, sent=None)]
+    chats = [(1, "Club"), (2, "Club"), (None, "Club"), (3, "Quiet"), (4, "Lone"), (5, None)] + [(1, "Quiet")] * relisted
+    talk = history(spark, messages, chats, [*USERS, (5, None, None), (5, None, None), (None, "No", "id")])
+    quiet = (A, C, C) if relisted else (C, C, None)
+    expected = [("Club", A, A, B), ("Quiet", *quiet), ("Lone", "NA NA", "NA NA", None)]
+    assert_rows(conversations.daily_openings(talk, crowded_above).drop("day"), expected)
+
+
+def test_no_messages_open_no_days(spark):
+    assert conversations.daily_openings(talk_of(spark, [])).isEmpty()

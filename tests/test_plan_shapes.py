@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from chatlens import Archive
+from chatlens import Archive, History
 from chatlens.jobs import updates
-from chatlens.operators import feeds, media, merge
+from chatlens.operators import conversations, feeds, media, merge
 from chatlens.plans import catalog
 from chatlens.plans.data_folder import Sandbox, read_accepted, read_history
 from chatlens.schemas import CHANNEL_POSTS, COPY_RECEIPTS, GROUP_HISTORY, MESSAGES
@@ -72,6 +72,24 @@ def test_leading_rows_are_picked_before_the_shuffle(large, data_dir, explain, na
     assert re.search("WindowGroupLimit .* Partial", explain(PLANS[name].run(large, data_dir)))
 
 
+def test_quiet_days_are_shuffled_once_with_their_labels(large, data_dir, explain):
+    assert explain(PLANS["starter_responder"].run(large, data_dir)).count("Exchange hashpartitioning(chat_title") == 1
+
+
+def test_a_crowded_day_is_cut_down_before_it_meets_in_one_task(large):
+    """Chat 0 has 2,000 authors on one day. Ten other chats have ten each."""
+    numbers = large.range(2_100)
+    messages = numbers.selectExpr(
+        "id",
+        "timestamp_seconds(30000 + id) AS send_date",
+        "IF(id < 2000, 0, id % 10 + 1) AS chat_id",
+        "id AS sender_user_id",
+    )
+    users = numbers.selectExpr("id", "string(id) AS first_name", "'' AS last_name", "'' AS username")
+    history = History.of(messages, large.range(11).selectExpr("id", "string(id) AS title"), users)
+    assert rows_moved(conversations.daily_openings(history, crowded_above=500))["repartitioned"] == 100
+
+
 def test_one_chats_scope_reaches_the_scan(large, data_dir, explain):
     history = read_history(large, data_dir)
     title = history.chats.dropna().first().chat_title
@@ -130,14 +148,16 @@ def revised(large, tmp_path_factory) -> Archive:
 
 
 def rows_moved(result) -> Counter:
-    """Run a query and add up how many rows it ``scanned`` and ``shuffled``."""
+    """Run a query and add up how many rows it ``scanned`` and ``shuffled``, and of those ``repartitioned``."""
     result.collect()
     totals, nodes = Counter(), [result._jdf.queryExecution().executedPlan().executedPlan()]
     for node in nodes:
         if node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
         elif node.nodeName() == "Exchange":
-            totals["shuffled"] += node.metrics().apply("shuffleRecordsWritten").value()
+            totals["shuffled"] += (written := node.metrics().apply("shuffleRecordsWritten").value())
+            if node.shuffleOrigin().toString() == "REPARTITION_BY_COL":
+                totals["repartitioned"] += written
         elif node.nodeName().startswith("Scan parquet"):
             totals["scanned"] += node.metrics().apply("numOutputRows").value()
         nodes += [node.children().apply(number) for number in range(node.children().size())]
