embedding_neighbours: find a block's best scores without copying them

Symptom: Reranking was the search's most expensive stage, most of it in Python, and it grows with queries times depth.
Evidence: It took 3 of 16 task seconds on 0.02 GB. A profile shows that picking the best scores cost more than computing them: each block's matrix was copied and partitioned, all pairs of ids were compared, and norms were taken for every pair.
Fix: Take the cut from the maxima of interleaved lanes, match own ids by intersection and take norms per vector. What passes the cut is still scored exactly, so results are the same to the last bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 227 -> 215 s, shuffle 0.15 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 1939 -> 1140 s, shuffle 7.06 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.88 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 0.6 GB of input CPU 215 -> 209 s, shuffle 0.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -25,6 +25,7 @@ MAX_CENTROIDS = 512
 
 _ENTRIES_PER_CELL = 16
 _ROWS_AT_ONCE = 256
+_LANES_PER_NEIGHBOUR = 8
 _FOUND = "query_id long, vec_id long, score double, cell long"
 
 
@@ -204,17 +205,30 @@ def _rerank(visitors: pa.Table, entries: pa.Table, dimensions: int, k: int) -> p
             rough[rows, first : first + count] = asked_units[rows] @ stored_units[first : first + count].T
     else:
         rough[:, : len(entries)] = asked_units @ stored_units.T
-    rough[np.nonzero(query_ids[:, None] == vec_ids)] = -np.inf
+    _, own_rows, own_columns = np.intersect1d(query_ids, vec_ids, return_indices=True)
+    rough[own_rows, own_columns] = -np.inf
 
     # A matrix product rounds differently from row to row. Everything near the cut is therefore scored again in a
     # fixed order, so that equal vectors get equal scores and their ids decide.
-    rows, columns = np.nonzero(rough > np.partition(rough, -k, axis=1)[:, [-k]] - 1e-9)
+    rows, columns = np.divmod(np.flatnonzero(rough > _floor_of_best(rough, k) - 1e-9), rough.shape[1])
     scores = np.empty(len(rows))
     for part in np.array_split(np.arange(len(rows)), len(rows) // 4096 + 1):
-        left, right = asked[rows[part]], stored[columns[part]]
-        scores[part] = (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
+        scores[part] = (asked[rows[part]] * stored[columns[part]]).sum(axis=1)
+    scores /= np.linalg.norm(asked, axis=1)[rows] * np.linalg.norm(stored, axis=1)[columns]
     best = np.lexsort((vec_ids[columns], -scores, rows))[ranges(0, np.bincount(rows)) < k]
     rows, columns = rows[best], columns[best]
     return pa.table(
         {"query_id": query_ids[rows], "vec_id": vec_ids[columns], "score": scores[best], "cell": cells[columns]}
     )
+
+
+def _floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a value that its ``k`` best scores reach and few others do.
+
+    It is the ``k``-th best among the maxima of interleaved lanes, which spares partitioning a copy of the whole row.
+    """
+    lanes = min(_LANES_PER_NEIGHBOUR * max(k, 1), scores.shape[1])
+    length = scores.shape[1] // lanes
+    maxima = scores[:, : length * lanes].reshape(len(scores), length, lanes).max(axis=1)
+    maxima.partition(-k, axis=1)
+    return maxima[:, [-k]]

@@ -1,13 +1,16 @@
 import math
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from chatlens.llm import queries
 from chatlens.llm.codebooks import nearest_cells
-from chatlens.llm.neighbours import MultiIndex, nearest_neighbours
+from chatlens.llm.neighbours import MultiIndex, _rerank, nearest_neighbours
+from chatlens.llm.words import as_lists
 from tests.comparison import assert_rows
 from tests.llm.corpora import frame
 
@@ -80,6 +83,31 @@ def test_calibration_shuffles_no_vector_and_finds_the_least_depth_for_its_recall
     assert re.findall(r"Exchange \w+\((\w+)", last_plan) == ["query_id"]
 
 
+def block_of(points: np.ndarray) -> pa.Table:
+    ids = np.arange(len(points))
+    return pa.table({"vec_id": ids, "embedding": as_lists(points), "cell": ids % 50})
+
+
+@pytest.mark.parametrize(("size", "k"), [(0, 3), (1, 3), (4, 3), (25, 3), (130, 1), (130, 5), (130, 200)])
+def test_a_block_of_any_size_is_reranked_exactly(size, k):
+    points = np.random.default_rng(4).normal(size=(size, 5))
+    points[::8] = 1
+    vectors, block = dict(enumerate(points.tolist())), block_of(points)
+    expected = [(query_id, vec_id, score) for query_id, _, vec_id, score in exact_neighbours(vectors, vectors, k)]
+    assert_rows(_rerank(block, block, 5, k).drop_columns("cell"), expected)
+
+
+def test_reranking_makes_no_copy_of_its_matrix_of_scores():
+    block = block_of(np.random.default_rng(5).normal(size=(1000, 8)))
+    visitors = block.append_column("cells", as_lists(np.tile(np.arange(25), (1000, 1))))
+    _rerank(visitors, block, 8, 5)
+    tracemalloc.start()
+    _rerank(visitors, block, 8, 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * np.empty((1000, 1000)).nbytes
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1e200, 0.0]), (2, [1e-200, 1e-200]), (3, [-1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0, 2.0, 3.0]]
